@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MINUTES_PER_HOUR = 60
+HOURS_PER_DAY = 24
 
 
 def hour_start(time: Column | str) -> Column:

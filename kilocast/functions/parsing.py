@@ -15,7 +15,8 @@ _WHOLE_HOUR = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):00:00\
 
 
 def _year_first(text: Column) -> Column:
-    day, month, year = (F.split_part(F.trim(text), F.lit("/"), F.lit(part)) for part in (1, 2, 3))
+    day, day_and_month, year = (F.substring_index(F.trim(text), "/", count) for count in (1, 2, -1))
+    month = F.substring_index(day_and_month, "/", -1)
     return F.when(text.rlike(_DAY_FIRST_DATE), F.concat_ws("-", year, month, day))
 
 

@@ -7,6 +7,8 @@ it has at most 8,784 hourly rows a year, so a busy meter cannot overload the tas
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kilocast.functions.clock import hours
+
 
 def whole_meter(*extra_keys: str) -> WindowSpec:
     """All hourly rows of one meter, further divided by ``extra_keys``."""
@@ -33,6 +35,12 @@ def all_rows(ordered: WindowSpec) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def in_previous_hour(column: str, timeline: WindowSpec) -> Column:
+    """The column's value one clock hour earlier; null if the timeline has no row for that hour."""
+    follows_directly = F.lag("hour_ts").over(timeline) + hours(1) == F.col("hour_ts")
+    return F.when(follows_directly, F.lag(column).over(timeline))
+
+
 def report_position(*order: Column | str) -> Column:
     """Positions from 1 in a finished report, such as a top ten or one row per model.
 

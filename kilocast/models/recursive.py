@@ -19,7 +19,8 @@ from kilocast.sources.scratch import materialize
 # The features that can be rebuilt from forecasts alone.
 RECURSIVE_FEATURES = [*CALENDAR_FEATURES, *HISTORY_FEATURES]
 DAY_AHEAD = 24
-_STEPS_PER_PLAN = 8
+# Planning slows down with every chained step, so the state is stored after this many.
+_STEPS_PER_PLAN = 4
 
 
 def recursive_forecast(model: Forecaster, history: DataFrame, horizon: int = DAY_AHEAD) -> DataFrame:

@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilocast.functions.clock import hours
-from kilocast.functions.windows import all_rows, meter_timeline
+from kilocast.functions.windows import all_rows, in_previous_hour, meter_timeline
 from kilocast.operators.distribution import QUANTILE_ACCURACY
 from kilocast.operators.splits import is_test, is_train
 
@@ -142,15 +141,13 @@ def alert_quantile_sweep(residuals: DataFrame, quantiles: Sequence[float] = SWEE
     An incident is counted at its first hour, which only takes the error of the hour before. So all
     quantiles share one sort, and rows are multiplied only on their way into the final aggregate.
     """
-    timeline = meter_timeline("model_name")
-    follows_directly = F.lag("hour_ts").over(timeline) + hours(1) == F.col("hour_ts")
     is_alert = F.col("abs_resid") > F.col("level")
     was_alert = F.coalesce(F.col("error_before") > F.col("level"), F.lit(False))
     levels = F.map_from_arrays(F.lit([float(quantile) for quantile in quantiles]), "threshold")
     return (
         with_thresholds(residuals, list(quantiles))
-        .withColumn("error_before", F.when(follows_directly, F.lag("abs_resid").over(timeline)))
         .where(is_test() & F.col("gt").isNotNull() & F.col("threshold").isNotNull())
+        .withColumn("error_before", in_previous_hour("abs_resid", meter_timeline("model_name")))
         .select("*", F.explode(levels).alias("alert_quantile", "level"))
         .groupBy("model_name", "alert_quantile")
         .agg(

@@ -115,6 +115,8 @@ def prediction_coverage(predictions: DataFrame, hourly: DataFrame) -> DataFrame:
     """
     keys = ["model_name", "meter_id"]
     is_known = F.col("is_labelled").isNotNull()
+    # Both uses of the hours filter alike and read the target, so Spark computes them only once.
+    hourly = hourly.where(F.col("hour_ts").isNotNull())
     known = hourly.select(*HOUR_KEY, F.col(TARGET).isNotNull().alias("is_labelled"))
     forecast_counts = predictions.join(known, HOUR_KEY, "left").select(
         *keys,

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilocast import schemas
-from kilocast.functions.clock import hours, hours_between
+from kilocast.functions.clock import HOURS_PER_DAY, hours, hours_between
 from kilocast.functions.windows import all_rows, meter_timeline, so_far, whole_meter
 from kilocast.operators.rollup import with_derived_measures
 from kilocast.schemas import HISTORY_ROWS, HOUR_KEY, PREDICTOR_LAGS, ROLLING_MEANS, TARGET, TARGET_LAGS
@@ -24,7 +24,7 @@ _FILL_BLOCK_HOURS = 1024
 def feature_table(hourly: DataFrame, *carried: str) -> DataFrame:
     """The target and the 35 features of every hourly row, followed by the ``carried`` columns.
 
-    All lags and rolling means share one shuffle, one sort and one window pass.
+    All lags and rolling means share one shuffle and one sort.
     """
     return (
         hourly.transform(with_derived_measures)
@@ -56,10 +56,32 @@ def with_target_lags(hourly: DataFrame, names: Mapping[int, str] = TARGET_LAGS)
 
 
 def with_rolling_means(hourly: DataFrame, names: Mapping[int, str] = ROLLING_MEANS) -> DataFrame:
-    """Add the mean target of so many previous rows, or fewer at the start, for each entry of ``names``."""
+    """Add the mean target of so many previous rows, or fewer at the start, for each entry of ``names``.
+
+    Spark adds up a sliding frame afresh for every row. So a length of several days is put together from
+    lagged sums of 24 rows, which is much cheaper and, unlike a difference of running sums, just as exact.
+    """
     timeline = meter_timeline()
-    return hourly.withColumns(
-        {name: F.avg(TARGET).over(timeline.rowsBetween(-rows, -1)) for rows, name in names.items()}
+    last_day = timeline.rowsBetween(-HOURS_PER_DAY, -1)
+
+    def over_days(column: str, rows: int) -> Column:
+        earlier_days = (F.lag(column, back, 0).over(timeline) for back in range(HOURS_PER_DAY, rows, HOURS_PER_DAY))
+        return sum(earlier_days, F.col(column))
+
+    def mean(rows: int) -> Column:
+        if rows % HOURS_PER_DAY:
+            return F.avg(TARGET).over(timeline.rowsBetween(-rows, -1))
+        return F.try_divide(over_days("day_sum", rows), over_days("day_count", rows))
+
+    return (
+        hourly.withColumns(
+            {
+                "day_sum": F.coalesce(F.sum(TARGET).over(last_day), F.lit(0.0)),
+                "day_count": F.count(TARGET).over(last_day),
+            }
+        )
+        .withColumns({name: mean(rows) for rows, name in names.items()})
+        .drop("day_sum", "day_count")
     )
 
 

@@ -12,6 +12,8 @@ from kilocast.schemas import HOUR_KEY, MEASURES, POWER, READING_KEY, READING_UPD
 
 # Of two updates to one reading, the greater in these columns wins.
 UPDATE_PRECEDENCE = ["received_at", "update_id"]
+# Aggregating whole rows sorts them by the keys. With the time first, a busy meter's rows don't all tie.
+_TIME_FIRST = ["ts", "meter_id"]
 
 
 def deduplicate_readings(readings: DataFrame) -> DataFrame:
@@ -20,7 +22,7 @@ def deduplicate_readings(readings: DataFrame) -> DataFrame:
     Among equally late rows the greatest measures win, so the order of the input doesn't matter.
     """
     return (
-        readings.groupBy(*READING_KEY)
+        readings.groupBy(*_TIME_FIRST)
         .agg(F.max(F.struct("received_at", *MEASURES)).alias("kept"), F.count("*").alias("n_copies"))
         .select(*READING_KEY, "kept.*", "n_copies")
         .select(*RECEIVED_READINGS.names, "n_copies")
@@ -61,7 +63,7 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     """Per meter and time, the update that arrived last, or among those the one with the highest id."""
     return (
         updates.where(_names_a_reading())
-        .groupBy(*READING_KEY)
+        .groupBy(*_TIME_FIRST)
         .agg(F.max(F.struct(*UPDATE_PRECEDENCE, *MEASURES)).alias("winner"))
         .select(*READING_KEY, "winner.*")
         .select(*READING_UPDATES.names)

@@ -36,11 +36,10 @@ def fleet_time_split(hourly: DataFrame, fraction: float = TRAIN_FRACTION) -> Dat
     """Add ``cut_hour`` and ``subset``, dividing all meters at one moment.
 
     A shared model trained on this split never learns one meter's past from another's future. The cut is
-    taken from the list of different hours, whose length depends on the calendar and not on the fleet.
+    taken from the list of the fleet's different hours.
     """
-    calendar = hourly.select("hour_ts").distinct().agg(F.sort_array(F.collect_list("hour_ts")).alias("hours"))
     cut = _cut(F.size("hours").cast("bigint"), fraction).cast("int")
-    cut_hour = calendar.select(F.get("hours", cut - 1)).scalar()
+    cut_hour = _calendar(hourly).select(F.get("hours", cut - 1)).scalar()
     return _assign_subset(hourly.withColumn("cut_hour", cut_hour), F.col("hour_ts") <= F.col("cut_hour"))
 
 
@@ -59,6 +58,11 @@ def label_subsets(hourly: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFr
     )
 
 
+def train_boundaries(hourly: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
+    """Each meter's last train hour, null if it has none."""
+    return label_subsets(hourly, fraction).select("meter_id", "train_boundary").distinct()
+
+
 def with_eval_fold(split: DataFrame, n_folds: int = DEFAULT_FOLDS) -> DataFrame:
     """Add ``train_pos`` and ``eval_fold``, the one fold that evaluates the row, to rows with a ``subset``.
 
@@ -67,8 +71,7 @@ def with_eval_fold(split: DataFrame, n_folds: int = DEFAULT_FOLDS) -> DataFrame:
     block have -1. Test rows have null, and so have meters too short to fill a block. One column thus
     describes all folds without copying a row.
     """
-    if n_folds < 1:
-        raise ValueError(f"n_folds must be at least 1, not {n_folds}")
+    _check_folds(n_folds)
     timeline = meter_timeline()
     n_rows = F.col("n_train_rows")
     blocks_from_end = F.floor(F.try_divide(n_rows - F.col("train_pos"), F.floor(n_rows / (n_folds + 1))))
@@ -85,18 +88,43 @@ def with_eval_fold(split: DataFrame, n_folds: int = DEFAULT_FOLDS) -> DataFrame:
     )
 
 
-def time_series_folds(split: DataFrame, n_folds: int = DEFAULT_FOLDS) -> DataFrame:
-    """One row per meter, fold and train hour in it, with ``fold_role`` fit or eval."""
+def with_fleet_eval_fold(split: DataFrame, n_folds: int = DEFAULT_FOLDS) -> DataFrame:
+    """Add ``eval_fold`` like ``with_eval_fold``, but with the blocks cut from the fleet's different hours.
+
+    A fold then fits on nothing that happened after, or while, any hour that it evaluates.
+    """
+    _check_folds(n_folds)
+    block_hours = F.floor(F.size("hours") / (n_folds + 1)).cast("int")
+    first_hours = (F.get("hours", F.size("hours") - blocks * block_hours) for blocks in range(1, n_folds + 1))
+    starts = _calendar(split.where(is_train())).select(F.when(block_hours > 0, F.array(*first_hours)))
+    n_started = F.array_size(F.filter("block_starts", lambda start: start <= F.col("hour_ts")))
+    return (
+        split.withColumn("block_starts", starts.scalar())
+        .withColumn("eval_fold", F.when(is_train(), n_started - 1))
+        .drop("block_starts")
+    )
+
+
+def explode_folds(folded: DataFrame, n_folds: int = DEFAULT_FOLDS) -> DataFrame:
+    """Repeat rows that have an ``eval_fold`` for each ``fold_no`` that uses them, as ``fold_role`` says."""
     first_fold = F.greatest("eval_fold", F.lit(0))
     return (
-        with_eval_fold(split.where(is_train()), n_folds)
-        .where(F.col("eval_fold").isNotNull())
+        folded.where(F.col("eval_fold").isNotNull())
         .withColumn("fold_no", F.explode(F.sequence(first_fold, F.lit(n_folds - 1))))
         .withColumn("fold_role", F.when(F.col("fold_no") == F.col("eval_fold"), "eval").otherwise("fit"))
-        .select("meter_id", "fold_no", "hour_ts", "train_pos", "fold_role")
     )
 
 
+def _check_folds(n_folds: int) -> None:
+    if n_folds < 1:
+        raise ValueError(f"n_folds must be at least 1, not {n_folds}")
+
+
+def _calendar(hourly: DataFrame) -> DataFrame:
+    """One row with the sorted ``hours`` of all meters: 8,784 a year at most, however large the fleet."""
+    return hourly.select("hour_ts").distinct().agg(F.sort_array(F.collect_list("hour_ts")).alias("hours"))
+
+
 def _with_positions(hourly: DataFrame) -> DataFrame:
     timeline = meter_timeline()
     return hourly.withColumns(

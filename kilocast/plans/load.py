@@ -1,7 +1,6 @@
 """Loading logger files into the readings table."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -25,20 +24,24 @@ class LoadReport:
 
 def load_meter_files(
     warehouse: Warehouse, source: str, meter_id: int | None = None, label: str | None = None
-) -> LoadReport:
+) -> LoadReport | None:
     """Replace the warehouse's readings by those in the text files under ``source``.
 
-    Repeated lines and lines without any measure are kept. See ``read_meter_files`` for ``meter_id``.
+    Repeated lines and lines without any measure are kept. See ``read_meter_files`` for ``meter_id``. Returns
+    None, and does nothing, if the readings already come from a load with this ``label``.
     """
-    fields = read_meter_files(warehouse.spark, source, meter_id)
-    return load_fields(fields, lambda readings: warehouse.readings.replace(readings, label))
+    return load_fields(warehouse, read_meter_files(warehouse.spark, source, meter_id), label, replace=True)
 
 
-def load_fields(fields: DataFrame, write: Callable[[DataFrame], object]) -> LoadReport:
-    """Parse text fields and pass the readings to ``write``, which must write them. Counting rides along."""
+def load_fields(warehouse: Warehouse, fields: DataFrame, label: str | None, replace: bool) -> LoadReport | None:
+    """Parse text fields into the warehouse's readings. The counts are taken in the same pass as the write."""
+    table = warehouse.readings
+    if table.has_commit(label):
+        return None
     counts = Observation()
     parsed = parse_readings(fields).observe(counts, F.count("*").alias("read"), F.count("ts").alias("timed"))
-    write(drop_invalid_timestamps(parsed))
+    write = table.replace if replace else table.append
+    write(drop_invalid_timestamps(parsed), label)
     n_read, n_inserted = counts.get["read"], counts.get["timed"]
     log.info("Read %d lines, found %d bad timestamps, inserted %d", n_read, n_read - n_inserted, n_inserted)
     return LoadReport(n_read, n_read - n_inserted, n_inserted)

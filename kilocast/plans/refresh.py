@@ -45,10 +45,5 @@ def refresh_hourly(warehouse: Warehouse, touched_readings: DataFrame) -> DataFra
 
 def refresh_features(warehouse: Warehouse, changed_hours: DataFrame) -> DataFrame:
     """Upsert the feature rows that changes to the stored hourly table reach; returns those rows."""
-    return warehouse.features.upsert(revised_features(warehouse, changed_hours))
-
-
-def revised_features(warehouse: Warehouse, changed_hours: DataFrame) -> DataFrame:
-    """The current features of the rows that changed hours reach, from the touched meters' stored hours."""
     history = warehouse.hourly.read_matching(changed_hours.select("meter_id").distinct())
-    return affected_features(history, changed_hours)
+    return warehouse.features.upsert(affected_features(history, changed_hours))

@@ -32,6 +32,11 @@ def classify_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classified(spark, data_dir).select(*HOUR_KEY, "gt", "pred", "abs_resid", "threshold", "alert")
 
 
+def alert_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many test hours every stored model would mark as normal, alert and lacking ground truth."""
+    return alerts.alert_counts(alerts.classify_alerts(tables.residuals(spark, data_dir)))
+
+
 def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive alert hours grouped into incidents, with their length and severity."""
     return incidents.alert_incidents(_classified(spark, data_dir)).drop("model_name")

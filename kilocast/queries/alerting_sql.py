@@ -43,6 +43,13 @@ CLASSIFIED_HOURS = f"""
     {_WITH_ALERTS} SELECT meter_id, hour_ts, gt, pred, abs_resid, threshold, alert FROM alert_hours
 """
 
+ALERT_STATUS_COUNTS = f"""
+    {WITH_ERRORS}
+    SELECT model_name, status AS alert, count(*) FILTER (hours.alert = status) AS n_hours
+    FROM (SELECT *, unnest([0, 1, 2]) AS status FROM classified) AS hours
+    GROUP BY model_name, status
+"""
+
 ALERT_INCIDENTS = f"{_WITH_ALERTS} SELECT * FROM incidents"
 
 INCIDENT_DURATIONS = f"""

@@ -26,6 +26,11 @@ def forecast_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_report(Warehouse.temporary(spark), *inputs)["model_leaderboard"]
 
 
+def model_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored model's error measures over the whole fleet, one row for train and one for test."""
+    return metrics.error_metrics(tables.residuals(spark, data_dir))
+
+
 def meter_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every meter's own error measures per model, on train and on test."""
     return metrics.meter_error_metrics(tables.residuals(spark, data_dir))

@@ -24,6 +24,8 @@ MODEL_LEADERBOARD = f"""
     FROM train FULL JOIN test USING (model_name)
 """
 
+MODEL_ERROR_METRICS = f"{WITH_ERRORS} SELECT model_name, subset, {_ERROR_MEASURES} FROM residuals GROUP BY ALL"
+
 METER_ERROR_METRICS = f"""
     {WITH_ERRORS} SELECT meter_id, model_name, subset, {_ERROR_MEASURES} FROM residuals GROUP BY ALL
 """

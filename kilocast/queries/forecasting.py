@@ -27,11 +27,12 @@ from kilocast.sources.literal import literal_frame
 from kilocast.sources.scratch import materialize, scratch_folder
 
 QUICK_ROUNDS = 12
-QUICK_PER_METER_ROUNDS = 100
+QUICK_PER_METER_ROUNDS = 60
 
 FORECASTS = schema_of(METER_HOURS, subset=STRING, y_kw_mean=DOUBLE, pred_value=DOUBLE)
 STORED_FORECASTS = schema_of(schema_of(model_name=STRING, model_ver=BIGINT), FORECASTS)
 HOLDOUT_FORECASTS = schema_of(FORECASTS, n_rounds=INT)
+IMPORTANCES = schema_of(importance_rank=INT, feature_name=STRING, importance=DOUBLE)
 LEARNED_ALERTS = schema_of(FORECASTS, threshold=DOUBLE, alert=INT, n_rounds=INT)
 DAY_AHEAD_FORECASTS = schema_of(meter_id=BIGINT, horizon=INT, hour_ts=TIME, pred_value=DOUBLE, gt=DOUBLE)
 NEXT_HOUR_FORECASTS = schema_of(
@@ -73,10 +74,8 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_and_store(spark: SparkSession, data_dir: str, loss: str) -> DataFrame:
-    warehouse = warehouse_with_predictions(spark, data_dir)
-    split = materialize(_split(spark, data_dir))
-    run = train_forecaster(warehouse, split, loss, QUICK_ROUNDS, short_grid(loss, QUICK_ROUNDS))
-    return warehouse.predictions.read_versions(run.receipts).join(split, HOUR_KEY)
+    warehouse, grid = warehouse_with_predictions(spark, data_dir), short_grid(loss, QUICK_ROUNDS)
+    return train_forecaster(warehouse, _split(spark, data_dir), loss, QUICK_ROUNDS, grid).forecasts
 
 
 def _fleet_holdout(spark: SparkSession, data_dir: str, loss: str) -> DataFrame:
@@ -144,6 +143,14 @@ def saved_model_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.withColumns({name: F.lit(value) for name, value in vars(loaded.settings).items()})
 
 
+@learned_result(IMPORTANCES)
+def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 35 features ranked by their share of what the squared-error trees learned."""
+    importances = quick_fit(materialize(_split(spark, data_dir).where(is_train())), SQUARED).importances
+    ranked = enumerate(sorted(importances.items(), key=lambda entry: -entry[1]), start=1)
+    return literal_frame(spark, [(rank, name, share) for rank, (name, share) in ranked], IMPORTANCES)
+
+
 @learned_result(LEARNED_ALERTS)
 def learned_alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the absolute-error model, calibrate thresholds on its train errors and classify its test hours."""

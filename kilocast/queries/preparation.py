@@ -73,7 +73,19 @@ def fleet_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's train hours in five expanding, time-ordered folds."""
-    return splits.time_series_folds(splits.train_test_split(tables.targets(spark, data_dir)))
+    folded = splits.with_eval_fold(splits.train_test_split(tables.targets(spark, data_dir)))
+    return splits.explode_folds(folded).select("meter_id", "fold_no", "hour_ts", "train_pos", "fold_role")
+
+
+def fleet_time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The train hours of the fleet-wide split in five expanding folds, cut at the same moments for all."""
+    folded = splits.with_fleet_eval_fold(splits.fleet_time_split(materialize(tables.targets(spark, data_dir))))
+    return splits.explode_folds(folded).select("meter_id", "fold_no", "hour_ts", "fold_role")
+
+
+def train_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's last train hour, after which its forecasts count as test."""
+    return splits.train_boundaries(tables.targets(spark, data_dir))
 
 
 def model_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

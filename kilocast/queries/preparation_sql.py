@@ -79,6 +79,19 @@ TIME_SERIES_FOLDS = f"""
     WHERE fold_size > 0 AND train_pos <= n - (4 - fold_no) * fold_size
 """
 
+FLEET_TIME_FOLDS = f"""
+    WITH train AS (SELECT *, dense_rank() OVER (ORDER BY hour_ts) AS hour_no FROM ({FLEET_TIME_SPLIT}) WHERE subset = 'train'),
+    sized AS (SELECT *, max(hour_no) OVER () AS n, n // 6 AS fold_size FROM train)
+    SELECT meter_id, fold_no, hour_ts, if(hour_no <= n - (5 - fold_no) * fold_size, 'fit', 'eval') AS fold_role
+    FROM (SELECT *, unnest([0, 1, 2, 3, 4]) AS fold_no FROM sized)
+    WHERE fold_size > 0 AND hour_no <= n - (4 - fold_no) * fold_size
+"""
+
+TRAIN_BOUNDARIES = f"""
+    {WITH_HOURS}
+    SELECT meter_id, max(hour_ts) FILTER (subset = 'train') AS train_boundary FROM split GROUP BY meter_id
+"""
+
 MODEL_INPUT_VECTORS = f"""
     {WITH_FEATURES},
     listed AS (SELECT meter_id, hour_ts, {_FEATURE_LIST} AS inputs FROM features)

@@ -4,6 +4,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _COMMIT_NAME = re.compile(r"commit=(\d{10})-([a-z]+)(?:-([\w.-]+))?", re.ASCII)
@@ -20,40 +21,31 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def _locate(self):
+    def locate(self) -> tuple[JavaObject, JavaObject]:
+        """The folder's Hadoop ``FileSystem`` and ``Path``."""
         context = self.spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
     def create(self) -> None:
         """Make the folder and any missing parents."""
-        file_system, path = self._locate()
+        file_system, path = self.locate()
         file_system.mkdirs(path)
 
-    def create_temporary_child(self, name: str) -> "Folder":
-        """Make a new subfolder that is removed again when the application ends."""
-        child = self / name
-        file_system, path = child._locate()
-        if file_system.exists(path):
-            raise FileExistsError(child.path)
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        return child
-
     def touch(self, name: str) -> None:
         """Put an empty file into the folder."""
-        file_system, path = (self / name)._locate()
+        file_system, path = (self / name).locate()
         file_system.create(path).close()
 
     def move_to(self, target: "Folder") -> None:
         """Rename the folder to ``target``, which must not exist yet."""
-        (file_system, path), (_, target_path) = self._locate(), target._locate()
+        (file_system, path), (_, target_path) = self.locate(), target.locate()
         if file_system.exists(target_path) or not file_system.rename(path, target_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
     def children(self, holding: str | None = None) -> list[str]:
         """The sorted names of its entries, or only of the subfolders with a file named ``holding``."""
-        file_system, pattern = (self / (f"*/{holding}" if holding else "*"))._locate()
+        file_system, pattern = (self / (f"*/{holding}" if holding else "*")).locate()
         found = (status.getPath() for status in file_system.globStatus(pattern) or ())
         return sorted((path.getParent() if holding else path).getName() for path in found)
 

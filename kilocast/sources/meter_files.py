@@ -8,7 +8,7 @@ be moved in at once.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kilocast.operators.ingest import HEADER_LINE_NO
+from kilocast.operators.ingest import HEADER_LINE_NO, split_fields
 from kilocast.schemas import BIGINT, FIELD_SEPARATOR, STRING, TEXT_FIELDS, schema_of
 from kilocast.session import shuffle_partitions
 
@@ -17,27 +17,29 @@ FILE_KEY = ["meter_id", "file_id"]
 # A longer file is restored as several headed parts, so that no single task has to write all of it.
 LINES_PER_PART = 1_000_000
 
-_FIELDS = schema_of(**dict.fromkeys(TEXT_FIELDS, STRING))
-_FILE_FOLDERS = schema_of(meter_id=BIGINT, file_id=BIGINT)
-_FORMAT = {"sep": FIELD_SEPARATOR, "header": "true", "quote": "", "mode": "PERMISSIVE"}
+_LINE = schema_of(line_text=STRING)
+_FILED_LINE = schema_of(_LINE, meter_id=BIGINT, file_id=BIGINT)
+_DELIVERED_LINE = schema_of(_LINE, delivery=STRING, meter_id=BIGINT, file_id=BIGINT)
+# The CSV reader skips each file's header and blank lines, but is given a separator that no line can hold.
+# Its own splitting fails the whole load on one garbled line with too many fields; ``split_fields`` doesn't.
+_HEADED_LINES = {"header": "true", "sep": "\r", "quote": "\n"}
 
 
 def read_meter_files(spark: SparkSession, path: str, meter_id: int | None = None) -> DataFrame:
-    """The nine text fields of every line under ``path``, with ``meter_id`` and ``file_id``.
+    """The nine declared text fields of every line under ``path``, with ``meter_id`` and ``file_id``.
 
     Headers and blank lines are skipped. Pass ``meter_id`` to read one household's files that don't lie in
     the folders described above.
     """
+    reader = spark.read.options(**_HEADED_LINES)
     if meter_id is None:
-        return spark.read.options(**_FORMAT).schema(schema_of(_FIELDS, _FILE_FOLDERS)).csv(path)
-    fields = spark.read.options(**_FORMAT).schema(_FIELDS).csv(path)
-    return fields.withColumn("meter_id", F.lit(meter_id).cast("bigint"))
+        return split_fields(reader.csv(path, _FILED_LINE))
+    return split_fields(reader.csv(path, _LINE).withColumn("meter_id", F.lit(meter_id).cast("bigint")))
 
 
 def stream_meter_files(spark: SparkSession, landing_path: str) -> DataFrame:
     """``read_meter_files`` as a stream of the deliveries that arrive in a landing folder."""
-    declared = schema_of(schema_of(_FIELDS, delivery=STRING), _FILE_FOLDERS)
-    return spark.readStream.options(**_FORMAT).schema(declared).csv(landing_path)
+    return split_fields(spark.readStream.options(**_HEADED_LINES).csv(landing_path, _DELIVERED_LINE))
 
 
 def restore_meter_files(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART) -> None:

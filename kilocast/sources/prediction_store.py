@@ -37,7 +37,7 @@ class PredictionStore:
 
     def __init__(self, folder: Folder):
         self.spark = folder.spark
-        self.table = Table(folder, STORED_PREDICTIONS)
+        self.table = Table(folder, STORED_PREDICTIONS, optional=["batch_id"], max_commits=None)
 
     def reset(self, predictions: DataFrame | None = None, label: str | None = None) -> None:
         """Start afresh, empty or from earlier ``predictions``, discarding the old contents.

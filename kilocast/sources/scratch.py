@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +24,12 @@ def shared_root(spark: SparkSession) -> Folder:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new, empty folder that lasts until the application ends."""
-    return shared_root(spark).create_temporary_child(f"kilocast-{purpose}-{uuid.uuid4().hex}")
+    """A new, empty folder with a unique name, which is removed again when the application ends."""
+    folder = shared_root(spark) / f"kilocast-{purpose}-{uuid.uuid4().hex}"
+    file_system, path = folder.locate()
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
@@ -38,7 +44,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache this survives lost executors, lets each later reader prune columns, and tells the
     optimizer the rows' true size.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark, "rows") / "rows").path
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a ``with`` block, so that an endless stream leaves nothing behind.
+
+    The rows are read back in ``spark``, since a micro-batch's own session may have adaptive execution off.
+    """
+    folder = scratch_folder(spark, "rows")
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        file_system, path = folder.locate()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
+def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = (folder / "rows").path
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return folder.spark.read.schema(rows.schema).parquet(path)

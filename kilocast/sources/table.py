@@ -5,6 +5,7 @@ late readings are few but scattered, and rewriting every partition they touch wo
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -16,9 +17,7 @@ from kilocast.schemas import DATE, STRING, schema_of
 from kilocast.sources.folder import Commit, Folder, commit, finished_commits
 from kilocast.sources.literal import literal_frame
 
-REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
-
-Narrowing = Callable[[DataFrame], DataFrame]
+REPLACE, APPEND, UPSERT, COMPACT = "replace", "append", "upsert", "compact"
 
 
 def days_in(rows: DataFrame, time_column: str) -> list[date]:
@@ -26,28 +25,29 @@ def days_in(rows: DataFrame, time_column: str) -> list[date]:
     return [day for (day,) in rows.select(date_of(time_column)).distinct().collect()]
 
 
+@dataclass(frozen=True)
 class Table:
-    """A stored table with a declared schema.
+    """A stored table with a declared schema and one writer at a time.
 
-    ``key`` names the columns by which upserts replace rows. ``time_column`` partitions the files by month.
-    A write that carries a ``label`` happens at most once, which lets a stopped job simply run again. Each
-    write returns the rows that it stored, read back.
-    """
+    Each write returns the rows that it stored, read back. A write with a ``label`` is skipped if the table
+    already holds one with that label, which lets a stopped job simply run again.
 
-    def __init__(
-        self, folder: Folder, schema: StructType, key: Sequence[str] = (), time_column: str | None = None
-    ):
-        self.folder = folder
-        self.schema = schema
-        self.key = list(key)
-        self.time_column = time_column
+    Attributes:
+        key: the columns by which upserts replace rows.
+        time_column: if given, files are partitioned by its month.
+        optional: the columns that written rows may lack; they are stored as null.
+        max_commits: the table compacts itself when reads would have to merge more commits than this.
+    """
 
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(finished_commits(self.folder))
+    folder: Folder
+    schema: StructType
+    key: Sequence[str] = ()
+    time_column: str | None = None
+    optional: Sequence[str] = ()
+    max_commits: int | None = 64
 
-    def has_commit(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
+    def has_commit(self, label: str | None) -> bool:
+        """Whether a write with this label has finished, and has not been replaced since."""
         return self._labelled(label) is not None
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ class Table:
         return self._write(APPEND, self._conform(rows), label)
 
     def upsert(self, rows: DataFrame, withdraw: DataFrame | None = None) -> DataFrame:
-        """Let ``rows`` take the place of all stored rows with the same key, also of any appended later.
+        """Let ``rows`` take the place of all stored rows with the same key.
 
         The keys in ``withdraw`` lose their stored rows even if ``rows`` has none for them.
         """
@@ -69,10 +69,10 @@ class Table:
         if withdraw is not None:
             withdrawals = withdraw.select(*self.key, F.lit(True).alias("withdrawn"))
             changes = changes.unionByName(withdrawals, allowMissingColumns=True)
-        return self._write(UPSERT, changes, None)
+        return self._write(UPSERT, changes)
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later writes don't change the returned DataFrame."""
+        """The table as it is now, empty before the first write. Later writes don't change the result."""
         return self._merged(lambda rows: rows)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ class Table:
     def read_days(self, days: Sequence[date]) -> DataFrame:
         """The rows whose time falls on one of ``days``, skipping other months' files and row groups."""
         if not days:
-            return literal_frame(self.folder.spark, [], self.schema)
+            return self._visible(self._scan([]))
         day = date_of(self.time_column)
         in_months = F.col("month").isin(sorted({one.replace(day=1) for one in days}))
         wanted = in_months & day.between(min(days), max(days)) & day.isin(list(days))
@@ -90,33 +90,40 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one commit, after which reads are plain scans again."""
-        if len(self._live_commits()) > 1:
-            self.replace(self.read())
+        if len(self._since_last(REPLACE, COMPACT)) > 1:
+            self._write(COMPACT, self.read())
 
     def superseded_paths(self) -> list[str]:
-        """The commits that reads no longer use, for a retention job. The table itself deletes nothing."""
-        live = self._live_commits()
-        return [done.path for done in finished_commits(self.folder) if done not in live]
+        """The commits that reads no longer use, for a retention job; the table itself deletes nothing.
 
-    def _labelled(self, label: str) -> Commit | None:
-        return next((done for done in finished_commits(self.folder) if done.label == label), None)
+        The last labelled commit is never listed, because a restarted stream looks for its label.
+        """
+        commits = finished_commits(self.folder)
+        needed = [*self._since_last(REPLACE, COMPACT), *[done for done in commits if done.label][-1:]]
+        return [done.path for done in commits if done not in needed]
 
-    def _live_commits(self) -> list[Commit]:
+    def _since_last(self, *kinds: str) -> list[Commit]:
         commits = finished_commits(self.folder)
-        replaced_at = max((done.number for done in commits if done.kind == REPLACE), default=0)
-        return [done for done in commits if done.number >= replaced_at]
+        first = max((done.number for done in commits if done.kind in kinds), default=0)
+        return [done for done in commits if done.number >= first]
+
+    def _labelled(self, label: str | None) -> Commit | None:
+        candidates = self._since_last(REPLACE) if label else []
+        return next((done for done in candidates if done.label == label), None)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        """The declared columns in order, with null for any that the rows lack."""
-        present = set(rows.columns)
-        absent = {field.name: F.lit(None) for field in self.schema if field.name not in present}
-        return (rows.withColumns(absent) if absent else rows).to(self.schema.toNullable())
+        absent = [name for name in self.schema.names if name not in rows.columns]
+        if missing := [name for name in absent if name not in self.optional]:
+            raise ValueError(f"rows for {self.folder.path} lack the columns {missing}")
+        return rows.withColumns(dict.fromkeys(absent, F.lit(None))).to(self.schema.toNullable())
 
-    def _write(self, kind: str, rows: DataFrame, label: str | None) -> DataFrame:
+    def _write(self, kind: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         writer = rows.write
         if self.time_column:
             writer = rows.withColumn("month", month_start(self.time_column)).write.partitionBy("month")
-        done = (label and self._labelled(label)) or commit(self.folder, kind, label, writer.parquet)
+        done = self._labelled(label) or commit(self.folder, kind, label, writer.parquet)
+        if self.max_commits and len(self._since_last(REPLACE, COMPACT)) > self.max_commits:
+            self.compact()
         return self._visible(self._scan([done]))
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
@@ -131,8 +138,9 @@ class Table:
     def _visible(self, stored: DataFrame) -> DataFrame:
         return stored.where(F.col("withdrawn").isNull()).select(*self.schema.names)
 
-    def _merged(self, narrow: Narrowing) -> DataFrame:
-        commits = self._live_commits()
+    def _merged(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The newest upsert of each key, and the plainly written rows of all keys without one."""
+        commits = self._since_last(REPLACE, COMPACT)
         upserts = [done for done in commits if done.kind == UPSERT]
         rows = narrow(self._scan([done for done in commits if done.kind != UPSERT]))
         if not upserts:
@@ -141,4 +149,4 @@ class Table:
         if len(upserts) > 1:
             recency = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
             newest = changes.withColumn("recency", recency).where("recency = 1").drop("recency")
-        return self._visible(rows.join(changes, self.key, "left_anti").unionByName(newest))
+        return self._visible(rows.join(changes, list(self.key), "left_anti").unionByName(newest))

@@ -1,13 +1,13 @@
 """The folder in which the jobs keep their tables, models and stream checkpoints."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kilocast import schemas
-from kilocast.schemas import HOUR_KEY, READING_KEY
+from kilocast.schemas import FEATURES, HOUR_KEY, HOURLY, READING_KEY, READING_UPDATES, STORED_READINGS
 from kilocast.session import run_concurrently
 from kilocast.sources.folder import Folder, finished_commits
 from kilocast.sources.prediction_store import PredictionStore
@@ -21,10 +21,18 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
-        self.readings = self.table("raw_power", schemas.STORED_READINGS, READING_KEY, time_column="ts")
-        self.hourly = self.table("power_hourly", schemas.HOURLY, HOUR_KEY)
-        self.features = self.table("power_features", schemas.FEATURES, HOUR_KEY)
-        self.quarantined_updates = self.table("quarantined_updates", schemas.READING_UPDATES, ["update_id"])
+        # Compacting the readings rewrites the largest table, so that is left to a scheduled job.
+        self.readings = self.table(
+            "raw_power",
+            STORED_READINGS,
+            key=READING_KEY,
+            time_column="ts",
+            optional=["received_at", "update_id", "file_id"],
+            max_commits=None,
+        )
+        self.hourly = self.table("power_hourly", HOURLY, key=HOUR_KEY)
+        self.features = self.table("power_features", FEATURES, key=HOUR_KEY)
+        self.quarantined_updates = self.table("quarantined_updates", READING_UPDATES, key=["update_id"])
         self.predictions = PredictionStore(self.root / "model_predictions")
 
     @classmethod
@@ -32,11 +40,9 @@ class Warehouse:
         """An empty warehouse in scratch space, which lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "warehouse").path)
 
-    def table(
-        self, name: str, schema: StructType, key: Sequence[str] = (), time_column: str | None = None
-    ) -> Table:
-        """The table of that name; it need not exist yet."""
-        return Table(self.root / name, schema, key, time_column)
+    def table(self, name: str, schema: StructType, **options: Any) -> Table:
+        """The table of that name, which need not exist yet. ``options`` are attributes of ``Table``."""
+        return Table(self.root / name, schema, **options)
 
     def model_path(self, model_name: str) -> str:
         """Where the model of that name is saved."""
@@ -46,11 +52,13 @@ class Warehouse:
         """Where a stream records its progress. It belongs with the tables that the stream writes."""
         return (self.root / "checkpoints" / stream_name).path
 
+    def publish_report(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a report under its name, replacing the last one; returns it read back."""
+        return self.table(f"reports/{name}", rows.schema).replace(rows)
+
     def publish_reports(self, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write each report under its name, side by side, replacing the last; returns them read back."""
-        writes = [
-            partial(self.table(f"reports/{name}", rows.schema).replace, rows) for name, rows in reports.items()
-        ]
+        """``publish_report`` for several reports side by side."""
+        writes = [partial(self.publish_report, name, rows) for name, rows in reports.items()]
         return dict(zip(reports, run_concurrently(self.spark, writes)))
 
     def read_report(self, name: str) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from kilocast.functions.windows import all_rows, whole_meter
+from kilocast.functions.clock import date_of
+from kilocast.functions.windows import whole_meter
 from kilocast.models.forecaster import Forecaster
-from kilocast.operators.features import coming_hour_history, with_age
+from kilocast.operators.features import affected_features, coming_hour_history, with_age
 from kilocast.operators.rollup import hourly_rollup, hourly_targets
-from kilocast.plans.refresh import revised_features
 from kilocast.schemas import (
     DOUBLE,
     HISTORY_FEATURES,
@@ -19,7 +19,7 @@ from kilocast.schemas import (
     TIME,
     schema_of,
 )
-from kilocast.sources.scratch import materialize
+from kilocast.sources.scratch import materialized
 from kilocast.sources.warehouse import Warehouse
 from kilocast.streaming.job import StreamJob
 
@@ -30,6 +30,7 @@ TARGET_HISTORY = schema_of(
     kept_hours=ArrayType(schema_of(hour_ts=TIME, y_kw_mean=DOUBLE)),
 )
 LIVE_FORECASTS = schema_of(METER_HOURS, y_kw_mean=DOUBLE, pred_value=DOUBLE)
+_LOOK_BACK_DAYS = 14
 
 
 class TargetHistory:
@@ -41,28 +42,33 @@ class TargetHistory:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = warehouse.table("target_history", TARGET_HISTORY, ["meter_id"])
+        self.table = warehouse.table("target_history", TARGET_HISTORY, key=["meter_id"], max_commits=8)
 
     def job(self, readings: DataFrame) -> StreamJob:
         """The job that updates the touched meters' rows of ``table`` after each batch."""
         return StreamJob("target_history", self.warehouse, hourly_targets(readings), self._store)
 
     def _store(self, batch: DataFrame, _label: str) -> None:
-        changed = materialize(batch)
-        kept = self.table.read_matching(changed.select("meter_id")).select("meter_id", F.inline("kept_hours"))
-        age, known_age = F.col("age"), F.when(F.col(TARGET).isNotNull(), F.col("age"))
-        newest_first = all_rows(whole_meter().orderBy(F.desc("hour_ts")))
-        self.table.upsert(
-            with_age(kept.join(changed, HOUR_KEY, "left_anti").unionByName(changed))
-            .withColumn("is_last_known", age == F.min(known_age).over(newest_first))
-            .where((age <= HISTORY_ROWS) | F.col("is_last_known"))
-            .groupBy("meter_id")
-            .agg(
-                *coming_hour_history(),
-                F.min_by(TARGET, known_age).alias("ffill_pred"),
-                F.collect_list(F.struct("hour_ts", TARGET)).alias("kept_hours"),
-            )
+        with materialized(self.warehouse.spark, batch) as changed:
+            stored = self.table.read_matching(changed.select("meter_id").distinct())
+            kept = stored.select("meter_id", F.inline("kept_hours"))
+            self.table.upsert(_history_rows(kept.join(changed, HOUR_KEY, "left_anti").unionByName(changed)))
+
+
+def _history_rows(targets: DataFrame) -> DataFrame:
+    age = F.col("age")
+    known_age = F.when(F.col(TARGET).isNotNull(), age)
+    return (
+        with_age(targets)
+        .withColumn("is_last_known", age == F.min(known_age).over(whole_meter()))
+        .where((age <= HISTORY_ROWS) | F.col("is_last_known"))
+        .groupBy("meter_id")
+        .agg(
+            *coming_hour_history(),
+            F.min_by(TARGET, known_age).alias("ffill_pred"),
+            F.collect_list(F.struct("hour_ts", TARGET)).alias("kept_hours"),
         )
+    )
 
 
 class ModelScoring:
@@ -74,12 +80,24 @@ class ModelScoring:
     def __init__(self, warehouse: Warehouse, model_path: str):
         self.warehouse = warehouse
         self.model = Forecaster.load(warehouse.spark, model_path)
-        self.table = warehouse.table("live_forecasts", LIVE_FORECASTS, HOUR_KEY)
+        self.table = warehouse.table("live_forecasts", LIVE_FORECASTS, key=HOUR_KEY)
 
     def job(self, readings: DataFrame) -> StreamJob:
         """The job that upserts new and revised forecasts into ``table``."""
         return StreamJob("model_scoring", self.warehouse, hourly_rollup(readings), self._store)
 
     def _store(self, batch: DataFrame, _label: str) -> None:
-        changed_hours = self.warehouse.hourly.upsert(batch)
-        self.table.upsert(self.model.forecast(revised_features(self.warehouse, changed_hours)))
+        """Most meters find their 168 earlier rows in the recent past; only the others' older hours are used."""
+        hourly = self.warehouse.hourly
+        changed = hourly.upsert(batch)
+        first_day = changed.agg(F.min(date_of("hour_ts"))).first()[0]
+        if first_day is None:
+            return
+        day = date_of("hour_ts")
+        is_recent = day >= F.date_sub(F.lit(first_day), _LOOK_BACK_DAYS)
+        meters = changed.select("meter_id").distinct()
+        recent = hourly.read_matching(meters).where(is_recent)
+        well_covered = recent.where(day < first_day).groupBy("meter_id").count().where(f"count >= {HISTORY_ROWS}")
+        with materialized(self.warehouse.spark, meters.join(well_covered, "meter_id", "left_anti")) as others:
+            history = recent.unionByName(hourly.read_matching(others).where(~is_recent))
+            self.table.upsert(self.model.forecast(affected_features(history, changed)))

@@ -5,16 +5,29 @@ from pyspark.sql import functions as F
 
 from kilocast.functions.clock import hour_start, hours
 from kilocast.operators.rollup import hourly_rollup
-from kilocast.schemas import BIGINT, DOUBLE, HOUR_KEY, METER_HOURS, POWER, RECEIVED_READINGS, TARGET, schema_of
+from kilocast.schemas import (
+    BIGINT,
+    DOUBLE,
+    HOUR_KEY,
+    METER_HOURS,
+    POWER,
+    RECEIVED_READINGS,
+    STRING,
+    TARGET,
+    TIME,
+    schema_of,
+)
 from kilocast.session import run_concurrently
-from kilocast.sources.scratch import materialize
+from kilocast.sources.scratch import materialized
 from kilocast.sources.warehouse import Warehouse
 from kilocast.streaming.job import StreamJob
 
 WAIT_HOURS = 24
+_END_OF_INPUT = "end_of_input"
 
 CLOSED_HOURS = schema_of(METER_HOURS, y_kw_mean=DOUBLE, n_minute_rows=BIGINT, n_nonempty_rows=BIGINT)
 OPEN_HOURS = schema_of(METER_HOURS, power_sum=DOUBLE, n_minute_rows=BIGINT, n_nonempty_rows=BIGINT)
+BATCH_CLOCKS = schema_of(batch=STRING, clock=TIME)
 
 
 def current_hourly_rollup(warehouse: Warehouse, readings: DataFrame) -> StreamJob:
@@ -29,7 +42,8 @@ class ClosedHours:
     A reading is on time if its ``received_at`` is at most ``wait_hours`` after the end of its hour. The
     stream must come in order of arrival, and its newest ``received_at`` is the clock that closes hours. A
     watermark on ``ts`` would not do: one meter whose clock runs ahead would close everyone's hours early.
-    Only the hours still waiting are carried from batch to batch.
+    A row that comes out of order, after its hour was closed, is set aside as late too. Only the hours still
+    waiting are carried from batch to batch.
     """
 
     def __init__(self, warehouse: Warehouse, wait_hours: int = WAIT_HOURS):
@@ -37,7 +51,8 @@ class ClosedHours:
         self.wait_hours = wait_hours
         self.published = warehouse.table("closed_hours", CLOSED_HOURS)
         self.late_readings = warehouse.table("late_readings", RECEIVED_READINGS)
-        self.open = warehouse.table("open_hours", OPEN_HOURS)
+        self._open = warehouse.table("open_hours", OPEN_HOURS)
+        self._clocks = warehouse.table("batch_clocks", BATCH_CLOCKS)
 
     def job(self, readings: DataFrame) -> StreamJob:
         """The job that appends closed hours to ``published`` and late rows to ``late_readings``."""
@@ -45,42 +60,44 @@ class ClosedHours:
 
     def close_remaining(self) -> None:
         """Publish the hours that are still open. Call it when the stream has ended for good."""
-        still_open = self.open.read()
-        self.published.append(_with_target(still_open), "end_of_input")
-        self.open.replace(still_open.limit(0))
-
-    def _deadline(self) -> Column:
-        return F.col("hour_ts") + hours(1 + self.wait_hours)
+        self.published.append(_with_target(self._open.read()), _END_OF_INPUT)
 
     def _store(self, batch: DataFrame, label: str) -> None:
-        if self.open.has_commit(label):
+        if self._open.has_commit(label):
             return
-        if self.published.has_commit("end_of_input"):
+        if self.published.has_commit(_END_OF_INPUT):
             raise RuntimeError("all hours were closed at the end of the input; no more readings can be taken")
+        self._clocks.append(batch.agg(F.lit(label).alias("batch"), F.max("received_at").alias("clock")), label)
+        clocks = self._clocks.read()
+        clock_before = clocks.where(F.col("batch") != label).agg(F.max("clock")).scalar()
+        clock_after = clocks.agg(F.max("clock")).scalar()
+
+        deadline = F.col("hour_ts") + hours(1 + self.wait_hours)
         stamped = batch.withColumn("hour_ts", hour_start("ts"))
-        is_on_time = F.col("received_at") <= self._deadline()
-        arrivals = stamped.where(is_on_time).select(
-            *HOUR_KEY,
-            F.col(POWER).alias("power_sum"),
-            F.lit(1).alias("n_minute_rows"),
-            F.col(POWER).isNotNull().cast("int").alias("n_nonempty_rows"),
-        )
-        clock = batch.agg(F.max("received_at")).scalar()
-        totals = materialize(
-            arrivals.unionByName(self.open.read())
-            .groupBy(*HOUR_KEY)
-            .agg(*(F.sum(name).alias(name) for name in OPEN_HOURS.names if name not in HOUR_KEY))
-            .withColumn("is_closed", F.coalesce(self._deadline() < clock, F.lit(False)))
-        )
-        run_concurrently(
-            self.warehouse.spark,
-            [
-                lambda: self.late_readings.append(stamped.where(~is_on_time), label),
-                lambda: self.published.append(_with_target(totals.where("is_closed")), label),
-            ],
-        )
-        # This comes last: until it is written, a repeated batch starts from the same open hours.
-        self.open.replace(totals.where("NOT is_closed"), label)
+        is_on_time = F.greatest("received_at", clock_before) <= deadline
+        totals = _add_readings(self._open.read(), stamped.where(is_on_time))
+        spark = self.warehouse.spark
+        with materialized(spark, totals.withColumn("is_closed", deadline < clock_after)) as waiting:
+            run_concurrently(
+                spark,
+                [
+                    lambda: self.late_readings.append(stamped.where(~is_on_time), label),
+                    lambda: self.published.append(_with_target(waiting.where("is_closed")), label),
+                ],
+            )
+            # This comes last: until it is written, a repeated batch starts from the same open hours.
+            self._open.replace(waiting.where("NOT is_closed"), label)
+
+
+def _add_readings(totals: DataFrame, readings: DataFrame) -> DataFrame:
+    counted = readings.select(
+        *HOUR_KEY,
+        F.col(POWER).alias("power_sum"),
+        F.lit(1).alias("n_minute_rows"),
+        F.col(POWER).isNotNull().cast("int").alias("n_nonempty_rows"),
+    )
+    sums = (F.sum(name).alias(name) for name in OPEN_HOURS.names if name not in HOUR_KEY)
+    return totals.unionByName(counted).groupBy(*HOUR_KEY).agg(*sums)
 
 
 def _with_target(totals: DataFrame) -> DataFrame:

@@ -26,12 +26,12 @@ from kilocast.schemas import (
     schema_of,
 )
 from kilocast.session import run_concurrently
-from kilocast.sources.scratch import materialize
+from kilocast.sources.scratch import materialized
 from kilocast.sources.table import days_in
 from kilocast.sources.warehouse import Warehouse
 from kilocast.streaming.job import StreamJob
 
-WATCHED_HOURS = schema_of(METER_HOURS, model_name=STRING, pred_value=DOUBLE, threshold=DOUBLE)
+WATCHED_HOURS = schema_of(METER_HOURS, model_name=STRING, subset=STRING, pred_value=DOUBLE, threshold=DOUBLE)
 LIVE_INCIDENTS = schema_of(
     model_name=STRING,
     meter_id=BIGINT,
@@ -65,31 +65,31 @@ class LiveIncidents:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.watched = warehouse.table("watched_hours", WATCHED_HOURS, time_column="hour_ts")
-        self.table = warehouse.table("live_incidents", LIVE_INCIDENTS, ["meter_id"])
+        self._watched = warehouse.table("watched_hours", WATCHED_HOURS, time_column="hour_ts")
+        self.table = warehouse.table("live_incidents", LIVE_INCIDENTS, key=["meter_id"], max_commits=8)
 
     def calibrate(self, residuals: DataFrame, quantile: float = ALERT_QUANTILE) -> None:
         """Fix the hours to watch, with their forecasts and thresholds, from one model's residuals."""
         watched = with_thresholds(residuals, quantile).where(is_test() & F.col("threshold").isNotNull())
-        self.watched.replace(watched.withColumnRenamed("pred", "pred_value"))
+        self._watched.replace(watched.withColumnRenamed("pred", "pred_value"))
 
     def job(self, readings: DataFrame) -> StreamJob:
         """The job that revises ``table`` after each batch."""
         return StreamJob("live_incidents", self.warehouse, hourly_targets(readings), self._store)
 
     def _store(self, batch: DataFrame, _label: str) -> None:
-        changed = materialize(batch)
-        matched = changed.join(self.watched.read_days(days_in(changed, "hour_ts")), HOUR_KEY)
-        judged = with_alert_status(with_errors(matched.withColumn("subset", F.lit(TEST)), "threshold"))
-        meters = changed.select("meter_id").distinct()
-        stored = self.table.read_matching(meters)
-        standing = (
-            stored.select("model_name", "meter_id", F.lit(ALERT).alias("alert"), F.inline("alert_hours"))
-            .join(changed, HOUR_KEY, "left_anti")
-        )
-        alert_hours = F.collect_list(F.struct("hour_ts", "abs_resid")).alias("alert_hours")
-        regrouped = alert_incidents(standing.unionByName(judged.select(*standing.columns)), alert_hours)
-        self.table.upsert(regrouped, withdraw=meters)
+        with materialized(self.warehouse.spark, batch) as changed:
+            meters = changed.select("meter_id").distinct()
+            standing = (
+                self.table.read_matching(meters)
+                .select("model_name", "meter_id", F.lit(ALERT).alias("alert"), F.inline("alert_hours"))
+                .join(changed, HOUR_KEY, "left_anti")
+            )
+            watched = self._watched.read_days(days_in(changed, "hour_ts"))
+            judged = with_alert_status(with_errors(changed.join(watched, HOUR_KEY), "threshold"))
+            alert_hours = F.collect_list(F.struct("hour_ts", "abs_resid")).alias("alert_hours")
+            regrouped = alert_incidents(standing.unionByName(judged.select(*standing.columns)), alert_hours)
+            self.table.upsert(regrouped, withdraw=meters)
 
 
 class DailyErrors:
@@ -104,7 +104,7 @@ class DailyErrors:
         self.warehouse = warehouse
         self.forecasts = warehouse.table("arrived_forecasts", PREDICTIONS, time_column="hour_ts")
         self.power_sums = warehouse.table("arrived_power_sums", POWER_SUMS, time_column="hour_ts")
-        self.table = warehouse.table("daily_errors", DAILY_ERRORS, [*VERSION_KEY, "forecast_date"])
+        self.table = warehouse.table("daily_errors", DAILY_ERRORS, key=[*VERSION_KEY, "forecast_date"])
 
     def job(self, forecasts: DataFrame, readings: DataFrame) -> StreamJob:
         """The job that upserts the touched days of ``table``. One checkpoint covers both streams."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kilocast.plans.load import LoadReport, load_fields
 from kilocast.plans.refresh import upsert_readings
-from kilocast.schemas import MEASURES, READING_KEY, READINGS
+from kilocast.schemas import MEASURES, READINGS
 from kilocast.sources.table import days_in
 from kilocast.sources.warehouse import Warehouse
 from kilocast.streaming.job import StreamJob
@@ -22,10 +22,8 @@ def ingest_files(
     """
 
     def store(batch: DataFrame, label: str) -> None:
-        if warehouse.readings.has_commit(label):
-            return
-        report = load_fields(batch, lambda readings: warehouse.readings.append(readings, label))
-        if on_load:
+        report = load_fields(warehouse, batch, label, replace=False)
+        if report and on_load:
             on_load(report)
 
     return StreamJob("ingest_files", warehouse, fields, store)
@@ -38,18 +36,14 @@ def drop_resent_readings(warehouse: Warehouse, readings: DataFrame) -> StreamJob
     ``dropDuplicates``, which would grow into a second copy of the table. Each batch is compared with the
     stored rows of its own days instead.
     """
-    same_reading = [*READING_KEY, "measures"]
-
-    def packed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("measures", F.struct(*MEASURES))
 
     def store(batch: DataFrame, label: str) -> None:
-        seen = packed(warehouse.readings.read_days(days_in(batch, "ts")))
-        first_copies = packed(batch).groupBy(*same_reading).agg(F.min("received_at").alias("received_at"))
-        unseen = first_copies.join(seen, same_reading, "left_anti")
-        warehouse.readings.append(unseen.select(*READING_KEY, "measures.*", "received_at"), label)
+        seen = warehouse.readings.read_days(days_in(batch, "ts"))
+        arrived = batch.groupBy(*READINGS.names).agg(F.min("received_at").alias("received_at"))
+        same_reading = [arrived[name].eqNullSafe(seen[name]) for name in ("ts", "meter_id", *MEASURES)]
+        warehouse.readings.append(arrived.join(seen, same_reading, "left_anti"), label)
 
-    return StreamJob("drop_resent_readings", warehouse, readings.select(*READINGS.names, "received_at"), store)
+    return StreamJob("drop_resent_readings", warehouse, readings, store)
 
 
 def reading_upserts(warehouse: Warehouse, updates: DataFrame) -> StreamJob:

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from kilocast.sources.folder import Folder
 from kilocast.sources.meter_files import restore_meter_files, stream_meter_files
@@ -68,11 +68,10 @@ def _new_folders(spark: SparkSession) -> tuple[Folder, Folder]:
 
 def _with_delivery(rows: DataFrame, order_by: str, n_deliveries: int) -> DataFrame:
     """Add ``delivery``, which cuts the range of a numeric or time column into equal parts."""
-    first, last = F.min(order_by), F.max(order_by)
+    is_number = isinstance(rows.schema[order_by].dataType, NumericType)
+    position = F.col(order_by).cast("double") if is_number else F.col(order_by)
+    first, last = F.min(position), F.max(position)
     inner_edges = [first + (last - first) / n_deliveries * part for part in range(1, n_deliveries)]
     edges = rows.agg(F.array(*inner_edges)).scalar()
-    n_passed = sum(
-        (F.when(F.col(order_by) > F.col("edges")[edge], 1).otherwise(0) for edge in range(n_deliveries - 1)),
-        F.lit(0),
-    )
-    return rows.withColumn("edges", edges).withColumn("delivery", n_passed).drop("edges")
+    passed = (F.when(position > F.col("edges")[edge], 1).otherwise(0) for edge in range(n_deliveries - 1))
+    return rows.withColumn("edges", edges).withColumn("delivery", sum(passed, F.lit(0))).drop("edges")

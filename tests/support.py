@@ -1,7 +1,11 @@
 """Helpers that build small inputs and compare results."""
 
+import io
+import math
 import os
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -9,8 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from kilocast import schemas
+from kilocast.sources.folder import Folder
 from kilocast.sources.inputs import INPUT_SCHEMAS
 from kilocast.sources.literal import literal_frame
+from kilocast.streaming.replay import stream_parquet
 
 # A Monday.
 START = datetime(2024, 1, 1)
@@ -50,6 +56,40 @@ def forecasts_frame(spark, records):
     return frame(spark, schemas.PREDICTIONS, records)
 
 
+class Feed:
+    """A landing folder that a test fills by hand, and the stream that reads it."""
+
+    def __init__(self, spark, path, schema):
+        path.mkdir()
+        self.spark, self.path, self.schema = spark, str(path), schema
+        self.stream = stream_parquet(spark, self.path, schema)
+
+    def deliver(self, *records):
+        frame(self.spark, self.schema, records).coalesce(1).write.mode("append").parquet(self.path)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_before_commit(table_name):
+    """While active, a write to the named table stops after its files are written but before they count."""
+    touch = Folder.touch
+
+    def touch_or_stop(folder, name):
+        if f"/{table_name}/" in folder.path:
+            raise Stopped
+        touch(folder, name)
+
+    return mock.patch.object(Folder, "touch", touch_or_stop)
+
+
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(rows, *columns):
     """The given columns, or all, as tuples in sorted order with nulls first."""
     selected = rows.select(*columns) if columns else rows
@@ -69,6 +109,20 @@ def duckdb_over(folder):
     return connection
 
 
+def assert_matches_sql(rows, statement, folder):
+    expected = duckdb_over(folder).sql(statement).to_arrow_table()
+    assert len(expected) > 0, "the input gives the comparison nothing to check"
+    assert_same_table(rows.toArrow(), expected)
+
+
+def assert_near_quantile(estimate, values, level):
+    """The estimate lies within a thousandth of the values, in rank, of the true quantile."""
+    ordered, n = sorted(values), len(values)
+    lowest = ordered[max(math.floor((level - 0.001) * n), 1) - 1]
+    highest = ordered[min(math.ceil((level + 0.001) * n) + 1, n) - 1]
+    assert lowest - 1e-12 <= estimate <= highest + 1e-12, (lowest, estimate, highest)
+
+
 def assert_same_rows(actual, expected):
     assert_same_table(actual.toArrow(), expected.toArrow())
 
