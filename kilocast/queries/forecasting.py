@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kilocast.models import tuning
-from kilocast.models.forecaster import Forecaster, NoTrainingRows
+from kilocast.models.forecaster import Forecaster, NoTrainingRows, TrainingSet
 from kilocast.models.per_meter import per_meter_forecasts
 from kilocast.models.recursive import RECURSIVE_FEATURES, recursive_forecast
 from kilocast.models.settings import ABSOLUTE, SQUARED, short_grid, untuned_settings
@@ -66,7 +66,7 @@ def learned_result(schema: StructType) -> Callable[[Query], Query]:
 
 def quick_fit(split: DataFrame, loss: str) -> Forecaster:
     """An untuned forecaster with few trees, fitted on the train rows of a stored split."""
-    return Forecaster.fit(split.where(is_train()), untuned_settings(loss, QUICK_ROUNDS))
+    return TrainingSet(split.where(is_train())).fit(untuned_settings(loss, QUICK_ROUNDS))
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +166,6 @@ def recursive_day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFram
     labelled = splits.label_subsets(tables.features(spark, data_dir))
     hours = materialize(labelled.select(*HOUR_KEY, "subset", TARGET, *RECURSIVE_FEATURES))
     history = hours.where(is_train())
-    model = Forecaster.fit(history, untuned_settings(SQUARED, QUICK_ROUNDS), RECURSIVE_FEATURES)
+    model = TrainingSet(history, RECURSIVE_FEATURES).fit(untuned_settings(SQUARED, QUICK_ROUNDS))
     measured = hours.select(*HOUR_KEY, F.col(TARGET).alias("gt"))
     return recursive_forecast(model, history).join(measured, HOUR_KEY, "left")
