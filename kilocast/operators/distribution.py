@@ -1,4 +1,4 @@
-"""How the minute readings are distributed: summaries, histogram, daily shape and load levels."""
+"""How the minute readings are distributed: summaries, histogram and load levels."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilocast.functions.windows import all_earlier, all_rows, so_far
-from kilocast.operators.quantiles import exact_quantiles, value_counts
+from kilocast.operators.quantiles import exact_quantiles, moments, value_counts, with_cells
 from kilocast.schemas import MEASURES, POWER
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -18,64 +18,52 @@ QUANTILE_ACCURACY = 5000
 LEVEL_TOLERANCE = 1e-9
 
 
-def describe(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Per group: values, nulls, mean, sample deviation, extremes and exact quartiles of ``column``."""
-    moments = rows.groupBy(*keys).agg(
-        F.count(column).alias("n"),
-        F.count_if(F.col(column).isNull()).alias("n_null"),
-        F.avg(column).alias("mean_value"),
-        F.stddev_samp(column).alias("std_value"),
-        F.min(column).alias("min_value"),
-        F.max(column).alias("max_value"),
-    )
-    return moments.join(exact_quantiles(rows, keys, column, QUARTILES), list(keys), "left").select(
-        *keys, "n", "n_null", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
-    )
+def power_counts(readings: DataFrame) -> DataFrame:
+    """How often each meter reported each ``value`` of active power, for ``describe`` and ``histogram``."""
+    return value_counts(readings, ["meter_id"], POWER)
 
 
-def describe_active_power(readings: DataFrame) -> DataFrame:
-    """The distribution of each meter's active power."""
-    return describe(readings, ["meter_id"], POWER)
+def describe(counts: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataFrame:
+    """From value counts, each group's values, nulls, mean, sample deviation, extremes and exact quartiles."""
+    described = moments(counts, keys).join(exact_quantiles(counts, keys, QUARTILES), list(keys), "left")
+    return described.select(*keys, "n", "n_null", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 
 
 def describe_fleet_measures(readings: DataFrame) -> DataFrame:
     """The distribution of each of the seven measures, pooled over all meters."""
-    values = readings.select(F.posexplode(F.array(*MEASURES)).alias("measure_no", "reading"))
-    names = readings.sparkSession.range(1).select(
-        F.posexplode(F.lit(MEASURES)).alias("measure_no", "measure_name")
-    )
-    described = names.join(describe(values, ["measure_no"], "reading"), "measure_no", "left")
-    return described.fillna(0, ["n", "n_null"]).drop("measure_no")
+    key = ["measure_no"]
+    values = readings.select(F.posexplode(F.array(*MEASURES)).alias(*key, "reading"))
+    names = readings.sparkSession.range(1).select(F.posexplode(F.lit(MEASURES)).alias(*key, "measure_name"))
+    described = names.join(describe(value_counts(values, key, "reading"), key), key, "left")
+    return described.fillna(0, ["n", "n_null"]).drop(*key)
 
 
-def histogram(readings: DataFrame, column: str = POWER, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Counts in equal-width bins from the least to the greatest value, empty bins included.
+def histogram(counts: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """The total ``n`` in equal-width bins from the least to the greatest ``value``, empty bins included.
 
     The greatest value belongs to the last bin, and a range of zero is widened by 0.5 each way. Finding the
-    range takes one pass over the column, which runs when this is called.
+    range takes one pass over the values, which runs when this is called.
     """
-    low, high = readings.agg(F.min(column), F.max(column)).first()
+    low, high = counts.agg(F.min("value"), F.max("value")).first()
     n_bins = 0 if low is None else bins
     if low == high:
         low, high = (low or 0.0) - 0.5, (high or 0.0) + 0.5
 
-    value, bin_no = F.col(column), F.col("bin_no")
+    value, bin_no = F.col("value"), F.col("bin_no")
     bin_of_value = F.least(F.floor(bins * (value - low) / (high - low)), F.lit(bins - 1))
-    counts = readings.where(value.isNotNull()).groupBy(bin_of_value.alias("bin_no")).count()
-    all_bins = readings.sparkSession.range(0, n_bins, numPartitions=1).toDF("bin_no")
-    return all_bins.join(counts, "bin_no", "left").select(
+    filled = counts.where(value.isNotNull()).groupBy(bin_of_value.alias("bin_no")).agg(F.sum("n").alias("n"))
+    all_bins = counts.sparkSession.range(0, n_bins, numPartitions=1).toDF("bin_no")
+    return all_bins.join(filled, "bin_no", "left").select(
         bin_no.cast("int").alias("bin_no"),
         (low + bin_no * (high - low) / bins).alias("lower_edge"),
         (low + (bin_no + 1) * (high - low) / bins).alias("upper_edge"),
-        F.coalesce("count", F.lit(0)).alias("n"),
+        F.zeroifnull("n").alias("n"),
     )
 
 
-def hour_of_day_profile(readings: DataFrame) -> DataFrame:
-    """Each meter's mean active power by hour of day, every reading weighing the same."""
-    return readings.groupBy("meter_id", F.hour("ts").alias("hour_of_day")).agg(
-        F.count(POWER).alias("n_readings"), F.avg(POWER).alias("avg_power")
-    )
+def active_power_histogram(readings: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """The ``histogram`` of the fleet's active power, straight from the readings and so without a large shuffle."""
+    return histogram(readings.select(F.col(POWER).alias("value"), F.lit(1).alias("n")), bins)
 
 
 def approx_power_quantiles(
@@ -137,7 +125,8 @@ def _cuts_between_values(readings: DataFrame) -> DataFrame:
 
     Totals run across cells and then within each cell, so no task sorts all values of a meter.
     """
-    counts = value_counts(readings, ["meter_id"], POWER).withColumn("sum", F.col("n") * F.col("value"))
+    measured = readings.where(F.col(POWER).isNotNull())
+    counts = with_cells(power_counts(measured)).withColumn("sum", F.col("n") * F.col("value"))
     by_cell = Window.partitionBy("meter_id").orderBy("cell")
     cells = (
         counts.groupBy("meter_id", "cell")

@@ -1,4 +1,8 @@
-"""Checks of a load before modelling: extent, repeats, completeness and empty readings."""
+"""Checks of a load before modelling: extent, repeats, completeness, empty readings and daily shape.
+
+The checks add up *tallies*: rows with a meter, a time ``ts`` and counters. One check alone is quickest on
+``reading_tallies``. Several share ``hourly_tallies``, which is far smaller than the readings.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,86 +13,108 @@ from kilocast.operators.rollup import by_meter_hour
 from kilocast.schemas import MEASURES, POWER
 
 DAYS_OF_MONTH = list(range(1, 32))
+_COMPLETENESS = ["fully_empty", "partially_empty", "fully_filled"]
+_COUNTERS = ["n_rows", "n_empty", "power_sum", *_COMPLETENESS]
+
+
+def reading_tallies(readings: DataFrame) -> DataFrame:
+    """Every reading as a tally of its own. A reading is empty if it has no active power."""
+    n_present = sum(F.col(name).isNotNull().cast("int") for name in MEASURES)
+    completeness = (n_present == 0, n_present.between(1, len(MEASURES) - 1), n_present == len(MEASURES))
+    return readings.select(
+        "meter_id",
+        "ts",
+        F.lit(1).alias("n_rows"),
+        F.col(POWER).isNull().cast("int").alias("n_empty"),
+        F.col(POWER).alias("power_sum"),
+        *(applies.cast("int").alias(name) for name, applies in zip(_COMPLETENESS, completeness)),
+    )
+
+
+def hourly_tallies(readings: DataFrame) -> DataFrame:
+    """Tallies of the readings that differ only in their minute, with their ``last_ts`` and ``n_timestamps``.
+
+    That is one tally per hour for a meter with a steady clock. Its minutes fit in one mask, which counts
+    different timestamps exactly without shuffling each one.
+    """
+    seconds = F.extract(F.lit("SECOND"), "ts").alias("seconds")
+    tallies = by_meter_hour(reading_tallies(readings), seconds).agg(
+        F.min("ts").alias("ts"),
+        F.max("ts").alias("last_ts"),
+        F.bit_count(F.bit_or(minute_bit(F.minute("ts")))).alias("n_timestamps"),
+        *_sums(*_COUNTERS),
+    )
+    return tallies.drop("hour_ts", "seconds")
 
 
-def _is_empty() -> Column:
-    return F.col(POWER).isNull()
+def _sums(*counters: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in counters]
 
 
-def reading_profile(readings: DataFrame) -> DataFrame:
-    """Per meter: its extent, repeated timestamps, shortfall against a minute grid and missing values.
+def reading_profile(tallies: DataFrame) -> DataFrame:
+    """From ``hourly_tallies``, each meter's extent, repeats, shortfall against a minute grid and missing values.
 
     ``grid_diff`` is rows minus grid minutes, so repeats can hide gaps; ``minute_grid_gaps`` finds those.
-    Different timestamps are counted exactly without shuffling each one: within an hour, the readings that
-    share their seconds differ only in the minute, and fit in one mask.
     """
-    n_present = F.col("n_present")
-    counters = {
-        "fully_empty": n_present == 0,
-        "partially_empty": n_present.between(1, len(MEASURES) - 1),
-        "fully_filled": n_present == len(MEASURES),
-        "n_null_target": _is_empty(),
-    }
-    counted = readings.withColumn("n_present", sum(F.col(name).isNotNull().cast("int") for name in MEASURES))
-    masks = by_meter_hour(counted, F.extract(F.lit("SECOND"), "ts").alias("seconds")).agg(
-        F.count("*").alias("n_rows"),
+    n_rows, n_timestamps = F.sum("n_rows"), F.sum("n_timestamps")
+    n_minutes_grid = minutes_between(F.min("ts"), F.max("last_ts")) + 1
+    return tallies.groupBy("meter_id").agg(
+        n_rows.alias("n_rows"),
         F.min("ts").alias("min_time"),
-        F.max("ts").alias("max_time"),
-        F.bit_or(minute_bit(F.minute("ts"))).alias("minutes"),
-        *(F.count_if(condition).alias(name) for name, condition in counters.items()),
-    )
-    meters = masks.groupBy("meter_id").agg(
-        F.min("min_time").alias("min_time"),
-        F.max("max_time").alias("max_time"),
-        F.sum(F.bit_count("minutes")).alias("n_distinct_timestamps"),
-        *(F.sum(name).alias(name) for name in ("n_rows", *counters)),
-    )
-    n_minutes_grid = minutes_between(F.col("min_time"), F.col("max_time")) + 1
-    return meters.select(
-        "meter_id",
-        "n_rows",
-        "min_time",
-        "max_time",
-        "n_distinct_timestamps",
-        (F.col("n_rows") - F.col("n_distinct_timestamps")).alias("duplicate_diff"),
+        F.max("last_ts").alias("max_time"),
+        n_timestamps.alias("n_distinct_timestamps"),
+        (n_rows - n_timestamps).alias("duplicate_diff"),
         n_minutes_grid.alias("n_minutes_grid"),
-        (F.col("n_rows") - n_minutes_grid).alias("grid_diff"),
-        *counters,
+        (n_rows - n_minutes_grid).alias("grid_diff"),
+        *_sums(*_COMPLETENESS),
+        F.sum("n_empty").alias("n_null_target"),
     )
 
 
-def daily_empty_rate(readings: DataFrame) -> DataFrame:
-    """Per meter and day, the share of rows without active power. Absent rows count nowhere."""
-    return _empty_rate(readings, "reading_date", date_of("ts"))
+def daily_empty_rate(tallies: DataFrame) -> DataFrame:
+    """Per meter and day, numbered in time order, the share of empty rows. Absent rows count nowhere."""
+    return _empty_rate(tallies, "reading_date", date_of("ts"))
+
 
+def monthly_empty_rate(tallies: DataFrame) -> DataFrame:
+    """Per meter and month, numbered in time order, the share of empty rows. Absent rows count nowhere."""
+    return _empty_rate(tallies, "month_start", month_start("ts"))
 
-def monthly_empty_rate(readings: DataFrame) -> DataFrame:
-    """Per meter and month, the share of rows without active power. Absent rows count nowhere."""
-    return _empty_rate(readings, "month_start", month_start("ts"))
 
+def _empty_share() -> Column:
+    return (F.sum("n_empty") / F.sum("n_rows")).alias("empty_rate")
 
-def _empty_rate(readings: DataFrame, period_name: str, period: Column) -> DataFrame:
+
+def _empty_rate(tallies: DataFrame, period_name: str, period: Column) -> DataFrame:
     return (
-        readings.groupBy("meter_id", period.alias(period_name))
-        .agg(F.count("*").alias("n_rows"), F.count_if(_is_empty()).alias("n_empty"))
+        tallies.groupBy("meter_id", period.alias(period_name))
+        .agg(*_sums("n_rows", "n_empty"), _empty_share())
         .withColumn("period_no", F.row_number().over(Window.partitionBy("meter_id").orderBy(period_name)))
-        .withColumn("empty_rate", F.col("n_empty") / F.col("n_rows"))
         .select("meter_id", period_name, "period_no", "n_rows", "n_empty", "empty_rate")
     )
 
 
-def empty_rate_matrix(readings: DataFrame) -> DataFrame:
+def empty_rate_matrix(tallies: DataFrame) -> DataFrame:
     """The fleet's share of empty rows with one row per month and one column per day, for a heat map."""
-    daily = readings.groupBy(date_of("ts").alias("date")).agg(F.avg(_is_empty().cast("int")).alias("rate"))
     return (
-        daily.withColumn("day", F.dayofmonth("date"))
+        tallies.groupBy(date_of("ts").alias("date"))
+        .agg(_empty_share())
+        .withColumn("day", F.dayofmonth("date"))
         .groupBy(month_start("date").alias("month_start"))
         .pivot("day", DAYS_OF_MONTH)
-        .agg(F.first("rate"))
+        .agg(F.first("empty_rate"))
         .toDF("month_start", *(f"day_{day:02d}" for day in DAYS_OF_MONTH))
     )
 
 
+def hour_of_day_profile(tallies: DataFrame) -> DataFrame:
+    """Each meter's mean active power by hour of day, every reading weighing the same."""
+    n_readings = F.sum(F.col("n_rows") - F.col("n_empty"))
+    return tallies.groupBy("meter_id", F.hour("ts").alias("hour_of_day")).agg(
+        n_readings.alias("n_readings"), F.try_divide(F.sum("power_sum"), n_readings).alias("avg_power")
+    )
+
+
 def approx_distinct_readings(readings: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Per month, the exact rows and estimates of the different meters, readings and meter-hours.
 

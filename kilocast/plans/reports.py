@@ -1,25 +1,33 @@
 """The three standing reports. Each publishes its tables to a warehouse and returns them by name."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from kilocast.operators import alerts, distribution, incidents, metrics, quality
 from kilocast.operators.alerts import ALERT_MODEL, ALERT_QUANTILE
 from kilocast.operators.residuals import latest_residuals
+from kilocast.session import run_concurrently
 from kilocast.sources.scratch import materialize
 from kilocast.sources.warehouse import Warehouse
 
 
 def profile_report(warehouse: Warehouse, readings: DataFrame) -> dict[str, DataFrame]:
-    """Is this load fit for modelling? Extent, repeats, gaps, empty rates and the shape of active power."""
+    """Is this load fit for modelling? Extent, repeats, gaps, empty rates and the shape of active power.
+
+    The readings are read twice, into tallies by time and counts by value, and all tables come from those.
+    """
+    summaries = quality.hourly_tallies(readings), distribution.power_counts(readings)
+    tallies, counts = run_concurrently(warehouse.spark, [partial(materialize, rows) for rows in summaries])
     return warehouse.publish_reports(
         {
-            "reading_profile": quality.reading_profile(readings),
-            "monthly_empty_rate": quality.monthly_empty_rate(readings),
-            "daily_empty_rate": quality.daily_empty_rate(readings),
-            "empty_rate_matrix": quality.empty_rate_matrix(readings),
-            "active_power_summary": distribution.describe_active_power(readings),
-            "active_power_histogram": distribution.histogram(readings),
-            "hour_of_day_profile": distribution.hour_of_day_profile(readings),
+            "reading_profile": quality.reading_profile(tallies),
+            "monthly_empty_rate": quality.monthly_empty_rate(tallies),
+            "daily_empty_rate": quality.daily_empty_rate(tallies),
+            "empty_rate_matrix": quality.empty_rate_matrix(tallies),
+            "hour_of_day_profile": quality.hour_of_day_profile(tallies),
+            "active_power_summary": distribution.describe(counts),
+            "active_power_histogram": distribution.histogram(counts),
         }
     )
 

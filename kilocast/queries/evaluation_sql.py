@@ -14,8 +14,12 @@ LATEST_RESIDUALS = f"{WITH_ERRORS} SELECT * FROM residuals"
 MODEL_LEADERBOARD = f"""
     {WITH_ERRORS},
     measures AS (SELECT model_name, subset, {_ERROR_MEASURES} FROM residuals GROUP BY ALL),
-    train AS (SELECT model_name, COLUMNS(* EXCLUDE (model_name, subset)) AS 'train_\\0' FROM measures WHERE subset = 'train'),
-    test AS (SELECT model_name, COLUMNS(* EXCLUDE (model_name, subset)) AS 'test_\\0' FROM measures WHERE subset = 'test')
+    train AS (
+        SELECT model_name, COLUMNS(* EXCLUDE (model_name, subset)) AS 'train_\\0' FROM measures WHERE subset = 'train'
+    ),
+    test AS (
+        SELECT model_name, COLUMNS(* EXCLUDE (model_name, subset)) AS 'test_\\0' FROM measures WHERE subset = 'test'
+    )
     SELECT (row_number() OVER (ORDER BY test_mae NULLS LAST, model_name))::INTEGER AS mae_rank,
         * REPLACE (
             coalesce(train_n, 0) AS train_n, coalesce(train_n_nonnull, 0) AS train_n_nonnull,

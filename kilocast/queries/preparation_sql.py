@@ -80,7 +80,9 @@ TIME_SERIES_FOLDS = f"""
 """
 
 FLEET_TIME_FOLDS = f"""
-    WITH train AS (SELECT *, dense_rank() OVER (ORDER BY hour_ts) AS hour_no FROM ({FLEET_TIME_SPLIT}) WHERE subset = 'train'),
+    WITH train AS (
+        SELECT *, dense_rank() OVER (ORDER BY hour_ts) AS hour_no FROM ({FLEET_TIME_SPLIT}) WHERE subset = 'train'
+    ),
     sized AS (SELECT *, max(hour_no) OVER () AS n, n // 6 AS fold_size FROM train)
     SELECT meter_id, fold_no, hour_ts, if(hour_no <= n - (5 - fold_no) * fold_size, 'fit', 'eval') AS fold_role
     FROM (SELECT *, unnest([0, 1, 2, 3, 4]) AS fold_no FROM sized)

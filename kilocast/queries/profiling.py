@@ -8,6 +8,10 @@ from kilocast.queries import tables
 from kilocast.sources.warehouse import Warehouse
 
 
+def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.reading_tallies(tables.readings(spark, data_dir))
+
+
 def profile_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the profile report, and return each meter's extent, repeats, gaps and missing values."""
     return profile_report(Warehouse.temporary(spark), tables.readings(spark, data_dir))["reading_profile"]
@@ -15,17 +19,17 @@ def profile_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_empty_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's share of empty readings, month by month."""
-    return quality.monthly_empty_rate(tables.readings(spark, data_dir))
+    return quality.monthly_empty_rate(_tallies(spark, data_dir))
 
 
 def daily_empty_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's share of empty readings, day by day."""
-    return quality.daily_empty_rate(tables.readings(spark, data_dir))
+    return quality.daily_empty_rate(_tallies(spark, data_dir))
 
 
 def empty_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's share of empty readings as a table of months and days."""
-    return quality.empty_rate_matrix(tables.readings(spark, data_dir))
+    return quality.empty_rate_matrix(_tallies(spark, data_dir))
 
 
 def approx_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +54,7 @@ def empty_reading_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_active_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of each meter's active power, with exact quartiles."""
-    return distribution.describe_active_power(tables.readings(spark, data_dir))
+    return distribution.describe(distribution.power_counts(tables.readings(spark, data_dir)))
 
 
 def describe_fleet_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +64,12 @@ def describe_fleet_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_power_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's active power in 100 bins of equal width."""
-    return distribution.histogram(tables.readings(spark, data_dir))
+    return distribution.active_power_histogram(tables.readings(spark, data_dir))
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's daily load shape."""
-    return distribution.hour_of_day_profile(tables.readings(spark, data_dir))
+    return quality.hour_of_day_profile(_tallies(spark, data_dir))
 
 
 def approx_power_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

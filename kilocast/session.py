@@ -10,6 +10,11 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column expression about doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -17,10 +22,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
     No job depends on this function or on the session's time zone, so any existing session works as well.
     """
-    builder = SparkSession.builder.appName("kilocast").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("kilocast")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

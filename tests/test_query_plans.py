@@ -20,11 +20,13 @@ SHUFFLE_BUDGETS = {
     profiling.minute_grid_gaps: 2,
     profiling.empty_reading_runs: 3,
     profiling.two_load_levels: 7,
+    profiling.describe_active_power: 10,
     evaluation.latest_residuals: 4,
     evaluation.best_model_per_meter: 5,
     evaluation.mae_slice_matrix: 8,
     evaluation.prediction_coverage: 7,
     evaluation.baseline_error_metrics: 12,
+    evaluation.model_error_metrics: 13,
     alerting.top_incidents: 5,
     alerting.alert_quantile_sweep: 6,
 }
