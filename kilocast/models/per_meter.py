@@ -13,13 +13,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from kilocast.functions.windows import whole_meter
 from kilocast.models.settings import DEFAULT_ROUNDS, SEED
-from kilocast.operators.splits import TRAIN
-from kilocast.schemas import BIGINT, DOUBLE, FEATURE_NAMES, HOUR_KEY, TARGET, schema_of
+from kilocast.operators.splits import is_train
+from kilocast.schemas import BIGINT, DOUBLE, FEATURE_NAMES, METER_HOURS, STRING, TARGET, schema_of
 from kilocast.session import shuffle_partitions
 
-_CARRIED = [*HOUR_KEY, "subset", TARGET]
+_CARRIED = schema_of(METER_HOURS, subset=STRING, y_kw_mean=DOUBLE, n_train=BIGINT)
 _BINS = 32
 _FEATURES_PER_TREE = 12
 # The learning rates of all trees add up to about this; more overfits a few weeks of history.
@@ -36,26 +38,26 @@ def per_meter_forecasts(
 
     Meters without train rows are left out. ``leaf_reg`` is an L2 penalty on the leaf values.
     """
-    rows = split.select(*_CARRIED, *FEATURE_NAMES)
-    result = schema_of(split.select(*_CARRIED).schema, n_train=BIGINT, pred_value=DOUBLE).toNullable()
-    # An explicit count keeps adaptive execution from merging partitions that are small but slow to fit.
-    n_tasks = shuffle_partitions(split.sparkSession)
+    if min(n_rounds, depth) < 1 or leaf_reg <= 0:
+        raise ValueError("n_rounds, depth and leaf_reg must be positive")
     boost = partial(boosted_predictions, n_rounds=n_rounds, depth=depth, leaf_reg=leaf_reg, seed=seed)
 
     def forecast_meter(meter_rows: pa.Table) -> pa.Table:
         ordered = meter_rows.sort_by("hour_ts")
-        n_train = ordered["subset"].to_pylist().count(TRAIN)
-        if not n_train:
-            ordered = ordered.slice(0, 0)
         features = np.column_stack([ordered[name].to_numpy().astype(float) for name in FEATURE_NAMES])
-        predicted = boost(features, ordered[TARGET].to_numpy()[:n_train]) if n_train else []
-        return (
-            ordered.select(_CARRIED)
-            .append_column("n_train", pa.array([n_train] * len(ordered), pa.int64()))
-            .append_column("pred_value", pa.array(predicted, pa.float64()))
-        )
-
-    return rows.repartition(n_tasks, "meter_id").groupBy("meter_id").applyInArrow(forecast_meter, result)
+        train_targets = ordered[TARGET].to_numpy()[: ordered["n_train"][0].as_py()]
+        return ordered.select(_CARRIED.names).append_column("pred_value", pa.array(boost(features, train_targets)))
+
+    # Fitting takes long for few bytes. On the features' own shuffle, adaptive execution would merge the meters
+    # into too few tasks, so they are spread by a key of their own.
+    return (
+        split.withColumn("n_train", F.count_if(is_train()).over(whole_meter()))
+        .where(F.col("n_train") > 0)
+        .select(*_CARRIED.names, *FEATURE_NAMES, F.xxhash64("meter_id").alias("spread"))
+        .repartition(shuffle_partitions(split.sparkSession), "spread")
+        .groupBy("spread", "meter_id")
+        .applyInArrow(forecast_meter, schema_of(_CARRIED, pred_value=DOUBLE))
+    )
 
 
 def boosted_predictions(

@@ -42,18 +42,18 @@ def skill_against_lag1(predictions: DataFrame, hourly: DataFrame) -> DataFrame:
 
 
 def best_model_per_meter(residuals: DataFrame, models: Sequence[str]) -> DataFrame:
-    """Each meter's two best of ``models``, judged on the test hours that all its candidates forecast.
+    """Each meter's two best of ``models``, scored on the test hours that all its candidates forecast.
 
     A model is a candidate where it has a scored test hour. Ties go to the model named first.
     """
     timeline = meter_timeline()
     same_hour = timeline.rangeBetween(Window.currentRow, Window.currentRow)
     common_hours = (
-        residuals.withColumn("preference", F.array_position(F.lit(list(models)), F.col("model_name")))
-        .where(is_test() & F.col("gt").isNotNull() & (F.col("preference") > 0))
+        residuals.withColumn("priority", F.array_position(F.lit(list(models)), F.col("model_name")))
+        .where(is_test() & F.col("gt").isNotNull() & (F.col("priority") > 0))
         .withColumns(
             {
-                "n_models": F.size(F.collect_set("preference").over(all_rows(timeline))),
+                "n_models": F.size(F.collect_set("priority").over(all_rows(timeline))),
                 "n_in_hour": F.count("*").over(same_hour),
             }
         )
@@ -61,10 +61,10 @@ def best_model_per_meter(residuals: DataFrame, models: Sequence[str]) -> DataFra
     )
     best, second = F.get("ranking", 0), F.get("ranking", 1)
     return (
-        common_hours.groupBy("meter_id", "n_models", "model_name", "preference")
+        common_hours.groupBy("meter_id", "n_models", "model_name", "priority")
         .agg(F.count("*").alias("n_hours"), F.avg("abs_resid").alias("mae"))
         .groupBy("meter_id", "n_models", "n_hours")
-        .agg(F.sort_array(F.collect_list(F.struct("mae", "preference", "model_name"))).alias("ranking"))
+        .agg(F.sort_array(F.collect_list(F.struct("mae", "priority", "model_name"))).alias("ranking"))
         .withColumns(
             {
                 "best_model": best["model_name"],

@@ -88,9 +88,9 @@ def merge_updates(readings: DataFrame, winners: DataFrame) -> DataFrame:
     return untouched.unionByName(winners, allowMissingColumns=True)
 
 
-def touched_hours(updates: DataFrame) -> DataFrame:
-    """Each meter and clock hour that holds one of the updates."""
-    return updates.where(_names_a_reading()).select("meter_id", hour_start("ts").alias("hour_ts")).distinct()
+def touched_hours(arrivals: DataFrame) -> DataFrame:
+    """Each meter and clock hour that holds one of the arriving updates or readings."""
+    return arrivals.where(_names_a_reading()).select("meter_id", hour_start("ts").alias("hour_ts")).distinct()
 
 
 def readings_in_hours(readings: DataFrame, meter_hours: DataFrame) -> DataFrame:

@@ -19,8 +19,12 @@ def apply_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """Upsert updates into the stored readings, then redo the hours and feature rows that they reach."""
     upsert_readings(warehouse, updates)
     touched = materialize(repair.touched_hours(updates))
-    nearby = warehouse.readings.read_days(days_in(touched, "hour_ts"))
-    refresh_features(warehouse, refresh_hourly(warehouse, repair.readings_in_hours(nearby, touched)))
+    refresh_features(warehouse, refresh_hourly(warehouse, stored_readings_in(warehouse, touched)))
+
+
+def stored_readings_in(warehouse: Warehouse, meter_hours: DataFrame) -> DataFrame:
+    """The stored readings of the given meters' clock hours. Only the files of those days are read."""
+    return repair.readings_in_hours(warehouse.readings.read_days(days_in(meter_hours, "hour_ts")), meter_hours)
 
 
 def upsert_readings(warehouse: Warehouse, updates: DataFrame) -> None:

@@ -36,8 +36,8 @@ QUARANTINED_LINES = f"""
 FILES_TO_ALERT_REPORT = f"""
     WITH {PARSED_LINES}, readings AS (SELECT * FROM loaded_lines), {HOURS},
     forecasts AS (SELECT * FROM naive_forecasts WHERE model_name = 'baseline_ffill_lag1'), {ERRORS},
-    judged AS (
-        SELECT *, abs_resid - threshold > 1e-9 AS is_alert,
+    flagged AS (
+        SELECT *, abs_resid - coalesce(threshold, 'infinity') > 1e-9 AS is_alert,
             hour_ts - to_hours(row_number() OVER (PARTITION BY meter_id, is_alert ORDER BY hour_ts)) AS run
         FROM classified
     ),
@@ -46,7 +46,7 @@ FILES_TO_ALERT_REPORT = f"""
             count(*) FILTER (is_alert) AS n_alerts,
             count(DISTINCT run) FILTER (is_alert) AS n_incidents,
             count(DISTINCT run) FILTER (gt IS NULL) AS n_gaps
-        FROM judged
+        FROM flagged
         GROUP BY ALL
     )
     SELECT meter_id, n_readings, n_hours, coalesce(n_predictions, 0) AS n_predictions,

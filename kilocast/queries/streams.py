@@ -7,7 +7,7 @@ from kilocast.operators.alerts import ALERT_MODEL
 from kilocast.operators.splits import label_subsets
 from kilocast.queries import tables
 from kilocast.queries.forecasting import learned_result, quick_fit
-from kilocast.schemas import DOUBLE, HOUR_KEY, READING_UPDATES, READINGS, schema_of
+from kilocast.schemas import DOUBLE, HOUR_KEY, POWER, READING_KEY, READING_UPDATES, READINGS, schema_of
 from kilocast.sources.scratch import materialize
 from kilocast.sources.warehouse import Warehouse
 from kilocast.streaming import readings
@@ -21,6 +21,11 @@ def _arriving_readings(spark: SparkSession, data_dir: str) -> Replay:
     return Replay.of_table(tables.readings(spark, data_dir), order_by="received_at")
 
 
+def _arriving_power(spark: SparkSession, data_dir: str) -> Replay:
+    power = tables.readings(spark, data_dir).select(*READING_KEY, POWER, "received_at")
+    return Replay.of_table(power, order_by="received_at")
+
+
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load logger files as they land in a folder, each exactly once."""
     warehouse, replay = Warehouse.temporary(spark), Replay.of_meter_files(tables.file_lines(spark, data_dir))
@@ -61,7 +66,7 @@ def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_target_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each meter's lags, rolling means and naive forecast for the coming hour current."""
-    history, replay = TargetHistory(Warehouse.temporary(spark)), _arriving_readings(spark, data_dir)
+    history, replay = TargetHistory(Warehouse.temporary(spark)), _arriving_power(spark, data_dir)
     run_replay(history.job(replay.stream), replay)
     return history.table.read().drop("kept_hours")
 
@@ -82,7 +87,7 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise alerts from arriving readings, and keep a table of incidents that late rows can revise."""
-    incidents, replay = LiveIncidents(Warehouse.temporary(spark)), _arriving_readings(spark, data_dir)
+    incidents, replay = LiveIncidents(Warehouse.temporary(spark)), _arriving_power(spark, data_dir)
     incidents.calibrate(tables.residuals(spark, data_dir, [ALERT_MODEL]))
     run_replay(incidents.job(replay.stream), replay)
     return incidents.table.read().drop("model_name", "alert_hours")
@@ -90,7 +95,7 @@ def stream_alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track every model version's daily error while forecasts and readings both arrive as streams."""
-    errors, measured = DailyErrors(Warehouse.temporary(spark)), _arriving_readings(spark, data_dir)
+    errors, measured = DailyErrors(Warehouse.temporary(spark)), _arriving_power(spark, data_dir)
     forecast = Replay.of_table(tables.predictions(spark, data_dir), order_by="hour_ts")
     run_replay(errors.job(forecast.stream, measured.stream), forecast, measured)
     return errors.table.read()

@@ -15,7 +15,7 @@ from kilocast.session import shuffle_partitions
 HEADER = FIELD_SEPARATOR.join(TEXT_FIELDS)
 FILE_KEY = ["meter_id", "file_id"]
 # A longer file is restored as several headed parts, so that no single task has to write all of it.
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 100_000
 
 _LINE = schema_of(line_text=STRING)
 _FILED_LINE = schema_of(_LINE, meter_id=BIGINT, file_id=BIGINT)

@@ -22,7 +22,7 @@ REPLACE, APPEND, UPSERT, COMPACT = "replace", "append", "upsert", "compact"
 
 def days_in(rows: DataFrame, time_column: str) -> list[date]:
     """The different days of a time column, for ``Table.read_days``. The calendar bounds their number."""
-    return [day for (day,) in rows.select(date_of(time_column)).distinct().collect()]
+    return [day for (day,) in rows.select(date_of(time_column)).dropna().distinct().collect()]
 
 
 @dataclass(frozen=True)

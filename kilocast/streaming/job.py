@@ -1,13 +1,12 @@
 """A stream together with what is done with each of its micro-batches."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from kilocast.session import shuffle_partitions
+from kilocast.session import session_defaults, shuffle_partitions
 from kilocast.sources.warehouse import Warehouse
 
 # No job drops a row for being late, so state lives as long as the stream and must be able to exceed memory.
@@ -46,22 +45,9 @@ class StreamJob:
         )
         spark = self.rows.sparkSession
         defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
-        with _defaults_applied(spark, defaults):
+        with session_defaults(spark, defaults):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
-
-
-@contextmanager
-def _defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, just while a starting query copies them."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

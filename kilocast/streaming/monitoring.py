@@ -86,9 +86,9 @@ class LiveIncidents:
                 .join(changed, HOUR_KEY, "left_anti")
             )
             watched = self._watched.read_days(days_in(changed, "hour_ts"))
-            judged = with_alert_status(with_errors(changed.join(watched, HOUR_KEY), "threshold"))
+            classified = with_alert_status(with_errors(changed.join(watched, HOUR_KEY), "threshold"))
             alert_hours = F.collect_list(F.struct("hour_ts", "abs_resid")).alias("alert_hours")
-            regrouped = alert_incidents(standing.unionByName(judged.select(*standing.columns)), alert_hours)
+            regrouped = alert_incidents(standing.unionByName(classified.select(*standing.columns)), alert_hours)
             self.table.upsert(regrouped, withdraw=meters)
 
 

@@ -5,10 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kilocast.operators.repair import touched_hours
 from kilocast.plans.load import LoadReport, load_fields
-from kilocast.plans.refresh import upsert_readings
+from kilocast.plans.refresh import stored_readings_in, upsert_readings
 from kilocast.schemas import MEASURES, READINGS
-from kilocast.sources.table import days_in
+from kilocast.sources.scratch import materialized
 from kilocast.sources.warehouse import Warehouse
 from kilocast.streaming.job import StreamJob
 
@@ -34,14 +35,15 @@ def drop_resent_readings(warehouse: Warehouse, readings: DataFrame) -> StreamJob
 
     A copy may come any time after its original, so no watermark could bound the state of
     ``dropDuplicates``, which would grow into a second copy of the table. Each batch is compared with the
-    stored rows of its own days instead.
+    stored rows of its own meter-hours instead.
     """
 
     def store(batch: DataFrame, label: str) -> None:
-        seen = warehouse.readings.read_days(days_in(batch, "ts"))
-        arrived = batch.groupBy(*READINGS.names).agg(F.min("received_at").alias("received_at"))
-        same_reading = [arrived[name].eqNullSafe(seen[name]) for name in ("ts", "meter_id", *MEASURES)]
-        warehouse.readings.append(arrived.join(seen, same_reading, "left_anti"), label)
+        with materialized(warehouse.spark, touched_hours(batch)) as touched:
+            seen = stored_readings_in(warehouse, touched)
+            arrived = batch.groupBy(*READINGS.names).agg(F.min("received_at").alias("received_at"))
+            same_reading = [arrived[name].eqNullSafe(seen[name]) for name in ("ts", "meter_id", *MEASURES)]
+            warehouse.readings.append(arrived.join(seen, same_reading, "left_anti"), label)
 
     return StreamJob("drop_resent_readings", warehouse, readings, store)
 

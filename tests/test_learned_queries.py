@@ -1,4 +1,4 @@
-"""The queries that fit trees, judged on the sample tables by their rows and their held-out accuracy."""
+"""The queries that fit trees, on the sample tables: the rows that they return and their held-out accuracy."""
 
 import numpy as np
 import pytest

@@ -4,20 +4,23 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from kilocast import schemas
 from kilocast.operators.residuals import latest_residuals
 from kilocast.operators.rollup import hourly_targets
 from kilocast.plans.load import LoadReport
+from kilocast.queries import alerting_sql, streams_sql, tables
 from kilocast.sources.meter_files import HEADER, stream_meter_files
 from kilocast.streaming import readings
 from kilocast.streaming.forecasts import TargetHistory
 from kilocast.streaming.hours import ClosedHours, current_hourly_rollup
 from kilocast.streaming.monitoring import DailyErrors, LiveIncidents
-from kilocast.streaming.replay import Replay
+from kilocast.streaming.replay import Replay, run_replay
 from tests.support import (
     Feed,
     Stopped,
+    assert_matches_sql,
     at,
     forecast,
     forecasts_frame,
@@ -54,6 +57,19 @@ def test_a_replay_delivers_all_rows_in_order(spark):
         assert rows_of(spark.read.parquet(replay.landing.path), "ts") == [(at(hour),) for hour in range(n_delivered)]
 
 
+def test_history_and_incidents_end_the_same_when_readings_come_scrambled(spark, warehouse, awkward_folder):
+    history, incidents = TargetHistory(warehouse), LiveIncidents(warehouse)
+    incidents.calibrate(tables.residuals(spark, awkward_folder, ["gbt_mae"]))
+    for keeper in (history, incidents):
+        keeper.table = replace(keeper.table, max_commits=2)
+        replay = Replay.of_table(tables.readings(spark, awkward_folder).withColumn("lot", F.hash("*")), "lot", 4)
+        run_replay(keeper.job(replay.stream), replay)
+
+    assert_matches_sql(history.table.read().drop("kept_hours"), streams_sql.TARGET_HISTORY, awkward_folder)
+    final_incidents = incidents.table.read().drop("model_name", "alert_hours")
+    assert_matches_sql(final_incidents, alerting_sql.ALERT_INCIDENTS, awkward_folder)
+
+
 def test_a_job_leaves_the_session_settings_as_they_were(spark, warehouse, feed):
     before = spark.conf.getAll
     current_hourly_rollup(warehouse, feed.stream).catch_up()
