@@ -39,11 +39,3 @@ def in_previous_hour(column: str, timeline: WindowSpec) -> Column:
     """The column's value one clock hour earlier; null if the timeline has no row for that hour."""
     follows_directly = F.lag("hour_ts").over(timeline) + hours(1) == F.col("hour_ts")
     return F.when(follows_directly, F.lag(column).over(timeline))
-
-
-def report_position(*order: Column | str) -> Column:
-    """Positions from 1 in a finished report, such as a top ten or one row per model.
-
-    All rows meet in one task, so this is only for results whose size doesn't grow with the readings.
-    """
-    return F.row_number().over(Window.orderBy(*order))

@@ -17,7 +17,8 @@ FILE_KEY = ["meter_id", "file_id"]
 # A longer file is restored as several headed parts, so that no single task has to write all of it.
 LINES_PER_PART = 100_000
 
-_LINE = schema_of(line_text=STRING)
+# The one column is named like the whole header, so Spark warns of any file whose header differs.
+_LINE = schema_of(**{HEADER: STRING})
 _FILED_LINE = schema_of(_LINE, meter_id=BIGINT, file_id=BIGINT)
 _DELIVERED_LINE = schema_of(_LINE, delivery=STRING, meter_id=BIGINT, file_id=BIGINT)
 # The CSV reader skips each file's header and blank lines, but is given a separator that no line can hold.
@@ -33,13 +34,17 @@ def read_meter_files(spark: SparkSession, path: str, meter_id: int | None = None
     """
     reader = spark.read.options(**_HEADED_LINES)
     if meter_id is None:
-        return split_fields(reader.csv(path, _FILED_LINE))
-    return split_fields(reader.csv(path, _LINE).withColumn("meter_id", F.lit(meter_id).cast("bigint")))
+        return _fields(reader.csv(path, _FILED_LINE))
+    return _fields(reader.csv(path, _LINE).withColumn("meter_id", F.lit(meter_id).cast("bigint")))
 
 
 def stream_meter_files(spark: SparkSession, landing_path: str) -> DataFrame:
     """``read_meter_files`` as a stream of the deliveries that arrive in a landing folder."""
-    return split_fields(spark.readStream.options(**_HEADED_LINES).csv(landing_path, _DELIVERED_LINE))
+    return _fields(spark.readStream.options(**_HEADED_LINES).csv(landing_path, _DELIVERED_LINE))
+
+
+def _fields(lines: DataFrame) -> DataFrame:
+    return split_fields(lines.withColumnRenamed(HEADER, "line_text"))
 
 
 def restore_meter_files(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART) -> None:

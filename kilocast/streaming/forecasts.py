@@ -1,5 +1,9 @@
 """Streaming jobs that keep forecasts, and the history they are made from, current."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -87,17 +91,23 @@ class ModelScoring:
         return StreamJob("model_scoring", self.warehouse, hourly_rollup(readings), self._store)
 
     def _store(self, batch: DataFrame, _label: str) -> None:
-        """Most meters find their 168 earlier rows in the recent past; only the others' older hours are used."""
-        hourly = self.warehouse.hourly
-        changed = hourly.upsert(batch)
+        changed = self.warehouse.hourly.upsert(batch)
         first_day = changed.agg(F.min(date_of("hour_ts"))).first()[0]
-        if first_day is None:
-            return
-        day = date_of("hour_ts")
+        if first_day is not None:
+            with self._history(changed.select("meter_id").distinct(), first_day) as history:
+                self.table.upsert(self.model.forecast(affected_features(history, changed)))
+
+    @contextmanager
+    def _history(self, meters: DataFrame, first_day: date) -> Iterator[DataFrame]:
+        """The meters' stored hours from at least 168 rows before ``first_day`` on.
+
+        Most meters have that many in the two weeks before. Only the others' older hours are taken along, so
+        what a batch shuffles doesn't grow with the age of the table.
+        """
+        hourly, day = self.warehouse.hourly, date_of("hour_ts")
         is_recent = day >= F.date_sub(F.lit(first_day), _LOOK_BACK_DAYS)
-        meters = changed.select("meter_id").distinct()
         recent = hourly.read_matching(meters).where(is_recent)
-        well_covered = recent.where(day < first_day).groupBy("meter_id").count().where(f"count >= {HISTORY_ROWS}")
+        rows_before = recent.where(day < first_day).groupBy("meter_id").count()
+        well_covered = rows_before.where(F.col("count") >= HISTORY_ROWS)
         with materialized(self.warehouse.spark, meters.join(well_covered, "meter_id", "left_anti")) as others:
-            history = recent.unionByName(hourly.read_matching(others).where(~is_recent))
-            self.table.upsert(self.model.forecast(affected_features(history, changed)))
+            yield recent.unionByName(hourly.read_matching(others).where(~is_recent))

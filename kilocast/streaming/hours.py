@@ -1,6 +1,6 @@
 """Streaming jobs that keep hourly tables: one that revises its hours, and one that never does."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilocast.functions.clock import hour_start, hours
@@ -31,7 +31,10 @@ BATCH_CLOCKS = schema_of(batch=STRING, clock=TIME)
 
 
 def current_hourly_rollup(warehouse: Warehouse, readings: DataFrame) -> StreamJob:
-    """Keep the hourly table equal to the rollup of all readings so far, however late they come."""
+    """Keep the hourly table equal to the rollup of the stream's readings, however late they come.
+
+    An hour is computed from the stream alone, so the stream must bring all readings of the hours it touches.
+    """
     changed_hours = hourly_rollup(readings)
     return StreamJob("hourly_rollup", warehouse, changed_hours, lambda batch, _: warehouse.hourly.upsert(batch))
 
