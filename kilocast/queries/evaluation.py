@@ -8,6 +8,7 @@ from kilocast.operators.residuals import with_errors
 from kilocast.operators.versions import latest_predictions
 from kilocast.plans.reports import error_report
 from kilocast.queries import tables
+from kilocast.sources.scratch import materialize
 from kilocast.sources.warehouse import Warehouse
 
 # The boosted models, simplest first, which is also how ties between them are broken.
@@ -15,6 +16,10 @@ BOOSTED_MODELS = ("baseline_gbt", "baseline_gbt_mae", "gbt", "gbt_mae")
 ABSOLUTE_ERROR_MODELS = ("baseline_gbt_mae", "gbt_mae")
 
 
+def _pooled_metrics(residuals: DataFrame) -> DataFrame:
+    return metrics.error_metrics(materialize(residuals.select("model_name", "subset", "resid")))
+
+
 def latest_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's latest forecasts beside the measured hours, labelled train or test, with their errors."""
     return tables.residuals(spark, data_dir)
@@ -28,7 +33,7 @@ def forecast_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored model's error measures over the whole fleet, one row for train and one for test."""
-    return metrics.error_metrics(tables.residuals(spark, data_dir))
+    return _pooled_metrics(tables.residuals(spark, data_dir))
 
 
 def meter_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +43,7 @@ def meter_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the readings alone, how wrong the two naive forecasts are on train and on test."""
-    return metrics.error_metrics(with_errors(baseline_forecasts(tables.targets(spark, data_dir))))
+    return _pooled_metrics(with_errors(baseline_forecasts(tables.targets(spark, data_dir))))
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,6 @@ SHUFFLE_BUDGETS = {
     evaluation.best_model_per_meter: 5,
     evaluation.mae_slice_matrix: 8,
     evaluation.prediction_coverage: 7,
-    evaluation.baseline_error_metrics: 12,
-    evaluation.model_error_metrics: 13,
     alerting.top_incidents: 5,
     alerting.alert_quantile_sweep: 6,
 }
@@ -56,6 +54,14 @@ def test_readings_are_read_once_and_aggregated_before_they_are_shuffled(plan, qu
     assert after_scan[after_scan.index("Exchange") - 1].endswith("Aggregate")
 
 
+@pytest.mark.parametrize("query", [evaluation.baseline_error_metrics, evaluation.model_error_metrics])
+def test_errors_are_stored_before_they_become_shuffle_keys_and_are_read_once(plan, query):
+    text = plan(query)
+    assert "raw_power" not in text
+    assert operators(text).count("Scan") == 1
+    assert operators(text).count("Exchange") <= 9
+
+
 def test_evaluation_reads_only_the_columns_of_the_target(plan):
     assert "ReadSchema: struct<meter_id:bigint,ts:timestamp_ntz,global_active_power:double>" in plan(
         alerting.alert_incidents
