@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from kilocast.models.settings import ABSOLUTE, DEFAULT_ROUNDS, SQUARED, short_grid
 from kilocast.models.tuning import ranking_table
 from kilocast.operators.alerts import ALERT_MODEL, ALERT_QUANTILE
-from kilocast.operators.splits import train_test_split
+from kilocast.operators.splits import fleet_time_split, train_test_split, with_eval_fold, with_fleet_eval_fold
 from kilocast.plans import build, end_to_end, load, publish, refresh, reports, train
 from kilocast.schemas import READING_UPDATES, RECEIVED_READINGS
 from kilocast.session import build_session
@@ -20,6 +20,8 @@ from kilocast.sources.warehouse import Warehouse
 
 Tables = Mapping[str, DataFrame]
 
+_SPLITS = {"meter": (train_test_split, with_eval_fold), "fleet": (fleet_time_split, with_fleet_eval_fold)}
+
 
 def _load(warehouse: Warehouse, options: Namespace) -> None:
     """Replace the readings by those in the loggers' text files."""
@@ -55,8 +57,9 @@ def _baselines(warehouse: Warehouse, _options: Namespace) -> None:
 def _train(warehouse: Warehouse, options: Namespace) -> Tables:
     """Train, tune and save a boosted forecaster, and store its forecasts."""
     grid = short_grid(options.loss, options.trees) if options.short_grid else None
-    split = train_test_split(warehouse.features.read())
-    run = train.train_forecaster(warehouse, split, options.loss, options.trees, grid)
+    divide, assign_folds = _SPLITS[options.split]
+    split = divide(warehouse.features.read())
+    run = train.train_forecaster(warehouse, split, options.loss, options.trees, grid, assign_folds=assign_folds)
     return {"best_settings": ranking_table(warehouse.spark, run.best_trials)}
 
 
@@ -104,6 +107,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--loss": {"choices": [SQUARED, ABSOLUTE], "default": ABSOLUTE},
     "--trees": {"type": int, "default": DEFAULT_ROUNDS, "help": "trees per fit (default %(default)s)"},
     "--short-grid": {"action": "store_true", "help": "search 2 settings instead of 48"},
+    "--split": {"choices": list(_SPLITS), "default": "meter", "help": "cut time per meter, or once for the fleet"},
     "--model": {"default": ALERT_MODEL, "help": "the model's name (default %(default)s)"},
     "--quantile": {"type": float, "default": ALERT_QUANTILE, "help": "of train errors (default %(default)s)"},
 }
@@ -115,7 +119,7 @@ _COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], Tables | None], list
     "build": (_build, []),
     "update": (_update, ["source"]),
     "baselines": (_baselines, []),
-    "train": (_train, ["--loss", "--trees", "--short-grid"]),
+    "train": (_train, ["--loss", "--trees", "--short-grid", "--split"]),
     "forecast": (_forecast, ["--model"]),
     "errors": (_errors, []),
     "alerts": (_alerts, ["--model", "--quantile"]),

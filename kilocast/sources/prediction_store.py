@@ -62,11 +62,14 @@ class PredictionStore:
         highest = self.read().where(F.col("model_name") == model_name).agg(F.max("model_ver")).first()[0]
         return FIRST_VERSION if highest is None else highest + 1
 
-    def append(self, forecasts: DataFrame, model_name: str, label: str | None = None) -> Receipt:
+    def append(self, forecasts: DataFrame, model_name: str, label: str | None = None) -> Receipt | None:
         """Store ``meter_id``, ``hour_ts`` and ``pred_value`` rows as the model's next version.
 
         The rows are read twice, to check and to write, so materialize them if they are costly to compute.
+        Returns None, and does nothing, if the store already holds an append with this ``label``.
         """
+        if self.table.has_commit(label):
+            return None
         if model_name is None:
             raise InvalidForecasts("no model name")
         counts, version = run_concurrently(

@@ -61,7 +61,8 @@ class Table:
     def upsert(self, rows: DataFrame, withdraw: DataFrame | None = None) -> DataFrame:
         """Let ``rows`` take the place of all stored rows with the same key.
 
-        The keys in ``withdraw`` lose their stored rows even if ``rows`` has none for them.
+        Until the next compaction that includes rows appended later. The keys in ``withdraw`` lose their stored
+        rows even if ``rows`` has none for them.
         """
         if not self.key:
             raise ValueError(f"{self.folder.path} has no key to upsert by")
