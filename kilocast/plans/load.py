@@ -8,15 +8,11 @@ from pyspark.sql import functions as F
 
 from kilocast.operators.ingest import drop_invalid_timestamps, faulty_lines, parse_readings
 from kilocast.session import session_defaults
-from kilocast.sources.meter_files import read_meter_files
+from kilocast.sources.meter_files import TEXT_SPLIT_SETTINGS, read_meter_files
 from kilocast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# A byte of text takes much longer to parse than a byte of Parquet, and opening a file takes less. With Spark's
-# usual weights, the task that gets the largest files would run many times longer than the others.
-_TEXT_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "128k"}
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -35,7 +31,7 @@ def load_meter_files(
     Repeated lines and lines without any measure are kept. See ``read_meter_files`` for ``meter_id``. Returns
     None, and does nothing, if the readings already come from a load with this ``label``.
     """
-    with session_defaults(warehouse.spark, _TEXT_SPLITS):
+    with session_defaults(warehouse.spark, TEXT_SPLIT_SETTINGS):
         return load_fields(warehouse, read_meter_files(warehouse.spark, source, meter_id), label, replace=True)
 
 

@@ -34,7 +34,7 @@ def profile_report(warehouse: Warehouse, readings: DataFrame) -> dict[str, DataF
 
 def error_report(warehouse: Warehouse, predictions: DataFrame, hourly: DataFrame) -> dict[str, DataFrame]:
     """Which model is best, and when does it miss? A leaderboard and test errors by hour, weekday and month."""
-    residuals = materialize(latest_residuals(predictions, hourly).drop("meter_id", "gt", "pred"))
+    residuals = materialize(latest_residuals(predictions, hourly).select("model_name", "hour_ts", "subset", "resid"))
     return warehouse.publish_reports(
         {
             "model_leaderboard": metrics.model_leaderboard(metrics.error_metrics(residuals)),

@@ -88,7 +88,7 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise alerts from arriving readings, and keep a table of incidents that late rows can revise."""
     incidents, replay = LiveIncidents(Warehouse.temporary(spark)), _arriving_power(spark, data_dir)
-    incidents.calibrate(tables.residuals(spark, data_dir, [ALERT_MODEL]))
+    incidents.calibrate(tables.predictions(spark, data_dir), tables.targets(spark, data_dir))
     run_replay(incidents.job(replay.stream), replay)
     return incidents.table.read().drop("model_name", "alert_hours")
 

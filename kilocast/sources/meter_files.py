@@ -16,6 +16,9 @@ HEADER = FIELD_SEPARATOR.join(TEXT_FIELDS)
 FILE_KEY = ["meter_id", "file_id"]
 # A longer file is restored as several headed parts, so that no single task has to write all of it.
 LINES_PER_PART = 100_000
+# A byte of text takes much longer to parse than a byte of Parquet, and opening a file takes less. With Spark's
+# usual weights, the task that gets the largest files would run many times longer than the others.
+TEXT_SPLIT_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "128k"}
 
 # The one column is named like the whole header, so Spark warns of any file whose header differs.
 _LINE = schema_of(**{HEADER: STRING})

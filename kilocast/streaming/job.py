@@ -1,7 +1,7 @@
 """A stream together with what is done with each of its micro-batches."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -24,13 +24,14 @@ class StreamJob:
 
     ``store`` receives each micro-batch's new or changed rows and a label unique to that batch. After a stop
     Spark delivers the last batch again, so ``store`` either upserts, which is harmless to repeat, or appends
-    under the label, which happens only once.
+    under the label, which happens only once. ``settings`` tune the job where the session leaves them open.
     """
 
     name: str
     warehouse: Warehouse
     rows: DataFrame
     store: Callable[[DataFrame, str], object]
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, **trigger) -> StreamingQuery:
         """Start, or resume from the job's checkpoint. Keywords are those of ``DataStreamWriter.trigger``."""
@@ -44,7 +45,7 @@ class StreamJob:
             .foreachBatch(store_batch)
         )
         spark = self.rows.sparkSession
-        defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+        defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)), **self.settings}
         with session_defaults(spark, defaults):
             return (writer.trigger(**trigger) if trigger else writer).start()
 

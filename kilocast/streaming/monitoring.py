@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from kilocast.functions.clock import date_of
-from kilocast.operators.alerts import ALERT, ALERT_QUANTILE, with_alert_status, with_thresholds
+from kilocast.operators.alerts import ALERT, ALERT_MODEL, ALERT_QUANTILE, with_alert_status, with_thresholds
 from kilocast.operators.incidents import alert_incidents
 from kilocast.operators.metrics import error_moments
-from kilocast.operators.residuals import with_errors
+from kilocast.operators.residuals import match_ground_truth, with_errors
 from kilocast.operators.rollup import by_meter_hour, hourly_targets
-from kilocast.operators.splits import TEST, is_test
-from kilocast.operators.versions import VERSION_KEY
+from kilocast.operators.splits import TEST, is_train
+from kilocast.operators.versions import VERSION_KEY, latest_predictions
 from kilocast.schemas import (
     BIGINT,
     DATE,
@@ -68,10 +68,21 @@ class LiveIncidents:
         self._watched = warehouse.table("watched_hours", WATCHED_HOURS, time_column="hour_ts")
         self.table = warehouse.table("live_incidents", LIVE_INCIDENTS, key=["meter_id"], max_commits=8)
 
-    def calibrate(self, residuals: DataFrame, quantile: float = ALERT_QUANTILE) -> None:
-        """Fix the hours to watch, with their forecasts and thresholds, from one model's residuals."""
-        watched = with_thresholds(residuals, quantile).where(is_test() & F.col("threshold").isNotNull())
-        self._watched.replace(watched.withColumnRenamed("pred", "pred_value"))
+    def calibrate(
+        self, predictions: DataFrame, hourly: DataFrame, model_name: str = ALERT_MODEL, quantile: float = ALERT_QUANTILE
+    ) -> None:
+        """Fix each meter's threshold from the hours so far, and watch all its forecast hours after training.
+
+        That includes hours which have a forecast but no reading yet.
+        """
+        forecasts = latest_predictions(predictions, [model_name])
+        train_errors = match_ground_truth(forecasts, hourly, "train_boundary").where(is_train())
+        limits = with_thresholds(train_errors, quantile).select("meter_id", "train_boundary", "threshold")
+        self._watched.replace(
+            forecasts.join(limits.dropna().distinct(), "meter_id")
+            .where(F.col("hour_ts") > F.col("train_boundary"))
+            .withColumn("subset", F.lit(TEST))
+        )
 
     def job(self, readings: DataFrame) -> StreamJob:
         """The job that revises ``table`` after each batch."""
@@ -102,8 +113,8 @@ class DailyErrors:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.forecasts = warehouse.table("arrived_forecasts", PREDICTIONS, time_column="hour_ts")
-        self.power_sums = warehouse.table("arrived_power_sums", POWER_SUMS, time_column="hour_ts")
+        self._forecasts = warehouse.table("arrived_forecasts", PREDICTIONS, time_column="hour_ts")
+        self._power_sums = warehouse.table("arrived_power_sums", POWER_SUMS, time_column="hour_ts")
         self.table = warehouse.table("daily_errors", DAILY_ERRORS, key=[*VERSION_KEY, "forecast_date"])
 
     def job(self, forecasts: DataFrame, readings: DataFrame) -> StreamJob:
@@ -119,17 +130,17 @@ class DailyErrors:
         new_forecasts, new_sums = run_concurrently(
             self.warehouse.spark,
             [
-                lambda: self.forecasts.append(batch.where(is_forecast), label),
-                lambda: self.power_sums.append(sums, label),
+                lambda: self._forecasts.append(batch.where(is_forecast), label),
+                lambda: self._power_sums.append(sums, label),
             ],
         )
         days = days_in(new_forecasts.select("hour_ts").union(new_sums.select("hour_ts")), "hour_ts")
         truth = (
-            self.power_sums.read_days(days)
+            self._power_sums.read_days(days)
             .groupBy(*HOUR_KEY)
             .agg(F.try_divide(F.sum("power_sum"), F.sum("n_values")).alias(TARGET))
         )
-        matched = self.forecasts.read_days(days).join(truth, HOUR_KEY).withColumn("subset", F.lit(TEST))
+        matched = self._forecasts.read_days(days).join(truth, HOUR_KEY).withColumn("subset", F.lit(TEST))
         self.table.upsert(
             with_errors(matched, "model_ver")
             .groupBy(*VERSION_KEY, date_of("hour_ts").alias("forecast_date"))

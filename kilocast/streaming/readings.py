@@ -9,6 +9,7 @@ from kilocast.operators.repair import touched_hours
 from kilocast.plans.load import LoadReport, load_fields
 from kilocast.plans.refresh import stored_readings_in, upsert_readings
 from kilocast.schemas import MEASURES, READINGS
+from kilocast.sources.meter_files import TEXT_SPLIT_SETTINGS
 from kilocast.sources.scratch import materialized
 from kilocast.sources.warehouse import Warehouse
 from kilocast.streaming.job import StreamJob
@@ -27,7 +28,7 @@ def ingest_files(
         if report and on_load:
             on_load(report)
 
-    return StreamJob("ingest_files", warehouse, fields, store)
+    return StreamJob("ingest_files", warehouse, fields, store, TEXT_SPLIT_SETTINGS)
 
 
 def drop_resent_readings(warehouse: Warehouse, readings: DataFrame) -> StreamJob:

@@ -55,11 +55,12 @@ def test_readings_are_read_once_and_aggregated_before_they_are_shuffled(plan, qu
 
 
 @pytest.mark.parametrize("query", [evaluation.baseline_error_metrics, evaluation.model_error_metrics])
-def test_errors_are_stored_before_they_become_shuffle_keys_and_are_read_once(plan, query):
+def test_errors_are_stored_first_and_only_those_near_a_quantile_are_shuffled(plan, query):
     text = plan(query)
     assert "raw_power" not in text
-    assert operators(text).count("Scan") == 1
-    assert operators(text).count("Exchange") <= 9
+    [by_value] = re.finditer(r"hashpartitioning\(model_name#\d+, subset#\d+, value#", text)
+    last_scan = text.rindex("Scan parquet", 0, by_value.start())
+    assert re.search(r"array_contains\(\w*Subquery", text[last_scan : by_value.start()])
 
 
 def test_evaluation_reads_only_the_columns_of_the_target(plan):

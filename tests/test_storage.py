@@ -154,7 +154,10 @@ def test_scratch_space_lies_in_the_shared_folder_and_a_block_cleans_up_after_its
     assert not file.exists()
 
 
-def test_a_cluster_without_a_shared_folder_is_an_error():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    def session_on(master):
+        return SimpleNamespace(sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None), conf={})
+
+    assert scratch.shared_root(session_on("local[2]")).path.startswith("file://")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_root(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.shared_root(session_on("yarn"))

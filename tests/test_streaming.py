@@ -7,7 +7,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from kilocast import schemas
-from kilocast.operators.residuals import latest_residuals
 from kilocast.operators.rollup import hourly_targets
 from kilocast.plans.load import LoadReport
 from kilocast.queries import alerting_sql, streams_sql, tables
@@ -59,7 +58,7 @@ def test_a_replay_delivers_all_rows_in_order(spark):
 
 def test_history_and_incidents_end_the_same_when_readings_come_scrambled(spark, warehouse, awkward_folder):
     history, incidents = TargetHistory(warehouse), LiveIncidents(warehouse)
-    incidents.calibrate(tables.residuals(spark, awkward_folder, ["gbt_mae"]))
+    incidents.calibrate(tables.predictions(spark, awkward_folder), tables.targets(spark, awkward_folder))
     for keeper in (history, incidents):
         keeper.table = replace(keeper.table, max_commits=2)
         replay = Replay.of_table(tables.readings(spark, awkward_folder).withColumn("lot", F.hash("*")), "lot", 4)
@@ -164,9 +163,9 @@ def test_history_stays_bounded_yet_remembers_an_old_known_target(warehouse, feed
 
 
 def test_late_readings_merge_split_and_withdraw_incidents(spark, warehouse, feed):
-    quiet = hourly_targets(readings_frame(spark, hourly_readings([1.0] * 15)))
+    first_ten_hours = hourly_targets(readings_frame(spark, hourly_readings([1.0] * 10)))
     incidents = LiveIncidents(warehouse)
-    incidents.calibrate(latest_residuals(forecasts_frame(spark, [forecast(hour, 0.0) for hour in range(15)]), quiet))
+    incidents.calibrate(forecasts_frame(spark, [forecast(hour, 0.0) for hour in range(15)]), first_ten_hours)
     job = incidents.job(feed.stream)
 
     def current():
