@@ -94,8 +94,8 @@ def _compact(warehouse: Warehouse, _options: Namespace) -> None:
     """Fold upserts into the main tables, and list the folders that are no longer read."""
     for table in (warehouse.readings, warehouse.hourly, warehouse.features):
         table.compact()
-        for path in table.superseded_paths():
-            print(path)
+    for path in warehouse.superseded_paths():
+        print(path)
 
 
 _ARGUMENTS: dict[str, dict[str, Any]] = {

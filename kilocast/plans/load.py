@@ -29,8 +29,10 @@ def load_meter_files(
     """Replace the warehouse's readings by those in the text files under ``source``.
 
     Repeated lines and lines without any measure are kept. See ``read_meter_files`` for ``meter_id``. Returns
-    None, and does nothing, if the readings already come from a load with this ``label``.
+    None, without looking at ``source``, if the readings already come from a load with this ``label``.
     """
+    if warehouse.readings.has_commit(label):
+        return None
     with session_defaults(warehouse.spark, TEXT_SPLIT_SETTINGS):
         return load_fields(warehouse, read_meter_files(warehouse.spark, source, meter_id), label, replace=True)
 

@@ -47,7 +47,8 @@ def stream_meter_files(spark: SparkSession, landing_path: str) -> DataFrame:
 
 
 def _fields(lines: DataFrame) -> DataFrame:
-    return split_fields(lines.withColumnRenamed(HEADER, "line_text"))
+    meter = F.coalesce("meter_id", F.raise_error("a file lies in no meter_id=<id> folder, and no meter was given"))
+    return split_fields(lines.withColumnRenamed(HEADER, "line_text").withColumn("meter_id", meter))
 
 
 def restore_meter_files(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART) -> None:

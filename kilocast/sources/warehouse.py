@@ -67,3 +67,8 @@ class Warehouse:
         if not published:
             raise FileNotFoundError(f"no report {name!r} in {self.root.path}")
         return self.spark.read.parquet(published[-1].path)
+
+    def superseded_paths(self) -> list[str]:
+        """The commits of all tables and reports that reads no longer use, for a retention job to remove."""
+        names = [*self.root.children(), *(f"reports/{name}" for name in (self.root / "reports").children())]
+        return [path for name in names for path in self.table(name, StructType()).superseded_paths()]

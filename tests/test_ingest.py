@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from kilocast import schemas
@@ -104,6 +105,14 @@ def test_folders_name_the_meter_and_a_load_replaces_the_last(warehouse, tmp_path
     assert rows_of(warehouse.readings.read(), "meter_id", "file_id") == [(2, 20), (3, 30), (3, 30)]
 
 
+def test_a_file_without_a_meter_is_refused_and_the_last_load_stays(warehouse, tmp_path):
+    source = write_file(tmp_path / "household.txt", READ_OUT)
+    load_meter_files(warehouse, source, meter_id=7)
+    with pytest.raises(PySparkException, match="no meter was given"):
+        load_meter_files(warehouse, source)
+    assert warehouse.readings.read().count() == 3
+
+
 def test_a_labelled_load_runs_once(warehouse, tmp_path):
     source = write_file(tmp_path / "household.txt", READ_OUT)
     assert load_meter_files(warehouse, source, 7, label="monday").n_inserted == 3

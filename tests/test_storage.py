@@ -103,6 +103,7 @@ def test_reports_are_read_back_by_name(warehouse, pairs):
     warehouse.publish_report("pairs", pairs(("a", 1)))
     warehouse.publish_report("pairs", pairs(("b", 2)))
     assert rows_of(warehouse.read_report("pairs")) == [("b", 2)]
+    assert warehouse.superseded_paths() == [f"{warehouse.root.path}/reports/pairs/commit=0000000000-replace"]
 
 
 def test_versions_count_from_zero_per_name_and_empty_batches_use_none(spark, warehouse):
