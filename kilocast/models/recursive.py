@@ -10,6 +10,7 @@ from kilocast.schemas import (
     CALENDAR_FEATURES,
     HISTORY_FEATURES,
     HISTORY_ROWS,
+    HOUR_KEY,
     ROLLING_MEANS,
     TARGET,
     TARGET_LAGS,
@@ -37,21 +38,23 @@ def recursive_forecast(model: Forecaster, history: DataFrame, horizon: int = DAY
         .where(F.col("age") <= HISTORY_ROWS)
         .groupBy("meter_id")
         .agg(
-            F.max("hour_ts").alias("origin"),
+            F.max("hour_ts").alias("hour_ts"),
             F.sort_array(F.collect_list(F.struct("age", TARGET)))[TARGET].alias("recent"),
         )
     )
     history_features = _history_features("recent")
     for step in range(1, horizon + 1):
-        features = state.withColumns({"hour_ts": F.col("origin") + hours(step), **history_features})
+        features = state.withColumns({"hour_ts": F.col("hour_ts") + hours(1), **history_features})
         forecast = model.forecast(with_calendar_features(features))
-        state = forecast.select("meter_id", "origin", F.expr("array_prepend(recent, pred_value) AS recent"))
+        state = forecast.select(*HOUR_KEY, F.expr("array_prepend(recent, pred_value) AS recent"))
         if step % _STEPS_PER_PLAN == 0:
             state = materialize(state)
     steps = state.select("*", F.posexplode(F.slice("recent", 1, horizon)).alias("from_end", "pred_value"))
-    ahead = horizon - F.col("from_end")
     return steps.select(
-        "meter_id", ahead.alias("horizon"), (F.col("origin") + hours(ahead)).alias("hour_ts"), "pred_value"
+        "meter_id",
+        (horizon - F.col("from_end")).alias("horizon"),
+        (F.col("hour_ts") - hours(F.col("from_end"))).alias("hour_ts"),
+        "pred_value",
     )
 
 

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line behind every column expression about doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One report or micro-batch generates more classes than the usual 100, so each repeat would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
