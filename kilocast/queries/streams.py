@@ -59,7 +59,9 @@ def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each hourly target once, after waiting a day for late readings."""
     hours, replay = ClosedHours(Warehouse.temporary(spark)), _arriving_readings(spark, data_dir)
-    run_replay(hours.job(replay.stream), replay)
+    # Order matters here, and an object store moves a folder file by file. So the job runs between deliveries.
+    while replay.deliver_next():
+        hours.job(replay.stream).catch_up()
     hours.close_remaining()
     return hours.published.read()
 

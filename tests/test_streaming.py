@@ -150,6 +150,14 @@ def test_an_hour_is_published_once_after_its_wait_and_later_rows_are_set_aside(w
     assert rows_of(hours.late_readings.read(), "ts") == [(at(0, 3),), (at(0, 4),)]
 
 
+def test_no_readings_are_taken_after_the_remaining_hours_were_closed(warehouse, feed):
+    hours = ClosedHours(warehouse)
+    hours.close_remaining()
+    feed.deliver(reading(at(0), 1.0))
+    with pytest.raises(StreamingQueryException, match="no more readings"):
+        hours.job(feed.stream).catch_up()
+
+
 def test_history_stays_bounded_yet_remembers_an_old_known_target(warehouse, feed):
     history = TargetHistory(warehouse)
     job = history.job(feed.stream)
