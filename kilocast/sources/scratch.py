@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,8 @@ from kilocast.sources.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_root(spark: SparkSession) -> Folder:
     """The shared folder that the cluster names. Only a local session may fall back to a temporary one."""
@@ -62,6 +64,13 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         file_system.cancelDeleteOnExit(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``materialize``, whose tables are all removed at the end of the ``with`` block."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(materialized(spark, rows))
+
+
 def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
     path = (folder / "rows").path
     rows.write.parquet(path)
