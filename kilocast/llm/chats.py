@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kilocast.llm.frames import with_totals_before
+from kilocast.operators.running import with_totals_before
 from kilocast.sources.scratch import materialize
 
 UNKNOWN_ROLE = "unknown"

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kilocast.llm.frames import bisect_right, document_key, with_totals_before
+from kilocast.llm.frames import bisect_right, document_key
+from kilocast.operators.running import with_totals_before
 from kilocast.sources.literal import literal_frame
 from kilocast.sources.scratch import materialize
 
