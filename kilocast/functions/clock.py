@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 MINUTES_PER_HOUR = 60
 HOURS_PER_DAY = 24
+DAYS_PER_WEEK = 7
 
 
 def hour_start(time: Column | str) -> Column:
@@ -24,6 +25,11 @@ def date_of(time: str) -> Column:
     return F.col(time).cast("date")
 
 
+def week_start(time: str) -> Column:
+    """The Monday of the week of the named time or date column."""
+    return F.trunc(date_of(time), "week")
+
+
 def month_start(time: str) -> Column:
     """The first day of the month of the named time or date column."""
     return F.trunc(date_of(time), "month")

@@ -59,13 +59,12 @@ def validate_batches(batches: DataFrame, batch_rows: DataFrame) -> DataFrame:
     )
 
 
-def assign_versions(verdicts: DataFrame, stored: DataFrame) -> DataFrame:
+def assign_versions(verdicts: DataFrame, held: DataFrame) -> DataFrame:
     """Add ``model_ver`` to accepted batches in order of submission, and ``is_new``.
 
-    Refused and empty batches use no version. A batch that ``stored`` already holds keeps the version it has
-    there and is not new, which makes it safe to submit the same batches again.
+    ``held`` has one row per stored version, with its ``batch_id``. Refused and empty batches use no version. A batch
+    that is already held keeps its version and is not new, which makes it safe to submit the same batches again.
     """
-    held = stored.select("model_name", "model_ver", "batch_id").distinct()
     highest = latest_versions(held).withColumnRenamed("model_ver", "highest_ver")
     known = held.select("batch_id", F.col("model_ver").alias("stored_ver"))
     submitted = so_far(Window.partitionBy("model_name").orderBy("submitted_at", "batch_id"))

@@ -13,9 +13,14 @@ HEADER_LINE_NO = 1
 DATE_FIELD, TIME_FIELD, *MEASURE_FIELDS = TEXT_FIELDS
 
 
+def is_blank_line() -> Column:
+    """Whether ``line_text`` is empty or only spaces."""
+    return F.trim("line_text") == ""
+
+
 def is_data_line() -> Column:
     """Whether an archived line is neither its file's header nor blank."""
-    return (F.col("line_no") != HEADER_LINE_NO) & (F.trim("line_text") != "")
+    return (F.col("line_no") != HEADER_LINE_NO) & ~is_blank_line()
 
 
 def split_fields(lines: DataFrame) -> DataFrame:

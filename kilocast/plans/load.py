@@ -43,10 +43,13 @@ def load_fields(warehouse: Warehouse, fields: DataFrame, label: str | None, repl
     if table.has_commit(label):
         return None
     counts = Observation()
-    parsed = parse_readings(fields).observe(counts, F.count("*").alias("read"), F.count("ts").alias("timed"))
-    write = table.replace if replace else table.append
-    write(drop_invalid_timestamps(parsed), label)
-    n_read, n_inserted = counts.get["read"], counts.get["timed"]
+    # One of a file's lines without a time is its header, which is not counted as read.
+    n_headers = F.size(F.collect_set(F.when(F.col("ts").isNull(), F.xxhash64("file_path"))))
+    measures = (F.count("*") - n_headers).alias("read"), F.count("ts").alias("timed")
+    parsed, write = parse_readings(fields), table.replace if replace else table.append
+    written = write(drop_invalid_timestamps(parsed.observe(counts, *measures)), label)
+    # Spark discards what it observed along with a stage that turns out to be empty.
+    n_read, n_inserted = counts.get.values() if written.inputFiles() else parsed.agg(*measures).first()
     log.info("Read %d lines, found %d bad timestamps, inserted %d", n_read, n_read - n_inserted, n_inserted)
     return LoadReport(n_read, n_read - n_inserted, n_inserted)
 

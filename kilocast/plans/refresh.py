@@ -1,30 +1,32 @@
 """Applying late and corrected readings without rebuilding the tables.
 
-Every step writes only the rows that change, and running one again changes nothing, so a stopped refresh is
-finished by starting it again.
+Every step reads only the partitions near a change and writes only the rows that change. Running one again changes
+nothing, so a stopped refresh is finished by starting it again.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from kilocast.functions.clock import DAYS_PER_WEEK, week_start
 from kilocast.operators import repair
 from kilocast.operators.features import affected_features
 from kilocast.operators.rollup import hourly_rollup
+from kilocast.schemas import HISTORY_ROWS
 from kilocast.session import run_concurrently
-from kilocast.sources.scratch import materialize
-from kilocast.sources.table import days_in
+from kilocast.sources.scratch import materialized, scratch_tables
 from kilocast.sources.warehouse import Warehouse
 
+# Most meters have the 168 rows that features reach over within this many weeks.
+_NEARBY_WEEKS = 2
+
 
 def apply_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """Upsert updates into the stored readings, then redo the hours and feature rows that they reach."""
     upsert_readings(warehouse, updates)
-    touched = materialize(repair.touched_hours(updates))
-    refresh_features(warehouse, refresh_hourly(warehouse, stored_readings_in(warehouse, touched)))
-
-
-def stored_readings_in(warehouse: Warehouse, meter_hours: DataFrame) -> DataFrame:
-    """The stored readings of the given meters' clock hours. Only the files of those days are read."""
-    return repair.readings_in_hours(warehouse.readings.read_days(days_in(meter_hours, "hour_ts")), meter_hours)
+    refresh_features(warehouse, refresh_hourly(warehouse, updates))
 
 
 def upsert_readings(warehouse: Warehouse, updates: DataFrame) -> None:
@@ -32,22 +34,53 @@ def upsert_readings(warehouse: Warehouse, updates: DataFrame) -> None:
 
     Updates without a meter or a time go to the quarantine table.
     """
-    pending = repair.unapplied_updates(repair.winning_updates(updates), warehouse.readings.read())
-    run_concurrently(
-        warehouse.spark,
-        [
-            lambda: warehouse.quarantined_updates.upsert(repair.unusable_updates(updates)),
-            lambda: warehouse.readings.upsert(pending),
-        ],
-    )
+
+    def apply() -> None:
+        stored = warehouse.readings.read_touched(repair.touched_hours(updates))
+        warehouse.readings.upsert(repair.unapplied_updates(repair.winning_updates(updates), stored))
+
+    def quarantine() -> None:
+        warehouse.quarantined_updates.upsert(repair.unusable_updates(updates))
+
+    run_concurrently(warehouse.spark, [apply, quarantine])
 
 
-def refresh_hourly(warehouse: Warehouse, touched_readings: DataFrame) -> DataFrame:
-    """Upsert the rollup of ``touched_readings``, all current readings of some hours; returns those hours."""
-    return warehouse.hourly.upsert(hourly_rollup(touched_readings))
+def refresh_hourly(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
+    """Roll up again, from all their stored readings, the hours that arrived rows fall in; returns those hours."""
+    with materialized(warehouse.spark, repair.touched_hours(arrivals)) as touched:
+        return warehouse.hourly.upsert(hourly_rollup(warehouse.readings.read_touched(touched)))
 
 
 def refresh_features(warehouse: Warehouse, changed_hours: DataFrame) -> DataFrame:
     """Upsert the feature rows that changes to the stored hourly table reach; returns those rows."""
-    history = warehouse.hourly.read_matching(changed_hours.select("meter_id").distinct())
-    return warehouse.features.upsert(affected_features(history, changed_hours))
+    with features_reached_by(warehouse, changed_hours) as features:
+        return warehouse.features.upsert(features)
+
+
+@contextmanager
+def features_reached_by(warehouse: Warehouse, changed_hours: DataFrame) -> Iterator[DataFrame]:
+    """For the length of a ``with`` block, the feature rows that changes to the stored hourly table can alter.
+
+    Each meter's hours are read from two weeks before to two weeks after its own changes. Only where these hold
+    fewer than 168 rows on one side are that meter's further weeks on that side read as well.
+    """
+    hourly, week, changed = warehouse.hourly, F.col("week"), F.col("changed")
+
+    def has_too_few(is_on_side: Column) -> Column:
+        return F.coalesce(F.sum(F.when(is_on_side, F.col("count"))), F.lit(0)) < HISTORY_ROWS
+
+    with scratch_tables(warehouse.spark) as store:
+        changes = changed_hours.select("meter_id", week_start("hour_ts").alias("changed")).distinct()
+        around = (F.date_add(changed, DAYS_PER_WEEK * step) for step in range(-_NEARBY_WEEKS, _NEARBY_WEEKS + 1))
+        near = store(changes.withColumn("week", F.explode(F.array(*around))))
+        near_weeks = near.select("meter_id", "week")
+        sizes = hourly.read_touched(near_weeks, week_start).groupBy("meter_id", week_start("hour_ts").alias("week"))
+        far = (
+            near.join(sizes.count(), near_weeks.columns, "left")
+            .groupBy("meter_id", "changed")
+            .agg(has_too_few(week < changed).alias("needs_earlier"), has_too_few(week > changed).alias("needs_later"))
+            .withColumn("week", F.explode(F.lit(hourly.partitions()).cast("array<date>")))
+            .where("needs_earlier AND week < changed OR needs_later AND week > changed")
+        )
+        weeks = store(near_weeks.union(far.select("meter_id", "week")).distinct())
+        yield affected_features(hourly.read_touched(weeks, week_start), changed_hours)

@@ -8,7 +8,7 @@ from kilocast.plans import build, end_to_end, load, refresh
 from kilocast.queries import tables
 from kilocast.schemas import HOUR_KEY, READING_UPDATES, READINGS
 from kilocast.sources.meter_files import restore_meter_files
-from kilocast.sources.scratch import materialize, scratch_folder
+from kilocast.sources.scratch import scratch_folder
 from kilocast.sources.warehouse import Warehouse
 
 
@@ -18,11 +18,11 @@ def _restored_files(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def _updated_hours_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All readings of the hours that updates touch, with those updates applied."""
-    winners = materialize(repair.winning_updates(tables.updates(spark, data_dir)))
-    nearby = repair.readings_in_hours(tables.readings(spark, data_dir), repair.touched_hours(winners))
-    return repair.merge_updates(nearby, winners)
+def warehouse_with_hours(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A temporary warehouse that holds the folder's readings and their hourly table."""
+    warehouse = Warehouse.temporary(spark)
+    build.build_hourly(warehouse, warehouse.readings.replace(tables.readings(spark, data_dir)))
+    return warehouse
 
 
 def ingest_meter_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,18 +63,15 @@ def merge_reading_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_hourly_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redo only the stored hours that updates touch, and return them; ``is_new`` marks added hours."""
-    warehouse = Warehouse.temporary(spark)
-    before = build.build_hourly(warehouse, tables.readings(spark, data_dir))
-    refreshed = refresh.refresh_hourly(warehouse, _updated_hours_readings(spark, data_dir))
-    known = before.select(*HOUR_KEY, F.lit(False).alias("is_new"))
-    return refreshed.join(known, HOUR_KEY, "left").fillna(True, ["is_new"])
+    warehouse, updates = warehouse_with_hours(spark, data_dir), tables.updates(spark, data_dir)
+    known = warehouse.hourly.read().select(*HOUR_KEY, F.lit(False).alias("is_new"))
+    refresh.upsert_readings(warehouse, updates)
+    return refresh.refresh_hourly(warehouse, updates).join(known, HOUR_KEY, "left").fillna(True, ["is_new"])
 
 
 def refresh_features_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redo only the stored feature rows that updates reach, and return the whole feature table."""
-    warehouse = Warehouse.temporary(spark)
-    build.build_hourly(warehouse, tables.readings(spark, data_dir))
+    warehouse = warehouse_with_hours(spark, data_dir)
     build.build_features(warehouse)
-    changed_hours = refresh.refresh_hourly(warehouse, _updated_hours_readings(spark, data_dir))
-    refresh.refresh_features(warehouse, changed_hours)
+    refresh.apply_updates(warehouse, tables.updates(spark, data_dir))
     return warehouse.features.read()

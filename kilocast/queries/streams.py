@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kilocast.models.settings import ABSOLUTE
+from kilocast.models.settings import ABSOLUTE, DEFAULT_ROUNDS
 from kilocast.operators.alerts import ALERT_MODEL
+from kilocast.operators.ingest import drop_invalid_timestamps, parse_readings
 from kilocast.operators.splits import label_subsets
+from kilocast.plans import refresh
 from kilocast.queries import tables
-from kilocast.queries.forecasting import learned_result, quick_fit
+from kilocast.queries.forecasting import learned_result, untuned_fit
+from kilocast.queries.loading import warehouse_with_hours
 from kilocast.schemas import DOUBLE, HOUR_KEY, POWER, READING_KEY, READING_UPDATES, READINGS, schema_of
 from kilocast.sources.scratch import materialize
 from kilocast.sources.warehouse import Warehouse
@@ -56,9 +59,20 @@ def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.hourly.read()
 
 
+def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history, apply its corrections, then stream new logger files into the same readings and hours."""
+    warehouse, updates = warehouse_with_hours(spark, data_dir), tables.updates(spark, data_dir)
+    refresh.upsert_readings(warehouse, updates)
+    refresh.refresh_hourly(warehouse, updates)
+    replay = Replay.of_meter_files(tables.file_lines(spark, data_dir))
+    run_replay(current_hourly_rollup(warehouse, drop_invalid_timestamps(parse_readings(replay.stream))), replay)
+    return warehouse.hourly.read()
+
+
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each hourly target once, after waiting a day for late readings."""
-    hours, replay = ClosedHours(Warehouse.temporary(spark)), _arriving_readings(spark, data_dir)
+    hours = ClosedHours(Warehouse.temporary(spark))
+    replay = Replay.of_table(tables.readings(spark, data_dir), order_by="received_at", max_batch_bytes=None)
     # Order matters here, and an object store moves a folder file by file. So the job runs between deliveries.
     while replay.deliver_next():
         hours.job(replay.stream).catch_up()
@@ -74,11 +88,11 @@ def stream_target_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @learned_result(schema_of(LIVE_FORECASTS, pred_batch=DOUBLE))
-def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_scoring(spark: SparkSession, data_dir: str, *, n_rounds: int = DEFAULT_ROUNDS) -> DataFrame:
     """Forecast arriving hours with a saved model; ``pred_batch`` is its forecast from the whole table."""
     warehouse = Warehouse.temporary(spark)
     features = materialize(label_subsets(tables.features(spark, data_dir)))
-    model, model_path = quick_fit(features, ABSOLUTE), warehouse.model_path(ALERT_MODEL)
+    model, model_path = untuned_fit(features, ABSOLUTE, n_rounds), warehouse.model_path(ALERT_MODEL)
     model.save(spark, model_path)
 
     scoring, replay = ModelScoring(warehouse, model_path), _arriving_readings(spark, data_dir)
@@ -92,7 +106,7 @@ def stream_alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     incidents, replay = LiveIncidents(Warehouse.temporary(spark)), _arriving_power(spark, data_dir)
     incidents.calibrate(tables.predictions(spark, data_dir), tables.targets(spark, data_dir))
     run_replay(incidents.job(replay.stream), replay)
-    return incidents.table.read().drop("model_name", "alert_hours")
+    return incidents.read().drop("model_name")
 
 
 def stream_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

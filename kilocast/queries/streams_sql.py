@@ -1,7 +1,7 @@
 """The final tables of ``kilocast.queries.streams`` in DuckDB's SQL, where no batch query states them."""
 
 from kilocast.queries.preparation_sql import NEXT_HOUR_FEATURES
-from kilocast.queries.tables_sql import MEASURES, MERGED_READINGS, PARSED_LINES, WITH_HOURS
+from kilocast.queries.tables_sql import HOURS, MEASURES, MERGED_READINGS, PARSED_LINES, WITH_HOURS
 
 READINGS_BY_FILE = f"WITH {PARSED_LINES} SELECT * FROM loaded_lines"
 
@@ -9,6 +9,12 @@ DIFFERENT_READINGS = f"SELECT DISTINCT meter_id, ts, {MEASURES} FROM raw_power"
 
 WINNING_UPDATES = f"WITH {MERGED_READINGS} SELECT * FROM winners"
 
+BACKFILLED_AND_STREAMED_HOURS = f"""
+    WITH {MERGED_READINGS}, {PARSED_LINES},
+    readings AS (SELECT * FROM merged UNION ALL BY NAME SELECT * FROM loaded_lines), {HOURS}
+    SELECT * FROM hourly
+"""
+
 CLOSED_HOURS = """
     SELECT meter_id, date_trunc('hour', ts) AS hour_ts, avg(global_active_power) AS y_kw_mean,
         count(*) AS n_minute_rows, count(global_active_power) AS n_nonempty_rows

@@ -1,14 +1,18 @@
 """Folders on any file system that Spark can write to, and the numbered commits inside them."""
 
+import json
 import re
+import uuid
+from bisect import bisect_left
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_COMMIT_NAME = re.compile(r"commit=(\d{10})-([a-z]+)(?:-([\w.-]+))?", re.ASCII)
-_COMMIT_MARKER = "_COMMITTED"
+_LABEL = re.compile(r"[\w.-]+", re.ASCII)
+_LOG, _LABELS = "_log", "_labels"
 
 
 class Folder:
@@ -32,10 +36,30 @@ class Folder:
         file_system, path = self.locate()
         file_system.mkdirs(path)
 
-    def touch(self, name: str) -> None:
-        """Put an empty file into the folder."""
+    def holds(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
         file_system, path = (self / name).locate()
-        file_system.create(path).close()
+        return file_system.exists(path)
+
+    def write_text(self, name: str, text: str) -> None:
+        """Put a small text file into the folder."""
+        file_system, path = (self / name).locate()
+        stream = file_system.create(path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str | None:
+        """The content of a small text file of the folder; None if there is none."""
+        file_system, path = (self / name).locate()
+        if not file_system.exists(path):
+            return None
+        stream = file_system.open(path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
 
     def move_to(self, target: "Folder") -> None:
         """Rename the folder to ``target``, which must not exist yet."""
@@ -43,44 +67,77 @@ class Folder:
         if file_system.exists(target_path) or not file_system.rename(path, target_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def children(self, holding: str | None = None) -> list[str]:
-        """The sorted names of its entries, or only of the subfolders with a file named ``holding``."""
-        file_system, pattern = (self / (f"*/{holding}" if holding else "*")).locate()
-        found = (status.getPath() for status in file_system.globStatus(pattern) or ())
-        return sorted((path.getParent() if holding else path).getName() for path in found)
+    def children(self) -> list[str]:
+        """The sorted names of its entries."""
+        file_system, pattern = (self / "*").locate()
+        return sorted(status.getPath().getName() for status in file_system.globStatus(pattern) or ())
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write: its place in the order, what it did, and the label its writer gave it."""
+    """One finished write: its place in the order, its subfolder, and the label and notes that its writer gave it."""
 
     number: int
-    kind: str
+    name: str
     label: str | None
-    path: str
+    notes: Any
 
 
-def _parse_commits(folder: Folder, names: list[str]) -> list[Commit]:
-    matches = filter(None, map(_COMMIT_NAME.fullmatch, names))
-    return [Commit(int(match[1]), match[2], match[3], (folder / match[0]).path) for match in matches]
+def last_commit(folder: Folder) -> Commit | None:
+    """The folder's newest commit. Writes that are running or were stopped don't count."""
+    return _logged(folder, _count_commits(folder) - 1)
 
 
-def finished_commits(folder: Folder) -> list[Commit]:
-    """The folder's commits, oldest first. Writes that are running or were stopped are not among them."""
-    return _parse_commits(folder, folder.children(holding=_COMMIT_MARKER))
+def labelled_commit(folder: Folder, label: str | None) -> Commit | None:
+    """The newest commit with this label."""
+    number = label and (folder / _LABELS).read_text(_label_file(label))
+    done = _logged(folder, int(number)) if number else None
+    return done if done and done.label == label else None
 
 
-def commit(folder: Folder, kind: str, label: str | None, write: Callable[[str], object]) -> Commit:
-    """Let ``write`` fill a new subfolder, then publish it by adding one empty marker file.
+def commit(folder: Folder, kind: str, label: str | None, write: Callable[[str], Any]) -> Commit:
+    """Let ``write`` fill a new subfolder, then publish it, with the notes that ``write`` returns, as one log entry.
 
-    Nothing that exists is changed, so a stop at any moment leaves all earlier commits intact. There must be
+    Nothing that was published is changed, so a stop at any moment leaves all earlier commits intact. There must be
     only one writer per folder at a time.
     """
-    number = max((started.number for started in _parse_commits(folder, folder.children())), default=-1) + 1
-    name = f"commit={number:010d}-{kind}" + (f"-{label}" if label else "")
-    if not _COMMIT_NAME.fullmatch(name):
+    number, attempt = _count_commits(folder), 0
+    if label:
+        (folder / _LABELS).write_text(_label_file(label), str(number))
+    ending = f"{kind}-{label}" if label else kind
+    name = f"commit={number:010d}-{ending}"
+    while folder.holds(name):
+        attempt += 1
+        name = f"commit={number:010d}.{attempt}-{ending}"
+    done = Commit(number, name, label, write((folder / name).path))
+    log, draft = folder / _LOG, f"{uuid.uuid4().hex}.draft"
+    log.write_text(draft, json.dumps(asdict(done)))
+    (log / draft).move_to(log / _entry_file(number))
+    return done
+
+
+def _entry_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _label_file(label: str) -> str:
+    if not _LABEL.fullmatch(label):
         raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', not {label!r}")
-    target = folder / name
-    write(target.path)
-    target.touch(_COMMIT_MARKER)
-    return Commit(number, kind, label, target.path)
+    return f"{label}.txt"
+
+
+def _logged(folder: Folder, number: int) -> Commit | None:
+    entry = (folder / _LOG).read_text(_entry_file(number))
+    return Commit(**json.loads(entry)) if entry else None
+
+
+def _count_commits(folder: Folder) -> int:
+    """Commits are numbered without gaps, so a binary search counts them without listing any."""
+
+    def is_unused(number: int) -> bool:
+        return not (folder / _LOG).holds(_entry_file(number))
+
+    beyond = 0
+    while not is_unused(beyond):
+        beyond = 2 * beyond + 1
+    return bisect_left(range(beyond), True, (beyond + 1) // 2, key=is_unused)

@@ -8,7 +8,7 @@ be moved in at once.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kilocast.operators.ingest import HEADER_LINE_NO, split_fields
+from kilocast.operators.ingest import HEADER_LINE_NO, is_blank_line, split_fields
 from kilocast.schemas import BIGINT, FIELD_SEPARATOR, STRING, TEXT_FIELDS, schema_of
 from kilocast.session import shuffle_partitions
 
@@ -19,36 +19,38 @@ LINES_PER_PART = 100_000
 # A byte of text takes much longer to parse than a byte of Parquet, and opening a file takes less. With Spark's
 # usual weights, the task that gets the largest files would run many times longer than the others.
 TEXT_SPLIT_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "128k"}
+# The most text that one micro-batch takes, so that a backlog is worked off in steps.
+MAX_BATCH_BYTES = 16 << 30
 
-# The one column is named like the whole header, so Spark warns of any file whose header differs.
-_LINE = schema_of(**{HEADER: STRING})
-_FILED_LINE = schema_of(_LINE, meter_id=BIGINT, file_id=BIGINT)
+# Spark's CSV reader fails a whole load on one garbled line with too many fields, and drops a line of tabs before
+# it can be counted. So the files are read as lines, and ``split_fields`` makes the declared fields of those.
+_LINE = schema_of(line_text=STRING)
 _DELIVERED_LINE = schema_of(_LINE, delivery=STRING, meter_id=BIGINT, file_id=BIGINT)
-# The CSV reader skips each file's header and blank lines, but is given a separator that no line can hold.
-# Its own splitting fails the whole load on one garbled line with too many fields; ``split_fields`` doesn't.
-_HEADED_LINES = {"header": "true", "sep": "\r", "quote": "\n"}
 
 
 def read_meter_files(spark: SparkSession, path: str, meter_id: int | None = None) -> DataFrame:
-    """The nine declared text fields of every line under ``path``, with ``meter_id`` and ``file_id``.
+    """The nine declared text fields of every line under ``path``, with ``meter_id``, ``file_id`` and ``file_path``.
 
-    Headers and blank lines are skipped. Pass ``meter_id`` to read one household's files that don't lie in
-    the folders described above.
+    Lines that are empty or only spaces are skipped. A header stays, as a line without a valid time, for the load
+    to drop. Pass ``meter_id`` to read one household's files that don't lie in the folders described above.
     """
-    reader = spark.read.options(**_HEADED_LINES)
-    if meter_id is None:
-        return _fields(reader.csv(path, _FILED_LINE))
-    return _fields(reader.csv(path, _LINE).withColumn("meter_id", F.lit(meter_id).cast("bigint")))
+    lines = spark.read.schema(_LINE).text(path)
+    ids = {name: F.col(name) if name in lines.columns else F.lit(None) for name in FILE_KEY}
+    if meter_id is not None:
+        ids["meter_id"] = F.lit(meter_id)
+    return _fields(lines.withColumns({name: value.cast("bigint") for name, value in ids.items()}))
 
 
-def stream_meter_files(spark: SparkSession, landing_path: str) -> DataFrame:
+def stream_meter_files(spark: SparkSession, landing_path: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """``read_meter_files`` as a stream of the deliveries that arrive in a landing folder."""
-    return _fields(spark.readStream.options(**_HEADED_LINES).csv(landing_path, _DELIVERED_LINE))
+    reader = spark.readStream.schema(_DELIVERED_LINE).option("maxBytesPerTrigger", max_batch_bytes)
+    return _fields(reader.text(landing_path))
 
 
 def _fields(lines: DataFrame) -> DataFrame:
     meter = F.coalesce("meter_id", F.raise_error("a file lies in no meter_id=<id> folder, and no meter was given"))
-    return split_fields(lines.withColumnRenamed(HEADER, "line_text").withColumn("meter_id", meter))
+    located = lines.withColumns({"meter_id": meter, "file_path": F.col("_metadata.file_path")})
+    return split_fields(located.where(~is_blank_line()))
 
 
 def restore_meter_files(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART) -> None:

@@ -1,16 +1,22 @@
-"""The versioned store of forecasts. Versions are only ever added, each as a whole."""
+"""The versioned store of forecasts. Versions are only ever added, each as a whole.
 
+Every version is a partition of its own, so the table's list of partitions is the store's catalogue. A partition
+is named by a digest of the model's name, which is safe as a folder name whatever the name's case, length or
+characters, then by the version and by the submitted batch that brought it, if any.
+"""
+
+import hashlib
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilocast.operators.batches import FAULTS, assign_versions, count_faults, parse_batch_rows, validate_batches
-from kilocast.operators.versions import FIRST_VERSION, VERSION_KEY, is_any_version
-from kilocast.schemas import HOUR_KEY, PREDICTIONS, STORED_PREDICTIONS
-from kilocast.session import run_concurrently
+from kilocast.operators.versions import FIRST_VERSION, VERSION_KEY
+from kilocast.schemas import BIGINT, HOUR_KEY, PREDICTIONS, STORED_PREDICTIONS, STRING, schema_of
 from kilocast.sources.folder import Folder
 from kilocast.sources.literal import literal_frame
 from kilocast.sources.scratch import materialize
@@ -18,6 +24,8 @@ from kilocast.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+_CATALOGUE = schema_of(name_digest=STRING, model_ver=BIGINT, batch_id=BIGINT)
+
 
 class InvalidForecasts(ValueError):
     """Forecasts broke the store's constraints, and none of them was written."""
@@ -32,49 +40,66 @@ class Receipt:
     n_inserted: int
 
 
+class _Entry(NamedTuple):
+    name_digest: str
+    model_ver: int
+    batch_id: int | None
+    partition: str
+
+
+def _digest(model_name: str) -> str:
+    return hashlib.sha224(model_name.encode()).hexdigest()
+
+
 class PredictionStore:
     """Forecasts by model, version, meter and hour, with no nulls and no key twice. One writer at a time."""
 
     def __init__(self, folder: Folder):
         self.spark = folder.spark
-        self.table = Table(folder, STORED_PREDICTIONS, optional=["batch_id"], max_commits=None)
+        version = F.concat_ws("_", F.sha2("model_name", 224), "model_ver", "batch_id")
+        self.table = Table(folder, STORED_PREDICTIONS, partition=version, optional=["batch_id"], max_commits=None)
 
     def reset(self, predictions: DataFrame | None = None, label: str | None = None) -> None:
-        """Start afresh, empty or from earlier ``predictions``, discarding the old contents.
-
-        Rows are grouped by version within each file, so reading one version skips the others' row groups.
-        """
-        if predictions is None:
-            predictions = literal_frame(self.spark, [], PREDICTIONS)
-        self.table.replace(predictions.sortWithinPartitions(*VERSION_KEY), label)
+        """Start afresh, empty or from earlier ``predictions``, discarding the old contents."""
+        self.table.replace(literal_frame(self.spark, [], PREDICTIONS) if predictions is None else predictions, label)
 
     def read(self) -> DataFrame:
         """All versions of all models."""
-        return self.table.read().select(*PREDICTIONS.names)
+        return self._read(self._catalogue())
+
+    def read_latest(self) -> DataFrame:
+        """The highest version of each model. No other version's files are opened."""
+        ascending = sorted(self._catalogue(), key=lambda entry: entry.model_ver)
+        return self._read(list({entry.name_digest: entry for entry in ascending}.values()))
 
     def read_versions(self, receipts: Sequence[Receipt]) -> DataFrame:
-        """The rows that the given appends stored."""
-        stored = [(receipt.model_name, receipt.model_ver) for receipt in receipts if receipt.n_inserted]
-        return self.read().where(is_any_version(stored))
+        """The versions that the given appends stored. No other version's files are opened."""
+        wanted = {(_digest(receipt.model_name), receipt.model_ver) for receipt in receipts}
+        return self._read([entry for entry in self._catalogue() if (entry.name_digest, entry.model_ver) in wanted])
 
     def next_version(self, model_name: str) -> int:
-        """The name's highest version plus 1, or 0 for a new name."""
-        highest = self.read().where(F.col("model_name") == model_name).agg(F.max("model_ver")).first()[0]
-        return FIRST_VERSION if highest is None else highest + 1
+        """The name's highest version plus 1, or 0 for a new name. No forecast is read."""
+        digest = _digest(model_name)
+        following = (entry.model_ver + 1 for entry in self._catalogue() if entry.name_digest == digest)
+        return max(following, default=FIRST_VERSION)
+
+    def receipt_under(self, label: str | None, model_name: str) -> Receipt | None:
+        """If the store holds an append of the model with this ``label``: its version, and no rows inserted."""
+        if not self.table.has_commit(label):
+            return None
+        return Receipt(model_name, next((entry.model_ver for entry in self._catalogue(label)), None), 0)
 
-    def append(self, forecasts: DataFrame, model_name: str, label: str | None = None) -> Receipt | None:
+    def append(self, forecasts: DataFrame, model_name: str, label: str | None = None) -> Receipt:
         """Store ``meter_id``, ``hour_ts`` and ``pred_value`` rows as the model's next version.
 
         The rows are read twice, to check and to write, so materialize them if they are costly to compute.
-        Returns None, and does nothing, if the store already holds an append with this ``label``.
+        Nothing is added if the store already holds an append with this ``label``.
         """
-        if self.table.has_commit(label):
-            return None
+        if earlier := self.receipt_under(label, model_name):
+            return earlier
         if model_name is None:
             raise InvalidForecasts("no model name")
-        counts, version = run_concurrently(
-            self.spark, [count_faults(forecasts).first, lambda: self.next_version(model_name)]
-        )
+        counts, version = count_faults(forecasts).first(), self.next_version(model_name)
         faults = [f"{text}: {counts[name]}" for name, text in FAULTS.items() if counts[name]]
         if faults:
             raise InvalidForecasts(f"{model_name!r} has " + "; ".join(faults))
@@ -91,9 +116,20 @@ class PredictionStore:
         Returns one row per batch: its fault counts, ``verdict``, ``reason``, ``model_ver`` and the rows that
         this call inserted.
         """
-        outcomes = materialize(assign_versions(validate_batches(batches, batch_rows), self.table.read()))
+        names = batches.select("model_name", F.sha2("model_name", 224).alias("name_digest")).distinct()
+        held = literal_frame(self.spark, self._catalogue(), _CATALOGUE).join(names, "name_digest", "left")
+        outcomes = materialize(assign_versions(validate_batches(batches, batch_rows), held))
         admitted = outcomes.where("is_new").select("batch_id", *VERSION_KEY)
-        added = parse_batch_rows(batch_rows).join(admitted, "batch_id")
-        self.table.append(added.sortWithinPartitions(*VERSION_KEY))
+        self.table.append(parse_batch_rows(batch_rows).join(admitted, "batch_id"))
         n_inserted = F.when(F.col("is_new"), F.col("n_rows")).otherwise(0)
         return outcomes.withColumn("n_inserted", n_inserted).drop("is_new")
+
+    def _catalogue(self, label: str | None = None) -> list[_Entry]:
+        entries = []
+        for partition in self.table.partitions(label):
+            digest, version, *batch = partition.split("_")
+            entries.append(_Entry(digest, int(version), int(batch[0]) if batch else None, partition))
+        return entries
+
+    def _read(self, entries: Sequence[_Entry]) -> DataFrame:
+        return self.table.read([entry.partition for entry in entries]).select(*PREDICTIONS.names)

@@ -1,28 +1,31 @@
 """Parquet tables that can be replaced, appended to and upserted without ever showing half a write.
 
 A table is a folder of commits, each an ordinary Spark write. Upserts store only the changed rows, because
-late readings are few but scattered, and rewriting every partition they touch would rewrite the table.
+late readings are few but scattered, and rewriting every partition they touch would rewrite the table. The newest
+commit notes which partitions of which commits are still in use, so a read lists only the folders that it needs.
 """
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from kilocast.functions.clock import date_of, month_start
-from kilocast.schemas import DATE, STRING, schema_of
-from kilocast.sources.folder import Commit, Folder, commit, finished_commits
+from kilocast.functions.clock import hour_start
+from kilocast.schemas import STRING, schema_of
+from kilocast.sources.folder import Commit, Folder, commit, labelled_commit, last_commit
 from kilocast.sources.literal import literal_frame
 
 REPLACE, APPEND, UPSERT, COMPACT = "replace", "append", "upsert", "compact"
 
+# The partitions in use, by the name of the commit that wrote them.
+Contents = dict[str, list[str]]
 
-def days_in(rows: DataFrame, time_column: str) -> list[date]:
-    """The different days of a time column, for ``Table.read_days``. The calendar bounds their number."""
-    return [day for (day,) in rows.select(date_of(time_column)).dropna().distinct().collect()]
+_PART = "part"
+# The only partition of a table that has no others.
+_WHOLE = ""
 
 
 @dataclass(frozen=True)
@@ -34,14 +37,16 @@ class Table:
 
     Attributes:
         key: the columns by which upserts replace rows.
-        time_column: if given, files are partitioned by its month.
+        partition: if given, files are partitioned by this expression. Equal keys must agree in it.
+        time_column: the time that ``partition`` derives from, if any. Files are then sorted by meter and this time.
         optional: the columns that written rows may lack; they are stored as null.
-        max_commits: the table compacts itself when reads would have to merge more commits than this.
+        max_commits: a write compacts those partitions whose reads would have to merge more commits than this.
     """
 
     folder: Folder
     schema: StructType
     key: Sequence[str] = ()
+    partition: Column | None = None
     time_column: str | None = None
     optional: Sequence[str] = ()
     max_commits: int | None = 64
@@ -50,19 +55,23 @@ class Table:
         """Whether a write with this label has finished, and has not been replaced since."""
         return self._labelled(label) is not None
 
+    def partitions(self, label: str | None = None) -> list[str]:
+        """The table's partitions, or those of the write with a ``label``, in order and without reading any data."""
+        contents = _written_by(self._labelled(label)) if label else self._notes()["contents"]
+        return sorted({name for names in contents.values() for name in names})
+
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table."""
         return self._write(REPLACE, self._conform(rows), label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add ``rows`` to the table."""
+        """Add ``rows`` to the table, beside any that have the same key."""
         return self._write(APPEND, self._conform(rows), label)
 
     def upsert(self, rows: DataFrame, withdraw: DataFrame | None = None) -> DataFrame:
-        """Let ``rows`` take the place of all stored rows with the same key.
+        """Let ``rows`` take the place of all rows stored so far with the same key.
 
-        Until the next compaction that includes rows appended later. The keys in ``withdraw`` lose their stored
-        rows even if ``rows`` has none for them.
+        The keys in ``withdraw`` lose their stored rows even if ``rows`` has none for them.
         """
         if not self.key:
             raise ValueError(f"{self.folder.path} has no key to upsert by")
@@ -72,45 +81,62 @@ class Table:
             changes = changes.unionByName(withdrawals, allowMissingColumns=True)
         return self._write(UPSERT, changes)
 
-    def read(self) -> DataFrame:
-        """The table as it is now, empty before the first write. Later writes don't change the result."""
-        return self._merged(lambda rows: rows)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now, or only some ``partitions``. Later writes don't change the result."""
+        return self._merged(partitions)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``keys``, whose columns must all belong to the key."""
-        return self._merged(lambda rows: rows.join(keys, keys.columns, "left_semi"))
-
-    def read_days(self, days: Sequence[date]) -> DataFrame:
-        """The rows whose time falls on one of ``days``, skipping other months' files and row groups."""
-        if not days:
-            return self._visible(self._scan([]))
-        day = date_of(self.time_column)
-        in_months = F.col("month").isin(sorted({one.replace(day=1) for one in days}))
-        wanted = in_months & day.between(min(days), max(days)) & day.isin(list(days))
-        return self._merged(lambda rows: rows.where(wanted))
-
-    def compact(self) -> None:
-        """Rewrite the table as one commit, after which reads are plain scans again."""
-        if len(self._since_last(REPLACE, COMPACT)) > 1:
-            self._write(COMPACT, self.read())
+        return self._merged(None, lambda rows: rows.join(keys, keys.columns, "left_semi"))
 
-    def superseded_paths(self) -> list[str]:
-        """The commits that reads no longer use, for a retention job; the table itself deletes nothing.
+    def read_touched(self, touched: DataFrame, period: Callable[[str], Column] = hour_start) -> DataFrame:
+        """The rows of some meters in some periods, which must be no longer than a partition.
 
-        The last labelled commit is never listed, because a restarted stream looks for its label.
+        ``touched`` has two columns, a meter and the start of a ``period``, and is read more than once. Other
+        partitions are not even listed, and row groups outside the range of these meters are skipped.
         """
-        commits = finished_commits(self.folder)
-        needed = [*self._since_last(REPLACE, COMPACT), *[done for done in commits if done.label][-1:]]
-        return [done.path for done in commits if done not in needed]
+        touched = touched.toDF("meter_id", self.time_column)
+        extent = F.collect_set(self.partition.cast("string")), F.min("meter_id"), F.max("meter_id")
+        partitions, lowest, highest = touched.agg(*extent).first()
+        wanted = touched.toDF("meter_id", "period")
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            nearby = rows.where(F.col("meter_id").between(lowest, highest))
+            return nearby.withColumn("period", period(self.time_column)).join(wanted, wanted.columns, "left_semi")
+
+        return self._merged(partitions, narrow)
 
-    def _since_last(self, *kinds: str) -> list[Commit]:
-        commits = finished_commits(self.folder)
-        first = max((done.number for done in commits if done.kind in kinds), default=0)
-        return [done for done in commits if done.number >= first]
+    def compact(self, above: int = 1) -> None:
+        """Rewrite the partitions that consist of more than ``above`` commits, after which they are plain scans."""
+        n_commits = Counter(name for names in self._notes()["contents"].values() for name in names)
+        if crowded := {name for name, count in n_commits.items() if count > above}:
+            self._commit(COMPACT, self.read(crowded), superseded=crowded)
+
+    def superseded_paths(self) -> list[str]:
+        """The folders that reads no longer use, for a retention job; the table itself deletes nothing.
+
+        The last labelled commit is never listed, because a restarted stream reads it again.
+        """
+        newest = last_commit(self.folder)
+        if not (newest and newest.notes):
+            return []
+        contents, unused = newest.notes["contents"], []
+        for name in self.folder.children():
+            if not "commit=" < name < newest.name or name == newest.notes["labelled"]:
+                continue
+            if name in contents:
+                unused += [_path(name, part) for part in _partitions_in(self.folder / name) if part not in contents[name]]
+            else:
+                unused.append(name)
+        return [(self.folder / path).path for path in unused]
+
+    def _notes(self) -> dict:
+        newest = last_commit(self.folder)
+        return newest.notes if newest else {"contents": {}, "replaced": "", "labelled": None}
 
     def _labelled(self, label: str | None) -> Commit | None:
-        candidates = self._since_last(REPLACE) if label else []
-        return next((done for done in candidates if done.label == label), None)
+        done = labelled_commit(self.folder, label)
+        return done if done and done.name >= self._notes()["replaced"] else None
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         absent = [name for name in self.schema.names if name not in rows.columns]
@@ -119,35 +145,70 @@ class Table:
         return rows.withColumns(dict.fromkeys(absent, F.lit(None))).to(self.schema.toNullable())
 
     def _write(self, kind: str, rows: DataFrame, label: str | None = None) -> DataFrame:
-        writer = rows.write
-        if self.time_column:
-            writer = rows.withColumn("month", month_start(self.time_column)).write.partitionBy("month")
-        done = self._labelled(label) or commit(self.folder, kind, label, writer.parquet)
-        if self.max_commits and len(self._since_last(REPLACE, COMPACT)) > self.max_commits:
-            self.compact()
-        return self._visible(self._scan([done]))
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        stored = schema_of(self.schema, withdrawn=BooleanType(), commit=STRING)
-        if self.time_column:
-            stored = schema_of(stored, month=DATE)
-        if not commits:
+        done = self._labelled(label) or self._commit(kind, rows, label)
+        if self.max_commits and len(done.notes["contents"]) > self.max_commits:
+            self.compact(self.max_commits)
+        return self._visible(self._scan(_written_by(done)))
+
+    def _commit(self, kind: str, rows: DataFrame, label: str | None = None, superseded: Collection[str] = ()) -> Commit:
+        def write(path: str) -> dict:
+            name, notes = path.rpartition("/")[2], self._notes()
+            kept = {} if kind == REPLACE else _select(notes["contents"], lambda part: part not in superseded)
+            written = self._write_files(rows, path)
+            return {
+                "contents": {**kept, name: written} if written else kept,
+                "replaced": name if kind == REPLACE else notes["replaced"],
+                "labelled": name if label else notes["labelled"],
+            }
+
+        return commit(self.folder, kind, label, write)
+
+    def _write_files(self, rows: DataFrame, path: str) -> list[str]:
+        if self.partition is None:
+            rows.write.parquet(path)
+            return [_WHOLE]
+        # Rebalancing gives a small partition one file and splits a large one, so no task leaves slivers in all.
+        placed = rows.withColumn(_PART, self.partition).hint("rebalance", _PART)
+        order = ["meter_id", self.time_column] if self.time_column else []
+        placed.sortWithinPartitions(_PART, *order).write.partitionBy(_PART).parquet(path)
+        return _partitions_in(Folder(self.folder.spark, path))
+
+    def _scan(self, contents: Contents) -> DataFrame:
+        stored = schema_of(self.schema, withdrawn=BooleanType(), commit=STRING, **{_PART: STRING})
+        paths = [(self.folder / _path(name, part)).path for name, parts in contents.items() for part in parts]
+        if not paths:
             return literal_frame(self.folder.spark, [], stored)
-        reader = self.folder.spark.read.schema(stored).option("basePath", self.folder.path)
-        return reader.parquet(*(done.path for done in commits))
+        return self.folder.spark.read.schema(stored).option("basePath", self.folder.path).parquet(*paths)
 
     def _visible(self, stored: DataFrame) -> DataFrame:
         return stored.where(F.col("withdrawn").isNull()).select(*self.schema.names)
 
-    def _merged(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The newest upsert of each key, and the plainly written rows of all keys without one."""
-        commits = self._since_last(REPLACE, COMPACT)
-        upserts = [done for done in commits if done.kind == UPSERT]
-        rows = narrow(self._scan([done for done in commits if done.kind != UPSERT]))
-        if not upserts:
-            return self._visible(rows)
-        changes = newest = narrow(self._scan(upserts))
-        if len(upserts) > 1:
-            recency = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
-            newest = changes.withColumn("recency", recency).where("recency = 1").drop("recency")
-        return self._visible(rows.join(changes, list(self.key), "left_anti").unionByName(newest))
+    def _merged(
+        self, partitions: Collection[str] | None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The rows whose key no later commit has upserted."""
+        wanted = None if partitions is None else set(partitions)
+        contents = _select(self._notes()["contents"], lambda part: wanted is None or part in wanted)
+        rows = narrow(self._scan(contents))
+        if upserts := {name: parts for name, parts in list(contents.items())[1:] if name.split("-")[1] == UPSERT}:
+            same_key = " AND ".join(f"stored.{name} <=> later.{name}" for name in self.key)
+            is_replaced = F.expr(f"{same_key} AND stored.commit < later.commit")
+            rows = rows.alias("stored").join(narrow(self._scan(upserts)).alias("later"), is_replaced, "left_anti")
+        return self._visible(rows)
+
+
+def _path(commit_name: str, partition: str) -> str:
+    return commit_name if partition == _WHOLE else f"{commit_name}/{_PART}={partition}"
+
+
+def _partitions_in(written: Folder) -> list[str]:
+    return [name.removeprefix(f"{_PART}=") for name in written.children() if name.startswith(f"{_PART}=")]
+
+
+def _select(contents: Contents, is_wanted: Callable[[str], bool]) -> Contents:
+    selected = {name: list(filter(is_wanted, partitions)) for name, partitions in contents.items()}
+    return {name: partitions for name, partitions in selected.items() if partitions}
+
+
+def _written_by(done: Commit | None) -> Contents:
+    return {done.name: done.notes["contents"].get(done.name, [])} if done else {}

@@ -1,15 +1,16 @@
 """The folder in which the jobs keep their tables, models and stream checkpoints."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kilocast.functions.clock import date_of, week_start
 from kilocast.schemas import FEATURES, HOUR_KEY, HOURLY, READING_KEY, READING_UPDATES, STORED_READINGS
 from kilocast.session import run_concurrently
-from kilocast.sources.folder import Folder, finished_commits
+from kilocast.sources.folder import Folder, last_commit
 from kilocast.sources.prediction_store import PredictionStore
 from kilocast.sources.scratch import scratch_folder
 from kilocast.sources.table import Table
@@ -21,17 +22,18 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
-        # Compacting the readings rewrites the largest table, so that is left to a scheduled job.
-        self.readings = self.table(
+        # Even one day of the readings is large, so compacting them is left to a scheduled job.
+        self.readings = self.meter_table(
             "raw_power",
             STORED_READINGS,
-            key=READING_KEY,
             time_column="ts",
+            period=date_of,
+            key=READING_KEY,
             optional=["received_at", "update_id", "file_id"],
             max_commits=None,
         )
-        self.hourly = self.table("power_hourly", HOURLY, key=HOUR_KEY)
-        self.features = self.table("power_features", FEATURES, key=HOUR_KEY)
+        self.hourly = self.meter_table("power_hourly", HOURLY, key=HOUR_KEY)
+        self.features = self.meter_table("power_features", FEATURES, key=HOUR_KEY)
         self.quarantined_updates = self.table("quarantined_updates", READING_UPDATES, key=["update_id"])
         self.predictions = PredictionStore(self.root / "model_predictions")
 
@@ -44,6 +46,17 @@ class Warehouse:
         """The table of that name, which need not exist yet. ``options`` are attributes of ``Table``."""
         return Table(self.root / name, schema, **options)
 
+    def meter_table(
+        self,
+        name: str,
+        schema: StructType,
+        time_column: str = "hour_ts",
+        period: Callable[[str], Column] = week_start,
+        **options: Any,
+    ) -> Table:
+        """A ``table`` of rows with a meter and a time, partitioned by a ``period`` of that time."""
+        return self.table(name, schema, partition=period(time_column), time_column=time_column, **options)
+
     def model_path(self, model_name: str) -> str:
         """Where the model of that name is saved."""
         return (self.root / "models" / model_name).path
@@ -63,10 +76,11 @@ class Warehouse:
 
     def read_report(self, name: str) -> DataFrame:
         """The last published report of that name."""
-        published = finished_commits(self.root / "reports" / name)
+        folder = self.root / "reports" / name
+        published = last_commit(folder)
         if not published:
             raise FileNotFoundError(f"no report {name!r} in {self.root.path}")
-        return self.spark.read.parquet(published[-1].path)
+        return self.spark.read.parquet((folder / published.name).path)
 
     def superseded_paths(self) -> list[str]:
         """The commits of all tables and reports that reads no longer use, for a retention job to remove."""

@@ -1,30 +1,17 @@
 """Streaming jobs that keep forecasts, and the history they are made from, current."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from kilocast.functions.clock import date_of
 from kilocast.functions.windows import whole_meter
 from kilocast.models.forecaster import Forecaster
-from kilocast.operators.features import affected_features, coming_hour_history, with_age
-from kilocast.operators.rollup import hourly_rollup, hourly_targets
-from kilocast.schemas import (
-    DOUBLE,
-    HISTORY_FEATURES,
-    HISTORY_ROWS,
-    HOUR_KEY,
-    METER_HOURS,
-    TARGET,
-    TIME,
-    schema_of,
-)
+from kilocast.operators.features import coming_hour_history, with_age
+from kilocast.plans.refresh import features_reached_by
+from kilocast.schemas import DOUBLE, HISTORY_FEATURES, HISTORY_ROWS, HOUR_KEY, METER_HOURS, TARGET, TIME, schema_of
 from kilocast.sources.scratch import materialized
 from kilocast.sources.warehouse import Warehouse
+from kilocast.streaming.hours import RunningTargets, store_readings
 from kilocast.streaming.job import StreamJob
 
 TARGET_HISTORY = schema_of(
@@ -34,7 +21,6 @@ TARGET_HISTORY = schema_of(
     kept_hours=ArrayType(schema_of(hour_ts=TIME, y_kw_mean=DOUBLE)),
 )
 LIVE_FORECASTS = schema_of(METER_HOURS, y_kw_mean=DOUBLE, pred_value=DOUBLE)
-_LOOK_BACK_DAYS = 14
 
 
 class TargetHistory:
@@ -47,13 +33,15 @@ class TargetHistory:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.table = warehouse.table("target_history", TARGET_HISTORY, key=["meter_id"], max_commits=8)
+        self._targets = RunningTargets(warehouse, "target_history_sums")
 
     def job(self, readings: DataFrame) -> StreamJob:
         """The job that updates the touched meters' rows of ``table`` after each batch."""
-        return StreamJob("target_history", self.warehouse, hourly_targets(readings), self._store)
+        return StreamJob("target_history", self.warehouse, readings, self._store)
 
-    def _store(self, batch: DataFrame, _label: str) -> None:
-        with materialized(self.warehouse.spark, batch) as changed:
+    def _store(self, batch: DataFrame, label: str) -> None:
+        targets = self._targets.read_touched(self._targets.add(batch, label))
+        with materialized(self.warehouse.spark, targets) as changed:
             stored = self.table.read_matching(changed.select("meter_id").distinct())
             kept = stored.select("meter_id", F.inline("kept_hours"))
             self.table.upsert(_history_rows(kept.join(changed, HOUR_KEY, "left_anti").unionByName(changed)))
@@ -78,36 +66,18 @@ def _history_rows(targets: DataFrame) -> DataFrame:
 class ModelScoring:
     """Forecasts every measured hour with a saved model, and revises forecasts whose history arrives late.
 
-    The job also keeps the warehouse's hourly table, so it takes the place of ``current_hourly_rollup``.
+    The job also keeps the warehouse's readings and hourly table, in place of ``current_hourly_rollup``.
     """
 
     def __init__(self, warehouse: Warehouse, model_path: str):
         self.warehouse = warehouse
         self.model = Forecaster.load(warehouse.spark, model_path)
-        self.table = warehouse.table("live_forecasts", LIVE_FORECASTS, key=HOUR_KEY)
+        self.table = warehouse.meter_table("live_forecasts", LIVE_FORECASTS, key=HOUR_KEY)
 
     def job(self, readings: DataFrame) -> StreamJob:
         """The job that upserts new and revised forecasts into ``table``."""
-        return StreamJob("model_scoring", self.warehouse, hourly_rollup(readings), self._store)
-
-    def _store(self, batch: DataFrame, _label: str) -> None:
-        changed = self.warehouse.hourly.upsert(batch)
-        first_day = changed.agg(F.min(date_of("hour_ts"))).first()[0]
-        if first_day is not None:
-            with self._history(changed.select("meter_id").distinct(), first_day) as history:
-                self.table.upsert(self.model.forecast(affected_features(history, changed)))
-
-    @contextmanager
-    def _history(self, meters: DataFrame, first_day: date) -> Iterator[DataFrame]:
-        """The meters' stored hours from at least 168 rows before ``first_day`` on.
-
-        Most meters have that many in the two weeks before. Only the others' older hours are taken along, so
-        what a batch shuffles doesn't grow with the age of the table.
-        """
-        hourly, day = self.warehouse.hourly, date_of("hour_ts")
-        is_recent = day >= F.date_sub(F.lit(first_day), _LOOK_BACK_DAYS)
-        recent = hourly.read_matching(meters).where(is_recent)
-        rows_before = recent.where(day < first_day).groupBy("meter_id").count()
-        well_covered = rows_before.where(F.col("count") >= HISTORY_ROWS)
-        with materialized(self.warehouse.spark, meters.join(well_covered, "meter_id", "left_anti")) as others:
-            yield recent.unionByName(hourly.read_matching(others).where(~is_recent))
+        return StreamJob("model_scoring", self.warehouse, readings, self._store)
+
+    def _store(self, batch: DataFrame, label: str) -> None:
+        with features_reached_by(self.warehouse, store_readings(self.warehouse, batch, label)) as features:
+            self.table.upsert(self.model.forecast(features))

@@ -1,22 +1,15 @@
 """Streaming jobs that keep hourly tables: one that revises its hours, and one that never does."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilocast.functions.clock import hour_start, hours
-from kilocast.operators.rollup import hourly_rollup
-from kilocast.schemas import (
-    BIGINT,
-    DOUBLE,
-    HOUR_KEY,
-    METER_HOURS,
-    POWER,
-    RECEIVED_READINGS,
-    STRING,
-    TARGET,
-    TIME,
-    schema_of,
-)
+from kilocast.operators.rollup import by_meter_hour
+from kilocast.plans.refresh import refresh_hourly
+from kilocast.schemas import BIGINT, DOUBLE, HOUR_KEY, METER_HOURS, POWER, RECEIVED_READINGS, TARGET, TIME, schema_of
 from kilocast.session import run_concurrently
 from kilocast.sources.scratch import materialized
 from kilocast.sources.warehouse import Warehouse
@@ -27,16 +20,37 @@ _END_OF_INPUT = "end_of_input"
 
 CLOSED_HOURS = schema_of(METER_HOURS, y_kw_mean=DOUBLE, n_minute_rows=BIGINT, n_nonempty_rows=BIGINT)
 OPEN_HOURS = schema_of(METER_HOURS, power_sum=DOUBLE, n_minute_rows=BIGINT, n_nonempty_rows=BIGINT)
-BATCH_CLOCKS = schema_of(batch=STRING, clock=TIME)
+POWER_SUMS = schema_of(METER_HOURS, power_sum=DOUBLE, n_values=BIGINT)
+BATCH_CLOCKS = schema_of(before=TIME, after=TIME)
 
 
 def current_hourly_rollup(warehouse: Warehouse, readings: DataFrame) -> StreamJob:
-    """Keep the hourly table equal to the rollup of the stream's readings, however late they come.
+    """Add the stream's readings to the stored ones, and keep the hourly table equal to the rollup of them all."""
+    return StreamJob("hourly_rollup", warehouse, readings, partial(store_readings, warehouse))
 
-    An hour is computed from the stream alone, so the stream must bring all readings of the hours it touches.
-    """
-    changed_hours = hourly_rollup(readings)
-    return StreamJob("hourly_rollup", warehouse, changed_hours, lambda batch, _: warehouse.hourly.upsert(batch))
+
+def store_readings(warehouse: Warehouse, batch: DataFrame, label: str) -> DataFrame:
+    """Append a batch to the readings, once per ``label``, and redo the hours that it touches; returns those hours."""
+    if warehouse.hourly.partitions() and not warehouse.readings.partitions():
+        raise RuntimeError("the hourly table comes from readings that the warehouse lacks; store those first")
+    return refresh_hourly(warehouse, warehouse.readings.append(batch, label))
+
+
+class RunningTargets:
+    """The hourly targets of one stream's readings, from sums of active power that each batch adds to."""
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self._sums = warehouse.meter_table(name, POWER_SUMS)
+
+    def add(self, readings: DataFrame, label: str) -> DataFrame:
+        """Count a batch in, once per ``label``; returns the meters and hours that it touches."""
+        sums = by_meter_hour(readings).agg(F.sum(POWER).alias("power_sum"), F.count(POWER).alias("n_values"))
+        return self._sums.append(sums, label).select(*HOUR_KEY)
+
+    def read_touched(self, touched: DataFrame, period: Callable[[str], Column] = hour_start) -> DataFrame:
+        """The current targets of some meters in some periods; see ``Table.read_touched``."""
+        by_hour = self._sums.read_touched(touched, period).groupBy(*HOUR_KEY)
+        return by_hour.agg(F.try_divide(F.sum("power_sum"), F.sum("n_values")).alias(TARGET))
 
 
 class ClosedHours:
@@ -52,8 +66,8 @@ class ClosedHours:
     def __init__(self, warehouse: Warehouse, wait_hours: int = WAIT_HOURS):
         self.warehouse = warehouse
         self.wait_hours = wait_hours
-        self.published = warehouse.table("closed_hours", CLOSED_HOURS)
-        self.late_readings = warehouse.table("late_readings", RECEIVED_READINGS)
+        self.published = warehouse.meter_table("closed_hours", CLOSED_HOURS)
+        self.late_readings = warehouse.meter_table("late_readings", RECEIVED_READINGS, "received_at")
         self._open = warehouse.table("open_hours", OPEN_HOURS)
         self._clocks = warehouse.table("batch_clocks", BATCH_CLOCKS)
 
@@ -70,10 +84,10 @@ class ClosedHours:
             return
         if self.published.has_commit(_END_OF_INPUT):
             raise RuntimeError("all hours were closed at the end of the input; no more readings can be taken")
-        self._clocks.append(batch.agg(F.lit(label).alias("batch"), F.max("received_at").alias("clock")), label)
-        clocks = self._clocks.read()
-        clock_before = clocks.where(F.col("batch") != label).agg(F.max("clock")).scalar()
-        clock_after = clocks.agg(F.max("clock")).scalar()
+        last_clock = self._clocks.read().agg(F.max("after")).scalar()
+        clocks = batch.agg(F.max("received_at").alias("newest")).withColumn("before", last_clock)
+        clocks = self._clocks.replace(clocks.withColumn("after", F.greatest("before", "newest")), label)
+        clock_before, clock_after = (clocks.select(name).scalar() for name in BATCH_CLOCKS.names)
 
         deadline = F.col("hour_ts") + hours(1 + self.wait_hours)
         stamped = batch.withColumn("hour_ts", hour_start("ts"))

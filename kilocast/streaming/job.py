@@ -1,4 +1,8 @@
-"""A stream together with what is done with each of its micro-batches."""
+"""A stream together with what is done with each of its micro-batches.
+
+No job drops a row for being late, so state in the stream could never expire. The jobs keep none: a batch is stored
+in tables partitioned by time, and whatever it touches is computed again from those.
+"""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -6,23 +10,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from kilocast.session import session_defaults, shuffle_partitions
+from kilocast.session import session_defaults
 from kilocast.sources.warehouse import Warehouse
 
-# No job drops a row for being late, so state lives as long as the stream and must be able to exceed memory.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class StreamJob:
     """A streaming job that is ready to start.
 
-    ``store`` receives each micro-batch's new or changed rows and a label unique to that batch. After a stop
+    ``store`` receives each micro-batch's rows and a label unique to that batch. After a stop
     Spark delivers the last batch again, so ``store`` either upserts, which is harmless to repeat, or appends
     under the label, which happens only once. ``settings`` tune the job where the session leaves them open.
     """
@@ -40,13 +36,11 @@ class StreamJob:
             self.store(batch, f"{self.name}.{batch_id}")
 
         writer = (
-            self.rows.writeStream.outputMode("update")
+            self.rows.writeStream.outputMode("append")
             .option("checkpointLocation", self.warehouse.checkpoint_path(self.name))
             .foreachBatch(store_batch)
         )
-        spark = self.rows.sparkSession
-        defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)), **self.settings}
-        with session_defaults(spark, defaults):
+        with session_defaults(self.rows.sparkSession, self.settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:

@@ -4,69 +4,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from kilocast.functions.clock import date_of
-from kilocast.operators.alerts import ALERT, ALERT_MODEL, ALERT_QUANTILE, with_alert_status, with_thresholds
-from kilocast.operators.incidents import alert_incidents
-from kilocast.operators.metrics import error_moments
+from kilocast.functions.clock import date_of, week_start
+from kilocast.operators.alerts import ALERT, ALERT_MODEL, ALERT_QUANTILE, has_status, with_alert_status, with_thresholds
+from kilocast.operators.incidents import alert_incidents, with_run_ids
 from kilocast.operators.residuals import match_ground_truth, with_errors
-from kilocast.operators.rollup import by_meter_hour, hourly_targets
 from kilocast.operators.splits import TEST, is_train
 from kilocast.operators.versions import VERSION_KEY, latest_predictions
-from kilocast.schemas import (
-    BIGINT,
-    DATE,
-    DOUBLE,
-    HOUR_KEY,
-    METER_HOURS,
-    POWER,
-    PREDICTIONS,
-    STRING,
-    TARGET,
-    TIME,
-    schema_of,
-)
+from kilocast.schemas import BIGINT, DATE, DOUBLE, HOUR_KEY, METER_HOURS, POWER, PREDICTIONS, STRING, TIME, schema_of
 from kilocast.session import run_concurrently
 from kilocast.sources.scratch import materialized
-from kilocast.sources.table import days_in
 from kilocast.sources.warehouse import Warehouse
+from kilocast.streaming.hours import RunningTargets
 from kilocast.streaming.job import StreamJob
 
 WATCHED_HOURS = schema_of(METER_HOURS, model_name=STRING, subset=STRING, pred_value=DOUBLE, threshold=DOUBLE)
 LIVE_INCIDENTS = schema_of(
     model_name=STRING,
     meter_id=BIGINT,
-    incident_id=BIGINT,
+    week=DATE,
     start_hour=TIME,
     end_hour=TIME,
-    duration_hrs=BIGINT,
-    mean_abs_error=DOUBLE,
-    max_abs_error=DOUBLE,
     alert_hours=ArrayType(schema_of(hour_ts=TIME, abs_resid=DOUBLE)),
 )
-POWER_SUMS = schema_of(METER_HOURS, power_sum=DOUBLE, n_values=BIGINT)
-DAILY_ERRORS = schema_of(
-    model_name=STRING,
-    model_ver=BIGINT,
-    forecast_date=DATE,
-    n=BIGINT,
-    n_nonnull=BIGINT,
-    bias=DOUBLE,
-    mae=DOUBLE,
-    rmse=DOUBLE,
-)
+_DAILY_COUNTS = schema_of(model_name=STRING, model_ver=BIGINT, forecast_date=DATE, n=BIGINT, n_nonnull=BIGINT)
+ERROR_SUMS = schema_of(_DAILY_COUNTS, meter_id=BIGINT, resid=DOUBLE, abs_resid=DOUBLE, sq_resid=DOUBLE)
+DAILY_ERRORS = schema_of(_DAILY_COUNTS, bias=DOUBLE, mae=DOUBLE, rmse=DOUBLE)
 
 
 class LiveIncidents:
     """Raises alerts against fixed forecasts and thresholds, and keeps the table of incidents current.
 
     A late reading can create, merge, split or withdraw incidents. Each incident therefore carries its
-    ``alert_hours``, from which a touched meter's incidents are grouped again and replaced together.
+    ``alert_hours``, from which those of a touched meter and week are grouped again and replaced together. One that
+    runs into the next week is stored as one part per week, so that a batch never needs older history.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self._watched = warehouse.table("watched_hours", WATCHED_HOURS, time_column="hour_ts")
-        self.table = warehouse.table("live_incidents", LIVE_INCIDENTS, key=["meter_id"], max_commits=8)
+        self._watched = warehouse.meter_table("watched_hours", WATCHED_HOURS)
+        self._targets = RunningTargets(warehouse, "live_incident_sums")
+        self.table = warehouse.meter_table("live_incidents", LIVE_INCIDENTS, "week", key=["meter_id", "week"])
 
     def calibrate(
         self, predictions: DataFrame, hourly: DataFrame, model_name: str = ALERT_MODEL, quantile: float = ALERT_QUANTILE
@@ -86,36 +63,51 @@ class LiveIncidents:
 
     def job(self, readings: DataFrame) -> StreamJob:
         """The job that revises ``table`` after each batch."""
-        return StreamJob("live_incidents", self.warehouse, hourly_targets(readings), self._store)
-
-    def _store(self, batch: DataFrame, _label: str) -> None:
-        with materialized(self.warehouse.spark, batch) as changed:
-            meters = changed.select("meter_id").distinct()
-            standing = (
-                self.table.read_matching(meters)
-                .select("model_name", "meter_id", F.lit(ALERT).alias("alert"), F.inline("alert_hours"))
-                .join(changed, HOUR_KEY, "left_anti")
+        return StreamJob("live_incidents", self.warehouse, readings, self._store)
+
+    def read(self) -> DataFrame:
+        """The current incidents, whole, with their severity, and numbered per meter."""
+        return alert_incidents(_alert_hours(self.table.read()))
+
+    def _store(self, batch: DataFrame, label: str) -> None:
+        touched = self._targets.add(batch, label)
+        watched = self._targets.read_touched(touched).join(self._watched.read_touched(touched), HOUR_KEY)
+        with materialized(self.warehouse.spark, with_alert_status(with_errors(watched, "threshold"))) as classified:
+            week = week_start("hour_ts").alias("week")
+            weeks = classified.select("meter_id", week).distinct()
+            standing = _alert_hours(self.table.read_touched(weeks, week_start)).join(classified, HOUR_KEY, "left_anti")
+            alerts = standing.unionByName(classified.where(has_status(ALERT)).select(*standing.columns))
+            regrouped = (
+                with_run_ids(alerts)
+                .groupBy("model_name", "meter_id", "incident_id", week)
+                .agg(
+                    F.min("hour_ts").alias("start_hour"),
+                    F.max("hour_ts").alias("end_hour"),
+                    F.collect_list(F.struct("hour_ts", "abs_resid")).alias("alert_hours"),
+                )
             )
-            watched = self._watched.read_days(days_in(changed, "hour_ts"))
-            classified = with_alert_status(with_errors(changed.join(watched, HOUR_KEY), "threshold"))
-            alert_hours = F.collect_list(F.struct("hour_ts", "abs_resid")).alias("alert_hours")
-            regrouped = alert_incidents(standing.unionByName(classified.select(*standing.columns)), alert_hours)
-            self.table.upsert(regrouped, withdraw=meters)
+            self.table.upsert(regrouped, withdraw=weeks)
+
+
+def _alert_hours(incidents: DataFrame) -> DataFrame:
+    return incidents.select("model_name", "meter_id", F.lit(ALERT).alias("alert"), F.inline("alert_hours"))
 
 
 class DailyErrors:
     """Tracks each model version's daily error while forecasts and readings arrive in any order.
 
     A join of two streams would have to hold both in state forever, since nothing is dropped for being late.
-    Instead each batch appends its forecasts and its hourly power sums, and the days it touches are scored
-    again from those tables.
+    Instead each batch appends its forecasts and its hourly power sums. The meter-days that it touches are scored
+    again from those tables, and their days are totalled from every meter's stored error sums.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self._forecasts = warehouse.table("arrived_forecasts", PREDICTIONS, time_column="hour_ts")
-        self._power_sums = warehouse.table("arrived_power_sums", POWER_SUMS, time_column="hour_ts")
-        self.table = warehouse.table("daily_errors", DAILY_ERRORS, key=[*VERSION_KEY, "forecast_date"])
+        day_key = [*VERSION_KEY, "forecast_date"]
+        self._forecasts = warehouse.meter_table("arrived_forecasts", PREDICTIONS)
+        self._targets = RunningTargets(warehouse, "arrived_power_sums")
+        self._sums = warehouse.meter_table("error_sums", ERROR_SUMS, "forecast_date", key=[*day_key, "meter_id"])
+        self.table = warehouse.table("daily_errors", DAILY_ERRORS, key=day_key, partition=F.year("forecast_date"))
 
     def job(self, forecasts: DataFrame, readings: DataFrame) -> StreamJob:
         """The job that upserts the touched days of ``table``. One checkpoint covers both streams."""
@@ -123,26 +115,32 @@ class DailyErrors:
         return StreamJob("daily_errors", self.warehouse, both, self._store)
 
     def _store(self, batch: DataFrame, label: str) -> None:
-        is_forecast = F.col("model_name").isNotNull()
-        sums = by_meter_hour(batch.where(~is_forecast).drop("hour_ts")).agg(
-            F.sum(POWER).alias("power_sum"), F.count(POWER).alias("n_values")
-        )
-        new_forecasts, new_sums = run_concurrently(
+        is_forecast, day = F.col("model_name").isNotNull(), date_of("hour_ts").alias("forecast_date")
+        new_forecasts, measured = run_concurrently(
             self.warehouse.spark,
             [
                 lambda: self._forecasts.append(batch.where(is_forecast), label),
-                lambda: self._power_sums.append(sums, label),
+                lambda: self._targets.add(batch.where(~is_forecast).drop("hour_ts"), label),
             ],
         )
-        days = days_in(new_forecasts.select("hour_ts").union(new_sums.select("hour_ts")), "hour_ts")
-        truth = (
-            self._power_sums.read_days(days)
-            .groupBy(*HOUR_KEY)
-            .agg(F.try_divide(F.sum("power_sum"), F.sum("n_values")).alias(TARGET))
-        )
-        matched = self._forecasts.read_days(days).join(truth, HOUR_KEY).withColumn("subset", F.lit(TEST))
-        self.table.upsert(
-            with_errors(matched, "model_ver")
-            .groupBy(*VERSION_KEY, date_of("hour_ts").alias("forecast_date"))
-            .agg(*error_moments().values())
-        )
+        meter_days = new_forecasts.select(*HOUR_KEY).union(measured).select("meter_id", day).distinct()
+        with materialized(self.warehouse.spark, meter_days) as touched:
+            forecasts, truth = (stored.read_touched(touched, date_of) for stored in (self._forecasts, self._targets))
+            errors = with_errors(forecasts.join(truth, HOUR_KEY).withColumn("subset", F.lit(TEST)), "model_ver")
+            sums = (F.sum(name).alias(name) for name in ("resid", "abs_resid", "sq_resid"))
+            counts = F.count("*").alias("n"), F.count("resid").alias("n_nonnull")
+            changed = self._sums.upsert(errors.groupBy(*VERSION_KEY, "meter_id", day).agg(*counts, *sums))
+        weeks = changed.agg(F.collect_set(self._sums.partition.cast("string"))).first()[0]
+        days = changed.select(*self.table.key).distinct()
+        self.table.upsert(_daily_totals(self._sums.read(weeks)).join(days, days.columns, "left_semi"))
+
+
+def _daily_totals(sums: DataFrame) -> DataFrame:
+    bias, mae, mse = (F.try_divide(F.sum(name), F.sum("n_nonnull")) for name in ("resid", "abs_resid", "sq_resid"))
+    return sums.groupBy(*VERSION_KEY, "forecast_date").agg(
+        F.sum("n").alias("n"),
+        F.sum("n_nonnull").alias("n_nonnull"),
+        bias.alias("bias"),
+        mae.alias("mae"),
+        F.sqrt(mse).alias("rmse"),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kilocast.operators.repair import touched_hours
 from kilocast.plans.load import LoadReport, load_fields
-from kilocast.plans.refresh import stored_readings_in, upsert_readings
+from kilocast.plans.refresh import upsert_readings
 from kilocast.schemas import MEASURES, READINGS
 from kilocast.sources.meter_files import TEXT_SPLIT_SETTINGS
 from kilocast.sources.scratch import materialized
@@ -41,7 +41,7 @@ def drop_resent_readings(warehouse: Warehouse, readings: DataFrame) -> StreamJob
 
     def store(batch: DataFrame, label: str) -> None:
         with materialized(warehouse.spark, touched_hours(batch)) as touched:
-            seen = stored_readings_in(warehouse, touched)
+            seen = warehouse.readings.read_touched(touched)
             arrived = batch.groupBy(*READINGS.names).agg(F.min("received_at").alias("received_at"))
             same_reading = [arrived[name].eqNullSafe(seen[name]) for name in ("ts", "meter_id", *MEASURES)]
             warehouse.readings.append(arrived.join(seen, same_reading, "left_anti"), label)

@@ -1,22 +1,29 @@
 """Replaying stored rows through a streaming job, to backfill its tables or to try it out."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import StructType
 
 from kilocast.sources.folder import Folder
-from kilocast.sources.meter_files import restore_meter_files, stream_meter_files
+from kilocast.sources.meter_files import MAX_BATCH_BYTES, restore_meter_files, stream_meter_files
 from kilocast.sources.scratch import scratch_folder
 from kilocast.streaming.job import StreamJob
 
 DEFAULT_DELIVERIES = 3
 
 
-def stream_parquet(spark: SparkSession, landing_path: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that arrive anywhere under a landing folder."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing_path)
+def stream_parquet(
+    spark: SparkSession, landing_path: str, schema: StructType, max_batch_bytes: int | None = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The rows of the Parquet files that arrive anywhere under a landing folder.
+
+    A micro-batch takes the oldest new files up to ``max_batch_bytes``, or all of them if that is None.
+    """
+    limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(landing_path)
 
 
 @dataclass(frozen=True)
@@ -28,17 +35,26 @@ class Replay:
     stream: DataFrame
 
     @classmethod
-    def of_table(cls, rows: DataFrame, order_by: str, n_deliveries: int = DEFAULT_DELIVERIES) -> "Replay":
-        """All rows, unchanged, in deliveries that cover successive ranges of the ``order_by`` column."""
+    def of_table(
+        cls,
+        rows: DataFrame,
+        order_by: str,
+        n_deliveries: int = DEFAULT_DELIVERIES,
+        max_batch_bytes: int | None = MAX_BATCH_BYTES,
+    ) -> "Replay":
+        """All rows, unchanged, in deliveries that cover successive ranges of the ``order_by`` column.
+
+        The files of a delivery have no order, so a job that depends on order needs ``max_batch_bytes`` to be None.
+        """
         waiting, landing = _new_folders(rows.sparkSession)
-        _with_delivery(rows, order_by, n_deliveries).write.partitionBy("delivery").parquet(waiting.path)
-        return cls(waiting, landing, stream_parquet(rows.sparkSession, landing.path, rows.schema))
+        _with_delivery(rows, order_by, n_deliveries, rows.columns).write.partitionBy("delivery").parquet(waiting.path)
+        return cls(waiting, landing, stream_parquet(rows.sparkSession, landing.path, rows.schema, max_batch_bytes))
 
     @classmethod
     def of_meter_files(cls, lines: DataFrame, n_deliveries: int = DEFAULT_DELIVERIES) -> "Replay":
         """The text files of a table of archived lines, in deliveries by ``file_id``."""
         waiting, landing = _new_folders(lines.sparkSession)
-        restore_meter_files(_with_delivery(lines, "file_id", n_deliveries), waiting.path)
+        restore_meter_files(_with_delivery(lines, "file_id", n_deliveries, ["file_id"]), waiting.path)
         return cls(waiting, landing, stream_meter_files(lines.sparkSession, landing.path))
 
     def deliver_next(self) -> bool:
@@ -66,12 +82,15 @@ def _new_folders(spark: SparkSession) -> tuple[Folder, Folder]:
     return root / "waiting", root / "landing"
 
 
-def _with_delivery(rows: DataFrame, order_by: str, n_deliveries: int) -> DataFrame:
-    """Add ``delivery``, which cuts the range of a numeric or time column into equal parts."""
-    is_number = isinstance(rows.schema[order_by].dataType, NumericType)
-    position = F.col(order_by).cast("double") if is_number else F.col(order_by)
-    first, last = F.min(position), F.max(position)
-    inner_edges = [first + (last - first) / n_deliveries * part for part in range(1, n_deliveries)]
-    edges = rows.agg(F.array(*inner_edges)).scalar()
-    passed = (F.when(position > F.col("edges")[edge], 1).otherwise(0) for edge in range(n_deliveries - 1))
-    return rows.withColumn("edges", edges).withColumn("delivery", sum(passed, F.lit(0))).drop("edges")
+def _with_delivery(rows: DataFrame, order_by: str, n_deliveries: int, spread_by: Sequence[str]) -> DataFrame:
+    """Add ``delivery``, which cuts the rows at quantiles of a numeric or time column into about equal parts.
+
+    The rows of a value that fills several deliveries are spread over those by a hash of the ``spread_by`` columns.
+    """
+    # Levels fall just short, so that rounding cannot carry one past its row.
+    levels = [(part + 1) / n_deliveries - 1e-12 for part in range(n_deliveries)]
+    last_values = rows.agg(F.percentile_approx(order_by, levels)).scalar()
+    n_before = F.size(F.filter("last_values", lambda last: last < F.col(order_by)))
+    n_filled = F.greatest(F.size(F.filter("last_values", lambda last: last == F.col(order_by))), F.lit(1))
+    delivery = F.least(n_before + F.pmod(F.hash(*spread_by), n_filled), F.lit(n_deliveries - 1))
+    return rows.withColumn("last_values", last_values).withColumn("delivery", delivery).drop("last_values")

@@ -4,6 +4,7 @@ import io
 import math
 import os
 from contextlib import redirect_stdout
+from dataclasses import replace
 from datetime import datetime, timedelta
 from unittest import mock
 
@@ -11,6 +12,8 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from kilocast import schemas
 from kilocast.sources.folder import Folder
@@ -74,14 +77,26 @@ class Stopped(Exception):
 
 def stop_before_commit(table_name):
     """While active, a write to the named table stops after its files are written but before they count."""
-    touch = Folder.touch
+    move_to = Folder.move_to
 
-    def touch_or_stop(folder, name):
-        if f"/{table_name}/" in folder.path:
+    def publish_or_stop(draft, entry):
+        if f"/{table_name}/" in draft.path:
             raise Stopped
-        touch(folder, name)
+        move_to(draft, entry)
 
-    return mock.patch.object(Folder, "touch", touch_or_stop)
+    return mock.patch.object(Folder, "move_to", publish_or_stop)
+
+
+def catch_up_twice(job):
+    """Stop after the batch was stored but before Spark noted that, so that the restart repeats the batch."""
+
+    def store_and_stop(batch, label):
+        job.store(batch, label)
+        raise Stopped
+
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        replace(job, store=store_and_stop).catch_up()
+    job.catch_up()
 
 
 def plan_of(rows):

@@ -105,6 +105,15 @@ def test_folders_name_the_meter_and_a_load_replaces_the_last(warehouse, tmp_path
     assert rows_of(warehouse.readings.read(), "meter_id", "file_id") == [(2, 20), (3, 30), (3, 30)]
 
 
+def test_a_load_counts_the_same_lines_as_the_audit(spark, warehouse, tmp_path):
+    # Deliberately corrupted lines, made up for the test.
+    lines = archive(spark, {1: [HEADER, *READ_OUT[1:3], "\t", "", "  ", " \t\x00", HEADER], 2: [HEADER]})
+    restore_meter_files(lines, str(tmp_path / "files"))
+
+    assert load_meter_files(warehouse, str(tmp_path / "files")) == LoadReport(5, 3, 2)
+    assert rows_of(ingest_audit(lines), "n_read", "n_bad_timestamp", "n_inserted") == [(0, 0, 0), (5, 3, 2)]
+
+
 def test_a_file_without_a_meter_is_refused_and_the_last_load_stays(warehouse, tmp_path):
     source = write_file(tmp_path / "household.txt", READ_OUT)
     load_meter_files(warehouse, source, meter_id=7)
@@ -125,6 +134,11 @@ def test_a_folder_without_files_loads_an_empty_table(warehouse, tmp_path):
     assert warehouse.readings.read().count() == 0
 
 
+def test_lines_are_counted_even_if_none_can_be_loaded(warehouse, tmp_path):
+    source = write_file(tmp_path / "household.txt", [HEADER, "not a reading"])
+    assert load_meter_files(warehouse, source, meter_id=7) == LoadReport(1, 1, 0)
+
+
 def test_archived_lines_are_restored_to_the_original_text(spark, tmp_path):
     restore_meter_files(archive(spark, {1: READ_OUT, 2: [HEADER]}), str(tmp_path / "files"))
 

@@ -1,19 +1,26 @@
 """Stored tables, the prediction store and scratch space."""
 
 import math
-from datetime import date
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from kilocast import schemas
+from kilocast.operators.repair import readings_in_hours
 from kilocast.queries import tables
 from kilocast.sources import scratch
+from kilocast.sources.folder import Folder, commit, labelled_commit, last_commit
 from kilocast.sources.literal import literal_frame
 from kilocast.sources.prediction_store import InvalidForecasts, Receipt
+from kilocast.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, at, forecast, forecasts_frame, plan_of, rows_of
 
 PAIRS = schemas.schema_of(key=schemas.STRING, value=schemas.BIGINT)
@@ -47,6 +54,54 @@ def test_the_newest_upsert_replaces_all_rows_of_its_key(table, pairs):
     assert len(table.superseded_paths()) == 4
 
 
+def test_a_row_appended_after_an_upsert_of_its_key_stays(table, pairs):
+    table.replace(pairs(("a", 1)))
+    table.upsert(pairs(("a", 2)))
+    table.append(pairs(("a", 9)))
+    assert rows_of(table.read()) == [("a", 2), ("a", 9)]
+
+
+KEYS = st.lists(st.sampled_from(["a1", "a2", "b1", None]), max_size=3)
+WRITES = st.tuples(st.sampled_from(["replace", "append", "append", "upsert", "upsert"]), KEYS, KEYS, st.booleans())
+
+
+@settings(max_examples=8, deadline=None, derandomize=True)
+@example(writes=[("upsert", ["a1", "b1"], [], False), ("append", ["a1"], [], True), ("upsert", [], ["b1"], True)])
+@given(writes=st.lists(WRITES, min_size=3, max_size=6))
+def test_compacting_at_any_point_changes_no_read(spark, writes):
+    table, expected = Warehouse.temporary(spark).table("pairs", PAIRS, key=["key"], partition=F.left("key", F.lit(1))), []
+    for number, (kind, keys, withdrawn, then_compact) in enumerate(writes):
+        rows = [(key, number) for key in keys]
+        if kind == "upsert":
+            table.upsert(literal_frame(spark, rows, PAIRS), literal_frame(spark, [(key,) for key in withdrawn], PAIRS))
+            expected = [row for row in expected if row[0] not in keys + withdrawn] + rows
+        else:
+            getattr(table, kind)(literal_frame(spark, rows, PAIRS))
+            expected = rows if kind == "replace" else expected + rows
+        if then_compact:
+            table.compact()
+        assert sorted(rows_of(table.read()), key=str) == sorted(expected, key=str)
+
+
+def test_only_crowded_partitions_are_compacted(warehouse, pairs):
+    table = warehouse.table("pairs", PAIRS, key=["key"], partition=F.col("key"), max_commits=2)
+    table.replace(pairs(("a", 0), ("b", 0)))
+    for value in (1, 2):
+        table.upsert(pairs(("b", value)))
+    assert rows_of(table.read()) == [("a", 0), ("b", 2)]
+    in_use = sorted(Path(file).parts[-3:-1] for file in table.read().inputFiles())
+    assert in_use == [("commit=0000000000-replace", "part=a"), ("commit=0000000003-compact", "part=b")]
+    assert table.superseded_paths()[0].endswith("commit=0000000000-replace/part=b")
+
+
+def test_commits_are_found_without_listing_them(warehouse):
+    folder = warehouse.root / "many"
+    for number in range(70):
+        commit(folder, "note", f"batch.{number}", lambda _path: number)
+    with mock.patch.object(Folder, "children", side_effect=AssertionError):
+        assert (last_commit(folder).notes, labelled_commit(folder, "batch.3").notes) == (69, 3)
+
+
 def test_a_reader_keeps_its_snapshot_while_the_table_is_replaced(table, pairs):
     table.replace(pairs(("a", 1)))
     before = table.read()
@@ -85,16 +140,17 @@ def test_mistaken_writes_are_refused(warehouse, table, pairs):
         warehouse.table("keyless", PAIRS).upsert(pairs())
 
 
-def test_reading_days_prunes_months_and_pushes_the_range_to_parquet(spark, warehouse, awkward_folder):
+def test_reading_hours_opens_only_their_days_and_pushes_the_meters_to_parquet(spark, warehouse, awkward_folder):
     readings = tables.readings(spark, awkward_folder)
     warehouse.readings.replace(readings)
-    days = [date(2024, 3, 23), date(2024, 3, 31)]
+    hours = literal_frame(spark, [(2, datetime(2024, 3, day, 2)) for day in (23, 31)], schemas.METER_HOURS)
 
-    found = warehouse.readings.read_days(days)
+    found = warehouse.readings.read_touched(hours)
 
-    assert_same_rows(found.select(*readings.columns), readings.where(F.col("ts").cast("date").isin(days)))
-    assert "= 2024-03-01)]" in plan_of(found)
-    assert "GreaterThanOrEqual(ts,2024-03-23T00:00)" in plan_of(found)
+    assert found.count() > 0
+    assert_same_rows(found.select(*readings.columns), readings_in_hours(readings, hours))
+    assert sorted(Path(file).parent.name for file in found.inputFiles()) == ["part=2024-03-23", "part=2024-03-31"]
+    assert "GreaterThanOrEqual(meter_id,2), LessThanOrEqual(meter_id,2)" in plan_of(found)
 
 
 def test_reports_are_read_back_by_name(warehouse, pairs):
@@ -119,6 +175,25 @@ def test_versions_count_from_zero_per_name_and_empty_batches_use_none(spark, war
     assert warehouse.predictions.next_version("a") == 0
 
 
+def test_versions_are_found_without_reading_forecasts_and_read_without_the_others(spark, warehouse):
+    names = ["gbt", "GBT", "a/b='é\"" * 60]
+    stored = [forecast(0, 1.0, model=name, version=version) for name in names for version in (2, 10)]
+    store = warehouse.predictions
+    store.reset(forecasts_frame(spark, stored[:-1]))
+
+    with mock.patch.object(DataFrameReader, "parquet", side_effect=AssertionError):
+        assert [store.next_version(name) for name in [*names, "new"]] == [11, 11, 3, 0]
+    latest, one = store.read_latest(), store.read_versions([Receipt("GBT", 2, 1)])
+    assert rows_of(latest, "model_name", "model_ver") == sorted(zip(names, (10, 10, 2)))
+    assert (len(latest.inputFiles()), len(one.inputFiles()), len(store.read().inputFiles())) == (3, 1, 5)
+
+
+def test_a_labelled_append_happens_once_and_remembers_its_version(spark, warehouse):
+    rows = forecasts_frame(spark, [forecast(0, 1.0)])
+    receipts = [warehouse.predictions.append(rows, "a", label) for label in ("x", "y", "x")]
+    assert receipts == [Receipt("a", 0, 1), Receipt("a", 1, 1), Receipt("a", 0, 0)]
+
+
 @pytest.mark.parametrize(
     "flaw",
     [{"hour_ts": at(0)}, {"hour_ts": at(1, 30)}, {"meter_id": None}, {"pred_value": None}, {"pred_value": math.nan}],

@@ -7,20 +7,23 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from kilocast import schemas
-from kilocast.operators.rollup import hourly_targets
+from kilocast.operators.rollup import hourly_rollup, hourly_targets
+from kilocast.plans.build import build_hourly
 from kilocast.plans.load import LoadReport
 from kilocast.queries import alerting_sql, streams_sql, tables
 from kilocast.sources.meter_files import HEADER, stream_meter_files
 from kilocast.streaming import readings
 from kilocast.streaming.forecasts import TargetHistory
 from kilocast.streaming.hours import ClosedHours, current_hourly_rollup
+from kilocast.streaming.job import StreamJob
 from kilocast.streaming.monitoring import DailyErrors, LiveIncidents
-from kilocast.streaming.replay import Replay, run_replay
+from kilocast.streaming.replay import Replay, run_replay, stream_parquet
 from tests.support import (
     Feed,
-    Stopped,
     assert_matches_sql,
+    assert_same_rows,
     at,
+    catch_up_twice,
     forecast,
     forecasts_frame,
     hourly_readings,
@@ -36,18 +39,6 @@ def feed(spark, tmp_path):
     return Feed(spark, tmp_path / "readings", schemas.RECEIVED_READINGS)
 
 
-def catch_up_twice(job):
-    """Stop after the batch was stored but before Spark noted that, so that the restart repeats the batch."""
-
-    def store_and_stop(batch, label):
-        job.store(batch, label)
-        raise Stopped
-
-    with pytest.raises(StreamingQueryException, match="Stopped"):
-        replace(job, store=store_and_stop).catch_up()
-    job.catch_up()
-
-
 def test_a_replay_delivers_all_rows_in_order(spark):
     rows = readings_frame(spark, hourly_readings([1.0] * 12))
     replay = Replay.of_table(rows, "received_at", n_deliveries=12)
@@ -56,6 +47,25 @@ def test_a_replay_delivers_all_rows_in_order(spark):
         assert rows_of(spark.read.parquet(replay.landing.path), "ts") == [(at(hour),) for hour in range(n_delivered)]
 
 
+def delivery_sizes(spark, records):
+    replay = Replay.of_table(readings_frame(spark, records), "received_at")
+    return [size for _, size in rows_of(spark.read.parquet(replay.waiting.path).groupBy("delivery").count())]
+
+
+def test_deliveries_are_even_despite_an_outlier_or_a_single_value(spark):
+    assert delivery_sizes(spark, [*hourly_readings([1.0] * 8), reading(at(50_000_000))]) == [3, 3, 3]
+    same_arrival = delivery_sizes(spark, [reading(at(hour), received_at=at()) for hour in range(300)])
+    assert len(same_arrival) == 3 and sum(same_arrival) == 300 and min(same_arrival) > 75
+
+
+def test_a_backlog_is_worked_off_in_limited_batches(spark, warehouse, feed):
+    for hour in range(3):
+        feed.deliver(reading(at(hour)))
+    sizes, limited = [], stream_parquet(spark, feed.path, feed.schema, max_batch_bytes=1)
+    StreamJob("sizes", warehouse, limited, lambda batch, _: sizes.append(batch.count())).catch_up()
+    assert sizes == [1, 1, 1]
+
+
 def test_history_and_incidents_end_the_same_when_readings_come_scrambled(spark, warehouse, awkward_folder):
     history, incidents = TargetHistory(warehouse), LiveIncidents(warehouse)
     incidents.calibrate(tables.predictions(spark, awkward_folder), tables.targets(spark, awkward_folder))
@@ -65,7 +75,7 @@ def test_history_and_incidents_end_the_same_when_readings_come_scrambled(spark,
         run_replay(keeper.job(replay.stream), replay)
 
     assert_matches_sql(history.table.read().drop("kept_hours"), streams_sql.TARGET_HISTORY, awkward_folder)
-    final_incidents = incidents.table.read().drop("model_name", "alert_hours")
+    final_incidents = incidents.read().drop("model_name")
     assert_matches_sql(final_incidents, alerting_sql.ALERT_INCIDENTS, awkward_folder)
 
 
@@ -79,7 +89,7 @@ def test_each_file_is_loaded_and_reported_once(spark, warehouse, tmp_path):
     def deliver(number):
         folder = tmp_path / f"landing/delivery={number}/meter_id=7/file_id={number}"
         folder.mkdir(parents=True)
-        (folder / "read-out.txt").write_text(f"{HEADER}\n1/1/2024;0:0:0;1.5\nnot a reading\n")
+        (folder / "read-out.txt").write_text(f"{HEADER}\n1/1/2024;0:0:0;1.5\nnot a reading\n\t\n  \n")
 
     reports = []
     deliver(1)
@@ -89,7 +99,7 @@ def test_each_file_is_loaded_and_reported_once(spark, warehouse, tmp_path):
     job.catch_up()
 
     assert rows_of(warehouse.readings.read(), "file_id", "meter_id", "ts") == [(1, 7, at()), (2, 7, at())]
-    assert reports == [LoadReport(2, 1, 1)] * 2
+    assert reports == [LoadReport(3, 2, 1)] * 2
 
 
 def test_copies_are_dropped_however_late_and_conflicts_stay(warehouse, feed):
@@ -128,6 +138,24 @@ def test_a_very_late_reading_revises_its_hour_after_a_restart(warehouse, feed):
     assert hours == [(at(0), 1.5, 2), (at(9000), 5.0, 1)]
 
 
+def test_a_stream_adds_to_the_hours_of_a_batch_build(spark, warehouse, feed):
+    stored = readings_frame(spark, [*(reading(at(0, minute), 1.0) for minute in range(59)), reading(at(5), 2.0)])
+    build_hourly(warehouse, warehouse.readings.replace(stored))
+    feed.deliver(reading(at(0, 59), 7.0))
+    catch_up_twice(current_hourly_rollup(warehouse, feed.stream))
+
+    assert rows_of(warehouse.hourly.read(), "y_kw_mean", "n_minute_rows") == [(pytest.approx(1.1), 60), (2.0, 1)]
+    assert_same_rows(warehouse.hourly.read(), hourly_rollup(warehouse.readings.read()))
+
+
+def test_a_stream_will_not_revise_hours_whose_readings_are_not_stored(spark, warehouse, feed):
+    build_hourly(warehouse, readings_frame(spark, [reading(at(0), 1.0)]))
+    feed.deliver(reading(at(0, 59), 7.0))
+    with pytest.raises(StreamingQueryException, match="store those first"):
+        current_hourly_rollup(warehouse, feed.stream).catch_up()
+    assert rows_of(warehouse.hourly.read(), "y_kw_mean") == [(1.0,)]
+
+
 def test_an_hour_is_published_once_after_its_wait_and_later_rows_are_set_aside(warehouse, feed):
     hours = ClosedHours(warehouse)
     job = hours.job(feed.stream)
@@ -177,7 +205,7 @@ def test_late_readings_merge_split_and_withdraw_incidents(spark, warehouse, feed
     job = incidents.job(feed.stream)
 
     def current():
-        return rows_of(incidents.table.read(), "incident_id", "start_hour", "duration_hrs")
+        return rows_of(incidents.read(), "incident_id", "start_hour", "duration_hrs")
 
     feed.deliver(reading(at(3), 9.0), reading(at(12), 2.0), reading(at(14), 2.0))
     job.catch_up()
@@ -193,6 +221,16 @@ def test_late_readings_merge_split_and_withdraw_incidents(spark, warehouse, feed
     assert current() == []
 
 
+def test_an_incident_runs_on_into_the_next_week(spark, warehouse, feed):
+    incidents = LiveIncidents(warehouse)
+    first_ten_hours = hourly_targets(readings_frame(spark, hourly_readings([1.0] * 10)))
+    incidents.calibrate(forecasts_frame(spark, [forecast(hour, 0.0) for hour in range(200)]), first_ten_hours)
+    for first_hour in (168, 166):
+        feed.deliver(*hourly_readings([2.0, 4.0], first_hour=first_hour))
+        incidents.job(feed.stream).catch_up()
+    assert rows_of(incidents.read()) == [("gbt_mae", 7, 1, at(166), at(169), 4, 3.0, 4.0)]
+
+
 def test_forecasts_meet_their_readings_whichever_comes_first(spark, warehouse, feed, tmp_path):
     forecasts = Feed(spark, tmp_path / "forecasts", schemas.PREDICTIONS)
     errors = DailyErrors(warehouse)
