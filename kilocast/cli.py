@@ -9,11 +9,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from kilocast.models.settings import ABSOLUTE, DEFAULT_ROUNDS, SQUARED, short_grid
+from kilocast.models.settings import ABSOLUTE, DEFAULT_ROUNDS, SQUARED, Grid, parameter_grid, short_grid
 from kilocast.models.tuning import ranking_table
 from kilocast.operators.alerts import ALERT_MODEL, ALERT_QUANTILE
 from kilocast.operators.splits import fleet_time_split, train_test_split, with_eval_fold, with_fleet_eval_fold
-from kilocast.plans import build, end_to_end, load, publish, refresh, reports, train
+from kilocast.plans import build, end_to_end, load, publish, refresh, reports, study, train
 from kilocast.schemas import READING_UPDATES, RECEIVED_READINGS
 from kilocast.session import build_session
 from kilocast.sources.warehouse import Warehouse
@@ -54,15 +54,25 @@ def _baselines(warehouse: Warehouse, _options: Namespace) -> None:
     publish.publish_baselines(warehouse, warehouse.hourly.read())
 
 
+def _grid(loss: str, options: Namespace) -> Grid:
+    return (short_grid if options.short_grid else parameter_grid)(loss, options.search_trees or options.trees)
+
+
 def _train(warehouse: Warehouse, options: Namespace) -> Tables:
     """Train, tune and save a boosted forecaster, and store its forecasts."""
-    grid = short_grid(options.loss, options.trees) if options.short_grid else None
+    grid = _grid(options.loss, options)
     divide, assign_folds = _SPLITS[options.split]
     split = divide(warehouse.features.read())
     run = train.train_forecaster(warehouse, split, options.loss, options.trees, grid, assign_folds=assign_folds)
     return {"best_settings": ranking_table(warehouse.spark, run.best_trials)}
 
 
+def _study(warehouse: Warehouse, options: Namespace) -> Tables:
+    """Fit, store and rank all six forecasters, and report the alerts; the same run id resumes."""
+    grids = {loss: _grid(loss, options) for loss in (SQUARED, ABSOLUTE)}
+    return {"study": study.run_study(warehouse, warehouse.readings.read(), options.run_id, options.trees, grids)}
+
+
 def _forecast(warehouse: Warehouse, options: Namespace) -> Tables:
     """Forecast every meter's next hour with a saved model."""
     return {"next_hour": train.forecast_next_hour(warehouse, options.model)}
@@ -70,12 +80,12 @@ def _forecast(warehouse: Warehouse, options: Namespace) -> Tables:
 
 def _errors(warehouse: Warehouse, _options: Namespace) -> Tables:
     """Rank the stored models by test error."""
-    return reports.error_report(warehouse, warehouse.predictions.read(), warehouse.hourly.read())
+    return reports.error_report(warehouse, warehouse.predictions.read_latest(), warehouse.hourly.read())
 
 
 def _alerts(warehouse: Warehouse, options: Namespace) -> Tables:
     """Report which past hours would have raised an alert."""
-    inputs = warehouse.predictions.read(), warehouse.hourly.read()
+    inputs = warehouse.predictions.read_latest(), warehouse.hourly.read()
     return reports.alert_report(warehouse, *inputs, options.model, options.quantile)
 
 
@@ -105,8 +115,9 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--meter-id": {"type": int, "help": "the meter of files that don't lie in meter_id=<id> folders"},
     "--run-id": {"required": True, "help": "names this run, so that it can be resumed"},
     "--loss": {"choices": [SQUARED, ABSOLUTE], "default": ABSOLUTE},
-    "--trees": {"type": int, "default": DEFAULT_ROUNDS, "help": "trees per fit (default %(default)s)"},
-    "--short-grid": {"action": "store_true", "help": "search 2 settings instead of 48"},
+    "--trees": {"type": int, "default": DEFAULT_ROUNDS, "help": "the most trees of a fit (default %(default)s)"},
+    "--search-trees": {"type": int, "help": "the most trees of a searched fit, if fewer"},
+    "--short-grid": {"action": "store_true", "help": "search 6 settings instead of 48"},
     "--split": {"choices": list(_SPLITS), "default": "meter", "help": "cut time per meter, or once for the fleet"},
     "--model": {"default": ALERT_MODEL, "help": "the model's name (default %(default)s)"},
     "--quantile": {"type": float, "default": ALERT_QUANTILE, "help": "of train errors (default %(default)s)"},
@@ -119,7 +130,8 @@ _COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], Tables | None], list
     "build": (_build, []),
     "update": (_update, ["source"]),
     "baselines": (_baselines, []),
-    "train": (_train, ["--loss", "--trees", "--short-grid", "--split"]),
+    "train": (_train, ["--loss", "--trees", "--search-trees", "--short-grid", "--split"]),
+    "study": (_study, ["--run-id", "--trees", "--search-trees", "--short-grid"]),
     "forecast": (_forecast, ["--model"]),
     "errors": (_errors, []),
     "alerts": (_alerts, ["--model", "--quantile"]),

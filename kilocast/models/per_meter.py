@@ -7,7 +7,9 @@ growing a level a single histogram.
 """
 
 import sys
-from functools import partial
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,37 +18,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilocast.functions.windows import whole_meter
-from kilocast.models.settings import DEFAULT_ROUNDS, SEED
+from kilocast.models.settings import DEFAULT_ROUNDS, ROWS_PER_VALIDATION_ROW, SEED
 from kilocast.operators.splits import is_train
 from kilocast.schemas import BIGINT, DOUBLE, FEATURE_NAMES, METER_HOURS, STRING, TARGET, schema_of
 from kilocast.session import shuffle_partitions
 
 _CARRIED = schema_of(METER_HOURS, subset=STRING, y_kw_mean=DOUBLE, n_train=BIGINT)
 _BINS = 32
-_FEATURES_PER_TREE = 12
-# The learning rates of all trees add up to about this; more overfits a few weeks of history.
-_TOTAL_STEP = 6.0
+# A few weeks of history are learned once the learning rates of all trees add up to about this.
+_STEPS_TO_CONVERGE = 6.0
+# A smaller fall of the summed squared error, in square kW, is no progress.
+_LEAST_PROGRESS = 1e-6
 
 # Executors get this module's functions with the job, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def per_meter_forecasts(
-    split: DataFrame, n_rounds: int = DEFAULT_ROUNDS, depth: int = 4, leaf_reg: float = 5.0, seed: int = SEED
-) -> DataFrame:
-    """Forecast each meter's train and test rows from squared-error trees fitted on its train rows alone.
+@dataclass(frozen=True)
+class PerMeterSettings:
+    """How to boost each meter's squared-error trees.
 
-    Meters without train rows are left out. ``leaf_reg`` is an L2 penalty on the leaf values.
+    Attributes:
+        n_rounds: the most trees. Boosting ends earlier once the error on the newest fifth of the meter's train rows
+            has not fallen for ``patience`` trees, and the best number of trees is then fitted on all of them.
+        leaf_reg: an L2 penalty on the leaf values.
+        features_per_tree: how many randomly drawn features a tree may split on. Fewer than all 35 make the trees
+            differ more, which overfits a short history less.
     """
-    if min(n_rounds, depth) < 1 or leaf_reg <= 0:
-        raise ValueError("n_rounds, depth and leaf_reg must be positive")
-    boost = partial(boosted_predictions, n_rounds=n_rounds, depth=depth, leaf_reg=leaf_reg, seed=seed)
+
+    n_rounds: int = DEFAULT_ROUNDS
+    patience: int = 20
+    depth: int = 4
+    learning_rate: float = 0.1
+    leaf_reg: float = 5.0
+    features_per_tree: int = 12
+    seed: int = SEED
+
+    def __post_init__(self):
+        if any(value <= 0 for name, value in vars(self).items() if name != "seed"):
+            raise ValueError(f"settings out of range: {self}")
+
+    @property
+    def step(self) -> float:
+        """The learning rate, raised up to 0.3 where ``n_rounds`` would end boosting long before it converges."""
+        return max(self.learning_rate, min(0.3, _STEPS_TO_CONVERGE / self.n_rounds))
+
+
+def per_meter_forecasts(split: DataFrame, **settings: float) -> DataFrame:
+    """Forecast each meter's train and test rows from trees fitted on its train rows alone.
+
+    Meters without train rows are left out. Keywords are attributes of ``PerMeterSettings``.
+    """
+    chosen = PerMeterSettings(**settings)
 
     def forecast_meter(meter_rows: pa.Table) -> pa.Table:
         ordered = meter_rows.sort_by("hour_ts")
         features = np.column_stack([ordered[name].to_numpy().astype(float) for name in FEATURE_NAMES])
         train_targets = ordered[TARGET].to_numpy()[: ordered["n_train"][0].as_py()]
-        return ordered.select(_CARRIED.names).append_column("pred_value", pa.array(boost(features, train_targets)))
+        predicted = boosted_predictions(features, train_targets, chosen)
+        return ordered.select(_CARRIED.names).append_column("pred_value", pa.array(predicted))
 
     # Fitting takes long for few bytes. On the features' own shuffle, adaptive execution would merge the meters
     # into too few tasks, so they are spread by a key of their own.
@@ -60,26 +90,36 @@ def per_meter_forecasts(
     )
 
 
-def boosted_predictions(
-    features: np.ndarray, targets: np.ndarray, n_rounds: int, depth: int, leaf_reg: float, seed: int
-) -> np.ndarray:
+def boosted_predictions(features: np.ndarray, targets: np.ndarray, settings: PerMeterSettings) -> np.ndarray:
     """Fit on the first ``len(targets)`` rows of ``features``, where NaN means missing, and predict all."""
-    n_train = len(targets)
+    n_fit, best_round, lowest = len(targets) - len(targets) // ROWS_PER_VALIDATION_ROW, 0, np.inf
+    trial = _boost(features[: len(targets)], targets[:n_fit], settings)
+    for round_no, predicted in enumerate(islice(trial, settings.n_rounds)):
+        error = np.sum((targets[n_fit:] - predicted[n_fit:]) ** 2)
+        if error < lowest - _LEAST_PROGRESS:
+            best_round, lowest = round_no, error
+        elif round_no - best_round >= settings.patience:
+            break
+    return next(islice(_boost(features, targets, settings), best_round, None))
+
+
+def _boost(features: np.ndarray, targets: np.ndarray, settings: PerMeterSettings) -> Iterator[np.ndarray]:
+    """The predictions for all rows after each further tree, without end."""
+    n_train, n_leaves = len(targets), 2**settings.depth
     bins = _bin_features(features, n_train)
-    learning_rate = min(0.3, _TOTAL_STEP / n_rounds)
-    random = np.random.default_rng(seed)
+    random = np.random.default_rng(settings.seed)
     predicted = np.full(len(features), targets[0] + np.mean(targets - targets[0]))
-    for _ in range(n_rounds):
+    while True:
         residuals = targets - predicted[:n_train]
-        offered = bins[random.permutation(len(bins))[:_FEATURES_PER_TREE]]
+        offered = bins[random.permutation(len(bins))[: settings.features_per_tree]]
         leaves = np.zeros(len(features), dtype=np.intp)
-        for level in range(depth):
-            feature, cut = _best_split(offered[:, :n_train], leaves[:n_train], 2**level, residuals, leaf_reg)
+        for level in range(settings.depth):
+            feature, cut = _best_split(offered[:, :n_train], leaves[:n_train], 2**level, residuals, settings.leaf_reg)
             leaves = 2 * leaves + (offered[feature] > cut)
-        sums = np.bincount(leaves[:n_train], residuals, 2**depth)
-        counts = np.bincount(leaves[:n_train], minlength=2**depth)
-        predicted += learning_rate * (sums / (counts + leaf_reg))[leaves]
-    return predicted
+        sums = np.bincount(leaves[:n_train], residuals, n_leaves)
+        counts = np.bincount(leaves[:n_train], minlength=n_leaves)
+        predicted = predicted + settings.step * (sums / (counts + settings.leaf_reg))[leaves]
+        yield predicted
 
 
 def _bin_features(features: np.ndarray, n_train: int) -> np.ndarray:

@@ -15,7 +15,7 @@ from kilocast.schemas import (
     TARGET,
     TARGET_LAGS,
 )
-from kilocast.sources.scratch import materialize
+from kilocast.sources.scratch import materialize, scratch_tables
 
 # The features that can be rebuilt from forecasts alone.
 RECURSIVE_FEATURES = [*CALENDAR_FEATURES, *HISTORY_FEATURES]
@@ -43,12 +43,14 @@ def recursive_forecast(model: Forecaster, history: DataFrame, horizon: int = DAY
         )
     )
     history_features = _history_features("recent")
-    for step in range(1, horizon + 1):
-        features = state.withColumns({"hour_ts": F.col("hour_ts") + hours(1), **history_features})
-        forecast = model.forecast(with_calendar_features(features))
-        state = forecast.select(*HOUR_KEY, F.expr("array_prepend(recent, pred_value) AS recent"))
-        if step % _STEPS_PER_PLAN == 0:
-            state = materialize(state)
+    with scratch_tables(history.sparkSession) as store:
+        for step in range(horizon):
+            if step and step % _STEPS_PER_PLAN == 0:
+                state = store(state)
+            features = state.withColumns({"hour_ts": F.col("hour_ts") + hours(1), **history_features})
+            forecast = model.forecast(with_calendar_features(features))
+            state = forecast.select(*HOUR_KEY, F.expr("array_prepend(recent, pred_value) AS recent"))
+        state = materialize(state)
     steps = state.select("*", F.posexplode(F.slice("recent", 1, horizon)).alias("from_end", "pred_value"))
     return steps.select(
         "meter_id",

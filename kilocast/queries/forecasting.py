@@ -1,7 +1,9 @@
 """Learned forecasters, fitted from the readings.
 
-These queries are quick runs: they use all rows, but fewer trees than the default of 5,000 and a short grid.
-The functions that they call take both as parameters.
+Every model that forecasts is boosted on all train rows until it converges, with ``n_rounds`` as a far limit. A
+search repeats that for each setting and fold, which takes long because every level of every tree is a Spark job. So
+the queries that search take their grid and its ``search_rounds`` as arguments, with defaults that answer within
+minutes. Pass ``parameter_grid`` and ``DEFAULT_ROUNDS`` for the full search, which the jobs behind them run by default.
 """
 
 from collections.abc import Callable
@@ -15,19 +17,29 @@ from kilocast.models import tuning
 from kilocast.models.forecaster import Forecaster, NoTrainingRows, TrainingSet
 from kilocast.models.per_meter import per_meter_forecasts
 from kilocast.models.recursive import RECURSIVE_FEATURES, recursive_forecast
-from kilocast.models.settings import ABSOLUTE, SQUARED, short_grid, untuned_settings
-from kilocast.operators import alerts, features, splits
+from kilocast.models.settings import (
+    ABSOLUTE,
+    DEFAULT_ROUNDS,
+    SQUARED,
+    Grid,
+    parameter_grid,
+    short_grid,
+    untuned_settings,
+)
+from kilocast.operators import alerts, features, metrics, splits
 from kilocast.operators.residuals import with_errors
-from kilocast.operators.splits import is_train
-from kilocast.plans.train import train_forecaster
+from kilocast.operators.splits import TEST, TRAIN, is_train
+from kilocast.plans.study import ALERT_COUNTS, FITTED_SETTINGS, run_study
+from kilocast.plans.train import search_settings, train_forecaster
 from kilocast.queries import tables
 from kilocast.queries.publishing import warehouse_with_predictions
-from kilocast.schemas import BIGINT, DOUBLE, HOUR_KEY, INT, METER_HOURS, STRING, TARGET, TIME, schema_of
+from kilocast.schemas import BIGINT, DOUBLE, FEATURE_NAMES, HOUR_KEY, INT, METER_HOURS, STRING, TARGET, TIME, schema_of
 from kilocast.sources.literal import literal_frame
-from kilocast.sources.scratch import materialize, scratch_folder
+from kilocast.sources.scratch import materialize, materialized, scratch_folder
+from kilocast.sources.warehouse import Warehouse
 
-QUICK_ROUNDS = 12
-QUICK_PER_METER_ROUNDS = 60
+# The default limits on the trees of one searched fit: for six settings, and for all 48 of both losses.
+SHORT_SEARCH_ROUNDS, WIDE_SEARCH_ROUNDS = 40, 4
 
 FORECASTS = schema_of(METER_HOURS, subset=STRING, y_kw_mean=DOUBLE, pred_value=DOUBLE)
 STORED_FORECASTS = schema_of(schema_of(model_name=STRING, model_ver=BIGINT), FORECASTS)
@@ -35,17 +47,24 @@ HOLDOUT_FORECASTS = schema_of(FORECASTS, n_rounds=INT)
 IMPORTANCES = schema_of(importance_rank=INT, feature_name=STRING, importance=DOUBLE)
 LEARNED_ALERTS = schema_of(FORECASTS, threshold=DOUBLE, alert=INT, n_rounds=INT)
 DAY_AHEAD_FORECASTS = schema_of(meter_id=BIGINT, horizon=INT, hour_ts=TIME, pred_value=DOUBLE, gt=DOUBLE)
-NEXT_HOUR_FORECASTS = schema_of(
-    METER_HOURS,
-    pred_value=DOUBLE,
-    pred_before_save=DOUBLE,
-    depth=INT,
-    learning_rate=DOUBLE,
-    leaf_reg=DOUBLE,
+NEXT_HOUR_FORECASTS = schema_of(schema_of(METER_HOURS, pred_value=DOUBLE, pred_before_save=DOUBLE), FITTED_SETTINGS)
+MISSING_INPUT_ERRORS = schema_of(
+    feature_name=STRING,
+    subset=STRING,
+    **dict.fromkeys(["n_missing", "n_present"], BIGINT),
+    **dict.fromkeys(["mean_kw_missing", "mean_pred_missing", "mae_missing", "mae_present"], DOUBLE),
     n_rounds=INT,
 )
+_ERRORS = {name: BIGINT if name in metrics.COUNTS else DOUBLE for name in metrics.ERROR_MEASURES}
+STUDY = schema_of(
+    schema_of(mae_rank=INT, model_name=STRING, model_ver=BIGINT),
+    schema_of(**{f"{subset}_{name}": kind for subset in (TRAIN, TEST) for name, kind in _ERRORS.items()}),
+    schema_of(**dict.fromkeys(ALERT_COUNTS, BIGINT)),
+    FITTED_SETTINGS,
+)
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
+GridOfLoss = Callable[[str, int], Grid]
 
 
 def learned_result(schema: StructType) -> Callable[[Query], Query]:
@@ -53,9 +72,9 @@ def learned_result(schema: StructType) -> Callable[[Query], Query]:
 
     def decorate(query: Query) -> Query:
         @wraps(query)
-        def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        def run(spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
             try:
-                return query(spark, data_dir).to(schema)
+                return query(spark, data_dir, **options).to(schema)
             except NoTrainingRows:
                 return literal_frame(spark, [], schema)
 
@@ -64,66 +83,118 @@ def learned_result(schema: StructType) -> Callable[[Query], Query]:
     return decorate
 
 
-def quick_fit(split: DataFrame, loss: str) -> Forecaster:
-    """An untuned forecaster with few trees, fitted on the train rows of a stored split."""
-    return TrainingSet(split.where(is_train())).fit(untuned_settings(loss, QUICK_ROUNDS))
+def untuned_fit(split: DataFrame, loss: str, n_rounds: int) -> Forecaster:
+    """A forecaster fitted without a search on the train rows of a stored split."""
+    return TrainingSet(split.where(is_train())).fit(untuned_settings(loss, n_rounds))
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.train_test_split(tables.features(spark, data_dir))
 
 
-def _train_and_store(spark: SparkSession, data_dir: str, loss: str) -> DataFrame:
-    warehouse, grid = warehouse_with_predictions(spark, data_dir), short_grid(loss, QUICK_ROUNDS)
-    return train_forecaster(warehouse, _split(spark, data_dir), loss, QUICK_ROUNDS, grid).forecasts
+def _folded(spark: SparkSession, data_dir: str, n_folds: int) -> DataFrame:
+    return splits.with_eval_fold(_split(spark, data_dir).where(is_train()), n_folds)
+
 
+def _train_and_store(spark: SparkSession, data_dir: str, loss: str, n_rounds: int, grid: Grid) -> DataFrame:
+    warehouse = warehouse_with_predictions(spark, data_dir)
+    return train_forecaster(warehouse, _split(spark, data_dir), loss, n_rounds, grid).forecasts
 
-def _fleet_holdout(spark: SparkSession, data_dir: str, loss: str) -> DataFrame:
-    split = materialize(splits.fleet_time_split(tables.features(spark, data_dir)))
-    return quick_fit(split, loss).forecast(split).withColumn("n_rounds", F.lit(QUICK_ROUNDS))
+
+def _fit_and_forecast(split: DataFrame, loss: str, n_rounds: int) -> DataFrame:
+    split = materialize(split)
+    model = untuned_fit(split, loss, n_rounds)
+    return model.forecast(split).withColumn("n_rounds", F.lit(model.settings.n_rounds))
 
 
 @learned_result(STORED_FORECASTS)
-def train_rmse_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_rmse_forecaster(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_rounds: int = DEFAULT_ROUNDS,
+    grid: GridOfLoss = short_grid,
+    search_rounds: int = SHORT_SEARCH_ROUNDS,
+) -> DataFrame:
     """Train, tune and save the squared-error model; returns the two versions that it added to the store."""
-    return _train_and_store(spark, data_dir, SQUARED)
+    return _train_and_store(spark, data_dir, SQUARED, n_rounds, grid(SQUARED, search_rounds))
 
 
 @learned_result(STORED_FORECASTS)
-def train_mae_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_mae_forecaster(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_rounds: int = DEFAULT_ROUNDS,
+    grid: GridOfLoss = short_grid,
+    search_rounds: int = SHORT_SEARCH_ROUNDS,
+) -> DataFrame:
     """Train, tune and save the absolute-error model; returns the two versions that it added to the store."""
-    return _train_and_store(spark, data_dir, ABSOLUTE)
+    return _train_and_store(spark, data_dir, ABSOLUTE, n_rounds, grid(ABSOLUTE, search_rounds))
+
+
+@learned_result(STUDY)
+def forecast_study_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_rounds: int = DEFAULT_ROUNDS,
+    grid: GridOfLoss = parameter_grid,
+    search_rounds: int = WIDE_SEARCH_ROUNDS,
+) -> DataFrame:
+    """Run the whole study from the readings, and rank its two naive and four boosted forecasts."""
+    grids = {loss: grid(loss, search_rounds) for loss in (SQUARED, ABSOLUTE)}
+    return run_study(Warehouse.temporary(spark), tables.readings(spark, data_dir), "first", n_rounds, grids)
 
 
 @learned_result(HOLDOUT_FORECASTS)
-def fleet_holdout_rmse_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_holdout_rmse_forecast(spark: SparkSession, data_dir: str, *, n_rounds: int = DEFAULT_ROUNDS) -> DataFrame:
     """Fit squared-error trees on the fleet's earlier hours, and forecast those and all later ones."""
-    return _fleet_holdout(spark, data_dir, SQUARED)
+    return _fit_and_forecast(splits.fleet_time_split(tables.features(spark, data_dir)), SQUARED, n_rounds)
 
 
 @learned_result(HOLDOUT_FORECASTS)
-def fleet_holdout_mae_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_holdout_mae_forecast(spark: SparkSession, data_dir: str, *, n_rounds: int = DEFAULT_ROUNDS) -> DataFrame:
     """Fit absolute-error trees on the fleet's earlier hours, and forecast those and all later ones."""
-    return _fleet_holdout(spark, data_dir, ABSOLUTE)
+    return _fit_and_forecast(splits.fleet_time_split(tables.features(spark, data_dir)), ABSOLUTE, n_rounds)
 
 
-def per_meter_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_meter_forecasters(spark: SparkSession, data_dir: str, *, n_rounds: int = DEFAULT_ROUNDS) -> DataFrame:
     """Forecast every meter with boosted trees of its own, trained only on its own history."""
-    forecasts = per_meter_forecasts(_split(spark, data_dir), QUICK_PER_METER_ROUNDS)
-    return forecasts.withColumn("n_rounds", F.lit(QUICK_PER_METER_ROUNDS))
+    return per_meter_forecasts(_split(spark, data_dir), n_rounds=n_rounds).withColumn("n_rounds", F.lit(n_rounds))
 
 
-def boosted_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_cross_validation(spark: SparkSession, data_dir: str, *, n_rounds: int = DEFAULT_ROUNDS) -> DataFrame:
     """The untuned squared-error model's error and its spread over five time-ordered folds."""
-    folded = materialize(splits.with_eval_fold(_split(spark, data_dir).where(is_train())))
-    return tuning.cross_validate(folded, untuned_settings(SQUARED, QUICK_ROUNDS))
-
-
-def boosted_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settings of the squared-error model ranked by their error over three time-ordered folds."""
-    train = _split(spark, data_dir).where(is_train())
-    folded = materialize(splits.with_eval_fold(train, tuning.SEARCH_FOLDS))
-    return tuning.ranking_table(spark, tuning.grid_search(folded, short_grid(SQUARED, QUICK_ROUNDS)))
+    with materialized(spark, _folded(spark, data_dir, splits.DEFAULT_FOLDS)) as folded:
+        return tuning.cross_validate(folded, untuned_settings(SQUARED, n_rounds))
+
+
+def boosted_grid_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    loss: str = SQUARED,
+    grid: GridOfLoss = short_grid,
+    n_folds: int = tuning.SEARCH_FOLDS,
+    search_rounds: int = SHORT_SEARCH_ROUNDS,
+) -> DataFrame:
+    """Settings of a boosted model ranked by their error over time-ordered folds."""
+    with materialized(spark, _folded(spark, data_dir, n_folds)) as folded:
+        return tuning.ranking_table(spark, tuning.grid_search(folded, grid(loss, search_rounds), n_folds))
+
+
+def tuning_leaderboard(
+    spark: SparkSession, data_dir: str, *, grid: GridOfLoss = parameter_grid, search_rounds: int = WIDE_SEARCH_ROUNDS
+) -> DataFrame:
+    """All settings of both losses, each with its error on three time-ordered folds and its rank within its loss."""
+    warehouse = Warehouse.temporary(spark)
+    with materialized(spark, _folded(spark, data_dir, tuning.SEARCH_FOLDS)) as folded:
+        squared, absolute = (
+            tuning.leaderboard_table(spark, search_settings(warehouse, folded, loss, grid(loss, search_rounds)))
+            for loss in (SQUARED, ABSOLUTE)
+        )
+    return squared.union(absolute)
 
 
 def tune_rolling_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,10 +203,11 @@ def tune_rolling_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @learned_result(NEXT_HOUR_FORECASTS)
-def saved_model_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_model_next_hour(spark: SparkSession, data_dir: str, *, n_rounds: int = DEFAULT_ROUNDS) -> DataFrame:
     """Fit, save and reload the absolute-error model, and forecast every meter's next hour with both copies."""
     hourly = materialize(tables.hourly(spark, data_dir))
-    fitted = quick_fit(materialize(splits.train_test_split(features.feature_table(hourly))), ABSOLUTE)
+    with materialized(spark, splits.train_test_split(features.feature_table(hourly))) as split:
+        fitted = untuned_fit(split, ABSOLUTE, n_rounds)
     path = scratch_folder(spark, "model").path
     fitted.save(spark, path)
     loaded = Forecaster.load(spark, path)
@@ -144,28 +216,35 @@ def saved_model_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @learned_result(IMPORTANCES)
-def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importances(spark: SparkSession, data_dir: str, *, n_rounds: int = DEFAULT_ROUNDS) -> DataFrame:
     """The 35 features ranked by their share of what the squared-error trees learned."""
-    importances = quick_fit(materialize(_split(spark, data_dir).where(is_train())), SQUARED).importances
+    with materialized(spark, _split(spark, data_dir).where(is_train())) as train:
+        importances = untuned_fit(train, SQUARED, n_rounds).importances
     ranked = enumerate(sorted(importances.items(), key=lambda entry: -entry[1]), start=1)
     return literal_frame(spark, [(rank, name, share) for rank, (name, share) in ranked], IMPORTANCES)
 
 
+@learned_result(MISSING_INPUT_ERRORS)
+def missing_input_errors(spark: SparkSession, data_dir: str, *, n_rounds: int = DEFAULT_ROUNDS) -> DataFrame:
+    """For each feature and subset, how well the squared-error model forecasts with that input and without it."""
+    forecasts = _fit_and_forecast(_split(spark, data_dir), SQUARED, n_rounds)
+    return metrics.errors_by_missing_input(forecasts, FEATURE_NAMES, "n_rounds")
+
+
 @learned_result(LEARNED_ALERTS)
-def learned_alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_alert_backtest(spark: SparkSession, data_dir: str, *, n_rounds: int = DEFAULT_ROUNDS) -> DataFrame:
     """Fit the absolute-error model, calibrate thresholds on its train errors and classify its test hours."""
-    split = materialize(_split(spark, data_dir))
-    forecasts = quick_fit(split, ABSOLUTE).forecast(split).withColumn("model_name", F.lit(alerts.ALERT_MODEL))
-    classified = alerts.with_alert_status(alerts.with_thresholds(with_errors(forecasts, TARGET, "pred_value")))
-    return classified.withColumn("n_rounds", F.lit(QUICK_ROUNDS))
+    forecasts = _fit_and_forecast(_split(spark, data_dir), ABSOLUTE, n_rounds)
+    errors = with_errors(forecasts.withColumn("model_name", F.lit(alerts.ALERT_MODEL)), TARGET, "pred_value", "n_rounds")
+    return alerts.with_alert_status(alerts.with_thresholds(errors))
 
 
 @learned_result(DAY_AHEAD_FORECASTS)
-def recursive_day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def recursive_day_ahead_forecast(spark: SparkSession, data_dir: str, *, n_rounds: int = DEFAULT_ROUNDS) -> DataFrame:
     """Forecast the 24 hours after each meter's last train hour step by step, beside what was measured."""
     labelled = splits.label_subsets(tables.features(spark, data_dir))
     hours = materialize(labelled.select(*HOUR_KEY, "subset", TARGET, *RECURSIVE_FEATURES))
     history = hours.where(is_train())
-    model = TrainingSet(history, RECURSIVE_FEATURES).fit(untuned_settings(SQUARED, QUICK_ROUNDS))
+    model = TrainingSet(history, RECURSIVE_FEATURES).fit(untuned_settings(SQUARED, n_rounds))
     measured = hours.select(*HOUR_KEY, F.col(TARGET).alias("gt"))
     return recursive_forecast(model, history).join(measured, HOUR_KEY, "left")

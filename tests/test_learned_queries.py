@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from kilocast.queries import forecasting, preparation_sql, streams
+from kilocast.models.settings import ABSOLUTE, DEFAULT_ROUNDS, SQUARED, parameter_grid, short_grid
+from kilocast.queries import evaluation_sql, forecasting, preparation_sql, streams
 from kilocast.schemas import FEATURE_NAMES, HOUR_KEY
 from tests.awkward_fleet import write_tables
 from tests.support import at, data_folder, duckdb_over, reading
@@ -54,7 +55,7 @@ def assert_beats_naive(forecasts, split, measure):
     ],
 )
 def test_training_stores_an_untuned_and_a_tuned_version(spark, sample, split, query, versions, measure):
-    stored = query(spark, sample).toPandas().groupby(["model_name", "model_ver"])
+    stored = query(spark, sample, search_rounds=5).toPandas().groupby(["model_name", "model_ver"])
     assert sorted(stored.groups) == versions
     for _, forecasts in stored:
         assert_covers(forecasts, split)
@@ -91,18 +92,52 @@ def test_cross_validation_uses_the_five_folds_and_beats_their_means(spark, sampl
 
 
 def test_the_search_ranks_its_settings_by_error(spark, sample, split):
-    ranking = forecasting.boosted_grid_search(spark, sample).toPandas().sort_values("mae")
+    ranking = forecasting.boosted_grid_search(spark, sample, search_rounds=5).toPandas().sort_values("mae")
     targets = split.query("subset == 'train'").y_kw_mean
-    assert (list(ranking.mae_rank), set(ranking.grid_index)) == ([1, 2], {15, 31})
+    assert (list(ranking.mae_rank), set(ranking.grid_index)) == ([1, 2, 3, 4, 5, 6], set(short_grid(SQUARED)))
     assert ranking.mae.min() < 0.9 * mae(targets - targets.mean())
 
 
+def test_the_leaderboard_ranks_all_settings_of_both_losses(spark, sample):
+    board = forecasting.tuning_leaderboard(spark, sample, search_rounds=1).toPandas()
+    np.testing.assert_allclose(board.mae, board.filter(like="mae_fold").mean(axis=1))
+    for loss in (SQUARED, ABSOLUTE):
+        ranked = board[board.loss == loss].sort_values(["mae", "grid_index"])
+        assert list(ranked.mae_rank) == list(range(1, 49)) and ranked.mae.min() < 0.9 * ranked.constant_mae.min()
+        for row in ranked.itertuples():
+            tried = parameter_grid(loss, row.max_rounds)[row.grid_index]
+            assert (row.depth, row.learning_rate, row.leaf_reg) == (tried.depth, tried.learning_rate, tried.leaf_reg)
+
+
+def test_in_the_study_all_trees_beat_both_baselines(spark, sample, split):
+    study = forecasting.forecast_study_report(spark, sample, n_rounds=12, grid=short_grid, search_rounds=2).toPandas()
+    study = study.sort_values("mae_rank").set_index("model_name")
+    learned, naive = study[:4], study[4:]
+    assert sorted(learned.index) == ["baseline_gbt", "baseline_gbt_mae", "gbt", "gbt_mae"]
+    assert (learned.train_n + learned.test_n == len(split)).all() and learned.n_rounds.between(1, 12).all()
+    assert naive.depth.isna().all() and (study.model_ver == 0).all() and study.n_incidents.between(1, study.n_alerts).all()
+    for row in duckdb_over(sample).sql(evaluation_sql.BASELINE_ERROR_METRICS).df().itertuples():
+        assert naive.loc[row.model_name, f"{row.subset}_mae"] == pytest.approx(row.mae)
+
+
+def test_errors_with_and_without_each_input_add_up_to_the_same(spark, sample, split):
+    errors = forecasting.missing_input_errors(spark, sample).toPandas().set_index(["subset", "feature_name"])
+    rows = duckdb_over(sample).sql(preparation_sql.FEATURE_TABLE).df().merge(split[[*HOUR_KEY, "subset"]])
+    assert len(errors) == 70
+    for subset, own in rows.dropna(subset="y_kw_mean").groupby("subset"):
+        found, lacks = errors.loc[subset].loc[FEATURE_NAMES], own[FEATURE_NAMES].isna()
+        assert (list(found.n_missing), list(found.n_present)) == (list(lacks.sum()), list((~lacks).sum()))
+        np.testing.assert_allclose(found.mean_kw_missing, [own.y_kw_mean[lacks[name]].mean() for name in lacks])
+        total = found.mae_missing.fillna(0) * found.n_missing + found.mae_present.fillna(0) * found.n_present
+        np.testing.assert_allclose(total, total.iloc[0])
+
+
 def test_a_reloaded_model_forecasts_every_meters_next_hour(spark, awkward_folder):
     forecasts = forecasting.saved_model_next_hour(spark, awkward_folder).toPandas()
     coming = duckdb_over(awkward_folder).sql(preparation_sql.NEXT_HOUR_FEATURES).df()
     assert len(forecasts) == len(coming) == len(forecasts.merge(coming, on=HOUR_KEY))
     assert np.isfinite(forecasts.pred_value).all() and forecasts.pred_value.equals(forecasts.pred_before_save)
-    assert set(forecasts.n_rounds) == {forecasting.QUICK_ROUNDS}
+    assert forecasts.n_rounds.nunique() == 1 and forecasts.n_rounds.between(1, DEFAULT_ROUNDS - 1).all()
 
 
 def test_the_hour_of_day_is_among_the_most_important_features(spark, sample):
@@ -142,8 +177,17 @@ def test_streamed_forecasts_equal_those_of_the_whole_table(spark, awkward_folder
     np.testing.assert_allclose(forecasts.pred_value, forecasts.pred_batch, atol=1e-6)
 
 
-@pytest.mark.parametrize("query", [forecasting.train_mae_forecaster, streams.stream_model_scoring])
-def test_without_train_rows_there_are_no_forecasts(spark, tmp_path, query):
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [
+        (forecasting.train_mae_forecaster, "pred_value"),
+        (streams.stream_model_scoring, "pred_value"),
+        (forecasting.forecast_study_report, "n_gaps"),
+        (forecasting.tuning_leaderboard, "mae_fold2"),
+        (forecasting.missing_input_errors, "mae_missing"),
+    ],
+)
+def test_without_train_rows_there_are_no_forecasts(spark, tmp_path, query, column):
     write_tables(tmp_path, raw_power=[reading(at(), 1.0)])
     result = query(spark, str(tmp_path))
-    assert "pred_value" in result.columns and result.count() == 0
+    assert column in result.columns and result.count() == 0
