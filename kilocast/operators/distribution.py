@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilocast.functions.windows import all_earlier, all_rows, so_far
-from kilocast.operators.quantiles import exact_quantiles, moments, value_counts, with_cells
+from kilocast.operators.quantiles import (
+    CELLS_PER_DOUBLING,
+    METER_CELLS_PER_DOUBLING,
+    summaries,
+    value_counts,
+    with_cells,
+)
 from kilocast.schemas import MEASURES, POWER
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -23,9 +29,11 @@ def power_counts(readings: DataFrame) -> DataFrame:
     return value_counts(readings, ["meter_id"], POWER)
 
 
-def describe(counts: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataFrame:
+def describe(
+    counts: DataFrame, keys: Sequence[str] = ("meter_id",), cells_per_doubling: int = METER_CELLS_PER_DOUBLING
+) -> DataFrame:
     """From value counts, each group's values, nulls, mean, sample deviation, extremes and exact quartiles."""
-    described = moments(counts, keys).join(exact_quantiles(counts, keys, QUARTILES), list(keys), "left")
+    described = summaries(counts, keys, QUARTILES, cells_per_doubling)
     return described.select(*keys, "n", "n_null", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 
 
@@ -34,7 +42,7 @@ def describe_fleet_measures(readings: DataFrame) -> DataFrame:
     key = ["measure_no"]
     values = readings.select(F.posexplode(F.array(*MEASURES)).alias(*key, "reading"))
     names = readings.sparkSession.range(1).select(F.posexplode(F.lit(MEASURES)).alias(*key, "measure_name"))
-    described = names.join(describe(value_counts(values, key, "reading"), key), key, "left")
+    described = names.join(describe(value_counts(values, key, "reading"), key, CELLS_PER_DOUBLING), key, "left")
     return described.fillna(0, ["n", "n_null"]).drop(*key)
 
 
@@ -126,7 +134,7 @@ def _cuts_between_values(readings: DataFrame) -> DataFrame:
     Totals run across cells and then within each cell, so no task sorts all values of a meter.
     """
     measured = readings.where(F.col(POWER).isNotNull())
-    counts = with_cells(power_counts(measured)).withColumn("sum", F.col("n") * F.col("value"))
+    counts = with_cells(power_counts(measured), METER_CELLS_PER_DOUBLING).withColumn("sum", F.col("n") * F.col("value"))
     by_cell = Window.partitionBy("meter_id").orderBy("cell")
     cells = (
         counts.groupBy("meter_id", "cell")

@@ -17,8 +17,8 @@ from kilocast.operators.rollup import with_derived_measures
 from kilocast.schemas import HISTORY_ROWS, HOUR_KEY, PREDICTOR_LAGS, ROLLING_MEANS, TARGET, TARGET_LAGS
 
 SUNDAY, SATURDAY = 0, 6
-# Absent hours are generated in blocks of this size, so a wrong clock cannot produce one huge array.
-_FILL_BLOCK_HOURS = 1024
+# A complete grid is filled and windowed in blocks of this size, so a wrong clock cannot overload one task.
+_GRID_BLOCK_HOURS = 4096
 
 
 def feature_table(hourly: DataFrame, *carried: str) -> DataFrame:
@@ -49,19 +49,19 @@ def with_calendar_features(hourly: DataFrame) -> DataFrame:
     )
 
 
-def with_target_lags(hourly: DataFrame, names: Mapping[int, str] = TARGET_LAGS) -> DataFrame:
+def with_target_lags(hourly: DataFrame, names: Mapping[int, str] = TARGET_LAGS, *extra_keys: str) -> DataFrame:
     """Add the target of so many rows earlier, for each entry of ``names``. Null targets are not skipped."""
-    timeline = meter_timeline()
+    timeline = meter_timeline(*extra_keys)
     return hourly.withColumns({name: F.lag(TARGET, rows).over(timeline) for rows, name in names.items()})
 
 
-def with_rolling_means(hourly: DataFrame, names: Mapping[int, str] = ROLLING_MEANS) -> DataFrame:
+def with_rolling_means(hourly: DataFrame, names: Mapping[int, str] = ROLLING_MEANS, *extra_keys: str) -> DataFrame:
     """Add the mean target of so many previous rows, or fewer at the start, for each entry of ``names``.
 
     Spark adds up a sliding frame afresh for every row. So a length of several days is put together from
     lagged sums of 24 rows, which is much cheaper and, unlike a difference of running sums, just as exact.
     """
-    timeline = meter_timeline()
+    timeline = meter_timeline(*extra_keys)
     last_day = timeline.rowsBetween(-HOURS_PER_DAY, -1)
 
     def over_days(column: str, rows: int) -> Column:
@@ -150,19 +150,30 @@ def _value_at_age(column: str, age: int) -> Column:
     return F.expr(f"max({column}) FILTER (WHERE age = {age})")
 
 
-def complete_hour_grid(targets: DataFrame) -> DataFrame:
-    """Every clock hour from each meter's first to its last; added hours have ``has_rows`` false."""
-    next_hour = F.lead("hour_ts").over(meter_timeline())
-    last_step, block, step = F.col("last_step"), F.col("block"), F.col("step")
+def _hour_grid_blocks(targets: DataFrame) -> DataFrame:
+    """Every clock hour from each meter's first to its last; added hours have ``has_rows`` false.
+
+    Each ``block`` of hours also gets copies of the 168 before it, which have ``is_own`` false. Rows go to their
+    blocks before the absent hours after them are filled in, so those are never shuffled.
+    """
+    timeline = meter_timeline()
+    hour_no, last_no, block_start = F.col("hour_no"), F.col("last_no"), F.col("block") * _GRID_BLOCK_HOURS
+    blocks = F.sequence(*(F.floor(no / _GRID_BLOCK_HOURS) for no in (hour_no, last_no + HISTORY_ROWS)))
+    first, last = F.greatest(hour_no, block_start - HISTORY_ROWS), F.least(last_no, block_start + _GRID_BLOCK_HOURS - 1)
+    step = F.col("filled_no") - hour_no
     return (
-        targets.withColumn("last_step", F.coalesce(hours_between(F.col("hour_ts"), next_hour) - 1, F.lit(0)))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), last_step, F.lit(_FILL_BLOCK_HOURS))))
-        .withColumn("step", F.explode(F.sequence(block, F.least(block + _FILL_BLOCK_HOURS - 1, last_step))))
+        targets.withColumn("hour_no", hours_between(F.first("hour_ts").over(timeline), F.col("hour_ts")))
+        .withColumn("last_no", F.coalesce(F.lead(hour_no).over(timeline) - 1, hour_no))
+        .withColumn("block", F.explode(blocks))
+        .repartition("meter_id", "block")
+        .withColumn("filled_no", F.explode(F.sequence(first, last)))
         .select(
             "meter_id",
             (F.col("hour_ts") + hours(step)).alias("hour_ts"),
             (step == 0).alias("has_rows"),
             F.when(step == 0, F.col(TARGET)).alias(TARGET),
+            "block",
+            (F.col("filled_no") >= block_start).alias("is_own"),
         )
     )
 
@@ -170,9 +181,11 @@ def complete_hour_grid(targets: DataFrame) -> DataFrame:
 def clock_time_history(targets: DataFrame) -> DataFrame:
     """Target lags and rolling means in clock hours, so that 24 back is yesterday even across gaps."""
     return (
-        complete_hour_grid(targets)
-        .transform(with_target_lags, {span: f"lag_{span}h" for span in TARGET_LAGS})
-        .transform(with_rolling_means, {span: f"roll_{span}h" for span in ROLLING_MEANS})
+        _hour_grid_blocks(targets)
+        .transform(with_target_lags, {span: f"lag_{span}h" for span in TARGET_LAGS}, "block")
+        .transform(with_rolling_means, {span: f"roll_{span}h" for span in ROLLING_MEANS}, "block")
+        .where("is_own")
+        .drop("block", "is_own")
     )
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kilocast.models.inputs import with_input_arrays
-from kilocast.operators import features, rollup, splits
+from kilocast.operators import drift, features, rollup, splits
 from kilocast.plans import build
 from kilocast.queries import tables
-from kilocast.schemas import DERIVED_MEASURES, HOUR_KEY, TARGET
+from kilocast.schemas import DERIVED_MEASURES, FEATURE_NAMES, HOUR_KEY, TARGET
 from kilocast.sources.scratch import materialize
 from kilocast.sources.warehouse import Warehouse
 
@@ -67,7 +67,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test divided at one moment for the whole fleet."""
-    split = splits.fleet_time_split(tables.targets(spark, data_dir))
+    split = splits.fleet_time_split(materialize(tables.targets(spark, data_dir)))
     return split.select(*HOUR_KEY, "subset", "cut_hour", TARGET)
 
 
@@ -88,6 +88,12 @@ def train_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.train_boundaries(tables.targets(spark, data_dir))
 
 
+def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the target and each feature shift between the train and the test rows of all meters."""
+    split = materialize(splits.train_test_split(tables.features(spark, data_dir)))
+    return drift.subset_drift(split, [TARGET, *FEATURE_NAMES])
+
+
 def model_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test rows as numeric arrays that mark missing features instead of losing the row."""
     rows = with_input_arrays(splits.train_test_split(tables.features(spark, data_dir)))

@@ -94,6 +94,35 @@ TRAIN_BOUNDARIES = f"""
     SELECT meter_id, max(hour_ts) FILTER (subset = 'train') AS train_boundary FROM split GROUP BY meter_id
 """
 
+TRAIN_TEST_DRIFT = f"""
+    {WITH_FEATURES},
+    numbers AS (
+        SELECT subset, COLUMNS(features.* EXCLUDE (meter_id, hour_ts))::DOUBLE
+        FROM (SELECT meter_id, hour_ts, subset FROM split) JOIN features USING (meter_id, hour_ts)
+    ),
+    stacked AS (FROM numbers UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(* EXCLUDE (subset))))),
+    shares AS (
+        SELECT column_name, x,
+            sum((subset = 'train')::INT) OVER up_to / nullif(sum((subset = 'train')::INT) OVER whole, 0)
+                - sum((subset = 'test')::INT) OVER up_to / nullif(sum((subset = 'test')::INT) OVER whole, 0) AS gap
+        FROM stacked
+        WHERE x IS NOT NULL
+        WINDOW whole AS (PARTITION BY column_name), up_to AS (PARTITION BY column_name ORDER BY x)
+    ),
+    gaps AS (
+        SELECT stacked.column_name, max(abs(gap)) AS max_share_gap
+        FROM stacked ASOF JOIN shares ON stacked.column_name = shares.column_name AND stacked.x + 1e-9 >= shares.x
+        GROUP BY ALL
+    ),
+    described AS (
+        PIVOT (SELECT *, CASE WHEN x IS NULL THEN 1 END AS absent FROM stacked) ON subset IN ('train', 'test')
+        USING count(x) AS n, count(absent) AS n_null, avg(x) AS mean, stddev_samp(x) AS std,
+            min(x) AS min, max(x) AS max
+        GROUP BY column_name
+    )
+    FROM described LEFT JOIN gaps USING (column_name)
+"""
+
 MODEL_INPUT_VECTORS = f"""
     {WITH_FEATURES},
     listed AS (SELECT meter_id, hour_ts, {_FEATURE_LIST} AS inputs FROM features)

@@ -12,7 +12,7 @@ SHUFFLE_BUDGETS = {
     loading.deduplicate_readings: 1,
     preparation.hourly_rollup: 1,
     preparation.feature_table: 2,
-    preparation.clock_time_history: 2,
+    preparation.clock_time_history: 3,
     preparation.next_hour_features: 2,
     preparation.time_series_folds: 2,
     preparation.model_input_vectors: 2,
@@ -20,7 +20,7 @@ SHUFFLE_BUDGETS = {
     profiling.minute_grid_gaps: 2,
     profiling.empty_reading_runs: 3,
     profiling.two_load_levels: 7,
-    profiling.describe_active_power: 10,
+    profiling.describe_active_power: 5,
     evaluation.latest_residuals: 4,
     evaluation.best_model_per_meter: 5,
     evaluation.mae_slice_matrix: 8,
@@ -63,6 +63,16 @@ def test_errors_are_stored_first_and_only_those_near_a_quantile_are_shuffled(pla
     assert re.search(r"array_contains\(\w*Subquery", text[last_scan : by_value.start()])
 
 
+def test_the_fleet_is_split_from_stored_targets(plan):
+    assert "raw_power" not in plan(preparation.fleet_time_split)
+
+
+def test_absent_hours_are_filled_in_after_the_shuffle_into_time_blocks(plan):
+    text = plan(preparation.clock_time_history)
+    after_shuffle = operators(text[re.search(r"hashpartitioning\(meter_id#\w+, block#", text).end() :])
+    assert "Generate" in after_shuffle and "Exchange" not in after_shuffle
+
+
 def test_evaluation_reads_only_the_columns_of_the_target(plan):
     assert "ReadSchema: struct<meter_id:bigint,ts:timestamp_ntz,global_active_power:double>" in plan(
         alerting.alert_incidents
