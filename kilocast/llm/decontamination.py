@@ -186,7 +186,7 @@ def _specific_seeds(segments: DataFrame, rule: MatchRule, store: Store) -> DataF
 
 
 def _seed_filter(seeds: DataFrame) -> Broadcast:
-    """A Bloom filter of at most 32 MB, with a seed's four bits in one 64-bit word. More seeds only make it less sharp."""
+    """A Bloom filter of at most 32 MB, with a seed's four bits in one 64-bit word. More seeds only blunt it."""
     n_slots = min(1 << (4 * seeds.count()).bit_length(), _MAX_FILTER_WORDS)
 
     def entries(batch: pa.RecordBatch) -> dict:

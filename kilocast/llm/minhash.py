@@ -104,6 +104,14 @@ class MinHash:
             "parity": matrix_column(np.packbits(is_odd).view(np.int64).reshape(n_sets, -1)),
         }
 
+    def count_shingles(self, documents: pa.RecordBatch) -> dict:
+        """Each ``shingle`` with the number ``n`` of sets that hold it, and the ``doc_id`` and ``n_shingles`` of one."""
+        shingles, bounds = self.shingle_sets(documents["text"])
+        different, firsts, counts = np.unique(shingles.view(np.int64), return_index=True, return_counts=True)
+        owners = np.searchsorted(bounds, firsts, side="right") - 1
+        owner = {"doc_id": documents["doc_id"].take(owners), "n_shingles": np.diff(bounds)[owners]}
+        return {"shingle": different, "n": counts, **owner}
+
     def are_linked(self, texts: pa.Array, others: pa.Array) -> np.ndarray:
         """Whether the full sets of each pair of texts reach the threshold."""
         (mine, my_bounds), (theirs, their_bounds) = self.shingle_sets(texts), self.shingle_sets(others)

@@ -5,7 +5,8 @@
    candidates as it has members, not their square.
 3. Candidates are confirmed on full sets, and confirmed links are closed into components.
 4. A star misses the links of *strays*, the members that end up outside their hub's component. They are screened
-   against the rest of their bucket in tiles of a fixed size, so that the stars lose no link.
+   against the rest of their bucket in tiles of a fixed size, so that the stars lose no link. A bucket larger than
+   a tile first sheds the members that provably link with nothing in it, such as texts that only share a passage.
 """
 
 from functools import partial
@@ -64,7 +65,8 @@ def _link_sets(sets: DataFrame, texts: DataFrame, minhash: MinHash, store: Store
     texts = store(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
     spokes = _stars(members, store)
     roots = component_roots(_confirmed(spokes.select("doc_id", "hub"), texts, minhash), store)
-    missed = store(_confirmed(_stray_candidates(spokes, roots, sets, minhash, store), texts, minhash))
+    unsettled = _without_loners(spokes.where("size > 2"), texts, minhash, store)
+    missed = store(_confirmed(_stray_candidates(unsettled, roots, sets, minhash, store), texts, minhash))
     return roots if missed.isEmpty() else component_roots(roots.union(missed), store)
 
 
@@ -85,11 +87,25 @@ def _stars(members: DataFrame, store: Store) -> DataFrame:
     return store(members.join(hubs, "bucket").where("doc_id != hub").drop("centrality"))
 
 
+def _without_loners(spokes: DataFrame, texts: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
+    """Drop from crowded buckets each text that shares too few shingles with all of their members put together."""
+    is_crowded = F.col("size") > TILE_MEMBERS
+    crowd = texts.join(spokes.where(is_crowded).select("doc_id").distinct(), "doc_id", "left_semi")
+    listed = map_slices(crowd, minhash.count_shingles, "shingle long, n long, doc_id long, n_shingles long")
+    of_owner = [F.min(name).alias(name) for name in ("doc_id", "n_shingles")]
+    unshared = listed.groupBy("shingle").agg(F.sum("n").alias("n"), *of_owner).where("n = 1")
+    n_unshared = unshared.groupBy("doc_id", "n_shingles").count()
+    loners = n_unshared.where(100 * F.col("count") > (100 - minhash.threshold_percent) * F.col("n_shingles"))
+    # An id that stands for several texts may still link through another of them.
+    loners = store(loners.join(texts.groupBy("doc_id").count().where("count > 1"), "doc_id", "left_anti"))
+    return spokes.where(~is_crowded).unionByName(spokes.where(is_crowded).join(loners, "doc_id", "left_anti"))
+
+
 def _stray_candidates(
     spokes: DataFrame, roots: DataFrame, sets: DataFrame, minhash: MinHash, store: Store
 ) -> DataFrame:
     """Pairs of a stray and a bucket mate from another component, if their sketches leave a link possible."""
-    placed = _with_component(spokes.where("size > 2"), roots, "doc_id", "component")
+    placed = _with_component(spokes, roots, "doc_id", "component")
     placed = _with_component(placed, roots, "hub", "home")
     placed = store(placed.selectExpr("bucket", "size", "doc_id", "component", "component != home AS is_stray"))
     divided = placed.groupBy("bucket").agg(

@@ -71,7 +71,8 @@ def test_leaks_are_found_however_often_they_repeat_and_templates_are_not_leaks(s
 
 def test_odd_documents_and_items(spark):
     long_item, item, short_item = words(1, 1000), prose(2, 30), "five words make this item"
-    items = [(1, " ".join(long_item)), (3, item), (2, item), (2, item), (None, short_item), (4, None), (5, ""), (6, "one")]
+    items = [(1, " ".join(long_item)), (3, item), (2, item), (2, item), (None, short_item)]
+    items += [(4, None), (5, ""), (6, "one")]
     leaks = [
         (10, " ".join(long_item[500:530])),
         (11, f"{prose(3, 300_000)} {item}"),

@@ -2,6 +2,7 @@ import math
 import re
 import zlib
 from collections import Counter, defaultdict
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,9 +39,9 @@ def identify_naively(text):
     for word in found:
         for length in (0, 5, 4, 3, 2, 1):
             known = [part for part in features_of(word, length) if any(part in shares[lang, length] for lang in totals)]
-            for lang in totals if known else ():
-                totals[lang] += sum(math.log(shares[lang, length].get(part, unseen) / unseen) for part in known) / len(known)
             if known:
+                for lang in totals:
+                    totals[lang] += fmean(math.log(shares[lang, length].get(part, unseen) / unseen) for part in known)
                 break
     odds = {lang: math.exp(total / math.sqrt(len(found))) for lang, total in totals.items()}
     return max(odds, key=odds.get), max(odds.values()) / (sum(odds.values()) + 1)
@@ -83,5 +84,6 @@ def test_held_out_documents_of_the_sample_are_identified(spark):
 def test_held_out_labels_are_never_learned(spark, tmp_path):
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     corpus = numbered(spark, [prose(seed, 20) for seed in range(20)])
-    corpus.withColumn("lang", F.when(is_held_out, "hidden").otherwise("seen")).write.parquet(f"{tmp_path}/documents.parquet")
+    lang = F.when(is_held_out, "hidden").otherwise("seen")
+    corpus.withColumn("lang", lang).write.parquet(f"{tmp_path}/documents.parquet")
     assert {row.lang_pred for row in queries.document_languages(spark, str(tmp_path)).collect()} == {"seen"}

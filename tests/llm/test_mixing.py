@@ -18,7 +18,8 @@ from tests.support import data_folder, plan_of, rows_of
 def reshare_until_none_is_above(sizes, weights, total):
     full = set()
     while True:
-        left, open_weight = total - sum(2 * sizes[name] for name in full), sum(weights[name] for name in sizes.keys() - full)
+        left = total - sum(2 * sizes[name] for name in full)
+        open_weight = sum(weights[name] for name in sizes.keys() - full)
         targets = {name: 2 * sizes[name] if name in full else left * weights[name] / open_weight for name in sizes}
         above = {name for name in sizes if targets[name] > 2 * sizes[name]}
         if not above:
@@ -33,7 +34,8 @@ def size_of(text):
 @given(st.lists(st.tuples(st.integers(0, 50), st.integers(1, 5))), st.integers(0, 500))
 def test_one_pass_finds_the_targets_of_repeated_resharing(sources, total):
     sizes, weights = ({name: source[at] for name, source in enumerate(sources)} for at in (0, 1))
-    assert capped_targets(sizes, weights, Fraction(total), 2) == reshare_until_none_is_above(sizes, weights, Fraction(total))
+    expected = reshare_until_none_is_above(sizes, weights, Fraction(total))
+    assert capped_targets(sizes, weights, Fraction(total), 2) == expected
 
 
 def test_every_prefix_of_the_schedule_has_the_right_proportions(spark):
@@ -76,7 +78,7 @@ def test_odd_rows_are_mixed_once_each(spark):
     corpus = with_clashing_columns(documents(spark, rows))
     mixture = mix_sources(corpus, {None: 1, "a": 1, "wordless": 5, "absent": 1}, budget=3)
     taken = {doc_id: 0 if source == "unweighted" else 2 * size_of(text) for doc_id, text, _, source in rows}
-    assert rows_of(mixture.usage(), "doc_id", "taken") == sorted(taken.items(), key=lambda row: (row[0] is not None, row))
+    assert Counter(rows_of(mixture.usage(), "doc_id", "taken")) == Counter(taken.items())
     selected = mixture.select_documents(corpus)
     assert selected.columns == corpus.columns
     assert Counter(row.doc_id for row in selected.collect()) == {doc_id: 2 for doc_id in taken if taken[doc_id]}

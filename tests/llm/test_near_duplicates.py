@@ -77,7 +77,22 @@ def test_members_that_link_with_each_other_but_not_with_their_hub_are_found(spar
     texts = [f"{shared} {prose(100 + n // 2, 100)} end{n}" for n in range(20)]
     buckets = minhash.signatures(*minhash.shingle_sets(pa.array(texts))).ravel()
     assert (buckets[::2] == buckets[1::2]).all() and len(set(buckets)) < 8
-    assert rows_of(near_duplicate_groups(numbered(spark, texts), minhash)) == group_by_brute_force(dict(enumerate(texts)))
+    found = near_duplicate_groups(numbered(spark, texts), minhash)
+    assert rows_of(found) == group_by_brute_force(dict(enumerate(texts)))
+
+
+def test_texts_that_only_share_a_passage_are_not_screened_against_each_other(spark, monkeypatch):
+    screened, screen = set(), near_duplicates._stray_candidates
+
+    def record(spokes, *others):
+        screened.update(row.doc_id for row in spokes.where("size > 16").collect())
+        return screen(spokes, *others)
+
+    monkeypatch.setattr(near_duplicates, "TILE_MEMBERS", 16)
+    monkeypatch.setattr(near_duplicates, "_stray_candidates", record)
+    texts = [f"{prose(9, 100)} {prose(1000 + max(n, 1), 50)} end{n}" for n in range(200)]
+    assert rows_of(near_duplicate_groups(numbered(spark, texts))) == group_by_brute_force(dict(enumerate(texts)))
+    assert screened == {0, 1}
 
 
 def test_one_row_of_each_group_stays(spark):

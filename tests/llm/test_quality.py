@@ -45,7 +45,8 @@ def test_forward_backward_matches_summing_over_all_labellings():
         marginals += list(weights @ paths / weights.sum())
         np.add.at(expected_moves, (paths[:, :-1], paths[:, 1:]), weights[:, None] / weights.sum())
         log_partition += np.log(weights.sum())
-    for found, wanted in zip(forward_backward(log_odds, transitions, lengths), (marginals, expected_moves, log_partition)):
+    expected = marginals, expected_moves, log_partition
+    for found, wanted in zip(forward_backward(log_odds, transitions, lengths), expected):
         np.testing.assert_allclose(found, wanted)
 
 
