@@ -39,7 +39,7 @@ from kilocast.sources.scratch import materialize, materialized, scratch_folder
 from kilocast.sources.warehouse import Warehouse
 
 # The default limits on the trees of one searched fit: for six settings, and for all 48 of both losses.
-SHORT_SEARCH_ROUNDS, WIDE_SEARCH_ROUNDS = 40, 4
+SHORT_SEARCH_ROUNDS, WIDE_SEARCH_ROUNDS = 20, 3
 
 FORECASTS = schema_of(METER_HOURS, subset=STRING, y_kw_mean=DOUBLE, pred_value=DOUBLE)
 STORED_FORECASTS = schema_of(schema_of(model_name=STRING, model_ver=BIGINT), FORECASTS)
@@ -235,8 +235,8 @@ def missing_input_errors(spark: SparkSession, data_dir: str, *, n_rounds: int =
 def learned_alert_backtest(spark: SparkSession, data_dir: str, *, n_rounds: int = DEFAULT_ROUNDS) -> DataFrame:
     """Fit the absolute-error model, calibrate thresholds on its train errors and classify its test hours."""
     forecasts = _fit_and_forecast(_split(spark, data_dir), ABSOLUTE, n_rounds)
-    errors = with_errors(forecasts.withColumn("model_name", F.lit(alerts.ALERT_MODEL)), TARGET, "pred_value", "n_rounds")
-    return alerts.with_alert_status(alerts.with_thresholds(errors))
+    named = forecasts.withColumn("model_name", F.lit(alerts.ALERT_MODEL))
+    return alerts.with_alert_status(alerts.with_thresholds(with_errors(named, TARGET, "pred_value", "n_rounds")))
 
 
 @learned_result(DAY_AHEAD_FORECASTS)

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One report or micro-batch generates more classes than the usual 100, so each repeat would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark otherwise leaves the checkpoint of every training set in the shared folder for good.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

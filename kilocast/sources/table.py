@@ -125,7 +125,8 @@ class Table:
             if not "commit=" < name < newest.name or name == newest.notes["labelled"]:
                 continue
             if name in contents:
-                unused += [_path(name, part) for part in _partitions_in(self.folder / name) if part not in contents[name]]
+                written = _partitions_in(self.folder / name)
+                unused += [_path(name, part) for part in written if part not in contents[name]]
             else:
                 unused.append(name)
         return [(self.folder / path).path for path in unused]

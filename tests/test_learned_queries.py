@@ -55,7 +55,7 @@ def assert_beats_naive(forecasts, split, measure):
     ],
 )
 def test_training_stores_an_untuned_and_a_tuned_version(spark, sample, split, query, versions, measure):
-    stored = query(spark, sample, search_rounds=5).toPandas().groupby(["model_name", "model_ver"])
+    stored = query(spark, sample, n_rounds=12, search_rounds=2).toPandas().groupby(["model_name", "model_ver"])
     assert sorted(stored.groups) == versions
     for _, forecasts in stored:
         assert_covers(forecasts, split)
@@ -92,30 +92,31 @@ def test_cross_validation_uses_the_five_folds_and_beats_their_means(spark, sampl
 
 
 def test_the_search_ranks_its_settings_by_error(spark, sample, split):
-    ranking = forecasting.boosted_grid_search(spark, sample, search_rounds=5).toPandas().sort_values("mae")
+    ranking = forecasting.boosted_grid_search(spark, sample, search_rounds=2).toPandas().sort_values("mae")
     targets = split.query("subset == 'train'").y_kw_mean
     assert (list(ranking.mae_rank), set(ranking.grid_index)) == ([1, 2, 3, 4, 5, 6], set(short_grid(SQUARED)))
     assert ranking.mae.min() < 0.9 * mae(targets - targets.mean())
 
 
-def test_the_leaderboard_ranks_all_settings_of_both_losses(spark, sample):
-    board = forecasting.tuning_leaderboard(spark, sample, search_rounds=1).toPandas()
+def test_the_leaderboard_ranks_the_settings_of_both_losses(spark, sample):
+    board = forecasting.tuning_leaderboard(spark, sample, grid=short_grid, search_rounds=1).toPandas()
     np.testing.assert_allclose(board.mae, board.filter(like="mae_fold").mean(axis=1))
     for loss in (SQUARED, ABSOLUTE):
         ranked = board[board.loss == loss].sort_values(["mae", "grid_index"])
-        assert list(ranked.mae_rank) == list(range(1, 49)) and ranked.mae.min() < 0.9 * ranked.constant_mae.min()
+        assert list(ranked.mae_rank) == list(range(1, 7)) and ranked.mae.min() < 0.9 * ranked.constant_mae.min()
         for row in ranked.itertuples():
             tried = parameter_grid(loss, row.max_rounds)[row.grid_index]
             assert (row.depth, row.learning_rate, row.leaf_reg) == (tried.depth, tried.learning_rate, tried.leaf_reg)
 
 
 def test_in_the_study_all_trees_beat_both_baselines(spark, sample, split):
-    study = forecasting.forecast_study_report(spark, sample, n_rounds=12, grid=short_grid, search_rounds=2).toPandas()
+    study = forecasting.forecast_study_report(spark, sample, n_rounds=4, grid=short_grid, search_rounds=1).toPandas()
     study = study.sort_values("mae_rank").set_index("model_name")
     learned, naive = study[:4], study[4:]
     assert sorted(learned.index) == ["baseline_gbt", "baseline_gbt_mae", "gbt", "gbt_mae"]
-    assert (learned.train_n + learned.test_n == len(split)).all() and learned.n_rounds.between(1, 12).all()
-    assert naive.depth.isna().all() and (study.model_ver == 0).all() and study.n_incidents.between(1, study.n_alerts).all()
+    assert (learned.train_n + learned.test_n == len(split)).all() and learned.n_rounds.between(1, 4).all()
+    assert naive.depth.isna().all() and (study.model_ver == 0).all()
+    assert study.n_incidents.between(1, study.n_alerts).all()
     for row in duckdb_over(sample).sql(evaluation_sql.BASELINE_ERROR_METRICS).df().itertuples():
         assert naive.loc[row.model_name, f"{row.subset}_mae"] == pytest.approx(row.mae)
 

@@ -69,7 +69,8 @@ WRITES = st.tuples(st.sampled_from(["replace", "append", "append", "upsert", "up
 @example(writes=[("upsert", ["a1", "b1"], [], False), ("append", ["a1"], [], True), ("upsert", [], ["b1"], True)])
 @given(writes=st.lists(WRITES, min_size=3, max_size=6))
 def test_compacting_at_any_point_changes_no_read(spark, writes):
-    table, expected = Warehouse.temporary(spark).table("pairs", PAIRS, key=["key"], partition=F.left("key", F.lit(1))), []
+    table = Warehouse.temporary(spark).table("pairs", PAIRS, key=["key"], partition=F.left("key", F.lit(1)))
+    expected = []
     for number, (kind, keys, withdrawn, then_compact) in enumerate(writes):
         rows = [(key, number) for key in keys]
         if kind == "upsert":
