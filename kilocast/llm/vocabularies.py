@@ -14,7 +14,7 @@ from kilocast.llm.text import CAPITAL, PUNCTUATION, Texts, bounds_of, string_col
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_MAX_REMEMBERED_PIECES = 500_000
+_MAX_REMEMBERED_PIECES, _MAX_REMEMBERED_LENGTH = 1_000_000, 32
 _PIECES_PER_CALL = 4096
 
 
@@ -52,7 +52,9 @@ class TextEncoder:
     def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
         known = self._remembered
         if len(known) > _MAX_REMEMBERED_PIECES:
-            known.clear()
+            # Frequent words come early, so the newest entries are the ones least missed.
+            for _ in range(len(known) // 4):
+                known.popitem()
         packed = list(map(known.get, pieces))
         new = [place for place, ids in enumerate(packed) if ids is None]
         for first in range(0, len(new), _PIECES_PER_CALL):
@@ -60,7 +62,7 @@ class TextEncoder:
             encodings = self._tokenizer.encode_batch_fast([pieces[place] for place in places], add_special_tokens=False)
             for place, encoding in zip(places, encodings):
                 packed[place] = array("I", encoding.ids).tobytes()
-        known.update((pieces[place], packed[place]) for place in new if len(pieces[place]) <= 32)
+        known.update((pieces[place], packed[place]) for place in new if len(pieces[place]) <= _MAX_REMEMBERED_LENGTH)
         bounds = bounds_of(np.fromiter(map(len, packed), np.int64, len(packed))) // 4
         return list_column(np.frombuffer(b"".join(packed), np.uint32), bounds)
 
