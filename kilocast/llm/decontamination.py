@@ -50,7 +50,7 @@ class MatchRule:
 
     min_share: float = 0.5
     min_words: int = 8
-    enough_words: int = 20
+    enough_words: int = 13
     seed_words: int = 3
     max_seed_chance: float = 1e-7
     max_seed_items: int = 32

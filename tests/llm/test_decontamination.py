@@ -57,7 +57,7 @@ def test_edited_copies_score_as_in_aligning_everything_with_everything(spark):
     }
     found = benchmark_matches(numbered(spark, texts), table(spark, ITEMS, list(enumerate(items))))
     found = rows_of(found, "doc_id", "item_id", "score")
-    assert found == [(*pair, pytest.approx(score)) for pair, score in scores.items() if score >= 0.5]
+    assert found == [(*pair, pytest.approx(score)) for pair, score in scores.items() if score >= 13 / 40]
     assert [doc_id for doc_id, *_ in found] == [0, 1, 2, 3, 4, 5, 8, 8]
 
 
@@ -74,11 +74,11 @@ def test_odd_documents_and_items(spark):
     items = [(1, " ".join(long_item)), (3, item), (2, item), (2, item), (None, short_item)]
     items += [(4, None), (5, ""), (6, "one")]
     leaks = [
-        (10, " ".join(long_item[500:530])),
+        (10, " ".join(long_item[500:513])),
         (11, f"{prose(3, 300_000)} {item}"),
         *[(None, f"so {short_item}!")] * 2,
     ]
-    clean = [*enumerate(ODD_TEXTS), (None, "five words make that item"), (10, "same id, other text")]
+    clean = [*enumerate(ODD_TEXTS), (None, "five words make that item"), (10, " ".join(long_item[500:512]))]
     corpus = with_clashing_columns(documents(spark, [*leaks, *clean]))
     benchmark = with_clashing_columns(table(spark, ITEMS, items))
     report = rows_of(contamination_report(corpus, benchmark))
