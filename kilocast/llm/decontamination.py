@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kilocast.llm.alignment import MATCH_GAIN, local_alignment_scores
 from kilocast.llm.batches import list_column, map_slices, slices
-from kilocast.llm.frames import document_key, whole_text, workspace
+from kilocast.llm.frames import DOCUMENT_KEY, document_key, whole_text, workspace
 from kilocast.llm.text import DIGIT, Texts, bounds_of, ngram_hashes, spread
 from kilocast.sources.scratch import Store, materialize
 
@@ -71,7 +71,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, rule: MatchRul
         seeds = _specific_seeds(segments, rule, store)
 
         cut_texts = partial(_seeded_passages, seed_filter=_seed_filter(seeds), rule=rule)
-        columns = f"key {texts.schema['key'].dataType.simpleString()}, passage binary, seeds array<long>"
+        columns = f"key {DOCUMENT_KEY}, passage binary, seeds array<long>"
         passages = store(map_slices(texts, cut_texts, columns).withColumn("passage_id", F.xxhash64("passage")))
 
         pairs = passages.select("passage_id", F.explode("seeds").alias("seed")).join(seeds, "seed")

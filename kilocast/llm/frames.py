@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from kilocast.session import session_defaults
 from kilocast.sources.scratch import Store, scratch_tables
 
+DOCUMENT_KEY = "struct<doc_id: long, content: long>"
+
 _WORK_SETTINGS = {
     # Once a step is stored, nothing reads its shuffle again. Left alone, the shuffles of all steps would add up.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -33,7 +35,8 @@ def whole_text() -> Column:
 def document_key(documents: DataFrame, *others: str) -> Column:
     """What tells documents apart even where ids are null or repeated. Joins on it match null with null."""
     content = F.xxhash64(documents["text"], *(documents[name] for name in others))
-    return F.struct(documents["doc_id"].alias("doc_id"), content.alias("content"))
+    # This is the type that a key has when read back. Any other would be cast in a join, at the cost of a shuffle.
+    return F.struct(documents["doc_id"], content).cast(DOCUMENT_KEY)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -84,6 +84,13 @@ def test_odd_rows_are_mixed_once_each(spark):
     assert Counter(row.doc_id for row in selected.collect()) == {doc_id: 2 for doc_id in taken if taken[doc_id]}
 
 
+def test_texts_are_shuffled_only_once(spark):
+    corpus = queries.read_table(spark.newSession(), data_folder("sf0.001"), "documents")
+    corpus.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(queries.standard_mixture(corpus).select_documents(corpus))
+    assert len(re.findall(r"\) Exchange\nInput.*(?:row|first)#", plan)) == 1
+
+
 def test_an_empty_table_mixes_to_nothing(spark):
     mixture = queries.standard_mixture(documents(spark, []))
     assert mixture.usage().collect() == mixture.pieces.collect() == []
