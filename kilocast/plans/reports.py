@@ -8,7 +8,7 @@ from kilocast.operators import alerts, distribution, incidents, metrics, quality
 from kilocast.operators.alerts import ALERT_MODEL, ALERT_QUANTILE
 from kilocast.operators.residuals import latest_residuals
 from kilocast.session import run_concurrently
-from kilocast.sources.scratch import materialize
+from kilocast.sources.scratch import materialized, scratch_tables
 from kilocast.sources.warehouse import Warehouse
 
 
@@ -18,31 +18,33 @@ def profile_report(warehouse: Warehouse, readings: DataFrame) -> dict[str, DataF
     The readings are read twice, into tallies by time and counts by value, and all tables come from those.
     """
     summaries = quality.hourly_tallies(readings), distribution.power_counts(readings)
-    tallies, counts = run_concurrently(warehouse.spark, [partial(materialize, rows) for rows in summaries])
-    return warehouse.publish_reports(
-        {
-            "reading_profile": quality.reading_profile(tallies),
-            "monthly_empty_rate": quality.monthly_empty_rate(tallies),
-            "daily_empty_rate": quality.daily_empty_rate(tallies),
-            "empty_rate_matrix": quality.empty_rate_matrix(tallies),
-            "hour_of_day_profile": quality.hour_of_day_profile(tallies),
-            "active_power_summary": distribution.describe(counts),
-            "active_power_histogram": distribution.histogram(counts),
-        }
-    )
+    with scratch_tables(warehouse.spark) as store:
+        tallies, counts = run_concurrently(warehouse.spark, [partial(store, rows) for rows in summaries])
+        return warehouse.publish_reports(
+            {
+                "reading_profile": quality.reading_profile(tallies),
+                "monthly_empty_rate": quality.monthly_empty_rate(tallies),
+                "daily_empty_rate": quality.daily_empty_rate(tallies),
+                "empty_rate_matrix": quality.empty_rate_matrix(tallies),
+                "hour_of_day_profile": quality.hour_of_day_profile(tallies),
+                "active_power_summary": distribution.describe(counts),
+                "active_power_histogram": distribution.histogram(counts),
+            }
+        )
 
 
 def error_report(warehouse: Warehouse, predictions: DataFrame, hourly: DataFrame) -> dict[str, DataFrame]:
     """Which model is best, and when does it miss? A leaderboard and test errors by hour, weekday and month."""
-    residuals = materialize(latest_residuals(predictions, hourly).select("model_name", "hour_ts", "subset", "resid"))
-    return warehouse.publish_reports(
-        {
-            "model_leaderboard": metrics.model_leaderboard(metrics.error_metrics(residuals)),
-            "mae_by_hour_of_day": metrics.mae_by_hour_of_day(residuals),
-            "mae_by_weekday": metrics.mae_by_weekday(residuals),
-            "mae_by_month": metrics.mae_by_month(residuals),
-        }
-    )
+    errors = latest_residuals(predictions, hourly).select("model_name", "hour_ts", "subset", "resid")
+    with materialized(warehouse.spark, errors) as residuals:
+        return warehouse.publish_reports(
+            {
+                "model_leaderboard": metrics.model_leaderboard(metrics.error_metrics(residuals)),
+                "mae_by_hour_of_day": metrics.mae_by_hour_of_day(residuals),
+                "mae_by_weekday": metrics.mae_by_weekday(residuals),
+                "mae_by_month": metrics.mae_by_month(residuals),
+            }
+        )
 
 
 def alert_report(
@@ -55,15 +57,15 @@ def alert_report(
 ) -> dict[str, DataFrame]:
     """Which past hours would have raised an alert? Summaries per meter, incidents and data gaps."""
     residuals = latest_residuals(predictions, hourly, [model_name])
-    classified = materialize(alerts.classify_alerts(residuals, quantile, tolerance))
-    runs = incidents.alert_incidents(classified)
-    return warehouse.publish_reports(
-        {
-            "alert_summary": alerts.alert_summary(classified, quantile),
-            "backtest_totals": incidents.backtest_totals(classified),
-            "incidents": runs,
-            "incident_durations": incidents.incident_durations(runs),
-            "top_incidents": incidents.top_incidents(incidents.incident_context(classified)),
-            "data_gaps": incidents.missing_data_gaps(classified),
-        }
-    )
+    with materialized(warehouse.spark, alerts.classify_alerts(residuals, quantile, tolerance)) as classified:
+        runs = incidents.alert_incidents(classified)
+        return warehouse.publish_reports(
+            {
+                "alert_summary": alerts.alert_summary(classified, quantile),
+                "backtest_totals": incidents.backtest_totals(classified),
+                "incidents": runs,
+                "incident_durations": incidents.incident_durations(runs),
+                "top_incidents": incidents.top_incidents(incidents.incident_context(classified)),
+                "data_gaps": incidents.missing_data_gaps(classified),
+            }
+        )

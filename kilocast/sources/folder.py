@@ -5,14 +5,15 @@ import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
-_LOG, _LABELS = "_log", "_labels"
+_LOG, _LABELS, _NOTES = "_log", "_labels", "_notes.json"
 
 
 class Folder:
@@ -75,12 +76,16 @@ class Folder:
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write: its place in the order, its subfolder, and the label and notes that its writer gave it."""
+    """One finished write: its subfolder's name, which sorts in the order of commits, and its writer's label."""
 
-    number: int
     name: str
     label: str | None
-    notes: Any
+    folder: Folder
+
+    @cached_property
+    def notes(self) -> Any:
+        """What the writer noted. Notes lie in the commit's own folder, so they go when a retention job removes it."""
+        return json.loads(self.folder.read_text(_NOTES) or "null")
 
 
 def last_commit(folder: Folder) -> Commit | None:
@@ -96,7 +101,7 @@ def labelled_commit(folder: Folder, label: str | None) -> Commit | None:
 
 
 def commit(folder: Folder, kind: str, label: str | None, write: Callable[[str], Any]) -> Commit:
-    """Let ``write`` fill a new subfolder, then publish it, with the notes that ``write`` returns, as one log entry.
+    """Let ``write`` fill a new subfolder, keep any notes that it returns, then publish it by one tiny log entry.
 
     Nothing that was published is changed, so a stop at any moment leaves all earlier commits intact. There must be
     only one writer per folder at a time.
@@ -109,11 +114,12 @@ def commit(folder: Folder, kind: str, label: str | None, write: Callable[[str],
     while folder.holds(name):
         attempt += 1
         name = f"commit={number:010d}.{attempt}-{ending}"
-    done = Commit(number, name, label, write((folder / name).path))
+    if (notes := write((folder / name).path)) is not None:
+        (folder / name).write_text(_NOTES, json.dumps(notes))
     log, draft = folder / _LOG, f"{uuid.uuid4().hex}.draft"
-    log.write_text(draft, json.dumps(asdict(done)))
+    log.write_text(draft, json.dumps([name, label]))
     (log / draft).move_to(log / _entry_file(number))
-    return done
+    return Commit(name, label, folder / name)
 
 
 def _entry_file(number: int) -> str:
@@ -128,7 +134,10 @@ def _label_file(label: str) -> str:
 
 def _logged(folder: Folder, number: int) -> Commit | None:
     entry = (folder / _LOG).read_text(_entry_file(number))
-    return Commit(**json.loads(entry)) if entry else None
+    if entry is None:
+        return None
+    name, label = json.loads(entry)
+    return Commit(name, label, folder / name)
 
 
 def _count_commits(folder: Folder) -> int:

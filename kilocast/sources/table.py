@@ -15,6 +15,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from kilocast.functions.clock import hour_start
 from kilocast.schemas import STRING, schema_of
+from kilocast.session import session_defaults
 from kilocast.sources.folder import Commit, Folder, commit, labelled_commit, last_commit
 from kilocast.sources.literal import literal_frame
 
@@ -26,6 +27,8 @@ Contents = dict[str, list[str]]
 _PART = "part"
 # The only partition of a table that has no others.
 _WHOLE = ""
+# Scattered changes make many files of few bytes, so their tasks must not be merged just for being small.
+_SCATTERED_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 @dataclass(frozen=True)
@@ -101,7 +104,7 @@ class Table:
         wanted = touched.toDF("meter_id", "period")
 
         def narrow(rows: DataFrame) -> DataFrame:
-            nearby = rows.where(F.col("meter_id").between(lowest, highest))
+            nearby = rows.where(F.col(_PART).isin(partitions) & F.col("meter_id").between(lowest, highest))
             return nearby.withColumn("period", period(self.time_column)).join(wanted, wanted.columns, "left_semi")
 
         return self._merged(partitions, narrow)
@@ -147,7 +150,7 @@ class Table:
 
     def _write(self, kind: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         done = self._labelled(label) or self._commit(kind, rows, label)
-        if self.max_commits and len(done.notes["contents"]) > self.max_commits:
+        if self.max_commits and kind != REPLACE:
             self.compact(self.max_commits)
         return self._visible(self._scan(_written_by(done)))
 
@@ -171,15 +174,20 @@ class Table:
         # Rebalancing gives a small partition one file and splits a large one, so no task leaves slivers in all.
         placed = rows.withColumn(_PART, self.partition).hint("rebalance", _PART)
         order = ["meter_id", self.time_column] if self.time_column else []
-        placed.sortWithinPartitions(_PART, *order).write.partitionBy(_PART).parquet(path)
+        with session_defaults(rows.sparkSession, _SCATTERED_WRITE_SETTINGS):
+            placed.sortWithinPartitions(_PART, *order).write.partitionBy(_PART).parquet(path)
         return _partitions_in(Folder(self.folder.spark, path))
 
     def _scan(self, contents: Contents) -> DataFrame:
         stored = schema_of(self.schema, withdrawn=BooleanType(), commit=STRING, **{_PART: STRING})
         paths = [(self.folder / _path(name, part)).path for name, parts in contents.items() for part in parts]
+        spark = self.folder.spark
         if not paths:
-            return literal_frame(self.folder.spark, [], stored)
-        return self.folder.spark.read.schema(stored).option("basePath", self.folder.path).parquet(*paths)
+            return literal_frame(spark, [], stored)
+        # Spark would start a task for every folder that it lists.
+        n_tasks = str(spark.sparkContext.defaultParallelism)
+        with session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_tasks}):
+            return spark.read.schema(stored).option("basePath", self.folder.path).parquet(*paths)
 
     def _visible(self, stored: DataFrame) -> DataFrame:
         return stored.where(F.col("withdrawn").isNull()).select(*self.schema.names)
@@ -212,4 +220,4 @@ def _select(contents: Contents, is_wanted: Callable[[str], bool]) -> Contents:
 
 
 def _written_by(done: Commit | None) -> Contents:
-    return {done.name: done.notes["contents"].get(done.name, [])} if done else {}
+    return {done.name: done.notes["contents"].get(done.name, [])} if done and done.notes else {}

@@ -76,11 +76,10 @@ class Warehouse:
 
     def read_report(self, name: str) -> DataFrame:
         """The last published report of that name."""
-        folder = self.root / "reports" / name
-        published = last_commit(folder)
+        published = last_commit(self.root / "reports" / name)
         if not published:
             raise FileNotFoundError(f"no report {name!r} in {self.root.path}")
-        return self.spark.read.parquet((folder / published.name).path)
+        return self.spark.read.parquet(published.folder.path)
 
     def superseded_paths(self) -> list[str]:
         """The commits of all tables and reports that reads no longer use, for a retention job to remove."""

@@ -1,13 +1,14 @@
 """Stored tables, the prediction store and scratch space."""
 
 import math
+import re
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
 
 import pytest
-from hypothesis import example, given, settings
+from hypothesis import Phase, example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrameReader
@@ -65,7 +66,7 @@ KEYS = st.lists(st.sampled_from(["a1", "a2", "b1", None]), max_size=3)
 WRITES = st.tuples(st.sampled_from(["replace", "append", "append", "upsert", "upsert"]), KEYS, KEYS, st.booleans())
 
 
-@settings(max_examples=8, deadline=None, derandomize=True)
+@settings(max_examples=8, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate])
 @example(writes=[("upsert", ["a1", "b1"], [], False), ("append", ["a1"], [], True), ("upsert", [], ["b1"], True)])
 @given(writes=st.lists(WRITES, min_size=3, max_size=6))
 def test_compacting_at_any_point_changes_no_read(spark, writes):
@@ -151,6 +152,7 @@ def test_reading_hours_opens_only_their_days_and_pushes_the_meters_to_parquet(sp
     assert found.count() > 0
     assert_same_rows(found.select(*readings.columns), readings_in_hours(readings, hours))
     assert sorted(Path(file).parent.name for file in found.inputFiles()) == ["part=2024-03-23", "part=2024-03-31"]
+    assert re.search(r"PartitionFilters: \[part#\d+ IN \(2024-03-23,2024-03-31\)", plan_of(found))
     assert "GreaterThanOrEqual(meter_id,2), LessThanOrEqual(meter_id,2)" in plan_of(found)
 
 
