@@ -2,7 +2,8 @@
 
 Queries and candidates are both cut into blocks, so neither is broadcast and a task holds one block of each. It
 inverts its candidates into postings, scatters them into a dense score array for each query, and selects by
-partitioning. Only k rows per query and tile go on to the merge.
+partitioning. Only k rows per query and tile go on to the merge. Blocks are sized by their entries, so wide vectors
+need no more memory than narrow ones, and narrow ones are copied to few tiles.
 """
 
 import math
@@ -17,9 +18,14 @@ from pyspark.sql import functions as F
 from kilocast.llm.frames import grid_side, workspace
 from kilocast.sources.scratch import materialize
 
-BLOCK_ROWS = 4096
+BLOCK_ENTRIES = 1 << 20
+
+# The rows that hold a term, and its weights there. No rows stand for all of them, in order.
+Postings = tuple[np.ndarray | None, np.ndarray]
 
 _LARGEST_SCORE = 2**63 - 1
+# Adding a full column is faster than scattering, once a term is in this share of the rows.
+_FULL_COLUMN_SHARE = 1 / 4
 
 
 def quantized_rows(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -36,7 +42,9 @@ def quantized_rows(embeddings: DataFrame, scale: int) -> DataFrame:
     return sparse.select("vec_id", "entries.terms", "entries.weights")
 
 
-def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def top_inner_products(
+    queries: DataFrame, candidates: DataFrame, k: int, block_entries: int = BLOCK_ENTRIES
+) -> DataFrame:
     """Each query's ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both inputs are sparse rows with integer terms and weights. A candidate with the query's own id is skipped, one
@@ -44,12 +52,12 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_
     that range. Of rows that share an id only the greatest counts, rows with a null in one of the three columns take
     no part, and other columns are ignored.
     """
-    if min(k, block_rows) < 1:
-        raise ValueError("k and block_rows must be positive")
+    if min(k, block_entries) < 1:
+        raise ValueError("k and block_entries must be positive")
     with workspace(queries.sparkSession) as store:
         queries, candidates = store(_one_per_id(queries)), store(_one_per_id(candidates))
-        rows = "query_block", F.lit(max(math.ceil(queries.count() / block_rows), 1))
-        columns = "candidate_block", F.lit(max(math.ceil(candidates.count() / block_rows), 1))
+        rows = "query_block", F.lit(_block_count(queries, block_entries))
+        columns = "candidate_block", F.lit(_block_count(candidates, block_entries))
         tile = ["query_block", "candidate_block"]
         search = partial(_search_tile, k=k)
         best_of_tiles = (
@@ -68,43 +76,74 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
     return typed.groupBy("vec_id").agg(F.max(F.struct("terms", "weights")).alias("row")).select("vec_id", "row.*")
 
 
+def _block_count(rows: DataFrame, block_entries: int) -> int:
+    """A row's id counts as an entry too, which bounds a block of empty rows."""
+    n_entries = rows.agg(F.sum(F.size("terms") + 1)).first()[0]
+    return math.ceil((n_entries or 1) / block_entries)
+
+
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     candidates = candidates.sort_by("vec_id")
     ids = candidates["vec_id"].to_numpy()
     postings, heaviest = _invert(candidates)
     query_ids, best_ids, best_scores = [], [], []
-    for query in queries.select(["vec_id", "terms", "weights"]).to_pylist():
-        # Python's unbounded integers take over for the rare query whose sums might not fit.
-        exact_type = np.int64 if heaviest * sum(map(abs, query["weights"])) <= _LARGEST_SCORE else object
-        scores = np.zeros(len(ids), exact_type)
-        for term, weight in zip(query["terms"], query["weights"]):
+    for query in zip(queries["vec_id"], queries["terms"], queries["weights"]):
+        query_id, terms, weights = (value.as_py() for value in query)
+        scores = np.zeros(len(ids), _exact_type(heaviest * sum(map(abs, weights))))
+        for term, weight in zip(terms, weights):
             if term in postings:
-                rows, weights = postings[term]
-                np.add.at(scores, rows, weights.astype(exact_type, copy=False) * weight)
-        others = ids != query["vec_id"]
-        scores = np.clip(scores[others], -_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64)
-        best = _highest(scores, k)
-        query_ids += [query["vec_id"]] * len(best)
-        best_ids += ids[others][best].tolist()
+                _accumulate(scores, postings[term], weight)
+        if scores.dtype == object:
+            scores = np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64)
+        # One more than wanted, since the query's own row may be among them.
+        best = _highest(scores, k + 1)
+        best = best[ids[best] != query_id][:k]
+        query_ids += [query_id] * len(best)
+        best_ids += ids[best].tolist()
         best_scores += scores[best].tolist()
     found = {"query_id": query_ids, "vec_id": best_ids, "score": best_scores}
     return pa.table({name: pa.array(values, pa.int64()) for name, values in found.items()})
 
 
-def _invert(candidates: pa.Table) -> tuple[dict[int, tuple[np.ndarray, np.ndarray]], int]:
-    """By term, the rows that hold it and their weights; and the largest magnitude of any weight."""
+def _exact_type(magnitude: int) -> type:
+    """The fastest type that holds every integer up to a magnitude; Python's own have no limit."""
+    return np.int32 if magnitude < 2**31 else np.int64 if magnitude <= _LARGEST_SCORE else object
+
+
+def _invert(candidates: pa.Table) -> tuple[dict[int, Postings], int]:
+    """The postings of each term, and a positive bound on the magnitude of their weights."""
     term_lists = candidates["terms"].combine_chunks()
     terms, rows = term_lists.flatten().to_numpy(), pc.list_parent_indices(term_lists).to_numpy()
     weights = candidates["weights"].combine_chunks().flatten().to_numpy()
+    heaviest = max(int(weights.max(initial=1)), -int(weights.min(initial=0)))
+    weights = weights.astype(_exact_type(min(heaviest, _LARGEST_SCORE)))
+
+    def postings_at(entries: np.ndarray) -> Postings:
+        holders = rows[entries]
+        if len(holders) < _FULL_COLUMN_SHARE * len(candidates) or not np.diff(holders).all():
+            return holders, weights[entries]
+        column = np.zeros(len(candidates), weights.dtype)
+        column[holders] = weights[entries]
+        return None, column
+
     order = np.argsort(terms, kind="stable")
     present, starts = np.unique(terms[order], return_index=True)
-    postings = {term: (rows[own], weights[own]) for term, own in zip(present.tolist(), np.split(order, starts[1:]))}
-    return postings, max(int(weights.max(initial=0)), -int(weights.min(initial=0)))
+    return dict(zip(present.tolist(), map(postings_at, np.split(order, starts[1:])))), heaviest
+
+
+def _accumulate(scores: np.ndarray, postings: Postings, weight: int) -> None:
+    rows, weights = postings
+    gains = weights.astype(scores.dtype, copy=False) * weight
+    if rows is None:
+        scores += gains
+    else:
+        np.add.at(scores, rows, gains)
 
 
 def _highest(scores: np.ndarray, k: int) -> np.ndarray:
-    """The places of the ``k`` highest scores, in no order; among equal scores the earlier places win."""
-    if len(scores) <= k:
-        return np.arange(len(scores))
-    lowest_kept = np.partition(scores, -k)[-k]
-    return np.concatenate([np.flatnonzero(scores > lowest_kept), np.flatnonzero(scores == lowest_kept)])[:k]
+    """The places of the ``k`` highest scores, best first; among equal scores the earlier places win."""
+    places = np.arange(len(scores))
+    if len(scores) > k:
+        lowest_kept = np.partition(scores, -k)[-k]
+        places = np.concatenate([np.flatnonzero(scores > lowest_kept), np.flatnonzero(scores == lowest_kept)])[:k]
+    return places[np.argsort(-scores[places], kind="stable")]

@@ -9,6 +9,7 @@ from tests.llm.corpus import assert_matches_corpus_sql, table, with_clashing_col
 from tests.support import data_folder, rows_of
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
+SPARSE_ROWS = "vec_id long, terms array<int>, weights array<long>"
 
 
 def search_by_brute_force(vectors, k):
@@ -22,12 +23,12 @@ def search_by_brute_force(vectors, k):
     return found
 
 
-@pytest.mark.parametrize("block_rows", [7, 1000])
-def test_tiles_of_any_size_match_brute_force_with_many_ties(spark, block_rows):
+@pytest.mark.parametrize("block_entries", [7, 30, 1000])
+def test_tiles_of_any_size_match_brute_force_with_many_ties(spark, block_entries):
     chance = random.Random(0)
     vectors = {key: chance.choices([0.0, 0.0, 0.1, -0.3, 0.5], k=chance.randint(0, 6)) for key in range(-10, 60)}
     rows = quantized_rows(table(spark, EMBEDDINGS, list(vectors.items())), 4)
-    assert rows_of(top_inner_products(rows, rows, 5, block_rows)) == search_by_brute_force(vectors, 5)
+    assert rows_of(top_inner_products(rows, rows, 5, block_entries)) == search_by_brute_force(vectors, 5)
 
 
 def test_unusable_vectors_take_no_part_and_huge_ones_stay_exact(spark):
@@ -38,6 +39,19 @@ def test_unusable_vectors_take_no_part_and_huge_ones_stay_exact(spark):
     assert rows_of(top_inner_products(rows, rows, 5)) == search_by_brute_force(usable, 5)
 
 
+@pytest.mark.parametrize("largest_weight", [3, 2**14, 2**29])
+def test_rare_common_and_repeated_terms_add_up_at_every_width(spark, largest_weight):
+    chance = random.Random(largest_weight)
+    terms = {key: [0, *chance.choices([1, 1, 1, *range(2, 40)], k=6)] for key in range(60)}
+    rows = [(key, own, [chance.randint(-largest_weight, largest_weight) for _ in own]) for key, own in terms.items()]
+    vectors = {
+        key: [sum(weight for term, weight in zip(own, weights) if term == place) / 4 for place in range(40)]
+        for key, own, weights in rows
+    }
+    sparse = table(spark, SPARSE_ROWS, rows)
+    assert rows_of(top_inner_products(sparse, sparse, 5)) == search_by_brute_force(vectors, 5)
+
+
 def test_an_empty_side_finds_nothing(spark):
     none, one = (quantized_rows(table(spark, EMBEDDINGS, rows), 4) for rows in ([], [(1, [1.0])]))
     assert [top_inner_products(*sides, 5).count() for sides in ((none, one), (one, none), (one, one))] == [0, 0, 0]
