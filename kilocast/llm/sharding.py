@@ -2,7 +2,8 @@
 
 A size-weighted sample of keys gives quantile boundaries for many more ranges than there are shards. The ranges
 are then measured exactly, overfull ones are sampled and cut again, and consecutive ranges make up a shard. So
-sampling error cannot unbalance the shards, and no task ever sorts more than a range.
+sampling error cannot unbalance the shards, and no task ever sorts more than a range. A larger corpus gets more
+ranges, not larger ones.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from kilocast.llm.frames import bisect_right, literal_array, unused_name, workspace
 
 RECORD_OVERHEAD_BYTES = 8
+RANGE_BYTES = 2 << 30
 
 Splitter = tuple[int, int]
 
@@ -25,25 +27,31 @@ _MAX_PASSES = 4
 
 
 def assign_shards(
-    documents: DataFrame, n_shards: int, key: Column | None = None, ranges_per_shard: int = 64
+    documents: DataFrame,
+    n_shards: int,
+    key: Column | None = None,
+    ranges_per_shard: int = 64,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Add each document's ``size`` in bytes, its ``shard``, and its ``slot`` there, gapless from 0.
 
     Shards and slots ascend with the integer ``key``. By default that is a hash of the text, which shuffles the
-    corpus and keeps equal texts together, unless they overfill a range and are divided by ``doc_id``. Only about
-    16 sampled keys per range reach the submitting process, whatever the size of the corpus.
+    corpus and keeps equal texts together, unless they overfill a range and are divided by ``doc_id``. A shard
+    has ``ranges_per_shard`` ranges, or more where these would exceed ``range_bytes``. Only about 16 sampled keys
+    per range reach the submitting process.
 
     A null text has no bytes and a null key sorts first. Rows equal in key and id share a shard and get neighbouring
-    slots. With too few documents some shards stay empty. Columns with the three names are replaced.
+    slots. A very long text is never cut, so its shard may be larger than the others. With too few documents some
+    shards stay empty, and an empty table stays empty. Columns with the three names are replaced.
     """
-    if min(n_shards, ranges_per_shard) < 1:
-        raise ValueError("n_shards and ranges_per_shard must be positive")
+    if min(n_shards, ranges_per_shard, range_bytes) < 1:
+        raise ValueError("n_shards, ranges_per_shard and range_bytes must be positive")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + RECORD_OVERHEAD_BYTES
     key = F.xxhash64("text") if key is None else F.coalesce(key.cast("long"), F.lit(_LOWEST))
     position = F.struct(key.alias("key"), F.xxhash64("doc_id").alias("tie"))
     with workspace(documents.sparkSession) as store:
         records = store(documents.select(position.alias("position"), size.alias("size")))
-        splitters, ranges = _split_into_ranges(records, n_shards * ranges_per_shard)
+        splitters, ranges = _split_into_ranges(records, n_shards * ranges_per_shard, range_bytes)
     shards, first_slots = _pack_ranges(ranges, len(splitters) + 1, n_shards)
 
     at, in_range = unused_name(documents, "position"), unused_name(documents, "range")
@@ -67,14 +75,14 @@ def _range_of(position: Column, splitters: Sequence[Splitter]) -> Column:
     return bisect_right([{"key": key, "tie": tie} for key, tie in splitters], "struct<key: long, tie: long>", position)
 
 
-def _split_into_ranges(records: DataFrame, n_ranges: int) -> tuple[list[Splitter], list[Row]]:
+def _split_into_ranges(records: DataFrame, n_ranges: int, range_bytes: int) -> tuple[list[Splitter], list[Row]]:
     """Ascending splitters, and the exact measures of the non-empty ranges between them."""
     splitters: list[Splitter] = []
     for attempt in range(_MAX_PASSES + 1):
         placed = records.withColumn("range", _range_of(F.col("position"), splitters))
         measures = [F.count("*").alias("n_rows"), F.sum("size").alias("size"), F.max("size").alias("largest")]
         ranges = sorted(placed.groupBy("range").agg(*measures).collect())
-        share = sum(measured.size for measured in ranges) / n_ranges
+        share = min(sum(measured.size for measured in ranges) / n_ranges, range_bytes)
         limit = _OVERFULL * share if splitters else 0
         overfull = [measured.range for measured in ranges if measured.size - measured.largest > limit]
         if not overfull or attempt == _MAX_PASSES:
