@@ -20,7 +20,7 @@ from kilocast.sources.scratch import materialize
 
 BLOCK_ENTRIES = 1 << 20
 
-# The rows that hold a term, and its weights there. No rows stand for all of them, in order.
+# The rows that hold a term, and its weights there. None stands for all rows, in order.
 Postings = tuple[np.ndarray | None, np.ndarray]
 
 _LARGEST_SCORE = 2**63 - 1
@@ -49,8 +49,8 @@ def top_inner_products(
 
     Both inputs are sparse rows with integer terms and weights. A candidate with the query's own id is skipped, one
     that shares no term scores 0, and ties go to the smaller id. Scores are exact; one beyond 64 bits is cut to
-    that range. Of rows that share an id only the greatest counts, rows with a null in one of the three columns take
-    no part, and other columns are ignored.
+    that range. Of rows that share an id only the greatest counts, and other columns are ignored. Rows with a null
+    in or inside the three columns, or not as many weights as terms, take no part. An empty side finds nothing.
     """
     if min(k, block_entries) < 1:
         raise ValueError("k and block_entries must be positive")
@@ -73,6 +73,8 @@ def top_inner_products(
 
 def _one_per_id(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("long"), "terms", F.col("weights").cast("array<long>")).dropna()
+    lengths = [F.size(values) for name in ("terms", "weights") for values in (name, F.array_compact(name))]
+    typed = typed.where(F.least(*lengths) == F.greatest(*lengths))
     return typed.groupBy("vec_id").agg(F.max(F.struct("terms", "weights")).alias("row")).select("vec_id", "row.*")
 
 

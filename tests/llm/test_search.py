@@ -52,6 +52,12 @@ def test_rare_common_and_repeated_terms_add_up_at_every_width(spark, largest_wei
     assert rows_of(top_inner_products(sparse, sparse, 5)) == search_by_brute_force(vectors, 5)
 
 
+def test_malformed_sparse_rows_take_no_part(spark):
+    malformed = [(3, [0, None], [1, 1]), (4, [0], [None]), (5, [0, 1], [9]), (6, None, [1]), (0, [0], [9, 9])]
+    rows = table(spark, SPARSE_ROWS, [(1, [0], [2]), (2, [0], [3]), *malformed])
+    assert rows_of(top_inner_products(rows, rows, 5)) == [(1, 1, 2, 6), (2, 1, 1, 6)]
+
+
 def test_an_empty_side_finds_nothing(spark):
     none, one = (quantized_rows(table(spark, EMBEDDINGS, rows), 4) for rows in ([], [(1, [1.0])]))
     assert [top_inner_products(*sides, 5).count() for sides in ((none, one), (one, none), (one, one))] == [0, 0, 0]
