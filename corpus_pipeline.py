@@ -4,6 +4,10 @@ Every stage takes a session, the documents that the stage before it kept, and th
 return their input's columns unchanged, whatever these are named. An empty table passes through as an empty table.
 """
 
+import logging
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kilocast.llm.decontamination import drop_contaminated
@@ -12,8 +16,13 @@ from kilocast.llm.language import fit_language_model, keep_identified
 from kilocast.llm.near_duplicates import drop_near_duplicates
 from kilocast.llm.queries import N_SHARDS, read_table, standard_mixture
 from kilocast.llm.sharding import assign_shards
+from kilocast.sources.folder import Folder, commit, last_commit
 from kilocast.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages with which the corpus is labelled.
@@ -67,3 +76,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but every stage's result stays under ``work_dir``, and another call resumes after the last one.
+
+    A stage counts only once it is written whole. A work folder serves one data folder, whose tables must not change.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        folder = Folder(spark, work_dir) / name
+        done = last_commit(folder) or commit(folder, "stage", None, partial(_write_stage, stage, docs, sf_dir))
+        if done.notes["data_dir"] != sf_dir:
+            raise ValueError(f"{work_dir} holds the stages of {done.notes['data_dir']}; take a new work folder")
+        log.info("%s turned %d rows into %d", name, done.notes["rows_in"], done.notes["rows_out"])
+        docs = spark.read.parquet(done.folder.path)
+    return docs
+
+
+def stage_counts(spark: SparkSession, work_dir: str) -> dict[str, tuple[int, int]]:
+    """The rows that went into and came out of each stage that ``run_resumable`` has finished, in order."""
+    commits = {name: last_commit(Folder(spark, work_dir) / name) for name, _ in STAGES}
+    return {name: (done.notes["rows_in"], done.notes["rows_out"]) for name, done in commits.items() if done}
+
+
+def _write_stage(stage: Stage, docs: DataFrame, sf_dir: str, path: str) -> dict:
+    spark = docs.sparkSession
+    with workspace(spark):
+        stage(spark, docs, sf_dir).write.parquet(path)
+    return {"data_dir": sf_dir, "rows_in": docs.count(), "rows_out": spark.read.parquet(path).count()}
