@@ -39,7 +39,8 @@ def format_chats(
 
     Of equal conversations the smallest id stays, and ``n_copies`` counts them all. Only the order of turn numbers
     matters; null ones come last, and ties go by role and text. Repeated rows count once, a null role is ``unknown``
-    and a null text empty. Rows without a ``conv_id`` belong to no conversation. Other columns are ignored.
+    and a null text empty. Rows without a ``conv_id`` belong to no conversation. A very long turn is rendered whole,
+    an empty log renders nothing, and other columns are ignored.
     """
     numbered = _number_turns(turns, turns_per_part)
     numbered = materialize(numbered.withColumn("part", F.expr(f"position DIV {turns_per_part:d}")))

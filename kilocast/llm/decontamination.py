@@ -91,7 +91,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, rule: MatchRul
 def contamination_report(documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
     """For each row: ``doc_id``, ``contaminated``, ``n_items`` copied, and the best match's ``item_id`` and ``score``.
 
-    Ties go to the smaller item id. A clean document has no item and score 0. Other columns are ignored.
+    Ties go to the smaller item id. A clean document, which a null or empty text always is, has no item and score 0.
+    Very long texts are searched to their end, and repeated rows get the same answer. An empty benchmark leaves all
+    documents clean, an empty corpus gives no rows, and other columns are ignored.
     """
     best = F.min(F.struct((-F.col("score")).alias("order"), "item_id", "score")).alias("best")
     found = benchmark_matches(documents, benchmark, rule).groupBy("key").agg(F.count("*").alias("n_items"), best)

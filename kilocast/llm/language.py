@@ -80,7 +80,8 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text, one without a letter, and any text under a model without languages get ``und`` with score 0. Ties
     go to the first language by code point; a text of which nothing is known scores 0.5 at most. Repeated rows
-    get the same answer, and columns with the two names are replaced.
+    get the same answer, very long texts are read to their end, and an empty table stays empty. Columns with the two
+    names are replaced.
     """
     verdict = _verdict(documents, model)
     return documents.withColumns({"lang_pred": verdict["lang"], "score": verdict["score"]})

@@ -75,7 +75,8 @@ def mix_sources(
     to the others by weight. There may be up to ``MAX_SOURCES`` sources.
 
     A null source is a source of its own. A null or blank text has size 0 and is never taken. Rows equal in id,
-    source and text are one document. Other columns are ignored, and neither order nor partitioning matters.
+    source and text are one document, and a null id is an id like any other. A very long text fills several blocks,
+    and an empty table mixes to nothing. Other columns are ignored, and neither order nor partitioning matters.
     """
     if budget < 0 or min(max_epochs, block_words) < 1:
         raise ValueError("budget must not be negative, and max_epochs and block_words must be positive")

@@ -53,7 +53,8 @@ def with_quality(documents: DataFrame, model: ChainModel) -> DataFrame:
     """Add the quality ``score`` from 0 to 1 and ``line_scores``, the chance that each non-blank line is good.
 
     Only the whole text counts, each row by itself and without a shuffle. A null, empty or blank text has no line
-    and scores 0. Columns with the two names are replaced.
+    and scores 0. All lines of a very long text are scored, repeated rows score alike, and an empty table stays
+    empty. Columns with the two names are replaced.
     """
     verdict = of_text(partial(_score, model=model), "struct<score: double, lines: array<double>>")
     return documents.withColumns({"score": verdict["score"], "line_scores": verdict["lines"]})

@@ -42,7 +42,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, end_
 
     Texts are shuffled once and tokenized once; their ids wait in scratch space until all have been counted.
     A null or empty text becomes just the end id. Null ids sort first, rows that share an id are all written, in
-    the order of their texts, and equally frequent tokens rank by id. Other columns are ignored.
+    the order of their texts, and equally frequent tokens rank by id. A very long text stays whole in one block, an
+    empty table makes a folder without documents, and other columns are ignored.
     """
     spark = documents.sparkSession
     ordered = (
