@@ -11,13 +11,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kilocast.llm.batches import matrix_column
+from kilocast.llm.batches import list_column, matrix_column
 from kilocast.llm.text import Texts, bounds_of, combine, mix, ngram_hashes, spread
 
 SIGNATURES = (
     "doc_id long, n_shingles long, digest struct<low: long, high: long>, "
     "buckets array<long>, nibbles array<long>, parity array<long>"
 )
+SHINGLE_HOLDERS = "shingle long, lowest long, highest long, holders array<long>"
 
 _PARITY_BITS = 1024
 # A pair is passed over only if its estimated similarity lies this many standard deviations below the threshold.
@@ -104,13 +105,19 @@ class MinHash:
             "parity": matrix_column(np.packbits(is_odd).view(np.int64).reshape(n_sets, -1)),
         }
 
-    def count_shingles(self, documents: pa.RecordBatch) -> dict:
-        """Each ``shingle`` with the number ``n`` of sets that hold it, and the ``doc_id`` and ``n_shingles`` of one."""
+    def list_holders(self, documents: pa.RecordBatch) -> dict:
+        """The ``SHINGLE_HOLDERS`` columns: each shingle with the lowest and highest ``component`` that holds it.
+
+        Where these two are the same, ``holders`` lists the ids of the documents.
+        """
         shingles, bounds = self.shingle_sets(documents["text"])
-        different, firsts, counts = np.unique(shingles.view(np.int64), return_index=True, return_counts=True)
-        owners = np.searchsorted(bounds, firsts, side="right") - 1
-        owner = {"doc_id": documents["doc_id"].take(owners), "n_shingles": np.diff(bounds)[owners]}
-        return {"shingle": different, "n": counts, **owner}
+        different, counts = np.unique(shingles, return_counts=True)
+        owners, firsts = spread(np.diff(bounds))[0][np.argsort(shingles)], bounds_of(counts)[:-1]
+        components = documents["component"].to_numpy()[owners]
+        lowest, highest = np.minimum.reduceat(components, firsts), np.maximum.reduceat(components, firsts)
+        ids = documents["doc_id"].to_numpy()[owners[np.repeat(lowest == highest, counts)]]
+        holders = list_column(ids, bounds_of(counts * (lowest == highest)))
+        return {"shingle": different.view(np.int64), "lowest": lowest, "highest": highest, "holders": holders}
 
     def are_linked(self, texts: pa.Array, others: pa.Array) -> np.ndarray:
         """Whether the full sets of each pair of texts reach the threshold."""

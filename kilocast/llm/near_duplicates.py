@@ -5,8 +5,9 @@
    candidates as it has members, not their square.
 3. Candidates are confirmed on full sets, and confirmed links are closed into components.
 4. A star misses the links of *strays*, the members that end up outside their hub's component. They are screened
-   against the rest of their bucket in tiles of a fixed size, so that the stars lose no link. A bucket larger than
-   a tile first sheds the members that provably link with nothing in it, such as texts that only share a passage.
+   against the rest of their bucket in tiles of a fixed size, so that the stars lose no link. A bucket whose strays
+   would fill a tile first sheds the members that provably link with no other component in it, such as the pages
+   of one template.
 """
 
 from functools import partial
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from kilocast.llm.batches import map_slices
 from kilocast.llm.components import component_roots
 from kilocast.llm.frames import grid_side, unused_name, whole_text, workspace
-from kilocast.llm.minhash import SIGNATURES, MinHash
+from kilocast.llm.minhash import SHINGLE_HOLDERS, SIGNATURES, MinHash
 from kilocast.sources.scratch import Store, materialize
 
 TILE_MEMBERS = 256
@@ -65,8 +66,8 @@ def _link_sets(sets: DataFrame, texts: DataFrame, minhash: MinHash, store: Store
     texts = store(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
     spokes = _stars(members, store)
     roots = component_roots(_confirmed(spokes.select("doc_id", "hub"), texts, minhash), store)
-    unsettled = _without_loners(spokes.where("size > 2"), texts, minhash, store)
-    missed = store(_confirmed(_stray_candidates(unsettled, roots, sets, minhash, store), texts, minhash))
+    unsettled = _without_loners(store(_placed(spokes.where("size > 2"), roots)), sets, texts, minhash, store)
+    missed = store(_confirmed(_stray_candidates(unsettled, sets, minhash, store), texts, minhash))
     return roots if missed.isEmpty() else component_roots(roots.union(missed), store)
 
 
@@ -87,35 +88,52 @@ def _stars(members: DataFrame, store: Store) -> DataFrame:
     return store(members.join(hubs, "bucket").where("doc_id != hub").drop("centrality"))
 
 
-def _without_loners(spokes: DataFrame, texts: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
-    """Drop from crowded buckets each text that shares too few shingles with all of their members put together."""
-    is_crowded = F.col("size") > TILE_MEMBERS
-    crowd = texts.join(spokes.where(is_crowded).select("doc_id").distinct(), "doc_id", "left_semi")
-    listed = map_slices(crowd, minhash.count_shingles, "shingle long, n long, doc_id long, n_shingles long")
-    of_owner = [F.min(name).alias(name) for name in ("doc_id", "n_shingles")]
-    unshared = listed.groupBy("shingle").agg(F.sum("n").alias("n"), *of_owner).where("n = 1")
-    n_unshared = unshared.groupBy("doc_id", "n_shingles").count()
-    loners = n_unshared.where(100 * F.col("count") > (100 - minhash.threshold_percent) * F.col("n_shingles"))
-    # An id that stands for several texts may still link through another of them.
-    loners = store(loners.join(texts.groupBy("doc_id").count().where("count > 1"), "doc_id", "left_anti"))
-    return spokes.where(~is_crowded).unionByName(spokes.where(is_crowded).join(loners, "doc_id", "left_anti"))
+def _placed(spokes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each spoke with its ``component``, and whether it ``is_stray`` from that of its hub."""
+    placed = _with_component(_with_component(spokes, roots, "doc_id", "component"), roots, "hub", "home")
+    return placed.selectExpr("bucket", "size", "doc_id", "component", "component != home AS is_stray")
 
 
-def _stray_candidates(
-    spokes: DataFrame, roots: DataFrame, sets: DataFrame, minhash: MinHash, store: Store
-) -> DataFrame:
+def _without_loners(placed: DataFrame, sets: DataFrame, texts: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
+    """Drop from buckets with many strays each member that cannot link with a mate from another component.
+
+    A shingle is private if no other component of these buckets holds it. With p of its n shingles private, and q of
+    the mate's, a member's similarity is at most (n - p) / (n + q). The least q of the bucket stands for all mates.
+    """
+    crowded = store(placed.where("is_stray").groupBy("bucket").count().where(F.col("count") >= TILE_MEMBERS))
+    if crowded.isEmpty():
+        return placed
+    members = placed.join(crowded, "bucket", "left_semi")
+    crowd = store(texts.join(members.select("doc_id", "component").distinct(), "doc_id"))
+    members = members.join(sets.groupBy("doc_id").agg(F.max("n_shingles").alias("n")), "doc_id")
+    members = store(members.join(_private_shingles(crowd, minhash, store), "doc_id", "left").fillna({"p": 0}))
+    bounded = members.join(store(members.groupBy("bucket").agg(F.min("p").alias("q"))), "bucket")
+    linkable = bounded.where(F.expr("100 * (n - p)") >= minhash.threshold_percent * F.expr("n + q"))
+    return store(placed.join(crowded, "bucket", "left_anti").unionByName(linkable.select(*placed.columns)))
+
+
+def _private_shingles(crowd: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
+    """``doc_id`` and the number ``p`` of its shingles that no other component holds, for the texts that have any."""
+    listed = store(map_slices(crowd, minhash.list_holders, SHINGLE_HOLDERS))
+    spans = listed.groupBy("shingle").agg((F.min("lowest") != F.max("highest")).alias("is_shared"))
+    private = listed.where(F.size("holders") > 0).join(store(spans.where("is_shared")), "shingle", "left_anti")
+    counts = private.select(F.explode("holders").alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("p"))
+    # The counts of an id that stands for several texts have been added up, and bound none of them.
+    return counts.join(crowd.groupBy("doc_id").count().where("count > 1"), "doc_id", "left_anti")
+
+
+def _stray_candidates(placed: DataFrame, sets: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
     """Pairs of a stray and a bucket mate from another component, if their sketches leave a link possible."""
-    placed = _with_component(spokes, roots, "doc_id", "component")
-    placed = _with_component(placed, roots, "hub", "home")
-    placed = store(placed.selectExpr("bucket", "size", "doc_id", "component", "component != home AS is_stray"))
     divided = placed.groupBy("bucket").agg(
-        F.count_if("is_stray").alias("n_strays"), (F.min("component") != F.max("component")).alias("is_divided")
+        F.count("*").alias("n_mates"),
+        F.count_if("is_stray").alias("n_strays"),
+        (F.min("component") != F.max("component")).alias("is_divided"),
     )
     divided = store(divided.where("is_divided").drop("is_divided"))
     mates = store(placed.join(divided, "bucket").join(sets.select("doc_id", "n_shingles", *_SKETCHES), "doc_id"))
 
     rows = "tile_row", F.ceil(F.col("n_strays") / TILE_MEMBERS)
-    columns = "tile_column", F.ceil(F.col("size") / TILE_MEMBERS)
+    columns = "tile_column", F.ceil(F.col("n_mates") / TILE_MEMBERS)
     strays = grid_side(mates.where("is_stray"), "doc_id", rows, columns).alias("stray")
     others = grid_side(mates, "doc_id", columns, rows).alias("mate")
     is_open = F.expr("stray.component != mate.component AND (NOT mate.is_stray OR stray.doc_id < mate.doc_id)")

@@ -81,7 +81,9 @@ def test_members_that_link_with_each_other_but_not_with_their_hub_are_found(spar
     assert rows_of(found) == group_by_brute_force(dict(enumerate(texts)))
 
 
-def test_texts_that_only_share_a_passage_are_not_screened_against_each_other(spark, monkeypatch):
+@pytest.mark.parametrize("own_words", [50, 17])
+def test_texts_that_only_share_a_passage_are_not_screened_against_each_other(spark, monkeypatch, own_words):
+    """With 17 words of their own the texts have a similarity of 0.73. The first two are near copies."""
     screened, screen = set(), near_duplicates._stray_candidates
 
     def record(spokes, *others):
@@ -90,9 +92,25 @@ def test_texts_that_only_share_a_passage_are_not_screened_against_each_other(spa
 
     monkeypatch.setattr(near_duplicates, "TILE_MEMBERS", 16)
     monkeypatch.setattr(near_duplicates, "_stray_candidates", record)
-    texts = [f"{prose(9, 100)} {prose(1000 + max(n, 1), 50)} end{n}" for n in range(200)]
+    texts = [f"{prose(9, 100)} {prose(1000 + max(n, 1), own_words)} end{n}" for n in range(200)]
     assert rows_of(near_duplicate_groups(numbered(spark, texts))) == group_by_brute_force(dict(enumerate(texts)))
-    assert screened == {0, 1}
+    assert screened == set()
+
+
+@pytest.mark.parametrize("repeats_ids", [False, True])
+def test_shedding_spares_the_pages_of_a_template_that_the_star_did_not_link(spark, monkeypatch, repeats_ids):
+    """With a single bin the hub is the last page of its bucket, which has too many words of its own to link."""
+    monkeypatch.setattr(near_duplicates, "TILE_MEMBERS", 4)
+    texts = {n: f"{prose(9, 100)} {prose(2000 + n, 2 + n)}" for n in range(60)}
+    repeats = [(n, text) for n, text in texts.items() if repeats_ids and n % 5 == 0]
+    minhash = MinHash(bands=1, bins_per_band=1)
+    found = near_duplicate_groups(documents(spark, [*texts.items(), *repeats]), minhash)
+
+    buckets = minhash.signatures(*minhash.shingle_sets(pa.array(texts.values()))).ravel()
+    mates = [{n: text for n, text in texts.items() if buckets[n] == bucket} for bucket in set(buckets)]
+    expected = sorted(row for bucket in mates for row in group_by_brute_force(bucket))
+    assert 15 < sum(not kept for *_, kept in expected) < 35
+    assert rows_of(found.distinct()) == expected
 
 
 def test_one_row_of_each_group_stays(spark):
