@@ -63,7 +63,8 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
 def _link_sets(sets: DataFrame, texts: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
     """The component roots of the representatives of different sets."""
     members = _shared_buckets(sets, store)
-    texts = store(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    # Pairs fetch their texts by id, so repeated rows would multiply each other.
+    texts = store(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
     spokes = _stars(members, store)
     roots = component_roots(_confirmed(spokes.select("doc_id", "hub"), texts, minhash), store)
     unsettled = _without_loners(store(_placed(spokes.where("size > 2"), roots)), sets, texts, minhash, store)

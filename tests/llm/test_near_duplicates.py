@@ -113,6 +113,21 @@ def test_shedding_spares_the_pages_of_a_template_that_the_star_did_not_link(spar
     assert rows_of(found.distinct()) == expected
 
 
+def test_repeated_rows_do_not_multiply_the_pairs_that_are_confirmed(spark, monkeypatch):
+    n_pairs, map_slices = [], near_duplicates.map_slices
+
+    def record(rows, *others):
+        if "other_text" in rows.columns:
+            n_pairs.append(rows.count())
+        return map_slices(rows, *others)
+
+    monkeypatch.setattr(near_duplicates, "map_slices", record)
+    text = prose(1, 100)
+    groups = near_duplicate_groups(documents(spark, [(1, text), (2, edited(text, {50}))] * 100))
+    assert rows_of(groups, "doc_id", "component_id") == [(1, 1)] * 100 + [(2, 1)] * 100
+    assert sum(n_pairs) == 1
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(8, 100)
     rows = [(4, text), (4, text), (9, edited(text, {3})), (None, text), (None, text), (1, None), (2, None)]
