@@ -29,6 +29,8 @@ from kilocast.sources.literal import literal_frame
 
 BLOCK_TEXT_BYTES = 2 << 20
 
+# The rows of a hot id are divided among tasks by how their texts sort. Whole texts would make the splitters huge.
+_SPLITTER_CHARACTERS = 64
 _VOCABULARY = "rank int, token_id long, n_uses long"
 _BLOCKS = "start long, doc_ids array<long>, lengths array<long>, control binary, data binary, part int"
 _STAGED = (
@@ -48,7 +50,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, end_
     spark = documents.sparkSession
     ordered = (
         documents.select(F.col("doc_id").cast("long"), whole_text())
-        .repartitionByRange("doc_id")
+        .repartitionByRange("doc_id", F.substring("text", 1, _SPLITTER_CHARACTERS))
         .sortWithinPartitions("doc_id", "text")
         .withColumn("part", F.spark_partition_id())
     )

@@ -90,6 +90,21 @@ def test_files_ascend_by_id_and_frequent_tokens_take_one_byte(spark, tmp_path, d
     assert sum(len(block["data"]) for block in blocks) < 1.1 * sum(sizes)
 
 
+@pytest.mark.parametrize("hot_id", [None, 300])
+def test_the_rows_of_a_hot_id_are_divided_among_parts_in_order(spark, tmp_path, definition, ids_of, hot_id):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(hot_id if n % 2 else n, prose(n, 12)) for n in range(600)]
+    write_token_files(documents(session, rows), str(tmp_path), definition, end_id=2)
+
+    parts = pq.read_table(tmp_path / "blocks", columns=["doc_ids"])["doc_ids"].to_pylist()
+    assert max(map(len, parts)) < len(rows) / 4
+    stored = sorted(read_token_files(session, str(tmp_path)).collect(), key=lambda row: row.start)
+    rows.sort(key=lambda row: (row[0] is not None, *row))
+    expected = [(doc_id, [*ids_of(text), 2]) for doc_id, text in rows]
+    assert [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in stored] == expected
+
+
 def test_an_empty_table_makes_an_empty_folder(spark, tmp_path, definition):
     write_token_files(documents(spark, []), str(tmp_path / "tokens"), definition, 2)
     assert read_token_files(spark, str(tmp_path / "tokens")).collect() == []
