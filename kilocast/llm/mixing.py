@@ -2,7 +2,7 @@
 
 Each source's documents are shuffled, anew for every epoch, laid end to end and cut into blocks of equally many
 words. The schedule maps golden-ratio points through the sources' cumulative weights, and a source's n-th slot
-gets its n-th block. Only ids and counts are shuffled, and a hot source is spread over many tasks.
+gets its n-th block. Planning shuffles only ids and counts, and a hot source is spread over many tasks.
 """
 
 import math
@@ -27,6 +27,7 @@ Source = str | None
 Weights = Mapping[Source, float]
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_WHITE_SPACE = " \t\n\v\f\r"
 _PLAN = "source string, source_no int, source_size long, target double, quota long"
 _DOCUMENTS_PER_SORT = 100_000
 
@@ -59,6 +60,28 @@ class Mixture:
         keyed = documents.select(document_key(documents, "source").alias("key"), F.struct("*").alias("row"))
         return keyed.dropDuplicates(["key"]).join(counts, "key").select(F.inline(F.array_repeat("row", "times")))
 
+    def blocks(self, documents: DataFrame, separator: str = "\n\n") -> DataFrame:
+        """The mix as text, exact to the word: each ``slot`` with its ``source``, ``n_words``, ``doc_ids`` and ``text``.
+
+        A block's pieces keep the white space between their words and are joined by ``separator``. Repeated rows
+        count once, a very long text is split once however many blocks it fills, and an empty mix has no rows.
+        """
+        piece = F.struct("slot", "offset", "source", "first_word", "n_words")
+        wanted = self.pieces.groupBy("key").agg(F.collect_list(piece).alias("pieces"))
+        texts = documents.select(document_key(documents, "source").alias("key"), "text").dropDuplicates(["key"])
+        words = F.regexp_extract_all("text", F.lit(f"{_WORD}[{_WHITE_SPACE}]*"), 0)
+        pieces = texts.join(wanted, "key").withColumn("words", words).select("key.doc_id", "words", F.inline("pieces"))
+        taken = F.slice("words", F.col("first_word").cast("int") + 1, F.col("n_words").cast("int"))
+        text = F.rtrim(F.array_join(taken, ""), F.lit(_WHITE_SPACE))
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text")))
+        # Storing the cut pieces keeps the words of a whole text from being copied beside each of them.
+        cut = materialize(pieces.select("slot", "source", "offset", "doc_id", "n_words", text.alias("text")))
+        return cut.groupBy("slot", "source").agg(
+            F.sum("n_words").alias("n_words"),
+            in_order["doc_id"].alias("doc_ids"),
+            F.array_join(in_order["text"], separator).alias("text"),
+        )
+
 
 def mix_sources(
     documents: DataFrame,

@@ -1,7 +1,7 @@
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import cycle
+from itertools import cycle, groupby
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from kilocast.llm import queries
 from kilocast.llm.mixing import capped_targets, mix_sources, source_schedule
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import data_folder, plan_of, rows_of
 
 
@@ -67,6 +67,26 @@ def test_blocks_are_full_and_pieces_tile_the_documents(spark):
     assert sorted(mix_sources(corpus.repartition(5), **options).pieces.collect()) == pieces
 
 
+def test_blocks_hold_the_words_that_their_pieces_name(spark):
+    texts = {**dict(enumerate(ODD_TEXTS)), **{n: prose(n, n).replace("a ", "a\t\n") for n in range(10, 40)}}
+    texts[None] = " no\x0bid\x0c"
+    rows = [(doc_id, text, None, None if (doc_id or 0) % 3 else "a") for doc_id, text in texts.items()]
+    corpus = with_clashing_columns(documents(spark, rows + rows[:12]))
+    mixture = mix_sources(corpus, {"a": 1, None: 1}, budget=1.5, block_words=16)
+
+    def text_of(piece):
+        text = texts[piece.doc_id]
+        taken = list(re.finditer(r"[^\x20\x09-\x0D]+", text))[piece.first_word :][: piece.n_words]
+        return text[taken[0].start() : taken[-1].end()]
+
+    expected = []
+    for slot, own in groupby(sorted(mixture.pieces.collect()), lambda piece: piece.slot):
+        own = list(own)
+        n_words, doc_ids = sum(piece.n_words for piece in own), [piece.doc_id for piece in own]
+        expected.append((slot, own[0].source, n_words, doc_ids, "|".join(map(text_of, own))))
+    assert len(expected) > 50 and sorted(map(tuple, mixture.blocks(corpus, "|").collect())) == expected
+
+
 def test_odd_rows_are_mixed_once_each(spark):
     rows = [
         *((doc_id, text, None, None) for doc_id, text in enumerate(ODD_TEXTS)),
@@ -82,6 +102,7 @@ def test_odd_rows_are_mixed_once_each(spark):
     selected = mixture.select_documents(corpus)
     assert selected.columns == corpus.columns
     assert Counter(row.doc_id for row in selected.collect()) == {doc_id: 2 for doc_id in taken if taken[doc_id]}
+    assert sum(size_of(block.text) for block in mixture.blocks(corpus).collect()) == sum(taken.values())
 
 
 def test_texts_are_shuffled_only_once(spark):
@@ -92,8 +113,9 @@ def test_texts_are_shuffled_only_once(spark):
 
 
 def test_an_empty_table_mixes_to_nothing(spark):
-    mixture = queries.standard_mixture(documents(spark, []))
-    assert mixture.usage().collect() == mixture.pieces.collect() == []
+    corpus = documents(spark, [])
+    mixture = queries.standard_mixture(corpus)
+    assert mixture.usage().collect() == mixture.pieces.collect() == mixture.blocks(corpus).collect() == []
 
 
 def test_every_source_of_the_sample_gets_its_target(spark):
