@@ -2,20 +2,25 @@
 
 import json
 import os
-from array import array
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from kilocast.llm.batches import list_column
-from kilocast.llm.text import CAPITAL, PUNCTUATION, Texts, bounds_of, string_column
+from kilocast.llm.text import CAPITAL, PUNCTUATION, Texts, hash_spans, string_column
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_MAX_REMEMBERED_PIECES, _MAX_REMEMBERED_LENGTH = 1_000_000, 32
-_PIECES_PER_CALL = 4096
+_MAX_REMEMBERED_BYTES, _SLOTS = 64 << 20, 1 << 22
+_TEXTS_PER_CALL, _WORDS_PER_TEXT = 256, 32
+# Latin, Greek and Cyrillic words, which the byte-level splitter leaves whole under every version of Unicode.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]*$"
+_BARRIER = "\x01"
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -36,8 +41,10 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_words = _ends_tokens_with_words(json.loads(definition))
-        self._remembered: dict[str, bytes] = {}
+        settings = json.loads(definition)
+        self._cuts_words = _ends_tokens_with_words(settings)
+        self._merger = _word_merger(self._tokenizer, settings) if self._cuts_words else None
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and the bounds of each text's ids."""
@@ -46,25 +53,64 @@ class TextEncoder:
         is_cut[batch.offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = string_column(batch.data, cuts).dictionary_encode()
-        ids = self._encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()).take(pieces.indices)
+        ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, batch.offsets)]
 
-    def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
-        known = self._remembered
-        if len(known) > _MAX_REMEMBERED_PIECES:
-            # Frequent words come early, so the newest entries are the ones least missed.
-            for _ in range(len(known) // 4):
-                known.popitem()
-        packed = list(map(known.get, pieces))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(new), _PIECES_PER_CALL):
-            places = new[first : first + _PIECES_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast([pieces[place] for place in places], add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                packed[place] = array("I", encoding.ids).tobytes()
-        known.update((pieces[place], packed[place]) for place in new if len(pieces[place]) <= _MAX_REMEMBERED_LENGTH)
-        bounds = bounds_of(np.fromiter(map(len, packed), np.int64, len(packed))) // 4
-        return list_column(np.frombuffer(b"".join(packed), np.uint32), bounds)
+    def _forget(self) -> None:
+        """Empty the memory of pieces. Every hash slot then points to the empty piece, which no text has."""
+        self._pieces, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.uint32()))
+        self._place_at = np.zeros(_SLOTS, np.int32)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of different pieces. A hash only says where to look; the remembered piece must then be equal."""
+        if self._pieces.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        spelled = Texts(pieces, separator="")
+        slots = hash_spans(spelled.data, spelled.offsets[:-1], spelled.offsets[1:]).view(np.int64) & (_SLOTS - 1)
+        places = self._place_at[slots]
+        new = np.flatnonzero(pc.not_equal(self._pieces.take(places), pieces))
+        unknown = pieces.take(new)
+        places[new] = len(self._pieces) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode_unknown(unknown)])
+        self._pieces = pa.concat_arrays([self._pieces, unknown])
+        self._place_at[slots[new]] = places[new]
+        return self._ids.take(places)
+
+    def _encode_unknown(self, pieces: pa.Array) -> pa.ListArray:
+        if self._merger is None:
+            return _encode_each(self._tokenizer, pieces)
+        is_word = np.asarray(pc.match_substring_regex(pieces, _PLAIN_WORD), bool)
+        words = _encode_words(self._merger, pieces.filter(is_word))
+        others = _encode_each(self._tokenizer, pieces.filter(~is_word))
+        places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+        return pa.concat_arrays([words, others]).take(places)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    calls = (texts[first : first + _TEXTS_PER_CALL].to_pylist() for first in range(0, len(texts), _TEXTS_PER_CALL))
+    ids = [own.ids for call in calls for own in tokenizer.encode_batch_fast(call, add_special_tokens=False)]
+    return pa.array(ids, pa.list_(pa.uint32()))
+
+
+def _encode_words(merger: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """Starting a text costs the tokenizer more than merging a word, so words share texts, with barriers between."""
+    joined = Texts(words, _BARRIER)
+    texts = string_column(joined.data, np.append(joined.offsets[:-1:_WORDS_PER_TEXT], joined.offsets[-1]))
+    ids = _encode_each(merger, texts).flatten().to_numpy()
+    is_barrier = ids == merger.encode(_BARRIER).ids[0]
+    return list_column(ids[~is_barrier], np.append(0, np.flatnonzero(is_barrier) - np.arange(len(words))))
+
+
+def _word_merger(tokenizer: Tokenizer, definition: dict) -> Tokenizer | None:
+    """The tokenizer without its splitter, if that gives plain words between barriers the ids they have alone."""
+    model, merger = definition["model"], Tokenizer(tokenizer.model)
+    merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    ((barrier, _),) = merger.pre_tokenizer.pre_tokenize_str(_BARRIER)
+    sees_word_ends = any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+    has_added_words = any(re.match(_PLAIN_WORD, token["content"]) for token in definition.get("added_tokens", []))
+    if model.get("type") != "BPE" or sees_word_ends or has_added_words:
+        return None
+    return merger if [token for token in model["vocab"] if barrier in token] == [barrier] else None
 
 
 def _word_ends(texts: Texts) -> np.ndarray:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from kilocast.llm import queries, varbyte
+from kilocast.llm import queries, varbyte, vocabularies
 from kilocast.llm.token_files import read_token_files, write_token_files
 from kilocast.llm.vocabularies import TextEncoder, read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, with_clashing_columns
@@ -53,6 +53,27 @@ def test_encoding_piece_by_piece_gives_the_ids_of_whole_texts(encoder, ids_of, t
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == list(map(ids_of, texts))
 
 
+def test_words_of_any_letters_get_the_ids_of_whole_texts(encoder, ids_of):
+    text = " ".join(f"{letter}the a{letter}s {letter * 3}" for letter in map(chr, range(0x600)))
+    assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
+@pytest.mark.parametrize("max_bytes", [0, 5000, 1 << 20])
+def test_colliding_hashes_and_a_full_memory_change_no_id(monkeypatch, definition, ids_of, max_bytes):
+    monkeypatch.setattr(vocabularies, "_SLOTS", 8)
+    monkeypatch.setattr(vocabularies, "_MAX_REMEMBERED_BYTES", max_bytes)
+    encoder = TextEncoder(definition)
+    for text in (f"{prose(seed % 3, 200)} {seed}!" for seed in range(9)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
+def test_an_added_token_is_found_inside_a_word(definition):
+    tokenizer, text = Tokenizer.from_str(definition), "one xkalomix kalomi"
+    tokenizer.add_tokens(["kalomi"])
+    ids, _ = TextEncoder(tokenizer.to_str()).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     definition, text = read_vocabulary("word_bpe_49k.json"), "Two words, then more.\nAnd  more"
     ids, _ = TextEncoder(definition).encode(pa.array([text]))
