@@ -3,8 +3,8 @@
 Words are lower-cased runs of letters and digits, so case, punctuation and layout don't matter. An n-gram of an item
 is a seed if the corpus frequencies of its words make it unlikely by chance. Unlike its own count, that stays true
 when the item has leaked thousands of times. A Bloom filter of the seeds picks passages during the scan, a join on
-the seeds pairs them with items, and Smith-Waterman alignment judges each different pair once. The benchmark is
-never broadcast, and the corpus is never shuffled.
+the seeds pairs them with items, and Smith-Waterman alignment judges each different pair once, however many
+items share a seed. The benchmark is never broadcast, and the corpus is never shuffled.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,12 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilocast.llm.alignment import MATCH_GAIN, local_alignment_scores
 from kilocast.llm.batches import list_column, map_slices, slices
-from kilocast.llm.frames import DOCUMENT_KEY, document_key, whole_text, workspace
+from kilocast.llm.frames import DOCUMENT_KEY, document_key, grid_side, whole_text, workspace
 from kilocast.llm.text import DIGIT, Texts, bounds_of, ngram_hashes, spread
 from kilocast.sources.scratch import Store, materialize
 
@@ -32,6 +32,7 @@ _PASSAGE_WORDS = _BLOCK_WORDS + 2 * _MARGIN_WORDS
 _SEGMENT_PADDING, _PASSAGE_PADDING = 0, 1
 _FREQUENCY_SLOTS = 1 << 15
 _MAX_FILTER_WORDS = 1 << 22
+_TILE_PASSAGES, _TILE_SEGMENTS = 256, 32
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,6 @@ class MatchRule:
         enough_words: what always suffices, so that excerpts of long items count.
         seed_words: the length of a seed. Shorter items cannot be told from chance and are ignored.
         max_seed_chance: an n-gram is rare if the product of its words' corpus frequencies is at most this.
-        max_seed_items: an n-gram in more different items than this is part of a template, and not rare.
             An item without any rare n-gram is seeded by its rarest.
     """
 
@@ -53,7 +53,6 @@ class MatchRule:
     enough_words: int = 13
     seed_words: int = 3
     max_seed_chance: float = 1e-7
-    max_seed_items: int = 32
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
@@ -68,14 +67,13 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, rule: MatchRul
         cut_items = partial(_item_segments, word_counts=_word_counts(texts), rule=rule)
         segments = map_slices(items, cut_items, "item_id long, n_words long, item binary, seeds array<long>")
         segments = store(segments.withColumn("segment_id", F.xxhash64("item")))
-        seeds = _specific_seeds(segments, rule, store)
+        seeds = store(segments.select(F.explode("seeds").alias("seed"), "segment_id").distinct())
 
         cut_texts = partial(_seeded_passages, seed_filter=_seed_filter(seeds), rule=rule)
         columns = f"key {DOCUMENT_KEY}, passage binary, seeds array<long>"
         passages = store(map_slices(texts, cut_texts, columns).withColumn("passage_id", F.xxhash64("passage")))
 
-        pairs = passages.select("passage_id", F.explode("seeds").alias("seed")).join(seeds, "seed")
-        pairs = pairs.select("passage_id", "segment_id").distinct()
+        pairs = _seeded_pairs(passages, seeds, store)
         pairs = pairs.join(store(segments.select("segment_id", "item").distinct()), "segment_id")
         pairs = pairs.join(passages.select("passage_id", "passage").dropDuplicates(["passage_id"]), "passage_id")
         aligned = map_slices(pairs, _align, "passage_id long, segment_id long, worth double")
@@ -179,12 +177,24 @@ def _item_segments(items: pa.RecordBatch, word_counts: np.ndarray, rule: MatchRu
     }
 
 
-def _specific_seeds(segments: DataFrame, rule: MatchRule, store: Store) -> DataFrame:
-    """``seed`` and ``segment_id``, without the seeds that a template puts into many items."""
-    seeds = store(segments.select(F.explode("seeds").alias("seed"), "segment_id").distinct())
-    shared = seeds.join(store(seeds.groupBy("seed").agg(F.count("*").alias("n_items"))), "seed")
-    limit = F.greatest(F.min("n_items").over(Window.partitionBy("segment_id")), F.lit(rule.max_seed_items))
-    return store(shared.withColumn("most", limit).where("n_items <= most").select("seed", "segment_id"))
+def _seeded_pairs(passages: DataFrame, seeds: DataFrame, store: Store) -> DataFrame:
+    """Every ``passage_id`` and ``segment_id`` that have a seed in common, once.
+
+    Seeds that lie in the very same segments form a family, so a long shared text makes its pairs once and not once
+    per seed. A family's passages and segments meet in tiles, so no task gets all pairs of a template.
+    """
+    families = seeds.groupBy("seed").agg(F.bit_xor("segment_id").alias("family"), F.count("*").alias("n_segments"))
+    families = store(families)
+    hits = passages.select("passage_id", F.explode("seeds").alias("seed")).join(families, "seed")
+    hits = store(hits.select("family", "n_segments", "passage_id").distinct())
+    members = seeds.join(families, "seed").select("family", "n_segments", "segment_id").distinct()
+    sizes = hits.groupBy("family").agg(F.count("*").alias("n_passages"))
+    across = "passage_block", F.ceil(F.col("n_passages") / _TILE_PASSAGES)
+    down = "segment_block", F.ceil(F.col("n_segments") / _TILE_SEGMENTS)
+    hits = grid_side(hits.join(sizes, "family"), "passage_id", across, down)
+    members = grid_side(members.join(sizes, "family"), "segment_id", down, across)
+    pairs = hits.join(members, ["family", "passage_block", "segment_block"])
+    return pairs.select("passage_id", "segment_id").distinct()
 
 
 def _seed_filter(seeds: DataFrame) -> Broadcast:

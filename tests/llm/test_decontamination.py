@@ -69,6 +69,22 @@ def test_leaks_are_found_however_often_they_repeat_and_templates_are_not_leaks(s
     assert rows_of(report, "doc_id", "item_id") == [(doc_id, 7 if doc_id < 300 else None) for doc_id in range(600)]
 
 
+def test_a_copy_matches_every_variant_of_a_problem_however_many_share_its_seeds(spark):
+    problem = prose(1, 40)
+    items = [(number, edited(problem, [20], f"n{number}x")) for number in range(40)]
+    texts = [f"{prose(2, 500)} {edited(problem, [20], 'other')} {prose(3, 500)}", prose(4, 500)]
+    found = benchmark_matches(numbered(spark, texts), table(spark, ITEMS, items))
+    assert rows_of(found, "doc_id", "item_id", "score") == [(0, number, 38.5 / 40) for number in range(40)]
+
+
+def test_a_shared_seed_leads_to_the_one_item_that_is_copied(spark):
+    items = [(seed, f"{prose(100, 6)} {prose(seed, 30)}") for seed in range(40)]
+    # Only the opening, which all items share and which is too short to count, keeps three words in a row.
+    texts = [edited(text, range(6, 36, 3)) for _, text in items]
+    found = benchmark_matches(numbered(spark, [*texts, prose(101, 20_000)]), table(spark, ITEMS, items))
+    assert rows_of(found, "doc_id", "item_id") == [(seed, seed) for seed in range(40)]
+
+
 def test_odd_documents_and_items(spark):
     long_item, item, short_item = words(1, 1000), prose(2, 30), "five words make this item"
     items = [(1, " ".join(long_item)), (3, item), (2, item), (2, item), (None, short_item)]
