@@ -45,7 +45,8 @@ class MatchRule:
         enough_words: what always suffices, so that excerpts of long items count.
         seed_words: the length of a seed. Shorter items cannot be told from chance and are ignored.
         max_seed_chance: an n-gram is rare if the product of its words' corpus frequencies is at most this.
-            An item without any rare n-gram is seeded by its rarest.
+            Rare n-grams are seeds. So are the rarest of every ``min_words`` words in a row, one more of them than
+            an edit can break. Such a stretch is thus found despite one edit, however common its words are.
     """
 
     min_share: float = 0.5
@@ -165,9 +166,7 @@ def _item_segments(items: pa.RecordBatch, word_counts: np.ndarray, rule: MatchRu
     frequencies = word_counts[_slots(words, _FREQUENCY_SLOTS)] / corpus_words
     chances = np.full(places.shape, np.inf)
     chances[has_ngram] = frequencies[places[has_ngram][:, None] + np.arange(rule.seed_words)].prod(axis=1)
-    # In a small corpus every word is frequent, yet what is not expected even once is still rare.
-    limit = max(rule.max_seed_chance, 1 / corpus_words)
-    is_seed = chances <= np.maximum(chances.min(axis=1, keepdims=True), limit)
+    is_seed = _choose_seeds(chances, n_words, rule)
     seeds = ngram_hashes(words, rule.seed_words)[places[is_seed]]
     return {
         "item_id": items["item_id"].take(owners),
@@ -177,6 +176,21 @@ def _item_segments(items: pa.RecordBatch, word_counts: np.ndarray, rule: MatchRu
     }
 
 
+def _choose_seeds(chances: np.ndarray, n_words: np.ndarray, rule: MatchRule) -> np.ndarray:
+    """Which n-grams of each segment are seeds, given their chances, which are infinite beyond the segment's end."""
+    # An n-gram with a word that the corpus lacks finds nothing, so it must not take the place of another.
+    chances = np.where(chances > 0, chances, np.inf)
+    stretch = min(max(rule.min_words, rule.seed_words), SEGMENT_WORDS)
+    width = stretch - rule.seed_words + 1
+    is_seed = chances <= rule.max_seed_chance
+    for start in range(SEGMENT_WORDS - stretch + 1):
+        own = chances[:, start : start + width]
+        limit = np.sort(own, axis=1)[:, min(rule.seed_words, width - 1), None]
+        is_inside = start <= np.maximum(n_words - stretch, 0)
+        is_seed[:, start : start + width] |= (own <= limit) & is_inside[:, None]
+    return is_seed & np.isfinite(chances)
+
+
 def _seeded_pairs(passages: DataFrame, seeds: DataFrame, store: Store) -> DataFrame:
     """Every ``passage_id`` and ``segment_id`` that have a seed in common, once.
 

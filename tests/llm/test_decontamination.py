@@ -85,6 +85,16 @@ def test_a_shared_seed_leads_to_the_one_item_that_is_copied(spark):
     assert rows_of(found, "doc_id", "item_id") == [(seed, seed) for seed in range(40)]
 
 
+@pytest.mark.parametrize("n_other_words", [0, 50_000])
+def test_no_single_edit_hides_an_item_of_common_words_in_a_corpus_of_any_size(spark, n_other_words):
+    numbers = [str(number) for number in range(16)]
+    item = " ".join(numbers)
+    copies = [edited(item, [place]) for place in range(16)]
+    others = [f"{number} " * (n_other_words // 16 + at) for at, number in enumerate(numbers)]
+    found = benchmark_matches(numbered(spark, [*copies, *others]), table(spark, ITEMS, [(1, item)]))
+    assert rows_of(found, "doc_id", "item_id") == [(doc_id, 1) for doc_id in range(16)]
+
+
 def test_odd_documents_and_items(spark):
     long_item, item, short_item = words(1, 1000), prose(2, 30), "five words make this item"
     items = [(1, " ".join(long_item)), (3, item), (2, item), (2, item), (None, short_item)]
