@@ -27,8 +27,8 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages with which the corpus is labelled.
 
-    Null, empty and letterless texts go. A row's own ``lang`` may be null; if all are, no language is known and
-    nothing stays. Repeated rows share their fate.
+    Null, empty and letterless texts go, as do those spelled unlike any of the languages. A row's own ``lang`` may be
+    null; if all are, no language is known and nothing stays. Repeated rows share their fate.
     """
     return keep_identified(docs, fit_language_model(docs))
 

@@ -6,7 +6,7 @@ its known n-grams of the greatest length that has any. Words are lower-cased run
 
 import math
 from dataclasses import astuple, dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ _WORD = 0
 # A feature that a language lacks counts as this many times rarer than the rarest one that it has.
 _UNSEEN_PENALTY = 4.0
 _COUNTING_BYTES = 4 << 20
+# A text is foreign if it has less than this part of its language's coverage, and lacks this many standard errors.
+_FOREIGN_COVERAGE, _FOREIGN_ERRORS = 0.5, 3.0
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,7 @@ class LanguageModel:
     """Log frequencies of words and n-grams, as gains over the penalty for an unseen one.
 
     The feature with the hash ``features[i]`` has the entries from ``bounds[i]`` up to ``bounds[i + 1]``.
+    A language's ``coverage`` is the share of the longest n-grams of a new text in it that should be among them.
     """
 
     languages: list[str]
@@ -41,11 +44,16 @@ class LanguageModel:
     bounds: np.ndarray
     entry_languages: np.ndarray
     entry_gains: np.ndarray
+    coverage: np.ndarray
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each hash among the features, and whether it is there at all."""
+        places = np.minimum(np.searchsorted(self.features, hashes), len(self.features) - 1)
+        return places, self.features[places] == hashes
 
     def mean_gains(self, hashes: np.ndarray, words: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
         """By word and language, the mean gain of the word's known features; and which words have any."""
-        places = np.minimum(np.searchsorted(self.features, hashes), len(self.features) - 1)
-        is_known = self.features[places] == hashes
+        places, is_known = self.find(hashes)
         places, words = places[is_known], words[is_known]
         which, step = spread(self.bounds[places + 1] - self.bounds[places])
         entries, width = self.bounds[places[which]] + step, len(self.languages)
@@ -72,7 +80,7 @@ def fit_language_model(documents: DataFrame, min_frequency: float = 2e-6) -> Lan
         entries = store(frequencies.where(F.col("frequency") >= min_frequency).select("feature", "lang", "frequency"))
         if (n_entries := entries.count()) > MAX_MODEL_ENTRIES:
             raise ValueError(f"a model of {n_entries} entries is too large to broadcast; raise min_frequency")
-        return _model_of(entries.toArrow())
+        return _model_of(entries.toArrow(), _coverage(frequencies, min_frequency))
 
 
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -88,13 +96,19 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The documents, unchanged, to which ``with_language`` gives a score above ``min_score``."""
-    return documents.where(_verdict(documents, model)["score"] > min_score)
+    """The documents, unchanged, to which ``with_language`` gives a score above ``min_score`` and that aren't foreign.
+
+    The score only compares the learned languages with each other. A text is foreign to all of them if its share of
+    frequent five-character n-grams is under half of what is usual in its best language, and chance cannot explain
+    that for so many words.
+    """
+    verdict = _verdict(documents, model)
+    return documents.where((verdict["score"] > min_score) & ~verdict["is_foreign"])
 
 
 def _verdict(documents: DataFrame, model: LanguageModel) -> Column:
     shared = per_worker(documents.sparkSession, LanguageModel, *astuple(model))
-    return of_text(lambda texts: _identify(texts, shared()), "struct<lang: string, score: double>")
+    return of_text(lambda texts: _identify(texts, shared()), "struct<lang: string, score: double, is_foreign: boolean>")
 
 
 class _Spelling:
@@ -105,6 +119,11 @@ class _Spelling:
         self.in_word = self.texts.kinds <= MARK
         self.words = self.texts.runs(self.in_word)
 
+    @cached_property
+    def different_words(self) -> tuple[np.ndarray, np.ndarray]:
+        """One example of each different word, and for every word the number of its example."""
+        return np.unique(self.texts.hashes(self.words), return_index=True, return_inverse=True)[1:]
+
     def features(self, chosen: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The hashed features of one length of the ``chosen`` words, and the place in ``chosen`` of each."""
         starts, ends = self.words.starts[chosen], self.words.ends[chosen]
@@ -149,19 +168,26 @@ def _count_features(words: pa.RecordBatch) -> dict:
     return {"lang": named, "length": sums["length"], "feature": sums["feature"], "n": sums["n_sum"]}
 
 
-def _model_of(entries: pa.Table) -> LanguageModel:
+def _coverage(frequencies: DataFrame, min_frequency: float) -> dict[str, float]:
+    """By language, the share of its longest n-grams that are frequent. Those seen once stand for the unseen ones."""
+    is_covered = (F.col("length") == LONGEST_NGRAM) & (F.col("frequency") >= min_frequency) & (F.col("n") > 1)
+    return dict(frequencies.where(is_covered).groupBy("lang").agg(F.sum("n") / F.max("total")).collect())
+
+
+def _model_of(entries: pa.Table, coverage: dict[str, float]) -> LanguageModel:
     languages = sorted(entries["lang"].unique().to_pylist())
     numbers = pc.index_in(entries["lang"], pa.array(languages, entries["lang"].type)).to_numpy()
     hashes, frequencies = entries["feature"].to_numpy().view(np.uint64), entries["frequency"].to_numpy()
     gains = np.log(frequencies / frequencies.min(initial=1.0)) + math.log(_UNSEEN_PENALTY)
     order = np.lexsort((numbers, hashes))
     features, n_entries = np.unique(hashes, return_counts=True)
-    return LanguageModel(languages, features, bounds_of(n_entries), numbers[order], gains[order].astype(np.float32))
+    gains, shares = gains[order].astype(np.float32), np.array([coverage.get(lang, 0.0) for lang in languages])
+    return LanguageModel(languages, features, bounds_of(n_entries), numbers[order], gains, shares)
 
 
 def _word_gains(spelling: _Spelling, model: LanguageModel) -> np.ndarray:
     """By word and language, the gain from the first of word, longest n-grams, ..., letters that is known."""
-    _, examples, which = np.unique(spelling.texts.hashes(spelling.words), return_index=True, return_inverse=True)
+    examples, which = spelling.different_words
     gains, unknown = np.zeros((len(examples), len(model.languages))), np.arange(len(examples))
     for length in (_WORD, *range(LONGEST_NGRAM, 0, -1)):
         gains[unknown], is_known = model.mean_gains(*spelling.features(examples[unknown], length), len(unknown))
@@ -169,8 +195,27 @@ def _word_gains(spelling: _Spelling, model: LanguageModel) -> np.ndarray:
     return gains.take(which, axis=0)
 
 
+def _covered_shares(spelling: _Spelling, model: LanguageModel) -> np.ndarray:
+    """For each text, the share of its longest n-grams that are frequent; 1 if it has none."""
+    examples, which = spelling.different_words
+    hashes, words = spelling.features(examples, LONGEST_NGRAM)
+    sum_by_text = partial(np.bincount, spelling.words.owners(), minlength=len(spelling.words.bounds) - 1)
+    n_all, n_other = (
+        sum_by_text(np.bincount(counted, minlength=len(examples))[which])
+        for counted in (words, words[~model.find(hashes)[1]])
+    )
+    return 1 - n_other / np.maximum(n_all, 1)
+
+
+def _is_foreign(covered: np.ndarray, usual: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    # The n-grams of a word are known or unknown together, so each word counts as one trial.
+    error = np.sqrt(usual * (1 - usual) / np.maximum(n_words, 1))
+    return covered < np.minimum(_FOREIGN_COVERAGE * usual, usual - _FOREIGN_ERRORS * error)
+
+
 def _identify(texts: pa.Array, model: LanguageModel) -> pa.Array:
     names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    is_foreign = np.zeros(len(texts), bool)
     if model.languages:
         spelling = _Spelling(texts)
         sum_by_text = partial(np.bincount, spelling.words.owners(), minlength=len(texts))
@@ -183,4 +228,7 @@ def _identify(texts: pa.Array, model: LanguageModel) -> pa.Array:
         has_letter = np.minimum.reduceat(spelling.texts.kinds, spelling.texts.offsets[:-1]) <= CAPITAL
         names[has_letter] = np.array(model.languages, object)[evidence.argmax(axis=1)[has_letter]]
         scores[has_letter] = confidence[has_letter]
-    return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang", "score"])
+        usual = model.coverage[evidence.argmax(axis=1)]
+        is_foreign = _is_foreign(_covered_shares(spelling, model), usual, np.diff(spelling.words.bounds))
+    columns = [pa.array(names, pa.string()), scores, is_foreign]
+    return pa.StructArray.from_arrays(columns, ["lang", "score", "is_foreign"])

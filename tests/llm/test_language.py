@@ -1,5 +1,7 @@
 import math
+import random
 import re
+import string
 import zlib
 from collections import Counter, defaultdict
 from statistics import fmean
@@ -81,6 +83,22 @@ def test_held_out_documents_of_the_sample_are_identified(spark):
     assert len(rows) == truth.count() and sum(held_out) >= 0.98 * len(held_out)
 
 
+def test_unlearned_languages_in_a_known_script_are_dropped(spark):
+    sample = queries.read_table(spark, data_folder("sf0.01"), "documents")
+    model = fit_language_model(sample.where("doc_id % 4 > 0"))
+    # The random letters and the sentences are made up; the sample's languages are invented ones.
+    chance = random.Random(0)
+    foreign = ["".join(chance.choices(string.ascii_lowercase + " " * 5, k=300)) for _ in range(200)]
+    foreign += [
+        "Every morning my neighbour walks down to the harbour, buys fresh fish and talks about the weather.",
+        "Joka aamu naapurini kävelee satamaan, ostaa tuoretta kalaa ja puhuu säästä.",
+    ]
+    assert keep_identified(numbered(spark, foreign), model).count() == 0
+    good = queries.read_table(spark, data_folder("sf0.01"), "labels").where("quality = 1 AND doc_id % 4 = 0")
+    unseen = sample.join(good, "doc_id", "left_semi")
+    assert keep_identified(unseen, model).count() == with_language(unseen, model).where("score > 0.5").count() > 0
+
+
 def test_held_out_labels_are_never_learned(spark, tmp_path):
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     corpus = numbered(spark, [prose(seed, 20) for seed in range(20)])
