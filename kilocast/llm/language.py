@@ -2,9 +2,11 @@
 
 A word that any language knows is scored by its log frequency in each. An unknown word is scored by the mean over
 its known n-grams of the greatest length that has any. Words are lower-cased runs of letters and their marks.
+Frequent words are scored during the scan, and all others by a join with the table of everything that was counted.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import astuple, dataclass
 from functools import cached_property, partial
 
@@ -14,9 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilocast.llm.batches import map_slices, of_text, per_worker
-from kilocast.llm.frames import whole_text, workspace
+from kilocast.llm.batches import map_slices, matrix_column, per_worker
+from kilocast.llm.frames import DOCUMENT_KEY, document_key, unused_name, whole_text, workspace
 from kilocast.llm.text import CAPITAL, MARK, Texts, bounds_of, combine, hash_spans, spread, string_column
+from kilocast.sources.scratch import Store, materialize
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 5
@@ -32,42 +35,57 @@ _FOREIGN_COVERAGE, _FOREIGN_ERRORS = 0.5, 3.0
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """Log frequencies of words and n-grams, as gains over the penalty for an unseen one.
+class FrequentFeatures:
+    """The part of a model that every worker holds.
 
     The feature with the hash ``features[i]`` has the entries from ``bounds[i]`` up to ``bounds[i + 1]``.
-    A language's ``coverage`` is the share of the longest n-grams of a new text in it that should be among them.
     """
 
-    languages: list[str]
+    n_languages: int
     features: np.ndarray
     bounds: np.ndarray
     entry_languages: np.ndarray
     entry_gains: np.ndarray
-    coverage: np.ndarray
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of each hash among the features, and whether it is there at all."""
-        places = np.minimum(np.searchsorted(self.features, hashes), len(self.features) - 1)
-        return places, self.features[places] == hashes
+        places = np.searchsorted(self.features, hashes)
+        is_known = places < len(self.features)
+        is_known[is_known] = self.features[places[is_known]] == hashes[is_known]
+        return places, is_known
 
-    def mean_gains(self, hashes: np.ndarray, words: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-        """By word and language, the mean gain of the word's known features; and which words have any."""
+    def gains(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gain by hash and language, and which hashes are among the features."""
         places, is_known = self.find(hashes)
-        places, words = places[is_known], words[is_known]
+        rows, places = np.flatnonzero(is_known), places[is_known]
         which, step = spread(self.bounds[places + 1] - self.bounds[places])
-        entries, width = self.bounds[places[which]] + step, len(self.languages)
-        cells = words[which] * width + self.entry_languages[entries]
-        gains = np.bincount(cells, self.entry_gains[entries], n_words * width).reshape(n_words, width)
-        n_known = np.bincount(words, minlength=n_words)
-        return gains / np.maximum(n_known, 1)[:, None], n_known > 0
+        entries, gains = self.bounds[places[which]] + step, np.zeros((len(hashes), self.n_languages))
+        gains[rows[which], self.entry_languages[entries]] = self.entry_gains[entries]
+        return gains, is_known
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """Log frequencies of words and n-grams, as gains over the penalty for an unseen one.
+
+    Attributes:
+        table: every ``feature`` seen in training, with a map from the languages that have it to its ``gains``.
+        frequent: a copy of the table's rows for the features that are frequent in some language.
+        coverage: by language, the share of a new text's longest n-grams that should be frequent.
+    """
+
+    languages: list[str]
+    table: DataFrame
+    frequent: FrequentFeatures
+    coverage: np.ndarray
 
 
 def fit_language_model(documents: DataFrame, min_frequency: float = 2e-6) -> LanguageModel:
-    """Count the words and n-grams of all documents that have a ``lang``.
+    """Count the words and n-grams of all documents that have a ``lang``, into a table that lasts as the session does.
 
-    A language keeps the features with at least ``min_frequency`` among those of their length, so it has at most
-    ``6 / min_frequency`` entries however large the corpus is. Repeated rows count each time.
+    Features with at least ``min_frequency`` among those of their length in a language are also broadcast: at most
+    ``6 / min_frequency`` per language, however large the corpus is. That saves work and changes no score. Repeated
+    rows count each time.
     """
     labelled = documents.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text())
     with workspace(documents.sparkSession) as store:
@@ -75,12 +93,20 @@ def fit_language_model(documents: DataFrame, min_frequency: float = 2e-6) -> Lan
         words = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
         counts = map_slices(words, _count_features, "lang string, length int, feature long, n long", _COUNTING_BYTES)
         counts = store(counts.groupBy("lang", "length", "feature").agg(F.sum("n").alias("n")))
-        totals = store(counts.groupBy("lang", "length").agg(F.sum("n").alias("total")))
+        totals = store(counts.groupBy("lang", "length").agg(F.sum("n").alias("total"), F.min("n").alias("least")))
+        rarest = dict(totals.groupBy("lang").agg(F.min(F.col("least") / F.col("total"))).collect())
+        languages, unseen = sorted(rarest), min(rarest.values(), default=1.0) / _UNSEEN_PENALTY
         frequencies = counts.join(totals, ["lang", "length"]).withColumn("frequency", F.col("n") / F.col("total"))
-        entries = store(frequencies.where(F.col("frequency") >= min_frequency).select("feature", "lang", "frequency"))
+        gain = (F.log("frequency") - math.log(unseen)).cast("float")
+        gains = F.map_from_entries(F.collect_list(F.struct("lang", gain))).alias("gains")
+        table = materialize(frequencies.groupBy("feature").agg(gains, F.max("frequency").alias("frequency")))
+        entries = table.where(F.col("frequency") >= min_frequency)
+        entries = entries.select("feature", F.explode("gains").alias("lang", "gain"))
         if (n_entries := entries.count()) > MAX_MODEL_ENTRIES:
             raise ValueError(f"a model of {n_entries} entries is too large to broadcast; raise min_frequency")
-        return _model_of(entries.toArrow(), _coverage(frequencies, min_frequency))
+        frequent = _frequent_features(entries.toArrow(), languages)
+        coverage = _coverage(frequencies, languages, min_frequency)
+        return LanguageModel(languages, table.select("feature", "gains"), frequent, coverage)
 
 
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -91,8 +117,11 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     get the same answer, very long texts are read to their end, and an empty table stays empty. Columns with the two
     names are replaced.
     """
-    verdict = _verdict(documents, model)
-    return documents.withColumns({"lang_pred": verdict["lang"], "score": verdict["score"]})
+    key, verdict = unused_name(documents, "key"), unused_name(documents, "verdict")
+    verdicts = _verdicts(documents, model).select(F.col("key").alias(key), F.struct("lang", "score").alias(verdict))
+    judged = documents.withColumn(key, document_key(documents)).join(verdicts, key, "left")
+    judged = judged.withColumns({"lang_pred": F.col(verdict)["lang"], "score": F.col(verdict)["score"]})
+    return judged.drop(key, verdict)
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -102,13 +131,51 @@ def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float
     frequent five-character n-grams is under half of what is usual in its best language, and chance cannot explain
     that for so many words.
     """
-    verdict = _verdict(documents, model)
-    return documents.where((verdict["score"] > min_score) & ~verdict["is_foreign"])
-
-
-def _verdict(documents: DataFrame, model: LanguageModel) -> Column:
-    shared = per_worker(documents.sparkSession, LanguageModel, *astuple(model))
-    return of_text(lambda texts: _identify(texts, shared()), "struct<lang: string, score: double, is_foreign: boolean>")
+    rejected = _verdicts(documents, model).where((F.col("score") <= min_score) | F.col("is_foreign"))
+    rejected = materialize(rejected.select("key"))
+    return documents.join(rejected, document_key(documents) == rejected["key"], "left_anti")
+
+
+def _verdicts(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """One row per different document: its ``key``, ``lang``, ``score`` and whether it ``is_foreign``."""
+    texts = documents.select(document_key(documents).alias("key"), whole_text())
+    if not model.languages:
+        undetermined = {"lang": F.lit(UNDETERMINED), "score": F.lit(0.0), "is_foreign": F.lit(False)}
+        return materialize(texts.select("key").distinct().withColumns(undetermined))
+    frequent = per_worker(documents.sparkSession, FrequentFeatures, *astuple(model.frequent))
+    with workspace(documents.sparkSession) as store:
+        columns = "has_letter boolean, n_words long, covered double, gains array<double>, rare_words array<string>"
+        scanned = store(map_slices(texts, lambda batch: _scan(batch, frequent()), f"key {DOCUMENT_KEY}, {columns}"))
+        uses = scanned.select("key", F.explode("rare_words").alias("word"))
+        word_gains = _rare_word_gains(uses.select("word").distinct(), model, frequent, store)
+        parts = uses.join(word_gains, "word").drop("word")
+        parts = parts.unionByName(scanned.drop("rare_words"), allowMissingColumns=True)
+        # Every repeat of a row has brought all its gains again.
+        sums = (F.sum(F.col("gains")[at]) / F.count("n_words") for at in range(len(model.languages)))
+        facts = (F.max(name).alias(name) for name in ("has_letter", "n_words", "covered"))
+        totals = parts.groupBy("key").agg(F.array(*sums).alias("gains"), *facts)
+        identify = partial(_identify, languages=model.languages, coverage=model.coverage)
+        columns = f"key {DOCUMENT_KEY}, lang string, score double, is_foreign boolean"
+        return materialize(map_slices(totals, identify, columns))
+
+
+def _rare_word_gains(
+    words: DataFrame, model: LanguageModel, frequent: Callable[[], FrequentFeatures], store: Store
+) -> DataFrame:
+    """By ``word``, each language's ``gains`` from the first of word, longest n-grams, ..., letters that is known."""
+    gains = [F.coalesce(F.try_element_at("gains", F.lit(lang)), F.lit(0.0)) for lang in model.languages]
+
+    def listed(values: list[Column]) -> Column:
+        # Single-precision values add up exactly as doubles, so the order of a text's words cannot break a tie.
+        return F.array(*values).cast("array<float>").alias("gains")
+
+    words = map_slices(words, _whole_words, "word string, feature long")
+    words = store(words.join(model.table, "feature", "left").drop("feature"))
+    unseen = words.where(F.col("gains").isNull()).select("word")
+    ngrams = map_slices(unseen, lambda batch: _backoff(batch, frequent()), "word string, length long, feature long")
+    means = ngrams.join(model.table, "feature").groupBy("word", "length").agg(listed(list(map(F.avg, gains))))
+    backed_off = means.groupBy("word").agg(F.max_by("gains", "length").alias("gains"))
+    return store(words.where(F.col("gains").isNotNull()).select("word", listed(gains)).unionByName(backed_off))
 
 
 class _Spelling:
@@ -124,6 +191,10 @@ class _Spelling:
         """One example of each different word, and for every word the number of its example."""
         return np.unique(self.texts.hashes(self.words), return_index=True, return_inverse=True)[1:]
 
+    def strings(self) -> pa.Array:
+        """All words, spelled out."""
+        return string_column(self.texts.data[self.in_word], bounds_of(self.words.ends - self.words.starts))
+
     def features(self, chosen: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The hashed features of one length of the ``chosen`` words, and the place in ``chosen`` of each."""
         starts, ends = self.words.starts[chosen], self.words.ends[chosen]
@@ -143,8 +214,7 @@ class _Spelling:
 def _count_words(documents: pa.RecordBatch) -> dict:
     spelling, languages = _Spelling(documents["text"]), documents["lang"].dictionary_encode()
     words = spelling.words
-    spelled = string_column(spelling.texts.data[spelling.in_word], bounds_of(words.ends - words.starts))
-    spelled, width = spelled.dictionary_encode(), len(languages.dictionary)
+    spelled, width = spelling.strings().dictionary_encode(), len(languages.dictionary)
     pairs = spelled.indices.to_numpy().astype(np.int64) * width + languages.indices.to_numpy()[words.owners()]
     pairs, counts = np.unique(pairs, return_counts=True)
     return {
@@ -168,41 +238,67 @@ def _count_features(words: pa.RecordBatch) -> dict:
     return {"lang": named, "length": sums["length"], "feature": sums["feature"], "n": sums["n_sum"]}
 
 
-def _coverage(frequencies: DataFrame, min_frequency: float) -> dict[str, float]:
+def _coverage(frequencies: DataFrame, languages: list[str], min_frequency: float) -> np.ndarray:
     """By language, the share of its longest n-grams that are frequent. Those seen once stand for the unseen ones."""
     is_covered = (F.col("length") == LONGEST_NGRAM) & (F.col("frequency") >= min_frequency) & (F.col("n") > 1)
-    return dict(frequencies.where(is_covered).groupBy("lang").agg(F.sum("n") / F.max("total")).collect())
+    shares = dict(frequencies.where(is_covered).groupBy("lang").agg(F.sum("n") / F.max("total")).collect())
+    return np.array([shares.get(lang, 0.0) for lang in languages])
 
 
-def _model_of(entries: pa.Table, coverage: dict[str, float]) -> LanguageModel:
-    languages = sorted(entries["lang"].unique().to_pylist())
+def _frequent_features(entries: pa.Table, languages: list[str]) -> FrequentFeatures:
     numbers = pc.index_in(entries["lang"], pa.array(languages, entries["lang"].type)).to_numpy()
-    hashes, frequencies = entries["feature"].to_numpy().view(np.uint64), entries["frequency"].to_numpy()
-    gains = np.log(frequencies / frequencies.min(initial=1.0)) + math.log(_UNSEEN_PENALTY)
+    hashes, gains = entries["feature"].to_numpy().view(np.uint64), entries["gain"].to_numpy()
     order = np.lexsort((numbers, hashes))
     features, n_entries = np.unique(hashes, return_counts=True)
-    gains, shares = gains[order].astype(np.float32), np.array([coverage.get(lang, 0.0) for lang in languages])
-    return LanguageModel(languages, features, bounds_of(n_entries), numbers[order], gains, shares)
+    return FrequentFeatures(len(languages), features, bounds_of(n_entries), numbers[order], gains[order])
 
 
-def _word_gains(spelling: _Spelling, model: LanguageModel) -> np.ndarray:
-    """By word and language, the gain from the first of word, longest n-grams, ..., letters that is known."""
+def _scan(texts: pa.RecordBatch, frequent: FrequentFeatures) -> dict:
+    """Sum up the gains of each text's frequent words, and list its other words."""
+    spelling = _Spelling(texts["text"])
     examples, which = spelling.different_words
-    gains, unknown = np.zeros((len(examples), len(model.languages))), np.arange(len(examples))
-    for length in (_WORD, *range(LONGEST_NGRAM, 0, -1)):
-        gains[unknown], is_known = model.mean_gains(*spelling.features(examples[unknown], length), len(unknown))
-        unknown = unknown[~is_known]
-    return gains.take(which, axis=0)
+    gains, is_frequent = frequent.gains(spelling.features(examples, _WORD)[0])
+    sum_by_text = partial(np.bincount, spelling.words.owners(), minlength=len(texts))
+    rare = np.flatnonzero(~is_frequent[which])
+    rare_bounds = np.searchsorted(rare, spelling.words.bounds).astype(np.int32)
+    return {
+        "key": texts["key"],
+        "has_letter": np.minimum.reduceat(spelling.texts.kinds, spelling.texts.offsets[:-1]) <= CAPITAL,
+        "n_words": np.diff(spelling.words.bounds),
+        "covered": _covered_shares(spelling, frequent),
+        "gains": matrix_column(np.column_stack([sum_by_text(own[which]) for own in gains.T])),
+        "rare_words": pa.ListArray.from_arrays(rare_bounds, spelling.strings().take(rare)),
+    }
 
 
-def _covered_shares(spelling: _Spelling, model: LanguageModel) -> np.ndarray:
+def _whole_words(words: pa.RecordBatch) -> dict:
+    spelling = _Spelling(words["word"])
+    rows = spelling.words.owners()
+    hashes, _ = spelling.features(np.arange(len(rows)), _WORD)
+    return {"word": words["word"].take(rows), "feature": hashes.view(np.int64)}
+
+
+def _backoff(words: pa.RecordBatch, frequent: FrequentFeatures) -> dict:
+    """The n-grams of each word, down to the first length at which one is frequent, and so certainly known."""
+    spelling = _Spelling(words["word"])
+    rows, found = spelling.words.owners(), []
+    unknown = np.arange(len(rows))
+    for length in range(LONGEST_NGRAM, 0, -1):
+        hashes, which = spelling.features(unknown, length)
+        found.append((rows[unknown[which]], np.full(len(hashes), length), hashes.view(np.int64)))
+        unknown = np.delete(unknown, which[frequent.find(hashes)[1]])
+    owners, lengths, features = map(np.concatenate, zip(*found))
+    return {"word": words["word"].take(owners), "length": lengths, "feature": features}
+
+
+def _covered_shares(spelling: _Spelling, frequent: FrequentFeatures) -> np.ndarray:
     """For each text, the share of its longest n-grams that are frequent; 1 if it has none."""
     examples, which = spelling.different_words
     hashes, words = spelling.features(examples, LONGEST_NGRAM)
     sum_by_text = partial(np.bincount, spelling.words.owners(), minlength=len(spelling.words.bounds) - 1)
     n_all, n_other = (
         sum_by_text(np.bincount(counted, minlength=len(examples))[which])
-        for counted in (words, words[~model.find(hashes)[1]])
+        for counted in (words, words[~frequent.find(hashes)[1]])
     )
     return 1 - n_other / np.maximum(n_all, 1)
 
@@ -213,22 +309,17 @@ def _is_foreign(covered: np.ndarray, usual: np.ndarray, n_words: np.ndarray) ->
     return covered < np.minimum(_FOREIGN_COVERAGE * usual, usual - _FOREIGN_ERRORS * error)
 
 
-def _identify(texts: pa.Array, model: LanguageModel) -> pa.Array:
-    names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-    is_foreign = np.zeros(len(texts), bool)
-    if model.languages:
-        spelling = _Spelling(texts)
-        sum_by_text = partial(np.bincount, spelling.words.owners(), minlength=len(texts))
-        totals = np.column_stack([sum_by_text(gains) for gains in _word_gains(spelling, model).T])
-        # Words are far from independent, so evidence is taken to grow with the root of their number.
-        evidence = totals / np.sqrt(np.maximum(np.diff(spelling.words.bounds), 1))[:, None]
-        best = evidence.max(axis=1)
-        # "None of these languages" competes as well, with no gain at all.
-        confidence = 1 / (np.exp(evidence - best[:, None]).sum(axis=1) + np.exp(-best))
-        has_letter = np.minimum.reduceat(spelling.texts.kinds, spelling.texts.offsets[:-1]) <= CAPITAL
-        names[has_letter] = np.array(model.languages, object)[evidence.argmax(axis=1)[has_letter]]
-        scores[has_letter] = confidence[has_letter]
-        usual = model.coverage[evidence.argmax(axis=1)]
-        is_foreign = _is_foreign(_covered_shares(spelling, model), usual, np.diff(spelling.words.bounds))
-    columns = [pa.array(names, pa.string()), scores, is_foreign]
-    return pa.StructArray.from_arrays(columns, ["lang", "score", "is_foreign"])
+def _identify(totals: pa.RecordBatch, languages: list[str], coverage: np.ndarray) -> dict:
+    n_words, has_letter = totals["n_words"].to_numpy(), totals["has_letter"].to_numpy(zero_copy_only=False)
+    gains = totals["gains"].flatten().to_numpy().reshape(len(totals), -1)
+    # Words are far from independent, so evidence is taken to grow with the root of their number.
+    evidence = gains / np.sqrt(np.maximum(n_words, 1))[:, None]
+    best, winners = evidence.max(axis=1), evidence.argmax(axis=1)
+    # "None of these languages" competes as well, with no gain at all.
+    confidence = 1 / (np.exp(evidence - best[:, None]).sum(axis=1) + np.exp(-best))
+    return {
+        "key": totals["key"],
+        "lang": np.where(has_letter, np.array(languages, object)[winners], UNDETERMINED),
+        "score": np.where(has_letter, confidence, 0.0),
+        "is_foreign": _is_foreign(totals["covered"].to_numpy(), coverage[winners], n_words),
+    }

@@ -57,6 +57,18 @@ def test_scores_match_a_naive_backoff(spark, model):
         assert (found[doc_id].lang_pred, found[doc_id].score) == (lang, pytest.approx(score, abs=1e-5)), text
 
 
+@pytest.mark.parametrize("min_frequency", [0.005, 1.0])
+def test_features_too_rare_to_broadcast_score_like_all_others(spark, min_frequency):
+    model = fit_language_model(documents(spark, TRAINING), min_frequency)
+    rare = f"{TRAINING[0][1].split()[0]} {TRAINING[1][1].split()[0]}"
+    texts = [rare, f"{rare} {rare} rara", "kalomitérakalo ßtßtßtßtßt", "xgrx", "xéx", "日本語 z"]
+    found = with_language(documents(spark, [*enumerate(texts)] * 2), model).collect()
+    assert len(found) == 2 * len(texts)
+    for row in found:
+        lang, score = identify_naively(row.text)
+        assert (row.lang_pred, row.score) == (lang, pytest.approx(score, abs=1e-5)), row.text
+
+
 def test_odd_rows_have_defined_answers(spark, model):
     assert model.languages == ["aa", "bb"]
     ends_in_bb = prose(1, 100_000, syllables=SYLLABLES["aa"]) + " " + prose(2, 200_000, syllables=SYLLABLES["bb"])
