@@ -7,8 +7,10 @@ inside the tasks that read them.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilocast.functions.clock import hour_start
+from kilocast.functions.clock import date_of, hour_start
+from kilocast.functions.minute_masks import minute_bit
 from kilocast.schemas import HOUR_KEY, MEASURES, POWER, READING_KEY, READING_UPDATES, RECEIVED_READINGS
+from kilocast.sources.scratch import materialize
 
 # Of two updates to one reading, the greater in these columns wins.
 UPDATE_PRECEDENCE = ["received_at", "update_id"]
@@ -29,9 +31,31 @@ def deduplicate_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+def _meter_hour() -> dict[str, Column]:
+    """A reading's meter and clock hour. Unlike ``hour_start``, these keep the rows without a time."""
+    return {"_meter": F.col("meter_id"), "_day": date_of("ts"), "_hour": F.hour("ts")}
+
+
+def crowded_hours(readings: DataFrame) -> DataFrame:
+    """The meter-hours with several rows in one clock minute. No other hour can hold a time twice."""
+    n_minutes = F.coalesce(F.bit_count(F.bit_or(minute_bit(F.minute("ts")))), F.lit(1))
+    by_hour = readings.withColumns(_meter_hour()).groupBy(*_meter_hour())
+    return by_hour.agg((F.count("*") > n_minutes).alias("is_crowded")).where("is_crowded").drop("is_crowded")
+
+
+def split_by_hours(readings: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readings within the given ``crowded_hours``, and all others. A null meter or time matches null."""
+    is_within = [key.eqNullSafe(F.col(name)) for name, key in _meter_hour().items()]
+    return readings.join(crowded, is_within, "left_semi"), readings.join(crowded, is_within, "left_anti")
+
+
 def repeated_timestamps(readings: DataFrame) -> DataFrame:
-    """The times that a meter reported more than once; ``n_variants`` above 1 means conflicting values."""
-    variants = readings.groupBy(*READING_KEY, *MEASURES).agg(
+    """The times that a meter reported more than once; ``n_variants`` above 1 means conflicting values.
+
+    The readings are read twice: for their ``crowded_hours``, and then to compare the rows of those hours alone.
+    """
+    candidates, _ = split_by_hours(readings, materialize(crowded_hours(readings)))
+    variants = candidates.groupBy(*READING_KEY, *MEASURES).agg(
         F.count("*").alias("n_rows"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
