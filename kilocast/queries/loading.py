@@ -7,6 +7,7 @@ from kilocast.operators import ingest, repair
 from kilocast.plans import build, end_to_end, load, refresh
 from kilocast.queries import tables
 from kilocast.schemas import HOUR_KEY, READING_UPDATES, READINGS
+from kilocast.session import SMALL_TASK_SETTINGS, session_with_defaults
 from kilocast.sources.meter_files import restore_meter_files
 from kilocast.sources.scratch import scratch_folder
 from kilocast.sources.warehouse import Warehouse
@@ -50,7 +51,7 @@ def files_to_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one reading per meter and time, the one that arrived last."""
-    return repair.deduplicate_readings(tables.readings(spark, data_dir))
+    return repair.deduplicate_readings(tables.readings(session_with_defaults(spark, SMALL_TASK_SETTINGS), data_dir))
 
 
 def merge_reading_updates(spark: SparkSession, data_dir: str) -> DataFrame:

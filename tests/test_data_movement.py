@@ -44,3 +44,16 @@ def test_only_hours_with_a_shared_minute_are_searched_for_repeated_times(spark,
     found = rows_of(repair.repeated_timestamps(readings_frame(spark, records)), "meter_id", "ts", "n_variants")
     assert found == [(None, at(), 1), (7, None, 1), (7, at(1, 59), 2)]
     assert compared == [66]
+
+
+def test_duplicates_are_removed_in_small_splits_unless_the_caller_chose_a_size(spark, tmp_path):
+    write_tables(tmp_path, raw_power=[reading(at(), 1.0)] * 2)
+    session, split_size, zone = spark.newSession(), "spark.sql.files.maxPartitionBytes", "spark.sql.session.timeZone"
+    session.conf.set(zone, "Asia/Tokyo")
+    kept = loading.deduplicate_readings(session, str(tmp_path))
+    assert rows_of(kept, "ts", "n_copies") == [(at(), 2)]
+    assert [kept.sparkSession.conf.get(key) for key in (split_size, zone)] == ["16m", "Asia/Tokyo"]
+    assert session.conf.get(split_size, None) is None
+
+    session.conf.set(split_size, "1g")
+    assert loading.deduplicate_readings(session, str(tmp_path)).sparkSession.conf.get(split_size) == "1g"
