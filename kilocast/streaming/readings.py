@@ -5,12 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilocast.operators.repair import touched_hours
+from kilocast.operators.repair import crowded_hours, split_by_hours, touched_hours
 from kilocast.plans.load import LoadReport, load_fields
 from kilocast.plans.refresh import upsert_readings
-from kilocast.schemas import MEASURES, READINGS
+from kilocast.schemas import READINGS, RECEIVED_READINGS
 from kilocast.sources.meter_files import TEXT_SPLIT_SETTINGS
-from kilocast.sources.scratch import materialized
+from kilocast.sources.scratch import scratch_tables
 from kilocast.sources.warehouse import Warehouse
 from kilocast.streaming.job import StreamJob
 
@@ -36,15 +36,19 @@ def drop_resent_readings(warehouse: Warehouse, readings: DataFrame) -> StreamJob
 
     A copy may come any time after its original, so no watermark could bound the state of
     ``dropDuplicates``, which would grow into a second copy of the table. Each batch is compared with the
-    stored rows of its own meter-hours instead.
+    stored rows of its own meter-hours instead, and whole rows only where two of them share a minute.
     """
 
     def store(batch: DataFrame, label: str) -> None:
-        with materialized(warehouse.spark, touched_hours(batch)) as touched:
-            seen = warehouse.readings.read_touched(touched)
-            arrived = batch.groupBy(*READINGS.names).agg(F.min("received_at").alias("received_at"))
-            same_reading = [arrived[name].eqNullSafe(seen[name]) for name in ("ts", "meter_id", *MEASURES)]
-            warehouse.readings.append(arrived.join(seen, same_reading, "left_anti"), label)
+        with scratch_tables(warehouse.spark) as keep:
+            seen = warehouse.readings.read_touched(keep(touched_hours(batch)), exact=False)
+            arrived = batch.select(*RECEIVED_READINGS.names, F.lit(True).alias("is_new"))
+            rows = seen.select(*RECEIVED_READINGS.names, F.lit(False).alias("is_new")).union(arrived)
+            candidates, single = split_by_hours(rows, keep(crowded_hours(rows)))
+            different = candidates.groupBy(*READINGS.names).agg(
+                F.min("received_at").alias("received_at"), F.every("is_new").alias("is_new")
+            )
+            warehouse.readings.append(single.unionByName(different).where("is_new"), label)
 
     return StreamJob("drop_resent_readings", warehouse, readings, store)
 

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kilocast.session import session_defaults
 from kilocast.sources.folder import Folder
 from kilocast.sources.meter_files import MAX_BATCH_BYTES, restore_meter_files, stream_meter_files
 from kilocast.sources.scratch import scratch_folder
 from kilocast.streaming.job import StreamJob
 
 DEFAULT_DELIVERIES = 3
+_MAX_OPEN_FILES = 8
 
 
 def stream_parquet(
@@ -47,7 +49,10 @@ class Replay:
         The files of a delivery have no order, so a job that depends on order needs ``max_batch_bytes`` to be None.
         """
         waiting, landing = _new_folders(rows.sparkSession)
-        _with_delivery(rows, order_by, n_deliveries, rows.columns).write.partitionBy("delivery").parquet(waiting.path)
+        delivered = _with_delivery(rows, order_by, n_deliveries, rows.columns)
+        # With a file open for every delivery, a task need not sort its rows first.
+        with session_defaults(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_FILES)}):
+            delivered.write.partitionBy("delivery").parquet(waiting.path)
         return cls(waiting, landing, stream_parquet(rows.sparkSession, landing.path, rows.schema, max_batch_bytes))
 
     @classmethod

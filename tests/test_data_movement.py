@@ -46,6 +46,17 @@ def test_only_hours_with_a_shared_minute_are_searched_for_repeated_times(spark,
     assert compared == [66]
 
 
+def test_only_hours_with_a_shared_minute_are_searched_for_resent_readings(spark, warehouse, tmp_path, compared):
+    feed, first = Feed(spark, tmp_path / "readings", schemas.RECEIVED_READINGS), full_hours(5)
+    others = [reading(at(), 2.0), reading(at(9), 1.0)]
+    for records in (first, [first[0], *others]):
+        feed.deliver(*records)
+        drop_resent_readings(warehouse, feed.stream).catch_up()
+    stored = warehouse.readings.read().select(*schemas.RECEIVED_READINGS.names)
+    assert_same_rows(stored, readings_frame(spark, first + others))
+    assert compared == [0, 62]
+
+
 def test_duplicates_are_removed_in_small_splits_unless_the_caller_chose_a_size(spark, tmp_path):
     write_tables(tmp_path, raw_power=[reading(at(), 1.0)] * 2)
     session, split_size, zone = spark.newSession(), "spark.sql.files.maxPartitionBytes", "spark.sql.session.timeZone"
