@@ -14,7 +14,7 @@ from kilocast.functions.clock import DAYS_PER_WEEK, week_start
 from kilocast.operators import repair
 from kilocast.operators.features import affected_features
 from kilocast.operators.rollup import hourly_rollup
-from kilocast.schemas import HISTORY_ROWS
+from kilocast.schemas import HISTORY_ROWS, HOUR_KEY
 from kilocast.session import run_concurrently
 from kilocast.sources.scratch import materialized, scratch_tables
 from kilocast.sources.warehouse import Warehouse
@@ -48,7 +48,8 @@ def upsert_readings(warehouse: Warehouse, updates: DataFrame) -> None:
 def refresh_hourly(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     """Roll up again, from all their stored readings, the hours that arrived rows fall in; returns those hours."""
     with materialized(warehouse.spark, repair.touched_hours(arrivals)) as touched:
-        return warehouse.hourly.upsert(hourly_rollup(warehouse.readings.read_touched(touched)))
+        hours = hourly_rollup(warehouse.readings.read_touched(touched, exact=False))
+        return warehouse.hourly.upsert(hours.join(touched, HOUR_KEY, "left_semi"))
 
 
 def refresh_features(warehouse: Warehouse, changed_hours: DataFrame) -> DataFrame:

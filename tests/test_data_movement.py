@@ -12,7 +12,7 @@ from kilocast.operators import repair
 from kilocast.operators.rollup import hourly_rollup
 from kilocast.plans.refresh import refresh_hourly
 from kilocast.queries import loading
-from kilocast.session import SMALL_TASK_SETTINGS
+from kilocast.session import SMALL_TASK_SETTINGS, session_defaults
 from kilocast.sources import table
 from kilocast.streaming.readings import drop_resent_readings
 from tests.awkward_fleet import write_tables
@@ -68,3 +68,22 @@ def test_duplicates_are_removed_in_small_splits_unless_the_caller_chose_a_size(s
 
     session.conf.set(split_size, "1g")
     assert loading.deduplicate_readings(session, str(tmp_path)).sparkSession.conf.get(split_size) == "1g"
+
+
+def test_many_touched_hours_are_rolled_up_before_they_are_joined(spark, warehouse):
+    stored = warehouse.readings.replace(readings_frame(spark, full_hours(3)))
+    arrivals = readings_frame(spark, [reading(at(0), 1.0), reading(at(2), 1.0)])
+    write, plans = DataFrameWriter.parquet, []
+
+    def explain_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    with (
+        session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        mock.patch.object(table, "_MAX_BROADCAST_PERIODS", 1),
+        mock.patch.object(DataFrameWriter, "parquet", explain_and_write),
+    ):
+        refreshed = refresh_hourly(warehouse, arrivals)
+    assert_same_rows(refreshed, hourly_rollup(stored.where(F.hour("ts") != at(1).hour)))
+    assert re.findall(r"^\(\d+\) \w*(Aggregate|Join)", plans[-1], re.MULTILINE) == ["Aggregate", "Aggregate", "Join"]
