@@ -70,6 +70,15 @@ def test_duplicates_are_removed_in_small_splits_unless_the_caller_chose_a_size(s
     assert loading.deduplicate_readings(session, str(tmp_path)).sparkSession.conf.get(split_size) == "1g"
 
 
+def test_a_large_version_is_sorted_and_written_by_several_tasks(spark, warehouse):
+    columns = "id AS meter_id", "'gbt' AS model_name", "0L AS model_ver", "double(hash(id)) AS pred_value"
+    forecasts = spark.range(0, 40_000, 1, 4).selectExpr(*columns, "TIMESTAMP_NTZ '2024-01-01' AS hour_ts")
+    with mock.patch.dict(SMALL_TASK_SETTINGS, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        warehouse.predictions.reset(forecasts)
+    by_file = warehouse.predictions.read().select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert rows_of(by_file, "count") == [(10_000,)] * 4
+
+
 def test_many_touched_hours_are_rolled_up_before_they_are_joined(spark, warehouse):
     stored = warehouse.readings.replace(readings_frame(spark, full_hours(3)))
     arrivals = readings_frame(spark, [reading(at(0), 1.0), reading(at(2), 1.0)])
