@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kilocast import schemas
 from kilocast.operators import repair
 from kilocast.operators.rollup import hourly_rollup
+from kilocast.plans.publish import publish_baselines
 from kilocast.plans.refresh import refresh_hourly
 from kilocast.queries import loading
 from kilocast.session import SMALL_TASK_SETTINGS, session_defaults
@@ -79,6 +80,26 @@ def test_a_large_version_is_sorted_and_written_by_several_tasks(spark, warehouse
     assert rows_of(by_file, "count") == [(10_000,)] * 4
 
 
+def test_many_baseline_forecasts_are_made_and_checked_by_several_tasks(spark, warehouse):
+    hour = "TIMESTAMP_NTZ '2024-01-01' + INTERVAL 1 HOUR * (id % 10) AS hour_ts"
+    hourly = spark.range(0, 20_000, 1, 4).selectExpr("id DIV 10 AS meter_id", hour, "double(hash(id)) AS y_kw_mean")
+    append, n_files = warehouse.predictions.append, []
+
+    def count_and_append(forecasts, *names):
+        n_files.append(len(forecasts.inputFiles()))
+        return append(forecasts, *names)
+
+    with (
+        mock.patch.dict(SMALL_TASK_SETTINGS, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}),
+        session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}),
+        session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}),
+        mock.patch.object(warehouse.predictions, "append", count_and_append),
+    ):
+        receipts = publish_baselines(warehouse, hourly)
+    assert [receipt.n_inserted for receipt in receipts] == [18_000] * 2
+    assert n_files == [8, 8]
+
+
 def test_many_touched_hours_are_rolled_up_before_they_are_joined(spark, warehouse):
     stored = warehouse.readings.replace(readings_frame(spark, full_hours(3)))
     arrivals = readings_frame(spark, [reading(at(0), 1.0), reading(at(2), 1.0)])
