@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from kilocast.session import session_defaults
+from kilocast.session import listing_settings, session_defaults
 from kilocast.sources.warehouse import Warehouse
 
 
@@ -45,4 +45,7 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        # A file source lists its folders at every trigger, with the settings that its own session has by then.
+        spark = self.rows.sparkSession
+        with session_defaults(spark, listing_settings(spark)):
+            self.start(availableNow=True).awaitTermination()

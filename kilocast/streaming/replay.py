@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kilocast.session import session_defaults
+from kilocast.session import listing_settings, session_defaults
 from kilocast.sources.folder import Folder
 from kilocast.sources.meter_files import MAX_BATCH_BYTES, restore_meter_files, stream_meter_files
 from kilocast.sources.scratch import scratch_folder
@@ -73,12 +73,14 @@ class Replay:
 
 def run_replay(job: StreamJob, *replays: Replay) -> None:
     """Run a job over the streams of ``replays``, one delivery of each at a time, until all are used up."""
-    query = job.start()
-    try:
-        while any([replay.deliver_next() for replay in replays]):
-            query.processAllAvailable()
-    finally:
-        query.stop()
+    spark = job.rows.sparkSession
+    with session_defaults(spark, listing_settings(spark)):
+        query = job.start()
+        try:
+            while any([replay.deliver_next() for replay in replays]):
+                query.processAllAvailable()
+        finally:
+            query.stop()
 
 
 def _new_folders(spark: SparkSession) -> tuple[Folder, Folder]:
