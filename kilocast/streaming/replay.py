@@ -1,9 +1,9 @@
 """Replaying stored rows through a streaming job, to backfill its tables or to try it out."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -94,10 +94,17 @@ def _with_delivery(rows: DataFrame, order_by: str, n_deliveries: int, spread_by:
 
     The rows of a value that fills several deliveries are spread over those by a hash of the ``spread_by`` columns.
     """
+
+    def count_leading(holds: Callable[[Column], Column]) -> Column:
+        # Spark compiles these comparisons, whereas it would interpret a filter over the array for every row.
+        counts = (F.when(holds(F.get("last_values", count - 1)), count) for count in range(n_deliveries, 0, -1))
+        return F.coalesce(*counts, F.lit(0))
+
     # Levels fall just short, so that rounding cannot carry one past its row.
     levels = [(part + 1) / n_deliveries - 1e-12 for part in range(n_deliveries)]
     last_values = rows.agg(F.percentile_approx(order_by, levels)).scalar()
-    n_before = F.size(F.filter("last_values", lambda last: last < F.col(order_by)))
-    n_filled = F.greatest(F.size(F.filter("last_values", lambda last: last == F.col(order_by))), F.lit(1))
-    delivery = F.least(n_before + F.pmod(F.hash(*spread_by), n_filled), F.lit(n_deliveries - 1))
+    n_before = count_leading(lambda last: last < F.col(order_by))
+    n_filled = count_leading(lambda last: last <= F.col(order_by)) - n_before
+    spread = F.when(n_filled > 1, F.pmod(F.hash(*spread_by), n_filled)).otherwise(0)
+    delivery = F.least(n_before + spread, F.lit(n_deliveries - 1))
     return rows.withColumn("last_values", last_values).withColumn("delivery", delivery).drop("last_values")
