@@ -23,3 +23,9 @@ def test_a_fleet_holdout_scans_the_readings_once(spark, tmp_path, query):
         forecasts = query(spark, str(tmp_path), n_rounds=1)
     assert column_of(forecasts, "subset") == ["train"] * 8 + ["test"] * 2
     assert "".join([*plans, plan_of(forecasts)]).count("raw_power.parquet") == 1
+
+
+def test_a_fleet_holdout_does_not_find_its_cut_again_for_every_read(spark, tmp_path):
+    write_tables(tmp_path, raw_power=hourly_readings([1.0, 2.0] * 5))
+    forecasts = forecasting.fleet_holdout_rmse_forecast(spark, str(tmp_path), n_rounds=1)
+    assert "Aggregate" not in plan_of(forecasts)
