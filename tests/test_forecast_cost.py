@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from kilocast.queries import forecasting
 from tests.awkward_fleet import write_tables
-from tests.support import column_of, hourly_readings, plan_of
+from tests.support import column_of, hourly_readings, plan_of, rows_of
 
 
 @pytest.mark.parametrize("query", [forecasting.fleet_holdout_mae_forecast, forecasting.fleet_holdout_rmse_forecast])
@@ -29,3 +29,21 @@ def test_a_fleet_holdout_does_not_find_its_cut_again_for_every_read(spark, tmp_p
     write_tables(tmp_path, raw_power=hourly_readings([1.0, 2.0] * 5))
     forecasts = forecasting.fleet_holdout_rmse_forecast(spark, str(tmp_path), n_rounds=1)
     assert "Aggregate" not in plan_of(forecasts)
+
+
+def test_day_ahead_forecasts_are_joined_only_with_the_hours_of_that_day(spark, tmp_path):
+    targets = [float(hour) for hour in range(200)]
+    targets[158:160] = None, None
+    write_tables(tmp_path, raw_power=[*hourly_readings(targets), *hourly_readings([None] * 9, meter=8)])
+    frame_type, n_measured = type(spark.range(0)), []
+    join = frame_type.join
+
+    def count_and_join(left, right, *arguments):
+        if "gt" in right.columns:
+            n_measured.append(right.count())
+        return join(left, right, *arguments)
+
+    with mock.patch.object(frame_type, "join", count_and_join):
+        forecasts = forecasting.recursive_day_ahead_forecast(spark, str(tmp_path), n_rounds=1)
+    assert rows_of(forecasts, "horizon", "gt") == list(enumerate(targets[158:182], start=1))
+    assert n_measured == [24]
