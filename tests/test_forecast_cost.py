@@ -47,3 +47,17 @@ def test_day_ahead_forecasts_are_joined_only_with_the_hours_of_that_day(spark, t
         forecasts = forecasting.recursive_day_ahead_forecast(spark, str(tmp_path), n_rounds=1)
     assert rows_of(forecasts, "horizon", "gt") == list(enumerate(targets[158:182], start=1))
     assert n_measured == [24]
+
+
+def test_only_train_rows_are_stored_to_fit_the_saved_model(spark, tmp_path):
+    write_tables(tmp_path, raw_power=[*hourly_readings([1.0, 2.0] * 5), *hourly_readings([3.0], meter=8)])
+    fit, subsets = forecasting.untuned_fit, []
+
+    def list_and_fit(stored, *arguments):
+        subsets.extend(column_of(stored, "subset"))
+        return fit(stored, *arguments)
+
+    with mock.patch.object(forecasting, "untuned_fit", list_and_fit):
+        forecasts = forecasting.saved_model_next_hour(spark, str(tmp_path), n_rounds=1)
+    assert rows_of(forecasts, "meter_id") == [(7,), (8,)]
+    assert subsets == ["train"] * 8
